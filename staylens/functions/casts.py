@@ -7,8 +7,6 @@ date. Here a value must first look like its type, and is only then cast.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from staylens.functions.numbers import finite_or_null
-
 # The texts that stand for a missing value in an export: the defaults of pandas' CSV reader.
 NULL_TOKENS = [
     "",
@@ -43,8 +41,7 @@ _SHAPES = {
 
 def is_missing(name: str) -> Column:
     """Whether the named text column is null or exactly a null token."""
-    tokens = ", ".join(f"'{token}'" for token in NULL_TOKENS)
-    return F.expr(f"`{name}` IS NULL OR `{name}` IN ({tokens})")
+    return F.expr(_is_missing(name))
 
 
 def typed(name: str, kind: str) -> Column:
@@ -52,15 +49,19 @@ def typed(name: str, kind: str) -> Column:
 
     Text is kept unchanged. Other types ignore spaces around the value.
     """
-    text = F.col(name)
     if kind == "string":
-        return F.when(~is_missing(name), text)
-    value = text.try_cast(kind)
+        return F.expr(f"IF({_is_missing(name)}, NULL, {name})")
+    value = f"try_cast({name} AS {kind})"
     if kind == "double":
-        value = finite_or_null(value)
-    return F.when(text.rlike(rf"\A *+{_SHAPES[kind]} *+\z"), value)
+        # A number too large for a double is read as an infinity.
+        value = f"nullif(nullif({value}, double('Infinity')), double('-Infinity'))"
+    return F.expr(rf"IF({name} RLIKE r'\A *+{_SHAPES[kind]} *+\z', {value}, NULL)")
 
 
 def is_invalid(name: str, kind: str) -> Column:
     """Whether the named text column is present but is no value of type `kind`."""
-    return typed(name, kind).isNull() & ~is_missing(name)
+    return F.isnull(typed(name, kind)) & ~is_missing(name)
+
+
+def _is_missing(name: str) -> str:
+    return f"{name} IS NULL OR {name} IN {tuple(NULL_TOKENS)}"

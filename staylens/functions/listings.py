@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from staylens.functions.numbers import finite_or_null, is_finite
+from staylens.schema import LABELS, LOCATION
 
 # How many reviews one review per month is worth in the popularity score.
 REVIEW_RATE_WEIGHT = 10.0
@@ -14,14 +15,12 @@ PRICE_TOTALS = ["listing_count", "price_count", "price_total"]
 
 def is_labelled() -> Column:
     """Whether a listing has all three labels, and so belongs in the fact table."""
-    return (
-        F.isnotnull("neighbourhood_group") & F.isnotnull("neighbourhood") & F.isnotnull("room_type")
-    )
+    return F.expr(" AND ".join(f"{label} IS NOT NULL" for label in LABELS))
 
 
 def is_located() -> Column:
     """Whether a row has finite coordinates. Their range is not checked."""
-    return is_finite("latitude") & is_finite("longitude")
+    return is_finite(*LOCATION)
 
 
 def is_priced() -> Column:
@@ -29,19 +28,21 @@ def is_priced() -> Column:
     return F.isnotnull("price")
 
 
+def review_rate() -> Column:
+    """Reviews per month, with a missing or non-finite rate as 0."""
+    return F.zeroifnull(finite_or_null("reviews_per_month"))
+
+
 def popularity_score(rate_weight: float = REVIEW_RATE_WEIGHT) -> Column:
-    """Reviews so far plus the weighted monthly rate. A missing rate is 0, a missing count null."""
-    rate = F.zeroifnull(finite_or_null(F.col("reviews_per_month")))
-    return F.col("number_of_reviews") + rate * rate_weight
+    """Reviews so far plus the weighted monthly rate; null if the number of reviews is."""
+    return F.col("number_of_reviews") + review_rate() * rate_weight
 
 
-def price_totals(weight: Column | int = 1) -> list[Column]:
-    """Aggregate listings into `PRICE_TOTALS`. A weight of -1 takes a listing back out."""
-    weight = F.lit(weight).cast("bigint")
+def price_totals(sign: str = "1") -> list[Column]:
+    """Aggregate listings into `PRICE_TOTALS`. A `sign` column of -1 takes a listing back out."""
+    amounts = [sign, f"IF(price IS NULL, 0, {sign})", f"{sign} * bigint(price)"]
     return [
-        F.zeroifnull(F.sum(weight)).alias("listing_count"),
-        F.zeroifnull(F.sum(F.when(is_priced(), weight))).alias("price_count"),
-        F.zeroifnull(F.sum(weight * F.col("price"))).alias("price_total"),
+        F.expr(f"coalesce(sum({amount}), 0) AS {name}") for amount, name in zip(amounts, PRICE_TOTALS)
     ]
 
 

@@ -1,7 +1,5 @@
 """Arithmetic that is well defined for nulls, non-finite values and empty ranges."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,14 +7,14 @@ from pyspark.sql import functions as F
 _LARGEST_INDEX = float(2**62)
 
 
-def is_finite(value: Column | str) -> Column:
-    """False for null, NaN and the infinities."""
-    return F.isnotnull(value) & (F.abs(value) < math.inf)
+def is_finite(*names: str) -> Column:
+    """Whether none of the named columns is null, NaN or infinite."""
+    return F.expr(" AND ".join(map(_is_finite, names)))
 
 
-def finite_or_null(value: Column) -> Column:
-    """Turn NaN and the infinities into null."""
-    return F.when(is_finite(value), value)
+def finite_or_null(value: str) -> Column:
+    """The value of a SQL expression, with NaN and the infinities as null."""
+    return F.expr(f"IF({_is_finite(value)}, {value}, NULL)")
 
 
 def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
@@ -32,20 +30,23 @@ def rescale(
     return F.when(greatest != least, scaled).when(value.isNotNull(), float(low))
 
 
-def bin_index(value: Column, width: float) -> Column:
-    """The floor of the exact quotient `value / width`; null unless the value is finite.
+def bin_index(name: str, width: float) -> Column:
+    """The floor of the exact quotient of a column and `width`; null unless the value is finite.
 
     `floor(value / width)` rounds the quotient first, which moves values on a bin's edge into the
     next bin. The remainder of two doubles is exact, so this works from the remainder.
     """
-    remainder = value % width
-    quotient = F.rint((value - remainder) / width) - (remainder < 0).cast("double")
-    return F.when(is_finite(value), _as_index(quotient))
+    remainder = f"{name} % {width}D"
+    return _as_index(name, f"rint(({name} - {remainder}) / {width}D) - IF({remainder} < 0, 1, 0)")
+
 
+def bucket_index(value: str, width: float | str) -> Column:
+    """A cheaper `bin_index` for join keys: it never decreases, but may be one off at an edge.
 
-def bucket_index(value: Column, width: Column | float) -> Column:
-    """A cheaper `bin_index` for join keys: it never decreases, but may be one off at an edge."""
-    return F.when(is_finite(value), _as_index(value / width))
+    The value, and the width if it is text, are SQL expressions.
+    """
+    divisor = width if isinstance(width, str) else f"{width}D"
+    return _as_index(value, f"({value}) / {divisor}")
 
 
 def strip_index(value: Column, least: Column, greatest: Column, strips: Column | int) -> Column:
@@ -58,5 +59,11 @@ def strip_index(value: Column, least: Column, greatest: Column, strips: Column |
     return F.when(value < least, -1).when(value > greatest, strips).otherwise(inside)
 
 
-def _as_index(quotient: Column) -> Column:
-    return F.floor(F.greatest(F.least(quotient, F.lit(_LARGEST_INDEX)), F.lit(-_LARGEST_INDEX)))
+def _is_finite(value: str) -> str:
+    # Spark orders NaN above infinity.
+    return f"({value}) IS NOT NULL AND abs({value}) < double('Infinity')"
+
+
+def _as_index(value: str, quotient: str) -> Column:
+    limited = f"greatest(least({quotient}, {_LARGEST_INDEX}D), -{_LARGEST_INDEX}D)"
+    return F.expr(f"IF({_is_finite(value)}, floor({limited}), NULL)")

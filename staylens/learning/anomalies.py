@@ -9,15 +9,27 @@ as in histogram-based outlier scores (Goldstein and Dengel, 2012) but conditione
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.functions.numbers import bucket_index, finite_or_null
+from staylens.functions.numbers import bucket_index
 from staylens.functions.text import title_words
 from staylens.learning.features import magnitude
-from staylens.operators.joins import join_lookup
+from staylens.operators.joins import join_lookup, one_row_each
 from staylens.schema import AREA, LOCATION
 
 NORM_TABLE = "listing_norm"
 FACETS = ["price", "location", "title", "reviews"]
 
+# What is observed: the facet, the columns that make the context, and those that make the value.
+_OBSERVATIONS = [
+    ("price", ["room_type"], ["price_band"]),
+    ("price", ["neighbourhood_group", "room_type"], ["price_band"]),
+    ("location", ["neighbourhood_group"], ["map_square"]),
+    ("location", AREA, ["map_square"]),
+    ("title", [], ["title_length"]),
+    ("reviews", [], ["review_count"]),
+    ("reviews", ["review_count"], ["review_rate", "was_reviewed"]),
+]
+_WORD_OBSERVATION = ("title", ["word"], ["room_type"])
+
 _MAP_SQUARE_DEGREES = 0.1
 _CONTEXT = ["facet", "aspect", "context"]
 
@@ -58,30 +70,26 @@ def score(listings: DataFrame, norms: DataFrame) -> DataFrame:
 
 
 def _observations(listings: DataFrame) -> DataFrame:
-    square = [bucket_index(F.col(name), _MAP_SQUARE_DEGREES) for name in LOCATION]
-    rate = magnitude(finite_or_null(F.col("reviews_per_month")), 0.5)
-    review_count = magnitude("number_of_reviews", 0.5)
-    fixed = F.array(
-        _observation("price", "in market", ["room_type"], [magnitude("price")]),
-        _observation("price", "in group", ["neighbourhood_group", "room_type"], [magnitude("price")]),
-        _observation("location", "for group", ["neighbourhood_group"], square),
-        _observation("location", "for area", AREA, square),
-        _observation("title", "length", [], [magnitude(F.length("name"))]),
-        _observation("reviews", "count", [], [review_count]),
-        _observation("reviews", "pace", [review_count], [rate, F.isnull("last_review")]),
-    )
-    per_word = F.transform(
-        title_words("name"), lambda word: _observation("title", "word", [word], ["room_type"])
+    square = F.concat_ws(",", *(bucket_index(name, _MAP_SQUARE_DEGREES) for name in LOCATION))
+    banded = listings.withColumns(
+        {
+            "price_band": magnitude("price"),
+            "map_square": square,
+            "title_length": magnitude("length(name)"),
+            "review_count": magnitude("number_of_reviews", 0.5),
+            "review_rate": magnitude("reviews_per_month", 0.5),
+            "was_reviewed": F.isnotnull("last_review"),
+        }
     )
-    return listings.select("id", F.inline(F.concat(fixed, per_word)))
+    fixed = banded.select("id", one_row_each(*(_observation(*kind) for kind in _OBSERVATIONS)))
+    words = listings.select("id", "room_type", F.explode(title_words("name")).alias("word"))
+    return fixed.unionByName(words.withColumns(_observation(*_WORD_OBSERVATION)).select(fixed.columns))
 
 
-def _observation(
-    facet: str, aspect: str, context: list[Column | str], value: list[Column | str]
-) -> Column:
-    return F.struct(
-        F.lit(facet).alias("facet"),
-        F.lit(aspect).alias("aspect"),
-        F.concat_ws(" | ", *context).alias("context"),
-        F.concat_ws(" | ", *value).alias("value"),
-    )
+def _observation(facet: str, context: list[str], value: list[str]) -> dict[str, Column]:
+    return {
+        "facet": F.lit(facet),
+        "aspect": F.lit(f"{','.join(value)}|{','.join(context)}"),
+        "context": F.concat_ws("|", *context),
+        "value": F.concat_ws("|", *value),
+    }

@@ -20,6 +20,8 @@ PROTOTYPE_TABLE = "area_prototype"
 # Cell sides in degrees. A location sees at least half of the greatest in every direction.
 CELL_WIDTHS = [2.0**-9, 2.0**-7, 2.0**-5]
 
+# Locations are placed to this precision, about 50 metres, so that close ones share the work.
+_SPOT_WIDTH = 2.0**-11
 _PROTOTYPES_PER_CELL = 3
 _CELL = ["width", "cell_latitude", "cell_longitude"]
 
@@ -32,7 +34,7 @@ def split_by_area(listings: DataFrame) -> DataFrame:
 
 def learn_prototypes(labelled: DataFrame) -> DataFrame:
     """The prototypes of located listings that have an area."""
-    cell = {f"cell_{name}": bucket_index(F.col(name), F.col("width")) for name in LOCATION}
+    cell = {f"cell_{name}": bucket_index(name, "width") for name in LOCATION}
     candidates = (
         _on_every_grid(labelled)
         .withColumns(cell)
@@ -44,22 +46,29 @@ def learn_prototypes(labelled: DataFrame) -> DataFrame:
 
 def predict(listings: DataFrame, prototypes: DataFrame) -> DataFrame:
     """Add `predicted_group` and `predicted_neighbourhood`; null far from all labelled listings."""
-    looking = _on_every_grid(listings.select(*LOCATION).distinct())
+    spot = {f"spot_{name}": F.rint(F.col(name) / _SPOT_WIDTH) * _SPOT_WIDTH for name in LOCATION}
+    listings = listings.withColumns(spot)
+    looking = _on_every_grid(listings.select(*spot).distinct())
     for name in LOCATION:
-        first = bucket_index(F.col(name) - F.col("width") / 2, F.col("width"))
+        first = bucket_index(f"spot_{name} - width / 2", "width")
         looking = looking.withColumn(f"cell_{name}", F.explode(F.array(first, first + 1)))
-    distance = F.hypot(*(F.col(name) - F.col(f"mean_{name}") for name in LOCATION))
+    squared = " + ".join(f"pow(spot_{name} - mean_{name}, 2)" for name in LOCATION)
     # A cell's lesser areas must be nearer to win, which keeps a stray label from spreading.
-    nearest = F.min(F.struct(distance * F.sqrt("rank"), *AREA))
-    placed = (
-        join_lookup(looking, prototypes, _CELL)
-        .groupBy(*LOCATION)
-        .agg(
-            nearest["neighbourhood_group"].alias("predicted_group"),
-            nearest["neighbourhood"].alias("predicted_neighbourhood"),
-        )
+    remoteness = F.expr(f"({squared} + pow({_SPOT_WIDTH}D, 2)) * rank")
+    # Choosing among numbers instead of labels lets Spark aggregate by hashing instead of sorting.
+    numbered = prototypes.withColumn("area", F.xxhash64(*AREA))
+    nearest = (
+        join_lookup(looking, numbered, _CELL)
+        .groupBy(*spot)
+        .agg(F.min_by("area", remoteness).alias("area"))
     )
-    return join_lookup(listings, placed, LOCATION, "left")
+    names = numbered.groupBy("area").agg(F.min(F.struct(*AREA)).alias("names"))
+    placed = join_lookup(nearest, names, ["area"]).select(
+        *spot,
+        F.col("names.neighbourhood_group").alias("predicted_group"),
+        F.col("names.neighbourhood").alias("predicted_neighbourhood"),
+    )
+    return join_lookup(listings, placed, list(spot), "left").drop(*spot)
 
 
 def evaluate(predictions: DataFrame) -> DataFrame:

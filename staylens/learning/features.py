@@ -20,11 +20,15 @@ def with_split(listings: DataFrame, has_answer: Column, otherwise: str) -> DataF
     return listings.withColumn("split", F.when(has_answer, known).otherwise(otherwise))
 
 
-def magnitude(value: Column | str, steps_per_doubling: float = 1.0) -> Column:
-    """A number's band on a logarithmic scale, as text. Zero, negative and null are bands too."""
-    value = F.col(value) if isinstance(value, str) else value
-    band = F.floor(F.log2(value) * steps_per_doubling).cast("string")
-    return F.when(value > 0, band).when(value == 0, "zero").when(value < 0, "negative").otherwise("none")
+def magnitude(value: str, steps_per_doubling: float = 1.0) -> Column:
+    """The band of a SQL expression on a logarithmic scale, as text.
+
+    Zero, negative and missing values each have a band of their own.
+    """
+    return F.expr(
+        f"CASE WHEN {value} > 0 THEN string(floor(log2({value}) * {steps_per_doubling}D)) "
+        f"WHEN {value} = 0 THEN 'zero' WHEN {value} < 0 THEN 'negative' ELSE 'none' END"
+    )
 
 
 def with_token_features(listings: DataFrame, traits: Mapping[str, Column], width: int) -> DataFrame:

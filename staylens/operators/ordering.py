@@ -46,13 +46,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
         .sortWithinPartitions(*order)
         .withColumns({_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()})
     )
-    slices = sorted(placed.groupBy(_SLICE).agg(F.min(_PLACE), F.count("*")).collect())
-    shifts = [0] * (slices[-1][_SLICE] + 1 if slices else 0)
-    next_number = 1
-    for index, first_place, size in slices:
-        shifts[index] = next_number - first_place
-        next_number += size
-    shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col(_SLICE)]
+    shift = _slice_shift(placed) if _has_several_slices(placed) else 1
     return placed.withColumn(name, F.col(_PLACE) + shift).drop(_SLICE, _PLACE)
 
 
@@ -94,7 +88,7 @@ class SortedGroups:
         sliced = materialise(
             rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
         )
-        return cls(sliced, keys, order, split=len(sliced.inputFiles()) > 1)
+        return cls(sliced, keys, order, _has_several_slices(sliced))
 
     def rows(self) -> DataFrame:
         """The result, as a plain DataFrame."""
@@ -158,3 +152,19 @@ class SortedGroups:
 
     def _with(self, sliced: DataFrame) -> "SortedGroups":
         return SortedGroups(sliced, self._keys, self._order, self._split)
+
+
+def _has_several_slices(stored: DataFrame) -> bool:
+    # Slice 0 is written even when it is empty, so a lone file is that slice.
+    return len(stored.inputFiles()) > 1
+
+
+def _slice_shift(placed: DataFrame) -> Column:
+    """What turns a row's place in its slice into its number. One row per slice is collected."""
+    slices = sorted(placed.groupBy(_SLICE).agg(F.min(_PLACE), F.count("*")).collect())
+    shifts = [0] * (slices[-1][_SLICE] + 1)
+    next_number = 1
+    for index, first_place, size in slices:
+        shifts[index] = next_number - first_place
+        next_number += size
+    return F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col(_SLICE)]

@@ -1,7 +1,8 @@
 """Clusters of points that are chained together by small steps, without comparing all pairs.
 
 Points go into cells so small that everything in a cell is linked. What is left is to decide which
-nearby cells are linked, and the cells' extreme points nearly always settle that.
+nearby cells are linked. Their bounding boxes nearly always settle that, and single points are looked
+at only where the boxes leave a doubt that matters.
 """
 
 import math
@@ -37,9 +38,11 @@ def proximity_clusters(points: DataFrame, keys: Sequence[str], step: float) -> D
     placed = points.where(is_located()).withColumns(
         {"cell_y": F.rint(F.col("latitude") / width), "cell_x": F.rint(F.col("longitude") / width)}
     )
-    cells = materialise(placed.groupBy(*cell).agg(F.min("id").alias("node"), F.count("*").alias("size")))
-    links = _linked_cells(_facing_points(_nearby_cells(cells, keys), placed, keys), step)
-    members = join_lookup(cells, connected_components(links), ["node"])
+    extent = [F.expr(f"{end}({name}) AS {end}_{name}") for name in LOCATION for end in ("min", "max")]
+    cells = materialise(
+        placed.groupBy(*cell).agg(F.min("id").alias("node"), F.count("*").alias("size"), *extent)
+    )
+    members = join_lookup(cells, _connect_cells(cells, placed, keys, step), ["node"])
     clusters = members.groupBy("component").agg(
         F.min("node").alias("cluster_id"), F.sum("size").alias("cluster_size")
     )
@@ -52,27 +55,51 @@ def proximity_clusters(points: DataFrame, keys: Sequence[str], step: float) -> D
     return join_lookup(placed, labelled_cells, cell).drop("cell_y", "cell_x")
 
 
+def _connect_cells(
+    cells: DataFrame, placed: DataFrame, keys: Sequence[str], step: float
+) -> DataFrame:
+    """The `component` of every cell that is linked with another."""
+
+    def spans(farthest: bool, name: str) -> Column:
+        near, far = ("max", "min") if farthest else ("min", "max")
+        gaps = f"other_{near}_{name} - {far}_{name}, {near}_{name} - other_{far}_{name}"
+        return F.expr(f"greatest({gaps})") <= step
+
+    # If all points of two cells are in reach on one axis, the nearest two on the other are linked.
+    pairs = materialise(
+        _nearby_cells(cells, keys)
+        .where(spans(False, "latitude") & spans(False, "longitude"))
+        .withColumn("certain", spans(True, "latitude") | spans(True, "longitude"))
+    )
+    links = pairs.where("certain").select(*_EDGE)
+    components = connected_components(links)
+    doubtful = pairs.where("NOT certain")
+    for end in _EDGE:
+        doubtful = join_lookup(doubtful, components.toDF(end, f"{end}_component"), [end], "left")
+    doubtful = doubtful.where("nvl(node_component, node) != nvl(other_component, other)")
+    if doubtful.isEmpty():
+        return components
+    found = _linked_cells(_facing_points(doubtful, placed, keys), step)
+    return connected_components(stack(links, found))
+
+
 def _nearby_cells(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each pair of occupied cells within reach, once, with `other` the later in row order."""
-    y, x = F.col("cell_y"), F.col("cell_x")
 
-    def block(index: Column) -> Column:
-        return bucket_index(index, _CELLS_PER_BLOCK_SIDE)
+    def block(axis: str, offset: int = 0) -> Column:
+        return bucket_index(f"cell_{axis} + {offset}", _CELLS_PER_BLOCK_SIDE)
 
-    reaching = cells.withColumn(
-        "block_y", F.explode(F.sequence(block(y), block(y + _REACH)))
-    ).withColumn("block_x", F.explode(F.sequence(block(x - _REACH), block(x + _REACH))))
-    reached = cells.select(
-        *keys,
-        block(y).alias("block_y"),
-        block(x).alias("block_x"),
-        y.alias("other_y"),
-        x.alias("other_x"),
-        F.col("node").alias("other"),
+    reaching = cells.withColumn("block_y", F.explode(F.sequence(block("y"), block("y", _REACH))))
+    reaching = reaching.withColumn(
+        "block_x", F.explode(F.sequence(block("x", -_REACH), block("x", _REACH)))
+    )
+    own_columns = [name for name in cells.columns if name not in (*keys, "node")]
+    reached = cells.withColumns({f"block_{axis}": block(axis) for axis in "yx"}).withColumnsRenamed(
+        {"node": "other", **{name: f"other_{name}" for name in own_columns}}
     )
-    rise, run = F.col("other_y") - y, F.col("other_x") - x
     return join_lookup(reaching, reached, [*keys, "block_y", "block_x"]).where(
-        rise.between(0, _REACH) & run.between(-_REACH, _REACH) & ((rise > 0) | (run > 0))
+        f"other_cell_y - cell_y BETWEEN 0 AND {_REACH} AND abs(other_cell_x - cell_x) <= {_REACH} "
+        "AND (other_cell_y > cell_y OR other_cell_x > cell_x)"
     )
 
 
@@ -81,10 +108,10 @@ def _facing_points(pairs: DataFrame, placed: DataFrame, keys: Sequence[str]) ->
     sides = pairs.select(
         *keys,
         *_EDGE,
-        F.when(F.col("other_x") < F.col("cell_x"), -1.0).otherwise(1.0).alias("mirror"),
+        F.when(F.col("other_cell_x") < F.col("cell_x"), -1.0).otherwise(1.0).alias("mirror"),
         one_row_each(
             {"far": F.lit(False), "cell_y": F.col("cell_y"), "cell_x": F.col("cell_x")},
-            {"far": F.lit(True), "cell_y": F.col("other_y"), "cell_x": F.col("other_x")},
+            {"far": F.lit(True), "cell_y": F.col("other_cell_y"), "cell_x": F.col("other_cell_x")},
         ),
     )
     cell = [*keys, "cell_y", "cell_x"]

@@ -22,7 +22,7 @@ from staylens.sources.scratch import materialise
 TILE = ["tile_y", "tile_x", "part"]
 AXES = {"y": "latitude", "x": "longitude"}
 
-# The most points, and about the most boxes, of one tile that a task holds in memory.
+# The most points of one tile that a task holds in memory.
 TILE_ROWS = 250_000
 
 _BOXES_PER_TILE_SIDE = 4
@@ -58,7 +58,7 @@ class TiledPoints:
 def tile_points(locations: DataFrame, half_width: float) -> DataFrame:
     """Put each finite location in its tile, with its coordinates as `y` and `x`."""
     width = 2 * half_width * _BOXES_PER_TILE_SIDE
-    tile = {f"tile_{axis}": bucket_index(F.col(name), width) for axis, name in AXES.items()}
+    tile = {f"tile_{axis}": bucket_index(name, width) for axis, name in AXES.items()}
     return (
         locations.where(is_located())
         .withColumns({**tile, "part": F.lit("")})
@@ -69,11 +69,15 @@ def tile_points(locations: DataFrame, half_width: float) -> DataFrame:
 def tile_boxes(centres: DataFrame, half_width: float) -> DataFrame:
     """One row per finite centre and tile that its box `y_min..y_max`, `x_min..x_max` overlaps."""
     width = 2 * half_width * _BOXES_PER_TILE_SIDE
-    boxes = centres.where(is_located()).withColumn("part", F.lit(""))
-    for axis, name in AXES.items():
-        low, high = F.col(name) - half_width, F.col(name) + half_width
-        tiles = F.explode(F.sequence(bucket_index(low, width), bucket_index(high, width)))
-        boxes = boxes.withColumns({f"{axis}_min": low, f"{axis}_max": high, f"tile_{axis}": tiles})
+    edges = [
+        f"{name} {sign} {half_width}D AS {axis}_{end}"
+        for axis, name in AXES.items()
+        for sign, end in (("-", "min"), ("+", "max"))
+    ]
+    boxes = centres.where(is_located()).selectExpr("*", "'' AS part", *edges)
+    for axis in AXES:
+        tiles = F.sequence(bucket_index(f"{axis}_min", width), bucket_index(f"{axis}_max", width))
+        boxes = boxes.withColumn(f"tile_{axis}", F.explode(tiles))
     return boxes
 
 
@@ -102,11 +106,11 @@ def solve_by_tile(
         .withColumn("_number", F.monotonically_increasing_id())
     )
     rows = points.count + (wanted.agg(F.sum("_boxes")).first()[0] or 0)
-    bundles = max(
-        math.ceil(rows / min(_ROWS_PER_CALL, tile_rows)),
-        2 * boxes.sparkSession.sparkContext.defaultParallelism,
-    )
-    shares = F.ceil(F.col("_boxes") / tile_rows)
+    rows_per_call = min(_ROWS_PER_CALL, tile_rows)
+    tasks = boxes.sparkSession.sparkContext.defaultParallelism
+    # No tile has more shares than there are bundles, so its shares all fall into different ones.
+    bundles = max(math.ceil(rows / rows_per_call), 4 * tasks)
+    shares = F.ceil(F.col("_boxes") / rows_per_call)
 
     def bundled(side: DataFrame, share: Column) -> GroupedData:
         return (

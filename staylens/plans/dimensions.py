@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.listings import is_labelled, is_located
-from staylens.operators.joins import drop_matching, join_lookup, one_row_each, stack
+from staylens.operators.joins import drop_matching, join_lookup, stack
 from staylens.operators.ordering import number_rows
-from staylens.schema import LABELS, LOCATION
+from staylens.schema import AREA, LABELS, LOCATION
 from staylens.sources.scratch import materialise
 from staylens.sources.warehouse import Release
 
@@ -109,20 +109,21 @@ def location_dimension(listings: DataFrame) -> DataFrame:
 
 
 def _distinct_members(listings: DataFrame) -> DataFrame:
-    parents = {"neighbourhood": F.col("neighbourhood_group")}
-    no_parent = F.lit(None).cast("string")
-    members = one_row_each(
-        *(
-            {"dimension": F.lit(name), "label": F.col(name), "parent": parents.get(name, no_parent)}
-            for name in LABELS
-        )
+    """The `dimension`, `label` and, for a neighbourhood, `parent` label of every member."""
+    dimension = F.expr(
+        "CASE WHEN grouping(room_type) = 0 THEN 'room_type' "
+        "WHEN grouping(neighbourhood) = 0 THEN 'neighbourhood' ELSE 'neighbourhood_group' END"
     )
     return (
-        listings.select(*LABELS)
-        .distinct()
-        .select(members)
-        .where("dimension != 'neighbourhood' OR parent IS NOT NULL")
-        .distinct()
+        listings.groupingSets([["neighbourhood_group"], AREA, ["room_type"]], *LABELS)
+        .agg(dimension.alias("dimension"))
+        .where("dimension != 'neighbourhood' OR neighbourhood_group IS NOT NULL")
+        .selectExpr(
+            "dimension",
+            "IF(dimension = 'neighbourhood', neighbourhood, nvl(room_type, neighbourhood_group)) "
+            "AS label",
+            "IF(dimension = 'neighbourhood', neighbourhood_group, NULL) AS parent",
+        )
     )
 
 

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.listings import (
@@ -89,8 +89,8 @@ def price_summary(listings: DataFrame) -> DataFrame:
     return (
         listings.where(is_labelled() & is_priced() & is_located())
         .groupBy(
-            bucket_index(F.col("latitude"), SUMMARY_CELL).alias("y"),
-            bucket_index(F.col("longitude"), SUMMARY_CELL).alias("x"),
+            bucket_index("latitude", SUMMARY_CELL).alias("y"),
+            bucket_index("longitude", SUMMARY_CELL).alias("x"),
         )
         .agg(*price_totals())
     )
@@ -104,11 +104,12 @@ def answer_probes(
     Probes that select the same cells are answered once, and a box meets only the cells of the few
     small blocks that it overlaps, however dense the city is.
     """
-    edges: dict[str, Column] = {}
-    for axis, name in zip("yx", LOCATION):
-        centre = F.col(name)
-        edges[f"{axis}_min"] = bucket_index(centre - half_width + SUMMARY_CELL / 2, SUMMARY_CELL)
-        edges[f"{axis}_max"] = bucket_index(centre + half_width - SUMMARY_CELL / 2, SUMMARY_CELL)
+    reach = half_width - SUMMARY_CELL / 2
+    edges = {
+        f"{axis}_{end}": bucket_index(f"{name} {sign} {reach}D", SUMMARY_CELL)
+        for axis, name in zip("yx", LOCATION)
+        for sign, end in (("-", "min"), ("+", "max"))
+    }
     asked = probes.select("probe_id", *LOCATION).distinct().withColumns(edges)
     boxes, cells = asked.select(*edges).dropna().distinct(), summary
     for axis in "yx":

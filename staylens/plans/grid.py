@@ -40,8 +40,8 @@ class CellSize:
     def indexes(self) -> list[Column]:
         """`lat_idx` and `lon_idx` of the cell that a row's coordinates lie in."""
         return [
-            bin_index(F.col("latitude"), self.latitude).alias("lat_idx"),
-            bin_index(F.col("longitude"), self.longitude).alias("lon_idx"),
+            bin_index("latitude", self.latitude).alias("lat_idx"),
+            bin_index("longitude", self.longitude).alias("lon_idx"),
         ]
 
     def corner(self) -> list[Column]:

@@ -17,7 +17,7 @@ from staylens.functions.listings import (
     merged_price_totals,
     price_totals,
 )
-from staylens.operators.joins import one_row_each, stack, with_overall
+from staylens.operators.joins import drop_matching, one_row_each, stack, with_overall
 from staylens.operators.ordering import SortedGroups, latest
 from staylens.plans.lookups import ARGUMENTS, QUESTION, with_question
 from staylens.schema import LISTING_ATTRIBUTES, LISTING_COLUMNS
@@ -40,6 +40,12 @@ def as_updates(listings: DataFrame) -> DataFrame:
     )
 
 
+def updated(listings: DataFrame, updates: DataFrame) -> DataFrame:
+    """The listings after all the updates."""
+    changed = latest_updates(updates).where("NOT removed").select(*LISTING_COLUMNS)
+    return stack(drop_matching(listings, updates.select("id").distinct(), ["id"]), changed)
+
+
 def pending_changes(listings: DataFrame, updates: DataFrame) -> DataFrame:
     """The listings that the updates add, remove or change, and the columns that change."""
     old = listings.select("id", F.struct(*LISTING_COLUMNS).alias("old"))
@@ -164,5 +170,5 @@ def _steps(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
         .dropna(subset="counted")
         .select("*", "counted.*")
         .groupBy(*keys)
-        .agg(*price_totals(F.col("sign")))
+        .agg(*price_totals("sign"))
     )

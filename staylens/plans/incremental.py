@@ -20,7 +20,7 @@ from staylens.functions.listings import (
     is_priced,
     price_totals,
 )
-from staylens.operators.joins import join_lookup, keep_matching, one_row_each, stack
+from staylens.operators.joins import join_lookup, keep_matching
 from staylens.operators.ordering import latest
 from staylens.plans import grid, rankings
 from staylens.plans.history import VERSION, as_updates
@@ -31,6 +31,9 @@ from staylens.sources.warehouse import Draft, Release, Warehouse
 
 VERSION_TABLE = "listing_version"
 
+# A power of two, so that scaling a mean by it is exact.
+_UNITS_PER_PRICE = "pow(2, 52)"
+
 
 class View(Protocol):
     """A stored result that can be brought up to date from changed listings."""
@@ -77,14 +80,10 @@ class LiveListings:
 
     def apply(self, draft: Draft, updates: DataFrame) -> None:
         """Apply updates to a draft that the caller will publish."""
-        values = [F.when(~F.col("removed"), F.col(name)).alias(name) for name in self._columns]
-        versions = updates.select("update_id", "changed_at", "removed", "id", *values)
+        values = [f"IF(removed, NULL, {name}) AS {name}" for name in self._columns]
+        versions = updates.selectExpr("update_id", "changed_at", "removed", "id", *values)
         replaced = keep_newest(draft, VERSION_TABLE, versions, VERSION)
-        listing = ["removed", "id", *self._columns]
-        signed = one_row_each(
-            {"sign": F.lit(1), **{name: F.col(name) for name in listing}},
-            {"sign": F.lit(-1), **{name: F.col(f"old.{name}") for name in listing}},
-        )
+        signed = _new_and_old(["removed", "id", *self._columns], "old.")
         for view in self._views:
             view.refresh(draft, replaced.select(signed).where("NOT removed"))
 
@@ -99,7 +98,7 @@ def keep_newest(draft: Draft, table: str, rows: DataFrame, version: Sequence[str
 
     They are returned, each with the row that it replaced as `old`.
     """
-    stored = keep_matching(draft.read(table), rows, ["id"])
+    stored = draft.read_keys(table, rows, ["id"])
     is_newer = F.struct(*version) > F.struct(*(F.col(f"old.{name}") for name in version))
     newer = (
         latest(rows, ["id"], version)
@@ -119,27 +118,26 @@ class AveragePrices:
 
     def create(self, draft: Draft, listings: DataFrame) -> None:
         """Write the totals and means of the starting state."""
-        draft.write(self.table, self._totals(listings, 1).select("*", average_price()))
+        totals = listings.where(is_labelled()).groupBy(*self.keys).agg(*price_totals())
+        draft.write(self.table, totals.select("*", average_price()))
 
     def refresh(self, draft: Draft, changes: DataFrame) -> None:
         """Rewrite the keys that the changes touch; one that has emptied disappears."""
-        steps = self._totals(changes, F.col("sign"))
-        totals = _added_to_stored(draft, self.table, self.keys, steps).select("*", average_price())
-        draft.upsert(self.table, totals, self.keys, delete=F.col("listing_count") == 0)
+        changes = changes.where(is_labelled())
+        totals = _added_to_stored(draft, self.table, self.keys, changes, price_totals("sign"))
+        emptied = F.col("listing_count") == 0
+        draft.upsert(self.table, totals.select("*", average_price()), self.keys, delete=emptied)
 
     def read(self, release: Release) -> DataFrame:
         """The keys with their `listing_count` and `average_price`."""
         return release.read(self.table).select(*self.keys, "listing_count", "average_price")
 
-    def _totals(self, listings: DataFrame, weight: Column | int) -> DataFrame:
-        return listings.where(is_labelled()).groupBy(*self.keys).agg(*price_totals(weight))
-
 
 @dataclass(frozen=True)
 class PriceGrid:
     """The price grid, kept as exact totals per location and a sum of location means per cell.
 
-    That sum is a decimal, so taking a mean back out leaves no rounding error behind.
+    That sum is a whole number of tiny units, so taking a mean back out leaves no error behind.
     """
 
     size: grid.CellSize = grid.STANDARD_CELL
@@ -148,40 +146,44 @@ class PriceGrid:
 
     def create(self, draft: Draft, listings: DataFrame) -> None:
         """Write the locations and cells of the starting state."""
-        locations = draft.write(self.location_table, self._location_totals(listings, 1))
-        draft.write(grid.GRID_TABLE, self._priced(self._cell_totals(locations, F.lit(1))))
+        totals = self._mapped(listings).groupBy(*LOCATION).agg(*price_totals())
+        locations = draft.write(self.location_table, totals)
+        cells = locations.groupBy(*self.size.indexes()).agg(*self._cell_totals())
+        draft.write(grid.GRID_TABLE, self._priced(cells))
 
     def refresh(self, draft: Draft, changes: DataFrame) -> None:
         """Rewrite the locations that the changes touch, and exchange their means in the cells."""
-        steps = self._location_totals(changes, F.col("sign"))
-        totals = _added_to_stored(draft, self.location_table, LOCATION, steps)
-        touched = draft.upsert(self.location_table, totals, LOCATION, F.col("listing_count") == 0)
-        signed = one_row_each(
-            {"sign": F.lit(1), **{name: F.col(name) for name in PRICE_TOTALS}},
-            {"sign": F.lit(-1), **{name: F.col(f"old_{name}") for name in PRICE_TOTALS}},
+        table, mapped = self.location_table, self._mapped(changes)
+        totals = _added_to_stored(draft, table, LOCATION, mapped, price_totals("sign"))
+        touched = draft.upsert(table, totals, LOCATION, delete=F.col("listing_count") == 0)
+        means = touched.select(*self.size.indexes(), _new_and_old(PRICE_TOTALS, "old_"))
+        cells = _added_to_stored(
+            draft,
+            grid.GRID_TABLE,
+            grid.CELL,
+            means.where("listing_count > 0"),
+            self._cell_totals("sign"),
         )
-        means = touched.select(*LOCATION, signed).where("listing_count > 0")
-        steps = self._cell_totals(means, F.col("sign"))
-        cells = self._priced(_added_to_stored(draft, grid.GRID_TABLE, grid.CELL, steps))
-        draft.upsert(grid.GRID_TABLE, cells, grid.CELL, delete=F.col("location_count") == 0)
+        emptied = F.col("location_count") == 0
+        draft.upsert(grid.GRID_TABLE, self._priced(cells), grid.CELL, delete=emptied)
 
     def read(self, release: Release) -> DataFrame:
         """The occupied cells with their `price` and `location_count`."""
         return release.read(grid.GRID_TABLE).select(*grid.CELL, "price", "location_count")
 
-    def _location_totals(self, listings: DataFrame, weight: Column | int) -> DataFrame:
-        mapped = listings.where(is_labelled() & is_located() & is_priced())
-        return mapped.groupBy(*LOCATION).agg(*price_totals(weight))
+    @staticmethod
+    def _mapped(listings: DataFrame) -> DataFrame:
+        return listings.where(is_labelled() & is_located() & is_priced())
 
-    def _cell_totals(self, locations: DataFrame, sign: Column) -> DataFrame:
-        mean = (sign * F.col("price_total") / F.col("price_count")).cast("decimal(28, 18)")
-        return locations.groupBy(*self.size.indexes()).agg(
-            F.sum(sign).alias("location_count"), F.sum(mean).alias("mean_total")
-        )
+    @staticmethod
+    def _cell_totals(sign: str = "1") -> list[Column]:
+        mean = f"CAST({sign} * (price_total / price_count) * {_UNITS_PER_PRICE} AS decimal(38, 0))"
+        return [F.expr(f"sum({sign}) AS location_count"), F.expr(f"sum({mean}) AS mean_units")]
 
-    def _priced(self, cells: DataFrame) -> DataFrame:
-        total = F.col("mean_total").cast("double")
-        return cells.withColumn("price", F.try_divide(total, "location_count"))
+    @staticmethod
+    def _priced(cells: DataFrame) -> DataFrame:
+        price = F.expr(f"try_divide(mean_units / {_UNITS_PER_PRICE}, location_count)")
+        return cells.withColumn("price", price)
 
 
 @dataclass(frozen=True)
@@ -236,11 +238,19 @@ class PopularLeaders:
         draft.write(self.table, rankings.with_scaled_score(leaders, overall))
 
 
-def _added_to_stored(draft: Draft, table: str, keys: Sequence[str], steps: DataFrame) -> DataFrame:
-    """The totals of the keys in `steps` after taking the steps, and as `old_<name>` before."""
-    totals = [name for name in steps.columns if name not in keys]
-    stored = keep_matching(draft.read(table), steps, keys).select(
-        *steps.columns, *(F.col(name).alias(f"old_{name}") for name in totals)
-    )
-    sums = [F.sum(name).alias(name) for name in stored.columns if name not in keys]
-    return stack(stored, steps).groupBy(*keys).agg(*sums)
+def _added_to_stored(
+    draft: Draft, table: str, keys: Sequence[str], changes: DataFrame, totals: Sequence[Column]
+) -> DataFrame:
+    """The stored totals of the changed keys plus those of the changes, and as `old_<name>` without."""
+    steps = changes.groupBy(*keys).agg(*totals)
+    names = steps.columns[len(keys) :]
+    stored = draft.read_keys(table, changes, keys)
+    old = stored.selectExpr(*keys, *(f"{name} AS old_{name}" for name in names))
+    new = {name: F.expr(f"{name} + zeroifnull(old_{name})") for name in names}
+    return steps.join(old, list(keys), "left").withColumns(new)
+
+
+def _new_and_old(columns: Sequence[str], old_prefix: str) -> Column:
+    """A generator of a row's new values with `sign` 1, and of its old ones with `sign` -1."""
+    new, old = ", ".join(columns), ", ".join(f"{old_prefix}{name} AS {name}" for name in columns)
+    return F.expr(f"inline(array(struct(1 AS sign, {new}), struct(-1 AS sign, {old})))")

@@ -11,7 +11,7 @@ from staylens.functions.listings import (
     price_totals,
 )
 from staylens.functions.numbers import clamp
-from staylens.operators.joins import join_lookup, with_overall
+from staylens.operators.joins import join_lookup
 from staylens.operators.quantiles import exact_quantiles
 from staylens.plans.grid import COLOUR_LIMITS
 from staylens.schema import AREA, LABELS, ROOM_TYPES
@@ -126,31 +126,21 @@ def mix_adjusted_prices(listings: DataFrame, sweeps: int = 10) -> DataFrame:
         listings.where(is_labelled() & (F.col("price") > 0))
         .groupBy(*LABELS)
         .agg(F.count("*").alias("count"), F.avg(F.log("price")).alias("log_price"))
-    )
-    log_price = F.col("log_price")
-
-    def refit(keys: list[str], other_effects: DataFrame) -> DataFrame:
-        other_keys = [label for label in LABELS if label not in keys]
-        known = join_lookup(cells, other_effects.select(*other_keys, "effect"), other_keys)
-        return fit(keys, known)
-
-    def fit(keys: list[str], known: DataFrame) -> DataFrame:
-        return known.groupBy(*keys).agg(
-            _mean_by_count(log_price - F.col("effect")).alias("effect"),
-            _mean_by_count(log_price).alias("log_price"),
-            F.sum("count").alias("count"),
-        )
+    ).repartition(*AREA)
+    in_area = f"OVER (PARTITION BY {', '.join(AREA)})"
+    area_effect = F.expr(f"sum(count * (log_price - room_effect)) {in_area} / sum(count) {in_area}")
+    room_effect = _mean_by_count(F.expr("log_price - area_effect")).alias("room_effect")
 
-    areas = fit(AREA, cells.withColumn("effect", F.lit(0.0)))
+    known = cells.withColumn("room_effect", F.lit(0.0))
     for _ in range(sweeps - 1):
-        areas = refit(AREA, materialise(refit(["room_type"], areas)))
-    rooms = refit(["room_type"], areas)
-    usual_mix = rooms.agg(_mean_by_count(F.col("effect")).alias("mix_effect"))
-    return with_overall(areas, usual_mix).select(
-        *AREA,
-        F.col("count").alias("listing_count"),
-        F.exp(log_price).alias("typical_price"),
-        F.exp(F.col("effect") + F.col("mix_effect")).alias("adjusted_price"),
+        rooms = known.withColumn("area_effect", area_effect).groupBy("room_type").agg(room_effect)
+        known = join_lookup(cells, rooms, ["room_type"])
+    # Room effects begin at a mean of 0 over all listings, and no sweep changes that mean. An area's
+    # effect is therefore its price level at the market's mix.
+    return known.groupBy(*AREA).agg(
+        F.sum("count").alias("listing_count"),
+        F.exp(_mean_by_count(F.col("log_price"))).alias("typical_price"),
+        F.exp(_mean_by_count(F.expr("log_price - room_effect"))).alias("adjusted_price"),
     )
 
 

@@ -3,12 +3,11 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.listings import is_labelled
-from staylens.operators import constraints
-from staylens.operators.joins import join_lookup, keep_matching, stack
+from staylens.operators.joins import join_lookup, keep_matching, one_row_each, stack
 from staylens.plans.dimensions import DIMENSION_TABLES, Dimensions, host_dimension
 from staylens.schema import AREA, FACT_COLUMNS, LISTING_COLUMNS
 from staylens.sources.warehouse import Draft, Release, Warehouse
@@ -34,6 +33,8 @@ FOREIGN_KEYS = [
     (FACT_TABLE, "dim_room_type"),
 ]
 
+_VIOLATIONS_IN_MESSAGE = 10
+
 
 class IntegrityError(Exception):
     """Tables were not published because they break a key."""
@@ -106,28 +107,37 @@ class Model:
 
 
 def key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Each `key` value that breaks a `constraint` among whichever model tables are given."""
-    found = {
-        f"primary key of {name}": constraints.primary_key_violations(tables[name], key).select(key)
-        for name, key in PRIMARY_KEYS.items()
-        if name in tables
-    }
-    for child, parent in FOREIGN_KEYS:
-        if child in tables and parent in tables:
-            key = [PRIMARY_KEYS[parent]]
-            orphans = constraints.foreign_key_violations(tables[child].select(key), tables[parent], key)
-            found[f"foreign key from {child} to {parent}"] = orphans
-    return stack(
-        *(keys.toDF("key").withColumn("constraint", F.lit(name)) for name, keys in found.items())
+    """Each `value` that breaks a `constraint` among whichever model tables are given.
+
+    All keys are checked in one scan of each table and one shuffle, by counting how often a value is
+    defined and whether it is used.
+    """
+
+    def occurrence(table: str, defined: int) -> dict[str, Column]:
+        return {"table": F.lit(table), "value": F.col(PRIMARY_KEYS[table]), "defined": F.lit(defined)}
+
+    def occurrences(name: str) -> DataFrame:
+        parents = [parent for child, parent in FOREIGN_KEYS if child == name and parent in tables]
+        uses = (occurrence(parent, 0) for parent in parents)
+        return tables[name].select(one_row_each(occurrence(name, 1), *uses))
+
+    return (
+        stack(*map(occurrences, tables))
+        .groupBy("table", "value")
+        .agg(F.sum("defined").alias("definitions"))
+        .where("definitions != IF(value IS NULL, 0, 1)")
+        .selectExpr(
+            "IF(definitions = 0, 'foreign key to ', 'primary key of ') || table AS constraint", "value"
+        )
     )
 
 
 def require_keys(release: Release) -> None:
     """Raise `IntegrityError` unless the stored model tables keep their keys."""
     stored = {name: release.read(name) for name in MODEL_TABLES if name in release.tables}
-    broken = key_violations(stored).groupBy("constraint").count().collect()
-    if broken:
-        raise IntegrityError("; ".join(f"{name}: {count} violations" for name, count in sorted(broken)))
+    examples = key_violations(stored).take(_VIOLATIONS_IN_MESSAGE)
+    if examples:
+        raise IntegrityError("; ".join(f"{value} breaks the {name}" for name, value in examples))
 
 
 def host_violations(listings: DataFrame) -> DataFrame:

@@ -134,7 +134,7 @@ def _slots(name: str, kind: str) -> dict[str, Column]:
     if kind == "string":
         slots["text"] = F.col(name)
     elif kind == "double":
-        slots["real"] = finite_or_null(F.col(name))
+        slots["real"] = finite_or_null(name)
     else:
         slots["whole"] = (F.unix_date(name) if kind == "date" else F.col(name)).cast("bigint")
     return slots

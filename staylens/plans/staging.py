@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.functions.casts import is_invalid, is_missing, typed
+from staylens.functions.casts import is_invalid, typed
 from staylens.operators.constraints import primary_key_violations
 from staylens.schema import LISTING_COLUMNS, LISTING_TYPES
 
@@ -42,8 +42,8 @@ def cast_errors(staging: DataFrame) -> DataFrame:
     return staging.select("record_id", F.inline(F.array(*errors))).dropna(subset="column_name")
 
 
-def infer_types(staging: DataFrame) -> DataFrame:
-    """For each batch and column: its missing values and the narrowest type that fits the rest."""
+def infer_types(staging: DataFrame, delivery: str = "batch_id") -> DataFrame:
+    """Per delivery and column: the missing values, and the narrowest type that fits the rest."""
     present = F.isnotnull("value")
 
     def all_fit(kind: str) -> Column:
@@ -53,9 +53,9 @@ def infer_types(staging: DataFrame) -> DataFrame:
     for kind in INFERRED_TYPES:
         inferred = inferred.when(all_fit(kind), kind)
     return (
-        staging.unpivot("batch_id", LISTING_COLUMNS, "column_name", "value")
+        staging.unpivot(delivery, LISTING_COLUMNS, "column_name", "value")
         .withColumn("value", typed("value", "string"))
-        .groupBy("batch_id", "column_name")
+        .groupBy(delivery, "column_name")
         .agg(
             F.count("*").alias("record_count"),
             F.count_if(~present).alias("missing_count"),

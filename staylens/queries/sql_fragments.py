@@ -1,7 +1,7 @@
 """Pieces that many of the `*_SQL` statements share, in DuckDB's dialect."""
 
 from staylens.functions.casts import NULL_TOKENS
-from staylens.schema import LISTING_COLUMNS
+from staylens.schema import LISTING_COLUMNS, LISTING_TYPES
 
 COLUMNS = ", ".join(LISTING_COLUMNS)
 
@@ -125,3 +125,6 @@ def typed(text: str, kind: str) -> str:
     in_range = {"double": f"isfinite({value})", "date": f"year({value}) > 0"}.get(kind, "true")
     pattern = shape.get(kind, r"[+-]?\d+")
     return f"if(regexp_full_match({text}, ' *{pattern} *') AND {in_range}, {value}, NULL)"
+
+
+TYPED_COLUMNS = ", ".join(f"{typed(name, kind)} AS {name}" for name, kind in LISTING_TYPES.items())

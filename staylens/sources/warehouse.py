@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from staylens.operators.joins import drop_matching
+from staylens.operators.joins import drop_matching, keep_matching
 from staylens.operators.ordering import latest
 from staylens.session import run_together
 from staylens.sources.folders import Folder
@@ -68,9 +68,24 @@ class Release:
             changes = latest(changes, table.key, [_REVISION]).where(~F.col(_DELETED))
         return rows.unionByName(changes.drop(_REVISION, _DELETED))
 
-    def _changes(self, table: StoredTable) -> DataFrame:
+    def sql(self, query: str, **arguments: Any) -> DataFrame:
+        """Run Spark SQL in which `{name}` is a table of this release and `:name` an argument."""
+        named = {name: self.read(name) for name in self.tables if f"{{{name}}}" in query}
+        return self.warehouse.spark.sql(query, arguments, **named)
+
+    def read_keys(self, name: str, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The rows of an upserted table whose `key` occurs in `wanted`. No other row is shuffled."""
+        table = self.tables[name]
+        rows = self._scan(StructType.fromJson(table.schema), [table.folder])
+        if not table.change_folders:
+            return keep_matching(rows, wanted, key)
+        # The table's own files lack the two markers, which read as null: oldest, and not deleted.
+        versions = keep_matching(self._changes(table, table.folder), wanted, key)
+        return latest(versions, key, [_REVISION]).where(f"{_DELETED} IS NOT TRUE").select(rows.columns)
+
+    def _changes(self, table: StoredTable, *further_folders: str) -> DataFrame:
         schema = StructType.fromJson(table.schema).add(_REVISION, "long").add(_DELETED, "boolean")
-        return self._scan(schema, table.change_folders)
+        return self._scan(schema, [*table.change_folders, *further_folders])
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         paths = [f"{self.warehouse.path}/{folder}" for folder in folders]

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from staylens.sources.scratch import scratch_folder, scratch_scope
+from staylens.sources.scratch import scratch_scope
 from staylens.sources.warehouse import Draft, Warehouse
 
 _LAST_BATCH = "last_batch"
@@ -21,15 +21,14 @@ def publishing_writer(
     """
 
     def publish(batch: DataFrame, number: int) -> None:
+        draft = warehouse.amend()
+        if number <= draft.notes.get(_LAST_BATCH, -1):
+            # Any streaming state behind the batch is committed only if the batch is consumed.
+            batch.write.format("noop").mode("append").save()
+            return
         with scratch_scope():
-            # Storing the batch computes it just once, commits any streaming state behind it, and
-            # moves the rest of the work to the outer session, which has adaptive execution.
-            path = f"{scratch_folder(warehouse.spark).path}/batch"
-            batch.write.parquet(path)
-            draft = warehouse.amend()
-            if number > draft.notes.get(_LAST_BATCH, -1):
-                apply(draft, warehouse.spark.read.schema(batch.schema).parquet(path))
-                draft.publish(**{_LAST_BATCH: number})
+            apply(draft, batch)
+        draft.publish(**{_LAST_BATCH: number})
 
     checkpoint = f"{warehouse.path}/checkpoint"
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
