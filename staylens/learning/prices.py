@@ -17,6 +17,7 @@ from staylens.learning.features import magnitude, with_split, with_token_feature
 from staylens.operators.joins import join_lookup, stack, with_overall
 from staylens.schema import AREA, LABELS
 from staylens.sources.scratch import materialise
+from staylens.sources.tables import single_row
 from staylens.sources.warehouse import Draft, Release
 
 # Each table of effects and its key, in the order in which they are fitted.
@@ -63,7 +64,7 @@ class PriceModel:
             "label", F.log("price") - F.col("expected")
         )
         # One example that says nothing keeps the regression defined when there is no other.
-        neutral = priced.sparkSession.range(0, 1, 1, 1).select(F.lit(0.0).alias("label"))
+        neutral = single_row(priced.sparkSession).select(F.lit(0.0).alias("label"))
         regression = LinearRegression(regParam=_RIDGE, solver="normal")
         folder = draft.new_folder("title_regression")
         titles = regression.fit(_with_features(stack(examples, neutral)))

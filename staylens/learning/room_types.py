@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from staylens.learning.features import magnitude, with_split, with_token_features
 from staylens.operators.joins import stack, with_overall
 from staylens.schema import ROOM_TYPES
+from staylens.sources.tables import single_row
 from staylens.sources.warehouse import Draft, Release
 
 CLASSES = list(ROOM_TYPES.values())
@@ -35,7 +36,7 @@ class RoomTypeModel:
     def train(cls, labelled: DataFrame, draft: Draft) -> None:
         """Learn from listings with a standard room type, and save the model in a draft."""
         # One blank example per class keeps a class that the data lacks in its place.
-        blanks = labelled.sparkSession.range(0, 1, 1, 1).select(F.explode(_classes()).alias("room_type"))
+        blanks = single_row(labelled.sparkSession).select(F.explode(_classes()).alias("room_type"))
         label = F.array_position(_classes(), F.col("room_type")) - 1
         examples = _with_features(stack(labelled, blanks)).withColumn("label", label)
         folder = draft.new_folder("room_type_classifier")

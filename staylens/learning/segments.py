@@ -15,15 +15,18 @@ FEATURES = [f"{measure}_feature" for measure in MEASURES]
 def segment_listings(listings: DataFrame, segments: int = 8, seed: int = 0) -> DataFrame:
     """The `id`, `segment`, measures and features of each listing with no null or negative measure."""
     usable = listings.where(" AND ".join(f"{measure} >= 0" for measure in MEASURES))
-    moments = usable.agg(
-        *(F.struct(F.avg(F.log1p(measure)), F.stddev_pop(F.log1p(measure))) for measure in MEASURES)
-    ).first()
+    statistics = (
+        f"struct(min({name}) < max({name}), avg(log1p({name})), stddev_pop(log1p({name})))"
+        for name in MEASURES
+    )
+    moments = usable.selectExpr(*statistics).first()
     features = [
-        ((F.log1p(measure) - mean) / spread if spread else F.lit(0.0)).alias(name)
-        for measure, name, (mean, spread) in zip(MEASURES, FEATURES, moments)
+        ((F.log1p(measure) - mean) / spread if varies else F.lit(0.0)).alias(name)
+        for measure, name, (varies, mean, spread) in zip(MEASURES, FEATURES, moments)
     ]
     described = usable.select("id", *MEASURES, *features)
-    if moments[0][0] is None:
+    # Spark's k-means fails unless there are at least two different points.
+    if not any(varies for varies, _, _ in moments):
         return described.withColumn("segment", F.lit(0))
     vector = array_to_vector(F.array(*FEATURES))
     # Many listings share all four measures, so the iterations run over weighted distinct points.

@@ -4,7 +4,6 @@ A run publishes all its tables or none, and leaves nothing of the run before it
 again under the same `run_id`, a run that was stopped keeps the tables that it had finished.
 """
 
-import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -27,7 +26,7 @@ RESULT_TABLES = [RAW_TABLE, *MODEL_TABLES, *REPORT_TABLES, grid.GRID_TABLE]
 
 def run(source: str, destination: Warehouse, run_id: str | None = None) -> Release:
     """Publish everything from a folder of zipped exports, and list the rejected archives."""
-    draft = destination.resume(run_id or uuid.uuid4().hex)
+    draft = destination.resume(run_id)
     if not all([draft.recover(RAW_TABLE), draft.recover(REJECTED_TABLE)]):
         records = split_records(zip_folder_blocks(destination.spark, source))
         load = ingest.load_whole_deliveries(records, check_hosts=True)
@@ -38,13 +37,13 @@ def run(source: str, destination: Warehouse, run_id: str | None = None) -> Relea
 
 def reload(listings: DataFrame, destination: Warehouse, run_id: str | None = None) -> Release:
     """Publish raw table, model and reports from listings that are typed already."""
-    draft = destination.resume(run_id or uuid.uuid4().hex)
+    draft = destination.resume(run_id)
     return _complete(draft, draft.write(RAW_TABLE, listings.select(*LISTING_COLUMNS)))
 
 
 def remodel(listings: DataFrame, destination: Warehouse, run_id: str | None = None) -> Release:
     """Publish model and reports from a raw table that is kept elsewhere."""
-    return _complete(destination.resume(run_id or uuid.uuid4().hex), listings)
+    return _complete(destination.resume(run_id), listings)
 
 
 def summarise(release: Release, names: list[str]) -> DataFrame:
@@ -66,13 +65,10 @@ def summarise(release: Release, names: list[str]) -> DataFrame:
 def _complete(draft: Draft, listings: DataFrame, with_grid: bool = False) -> Release:
     """Write the model, then check it while the reports are written from it, and publish."""
     model = write_model(draft, listings)
-    steps = {
-        "keys": partial(require_keys, draft),
-        "reports": partial(draft.write_all, {report.name: report.rows(model) for report in REPORTS}),
-    }
+    reports = {report.name: report.rows(model) for report in REPORTS}
+    steps = [partial(require_keys, draft), partial(draft.write_all, reports)]
     if with_grid and not draft.recover(grid.GRID_TABLE):
-        steps["grid"] = lambda: draft.write(
-            grid.GRID_TABLE, grid.with_intensity(grid.price_grid(model.facts))
-        )
-    run_together(listings.sparkSession, steps)
+        cells = grid.price_grid(model.facts)
+        steps.append(lambda: draft.write(grid.GRID_TABLE, grid.with_intensity(cells)))
+    run_together(listings.sparkSession, *steps)
     return draft.publish()

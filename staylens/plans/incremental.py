@@ -7,6 +7,7 @@ copies, late arrivals and repeated merges harmless. Views see just the updates t
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,7 @@ from staylens.plans import grid, rankings
 from staylens.plans.history import VERSION, as_updates
 from staylens.plans.reports import LISTINGS_PER_GROUP
 from staylens.schema import LABELS, LISTING_ATTRIBUTES, LOCATION
+from staylens.session import run_together
 from staylens.sources.scratch import materialise
 from staylens.sources.warehouse import Draft, Release, Warehouse
 
@@ -67,9 +69,12 @@ class LiveListings:
     def create(self, listings: DataFrame) -> Release:
         """Publish a starting state, in place of whatever the destination held."""
         draft = self.warehouse.replace()
-        draft.write(VERSION_TABLE, as_updates(listings.select("id", *self._columns)))
-        for view in self._views:
-            view.create(draft, listings)
+        versions = as_updates(listings.select("id", *self._columns))
+        run_together(
+            self.warehouse.spark,
+            partial(draft.write, VERSION_TABLE, versions),
+            *(partial(view.create, draft, listings) for view in self._views),
+        )
         return draft.publish()
 
     def merge(self, updates: DataFrame) -> Release:

@@ -28,22 +28,18 @@ def publish_matrix(
 ) -> Release:
     """Publish one record per latitude band, and the longitude axis. Both count from 1, ascending."""
     cells = materialise(cells.select(*CELL, "price"))
-    axes = run_together(
+    latitude_axis, longitude_axis = run_together(
         destination.spark,
-        {
-            index: partial(number_rows, cells.select(index).distinct(), [index], number)
-            for index, number in zip(CELL, ["row_no", "column_no"])
-        },
+        partial(number_rows, cells.select("lat_idx").distinct(), ["lat_idx"], "row_no"),
+        partial(number_rows, cells.select("lon_idx").distinct(), ["lon_idx"], "column_no"),
     )
     bands = (
-        join_lookup(cells, axes["lon_idx"], ["lon_idx"])
+        join_lookup(cells, longitude_axis, ["lon_idx"])
         .groupBy("lat_idx", F.expr(f"(column_no - 1) DIV {columns_per_record}").alias("record_no"))
         .agg(F.sort_array(F.collect_list(F.struct("column_no", "price"))).alias("entries"))
     )
     draft = destination.amend()
-    draft.write_all(
-        {BAND_TABLE: axes["lat_idx"].join(bands, "lat_idx"), AXIS_TABLE: axes["lon_idx"]}
-    )
+    draft.write_all({BAND_TABLE: latitude_axis.join(bands, "lat_idx"), AXIS_TABLE: longitude_axis})
     return draft.publish()
 
 

@@ -9,7 +9,8 @@ from staylens.functions.text import spelling_key, title_key
 from staylens.operators.constraints import dependency_violations, foreign_key_violations
 from staylens.operators.joins import join_lookup, one_row_each, stack
 from staylens.operators.proximity import proximity_clusters
-from staylens.schema import AREA, LABELS, LISTING_TYPES, LOCATION
+from staylens.schema import AREA, LABELS, LISTING_COLUMNS, LISTING_TYPES, LOCATION
+from staylens.sources.tables import single_row
 
 # What an update must find among the listings. The last column of each key is the one reported.
 PARENT_KEYS = {
@@ -79,15 +80,16 @@ def column_profile(listings: DataFrame) -> DataFrame:
     The range of a date is in days since 1970, and that of a text is its length. Non-finite doubles
     count as null. All columns are counted in one scan and one shuffle.
     """
-    values = one_row_each(
-        *({"column_name": F.lit(name), **_slots(name, kind)} for name, kind in LISTING_TYPES.items())
+    slotted = (_slots(name, kind) for name, kind in LISTING_TYPES.items())
+    values = listings.select(one_row_each(*slotted))
+    # A count of 0 for each column keeps it in the profile of an empty table.
+    zeros = single_row(listings.sparkSession).select(
+        F.explode(F.lit(LISTING_COLUMNS)).alias("column_name"), F.lit(0).alias("count")
     )
     measure = F.coalesce("real", F.col("whole").cast("double"), F.length("text").cast("double"))
     repeats = F.when(measure.isNotNull(), F.col("count"))
     return (
-        listings.select(values)
-        .groupBy("column_name", "text", "whole", "real")
-        .count()
+        stack(values.groupBy(values.columns).count(), zeros)
         .groupBy("column_name")
         .agg(
             (F.sum("count") - F.zeroifnull(F.sum(repeats))).alias("null_count"),
@@ -128,7 +130,7 @@ def duplicate_clusters(listings: DataFrame, distance: float = REPOST_DISTANCE) -
 
 
 def _slots(name: str, kind: str) -> dict[str, Column]:
-    """A column's value in whichever of three columns holds its type without loss."""
+    """A column's name, and its value in whichever of three columns holds its type without loss."""
     types = {"text": "string", "whole": "bigint", "real": "double"}
     slots = {slot: F.lit(None).cast(slot_type) for slot, slot_type in types.items()}
     if kind == "string":
@@ -137,4 +139,4 @@ def _slots(name: str, kind: str) -> dict[str, Column]:
         slots["real"] = finite_or_null(name)
     else:
         slots["whole"] = (F.unix_date(name) if kind == "date" else F.col(name)).cast("bigint")
-    return slots
+    return {"column_name": F.lit(name), **slots}

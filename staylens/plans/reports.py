@@ -107,8 +107,8 @@ def publish_bundle(model: Model, destination: Warehouse) -> Release:
     The first report begins a new bundle and each later one is added to it. Readers go over to the
     new bundle once it is complete.
     """
-    numbering = {report.name: partial(report.numbered_rows, model) for report in REPORTS}
+    numbering = (partial(report.numbered_rows, model) for report in REPORTS)
     bundle = destination.replace()
-    for name, rows in run_together(destination.spark, numbering).items():
-        bundle.write(name, rows.sortWithinPartitions("position"))
+    for report, rows in zip(REPORTS, run_together(destination.spark, *numbering)):
+        bundle.write(report.name, rows.sortWithinPartitions("position"))
     return bundle.publish()

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -41,16 +42,14 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
-def run_together(
-    spark: SparkSession, actions: Mapping[str, Callable[[], Result]]
-) -> dict[str, Result]:
+def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent actions at the same time, so that small jobs do not idle the cluster.
 
-    All of them have ended when this returns or raises the first error.
+    All of them have ended when this returns their results or raises the first error.
     """
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = {
-            name: pool.submit(inheritable_thread_target(spark)(action))
-            for name, action in actions.items()
-        }
-    return {name: future.result() for name, future in running.items()}
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
+    return [future.result() for future in running]

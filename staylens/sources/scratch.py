@@ -41,7 +41,7 @@ def scratch_folder(spark: SparkSession) -> Folder:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders that this thread makes in the block, as a long-lived job must."""
+    """Remove the scratch folders made in the block when it ends, as a long-lived job must."""
     made_in_scope: list[TemporaryFolder] = []
     token = _scope.set(made_in_scope)
     try:

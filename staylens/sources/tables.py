@@ -15,4 +15,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def empty_table(spark: SparkSession, types: Mapping[str, str]) -> DataFrame:
     """A table with the given columns and no rows."""
     nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items()]
-    return spark.range(0).selectExpr(*nulls)
+    return single_row(spark).selectExpr(*nulls).limit(0)
+
+
+def single_row(spark: SparkSession) -> DataFrame:
+    """One row without columns, to select constants from."""
+    return spark.range(1, numPartitions=1).drop("id")

@@ -1,4 +1,4 @@
-"""A destination folder whose tables change together or not at all.
+"""A destination folder whose Parquet tables change together or not at all.
 
 Every write goes to a new folder under `tables/`. Readers find tables only through the newest
 manifest under `releases/`, and a manifest appears in one step once all its tables are complete.
@@ -30,13 +30,14 @@ _DELETED = "_deleted"
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A manifest's entry for one table."""
+    """A manifest's entry for one table: its first rows, and the changes made to them since."""
 
     schema: dict[str, Any]
     folder: str
     attempt: int
     change_folders: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
+    revision: int = 0
 
 
 class Release:
@@ -59,33 +60,30 @@ class Release:
         if name not in self.tables:
             raise KeyError(f"there is no table {name} at {self.warehouse.path}")
         table = self.tables[name]
-        rows = self._scan(StructType.fromJson(table.schema), [table.folder])
-        if not table.change_folders:
-            return rows
-        changes = self._changes(table)
-        if table.key:
-            rows = drop_matching(rows, changes, table.key)
-            changes = latest(changes, table.key, [_REVISION]).where(~F.col(_DELETED))
-        return rows.unionByName(changes.drop(_REVISION, _DELETED))
+        schema = StructType.fromJson(table.schema)
+        if not table.key:
+            return self._scan(schema, [table.folder, *table.change_folders])
+        changes = self._versions(table, table.change_folders)
+        unchanged = drop_matching(self._scan(schema, [table.folder]), changes, table.key)
+        return unchanged.unionByName(_surviving(changes, table.key))
+
+    def read_keys(self, name: str, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The rows of an upserted table whose key is in `wanted`. No other row is shuffled."""
+        table = self.tables[name]
+        if not table.key:
+            return keep_matching(self.read(name), wanted, key)
+        versions = self._versions(table, [table.folder, *table.change_folders])
+        return _surviving(keep_matching(versions, wanted, key), key)
 
     def sql(self, query: str, **arguments: Any) -> DataFrame:
         """Run Spark SQL in which `{name}` is a table of this release and `:name` an argument."""
         named = {name: self.read(name) for name in self.tables if f"{{{name}}}" in query}
         return self.warehouse.spark.sql(query, arguments, **named)
 
-    def read_keys(self, name: str, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The rows of an upserted table whose `key` occurs in `wanted`. No other row is shuffled."""
-        table = self.tables[name]
-        rows = self._scan(StructType.fromJson(table.schema), [table.folder])
-        if not table.change_folders:
-            return keep_matching(rows, wanted, key)
-        # The table's own files lack the two markers, which read as null: oldest, and not deleted.
-        versions = keep_matching(self._changes(table, table.folder), wanted, key)
-        return latest(versions, key, [_REVISION]).where(f"{_DELETED} IS NOT TRUE").select(rows.columns)
-
-    def _changes(self, table: StoredTable, *further_folders: str) -> DataFrame:
+    def _versions(self, table: StoredTable, folders: Sequence[str]) -> DataFrame:
+        """Rows with their markers. A table's first rows have null ones: oldest, and not deleted."""
         schema = StructType.fromJson(table.schema).add(_REVISION, "long").add(_DELETED, "boolean")
-        return self._scan(schema, [*table.change_folders, *further_folders])
+        return self._scan(schema, folders)
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         paths = [f"{self.warehouse.path}/{folder}" for folder in folders]
@@ -103,16 +101,17 @@ class Draft(Release):
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Create or replace a table, and return it as stored."""
-        self.tables[name] = StoredTable(rows.schema.jsonValue(), self._store(name, rows), self.attempt)
+        folder = self._store(name, rows)
+        self.tables[name] = StoredTable(rows.schema.jsonValue(), folder, self.attempt)
         return self.read(name)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Create or replace several independent tables at the same time."""
-        writes = {name: partial(self.write, name, rows) for name, rows in tables.items()}
-        run_together(self.warehouse.spark, writes)
+        writes = (partial(self.write, name, rows) for name, rows in tables.items())
+        run_together(self.warehouse.spark, *writes)
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table, or create it."""
+        """Add rows to a table that has no key, or create it."""
         self.upsert(name, rows, key=[])
 
     def upsert(
@@ -125,13 +124,15 @@ class Draft(Release):
         """
         if name not in self.tables:
             self.write(name, changes.limit(0))
-        marks = {_REVISION: F.lit(self.number).cast("long"), _DELETED: F.lit(delete)}
-        folder = self._store(name, changes.withColumns(marks))
-        table = self.tables[name]
-        self.tables[name] = replace(
-            table, key=list(key), change_folders=[*table.change_folders, folder]
-        )
-        if len(table.change_folders) >= MOST_CHANGE_FOLDERS:
+        table, key = self.tables[name], list(key)
+        if table.change_folders and table.key != key:
+            raise ValueError(f"{name} is changed by {table.key}, not by {key}")
+        revision = table.revision + 1
+        markers = {_REVISION: F.lit(revision).cast("long"), _DELETED: F.lit(delete)}
+        folder = self._store(name, changes.withColumns(markers))
+        folders = [*table.change_folders, folder]
+        self.tables[name] = replace(table, change_folders=folders, key=key, revision=revision)
+        if len(folders) > MOST_CHANGE_FOLDERS:
             self._fold(name)
         return self._scan(changes.schema, [folder])
 
@@ -143,9 +144,8 @@ class Draft(Release):
         """Make this the release that readers see. Fails if another job has published meanwhile."""
         self.notes.update(notes)
         tables = {name: asdict(table) for name, table in self.tables.items()}
-        self.warehouse.releases.write_json(
-            f"{self.number:010d}.json", {"tables": tables, "notes": self.notes}
-        )
+        manifest = {"tables": tables, "notes": self.notes}
+        self.warehouse.manifests.write_json(_numbered_file(self.number), manifest)
         return Release(self.warehouse, self.number, self.tables, self.notes)
 
     def _store(self, name: str, rows: DataFrame) -> str:
@@ -159,7 +159,7 @@ class Draft(Release):
         if sum(map(root.size, table.change_folders)) >= root.size(table.folder):
             self.write(name, self.read(name))
             return
-        changes = self._changes(table)
+        changes = self._versions(table, table.change_folders)
         if table.key:
             changes = latest(changes, table.key, [_REVISION])
         self.tables[name] = replace(table, change_folders=[self._store(name, changes)])
@@ -170,24 +170,33 @@ class ResumableDraft(Draft):
 
     def __init__(self, warehouse: "Warehouse", number: int, run_id: str):
         super().__init__(warehouse, number, {}, {"run_id": run_id})
-        self._receipts = Folder(warehouse.spark, f"{warehouse.path}/runs/{run_id}")
-        last = self._receipts.last_name("attempt-*.json")
-        self.attempt = self._receipts.read_json(last)["attempt"] + 1 if last else 1
-        self._receipts.write_json(f"attempt-{self.attempt:06d}.json", {"attempt": self.attempt})
+        self._receipts = Folder(warehouse.spark, f"{warehouse.path}/runs/{run_id}/finished")
+        attempts = Folder(warehouse.spark, f"{warehouse.path}/runs/{run_id}/attempts")
+        previous = _last_number(attempts)
+        aimed_at = attempts.read_json(_numbered_file(previous))["release"] if previous else 0
+        outcome = warehouse.release(aimed_at if aimed_at < number else 0)
+        self._completed = outcome if outcome.notes.get("run_id") == run_id else None
+        self.attempt = previous + 1
+        if not self._completed:
+            attempts.write_json(_numbered_file(self.attempt), {"release": number})
 
     def recover(self, name: str) -> bool:
         """Take a table over from an earlier attempt, if that finished it."""
-        receipt = f"table-{name}.json"
-        if name not in self.tables and self._receipts.holds(receipt):
-            self.tables[name] = StoredTable(**self._receipts.read_json(receipt))
+        if name not in self.tables and self._receipts.holds(f"{name}.json"):
+            self.tables[name] = StoredTable(**self._receipts.read_json(f"{name}.json"))
         return name in self.tables
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table unless this run has finished it before, and return it as stored."""
-        if not self.recover(name):
-            super().write(name, rows)
-            self._receipts.write_json(f"table-{name}.json", asdict(self.tables[name]))
-        return self.read(name)
+        if self.recover(name):
+            return self.read(name)
+        stored = super().write(name, rows)
+        self._receipts.write_json(f"{name}.json", asdict(self.tables[name]))
+        return stored
+
+    def publish(self, **notes: Any) -> Release:
+        """Complete the run. One that was complete already is not put in place of a newer one."""
+        return self._completed or super().publish(**notes)
 
 
 class Warehouse:
@@ -197,26 +206,49 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, path)
         self.path = self.root.path
-        self.releases = Folder(spark, f"{self.path}/releases")
+        self.manifests = Folder(spark, f"{self.path}/releases")
 
-    def current(self) -> Release:
-        """The release that readers see now; an empty one before the first."""
-        name = self.releases.last_name("*.json")
-        if name is None:
+    def release(self, number: int) -> Release:
+        """A release by its number, counted from 1. Number 0 is the empty one before the first."""
+        if number == 0:
             return Release(self, 0, {}, {})
-        manifest = self.releases.read_json(name)
-        tables = {table: StoredTable(**entry) for table, entry in manifest["tables"].items()}
-        return Release(self, int(name.removesuffix(".json")), tables, manifest["notes"])
+        manifest = self.manifests.read_json(_numbered_file(number))
+        tables = {name: StoredTable(**entry) for name, entry in manifest["tables"].items()}
+        return Release(self, number, tables, manifest["notes"])
+
+    def current(self) -> Release:
+        """The release that readers see now."""
+        return self.release(_last_number(self.manifests))
 
     def read(self, name: str) -> DataFrame:
         """A published table. To read several that belong together, use one `current()`."""
         return self.current().read(name)
 
+    def replace(self) -> Draft:
+        """Begin a release that keeps nothing of the current one."""
+        return Draft(self, _last_number(self.manifests) + 1, {}, {})
+
+    def amend(self) -> Draft:
+        """Begin a release that keeps the current tables and notes, unless it changes them."""
+        current = self.current()
+        return Draft(self, current.number + 1, current.tables, current.notes)
+
+    def resume(self, run_id: str | None) -> Draft:
+        """Like `replace`, but a run with a name goes on from where it last stopped."""
+        draft = self.replace()
+        return ResumableDraft(self, draft.number, run_id) if run_id else draft
+
     def publish_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Create or replace one table beside the others, and return it as stored."""
         draft = self.amend()
-        draft.write(name, rows)
-        return draft.publish().read(name)
+        stored = draft.write(name, rows)
+        draft.publish()
+        return stored
+
+    def create_if_absent(self, name: str, rows: DataFrame) -> None:
+        """Publish a table unless it exists."""
+        if name not in self.current().tables:
+            self.publish_table(name, rows)
 
     def replace_with(self, tables: Mapping[str, DataFrame]) -> Release:
         """Publish these tables in place of all others."""
@@ -224,24 +256,19 @@ class Warehouse:
         draft.write_all(tables)
         return draft.publish()
 
-    def create_if_absent(self, name: str, rows: DataFrame) -> None:
-        """Publish a table unless it exists."""
-        if name not in self.current().tables:
-            self.publish_table(name, rows)
+    def write_files(self, name: str, rows: DataFrame, path: str) -> None:
+        """Write the files of the named table. Override this to set writer options by table."""
+        rows.write.parquet(path)
 
-    def replace(self) -> Draft:
-        """Begin a release that keeps nothing of the current one."""
-        return Draft(self, self.current().number + 1, {}, {})
 
-    def amend(self) -> Draft:
-        """Begin a release that keeps the current tables and notes, unless it changes them."""
-        current = self.current()
-        return Draft(self, current.number + 1, current.tables, current.notes)
+def _surviving(versions: DataFrame, key: Sequence[str]) -> DataFrame:
+    newest = latest(versions, key, [_REVISION])
+    return newest.where(f"{_DELETED} IS NOT TRUE").drop(_REVISION, _DELETED)
 
-    def resume(self, run_id: str) -> ResumableDraft:
-        """Begin, or go on with, a named run that replaces the current release."""
-        return ResumableDraft(self, self.current().number + 1, run_id)
 
-    def write_files(self, name: str, rows: DataFrame, path: str) -> None:
-        """Write the files of the named table. Override this to set writer options by table."""
-        rows.write.parquet(path)
+def _numbered_file(number: int) -> str:
+    return f"{number:010d}.json"
+
+
+def _last_number(folder: Folder) -> int:
+    return int((folder.last_name("*.json") or "0").removesuffix(".json"))

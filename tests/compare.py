@@ -70,4 +70,4 @@ def _sort_key(row: Sequence) -> list[str]:
             return str(int(value) if value.is_integer() else value)
         return repr(value)
 
-    return [text(value) for value in row]
+    return [*map(text, row), *map(repr, row)]
