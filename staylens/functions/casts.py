@@ -51,11 +51,11 @@ def typed(name: str, kind: str) -> Column:
     """
     if kind == "string":
         return F.expr(f"IF({_is_missing(name)}, NULL, {name})")
-    value = f"try_cast({name} AS {kind})"
+    value = rf"IF({name} RLIKE r'\A *+{_SHAPES[kind]} *+\z', try_cast({name} AS {kind}), NULL)"
     if kind == "double":
         # A number too large for a double is read as an infinity.
         value = f"nullif(nullif({value}, double('Infinity')), double('-Infinity'))"
-    return F.expr(rf"IF({name} RLIKE r'\A *+{_SHAPES[kind]} *+\z', {value}, NULL)")
+    return F.expr(value)
 
 
 def is_invalid(name: str, kind: str) -> Column:

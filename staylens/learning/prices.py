@@ -66,18 +66,16 @@ class PriceModel:
         # One example that says nothing keeps the regression defined when there is no other.
         neutral = single_row(priced.sparkSession).select(F.lit(0.0).alias("label"))
         regression = LinearRegression(regParam=_RIDGE, solver="normal")
-        folder = draft.new_folder("title_regression")
         titles = regression.fit(_with_features(stack(examples, neutral)))
-        titles.save(f"{draft.warehouse.path}/{folder}")
-        draft.notes["price_model"] = {"typical_log_price": typical, "titles": folder}
+        titles.save(draft.attach("title_regression"))
+        draft.notes["typical_log_price"] = typical
 
     @classmethod
     def load(cls, release: Release) -> "PriceModel":
         """The model that `train` saved."""
-        saved = release.notes["price_model"]
-        titles = LinearRegressionModel.load(f"{release.warehouse.path}/{saved['titles']}")
+        titles = LinearRegressionModel.load(release.attachment("title_regression"))
         effects = {name: release.read(name) for name in EFFECT_KEYS}
-        return cls(saved["typical_log_price"], effects, titles)
+        return cls(release.notes["typical_log_price"], effects, titles)
 
     def predict(self, listings: DataFrame) -> DataFrame:
         """Add a positive `predicted_price`, in whole cents. An unseen label has no effect."""

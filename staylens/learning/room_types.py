@@ -39,15 +39,12 @@ class RoomTypeModel:
         blanks = single_row(labelled.sparkSession).select(F.explode(_classes()).alias("room_type"))
         label = F.array_position(_classes(), F.col("room_type")) - 1
         examples = _with_features(stack(labelled, blanks)).withColumn("label", label)
-        folder = draft.new_folder("room_type_classifier")
-        NaiveBayes(smoothing=_SMOOTHING).fit(examples).save(f"{draft.warehouse.path}/{folder}")
-        draft.notes["room_type_model"] = folder
+        NaiveBayes(smoothing=_SMOOTHING).fit(examples).save(draft.attach("room_type_classifier"))
 
     @classmethod
     def load(cls, release: Release) -> "RoomTypeModel":
         """The model that `train` saved."""
-        folder = release.notes["room_type_model"]
-        return cls(NaiveBayesModel.load(f"{release.warehouse.path}/{folder}"))
+        return cls(NaiveBayesModel.load(release.attachment("room_type_classifier")))
 
     def predict(self, listings: DataFrame) -> DataFrame:
         """Add `predicted_room_type`, which is always one of the standard types."""

@@ -1,7 +1,8 @@
 """Joins that stay balanced when one key holds much of a table.
 
 Nothing here forces a broadcast. Spark broadcasts a side when its size is under
-`spark.sql.autoBroadcastJoinThreshold` and shuffles it otherwise.
+`spark.sql.autoBroadcastJoinThreshold` and shuffles it otherwise. The hot key may be on the left;
+the right side must hold each key only a bounded number of times.
 """
 
 from collections.abc import Sequence

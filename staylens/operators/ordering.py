@@ -7,9 +7,11 @@ before it is a correction of at most two rows per slice.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from staylens.operators.joins import join_lookup, keep_matching
@@ -68,90 +70,91 @@ def number_within(
     )
 
 
+@dataclass(frozen=True)
 class SortedGroups:
     """Groups of rows in ascending order, ready for several window steps in a row.
 
-    `order` names columns that leave no ties within a group; nulls come first.
+    `order` names columns that leave no ties within a group; nulls come first. `outer_pieces` lists
+    each slice's first and last group, the only ones that can go on in another slice. It is None if
+    there is just one slice.
     """
 
-    def __init__(self, sliced: DataFrame, keys: Sequence[str], order: Sequence[str], split: bool):
-        self._sliced = sliced
-        self._keys = list(keys)
-        self._order = list(order)
-        self._split = split
-        self._in_slice = Window.partitionBy(_SLICE, *keys).orderBy(*order)
-        self._across_slices = Window.partitionBy(*keys).orderBy(_SLICE)
+    sliced: DataFrame
+    keys: Sequence[str]
+    order: Sequence[str]
+    outer_pieces: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "SortedGroups":
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
         """Cut rows into slices. They are stored, because the cuts come from a random sample."""
         sliced = materialise(
             rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
         )
-        return cls(sliced, keys, order, _has_several_slices(sliced))
+        if not _has_several_slices(sliced):
+            return cls(sliced, keys, order, None)
+        group = F.struct(*keys)
+        ends = sliced.groupBy(_SLICE).agg(F.array(F.min(group), F.max(group)).alias("_ends"))
+        return cls(sliced, keys, order, materialise(ends.select(_SLICE, F.inline("_ends"))))
 
     def rows(self) -> DataFrame:
         """The result, as a plain DataFrame."""
-        return self._sliced.drop(_SLICE)
+        return self.sliced.drop(_SLICE)
 
-    def where(self, condition: Column) -> "SortedGroups":
+    def where(self, condition: Column) -> Self:
         """Keep some rows; later steps see only those."""
-        return self._with(self._sliced.where(condition))
+        return replace(self, sliced=self.sliced.where(condition))
 
-    def with_running_totals(self, amounts: Mapping[str, Column]) -> "SortedGroups":
+    def with_running_totals(self, amounts: Mapping[str, Column]) -> Self:
         """Add the sum of each amount over the group's rows up to and including this one."""
-        so_far = self._in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        earlier = self._across_slices.rowsBetween(Window.unboundedPreceding, -1)
-        totals = {name: F.zeroifnull(F.sum(amount).over(so_far)) for name, amount in amounts.items()}
-        if not self._split:
-            return self._with(self._sliced.withColumns(totals))
+        so_far = self._in_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        sums = {name: F.zeroifnull(F.sum(amount).over(so_far)) for name, amount in amounts.items()}
+        if self.outer_pieces is None:
+            return replace(self, sliced=self.sliced.withColumns(sums))
+        earlier = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
         carried = self._carry(
             [F.sum(amount).alias(name) for name, amount in amounts.items()],
             F.struct(*(F.sum(name).over(earlier).alias(name) for name in amounts)),
         )
-        totals = {name: total + F.zeroifnull(f"_carry.{name}") for name, total in totals.items()}
-        return self._with(carried.withColumns(totals).drop("_carry"))
+        sums = {name: total + F.zeroifnull(f"_carry.{name}") for name, total in sums.items()}
+        return replace(self, sliced=carried.withColumns(sums).drop("_carry"))
 
-    def with_previous(self, name: str, value: Column) -> "SortedGroups":
+    def with_previous(self, name: str, value: Column) -> Self:
         """Add the value that the group's preceding row has, or null in its first row."""
         return self._with_neighbour(name, value, F.lag, F.max_by)
 
-    def with_next(self, name: str, value: Column) -> "SortedGroups":
+    def with_next(self, name: str, value: Column) -> Self:
         """Add the value that the group's following row has, or null in its last row."""
         return self._with_neighbour(name, value, F.lead, F.min_by)
 
-    def _with_neighbour(self, name: str, value: Column, step, at_edge) -> "SortedGroups":
-        if not self._split:
-            return self._with(self._sliced.withColumn(name, step(value).over(self._in_slice)))
+    def _with_neighbour(self, name: str, value: Column, step: Callable, at_edge: Callable) -> Self:
+        in_slice = self._in_slice()
+        if self.outer_pieces is None:
+            return replace(self, sliced=self.sliced.withColumn(name, step(value).over(in_slice)))
         # The struct tells a neighbour whose value is null from no neighbour.
         wrapped = F.struct(value.alias("value"))
         carried = self._carry(
-            [at_edge(wrapped, F.struct(*self._order)).alias("_edge")],
-            step("_edge").over(self._across_slices),
+            [at_edge(wrapped, F.struct(*self.order)).alias("_edge")],
+            step("_edge").over(self._across_slices()),
         )
-        neighbour = F.coalesce(step(wrapped).over(self._in_slice), "_carry")["value"]
-        return self._with(carried.withColumn(name, neighbour).drop("_carry"))
+        neighbour = F.coalesce(step(wrapped).over(in_slice), "_carry")["value"]
+        return replace(self, sliced=carried.withColumn(name, neighbour).drop("_carry"))
 
     def _carry(self, summaries: Sequence[Column], from_other_slices: Column) -> DataFrame:
-        """The rows, with `_carry` set for the groups that may go on in another slice."""
-        piece = [_SLICE, *self._keys]
-        group = F.struct(*self._keys)
-        # Only a slice's first and last group can be cut, which bounds both broadcasts.
-        outer_pieces = (
-            self._sliced.groupBy(_SLICE)
-            .agg(F.array(F.min(group), F.max(group)).alias("_groups"))
-            .select(_SLICE, F.inline("_groups"))
-        )
+        """The rows, with `_carry` set in outer pieces. Both broadcasts hold two rows per slice."""
+        piece = [_SLICE, *self.keys]
         carries = (
-            keep_matching(self._sliced, F.broadcast(outer_pieces), piece)
+            keep_matching(self.sliced, F.broadcast(self.outer_pieces), piece)
             .groupBy(*piece)
             .agg(*summaries)
             .select(*piece, from_other_slices.alias("_carry"))
         )
-        return join_lookup(self._sliced, F.broadcast(carries), piece, "left")
+        return join_lookup(self.sliced, F.broadcast(carries), piece, "left")
+
+    def _in_slice(self) -> WindowSpec:
+        return Window.partitionBy(_SLICE, *self.keys).orderBy(*self.order)
 
-    def _with(self, sliced: DataFrame) -> "SortedGroups":
-        return SortedGroups(sliced, self._keys, self._order, self._split)
+    def _across_slices(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(_SLICE)
 
 
 def _has_several_slices(stored: DataFrame) -> bool:

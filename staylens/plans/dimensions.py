@@ -30,20 +30,13 @@ class Dimensions:
 
     @classmethod
     def of(cls, listings: DataFrame) -> "Dimensions":
-        """Number the labels of some listings. All three dimensions share one scan and one sort."""
-        order = ["dimension", F.asc_nulls_last("label"), "parent"]
-        members = number_rows(_distinct_members(listings), order, "number")
-        first_numbers = dict(members.groupBy("dimension").agg(F.min("number")).collect())
+        """The dimensions of some listings."""
+        return cls.from_keys(*label_keys(listings))
 
-        def dimension(name: str, *further: Column) -> DataFrame:
-            key = F.col("number") - (first_numbers.get(name, 1) - 1)
-            return members.where(F.col("dimension") == name).select(
-                key.alias(f"{name}_id"), F.col("label").alias(name), *further
-            )
-
-        groups = dimension("neighbourhood_group")
-        areas = dimension("neighbourhood", F.col("parent").alias("neighbourhood_group"))
-        return cls(groups, _with_group_key(areas, groups), dimension("room_type"))
+    @classmethod
+    def from_keys(cls, groups: DataFrame, areas: DataFrame, room_types: DataFrame) -> "Dimensions":
+        """The dimensions for a result of `label_keys`."""
+        return cls(groups, _with_group_key(areas, groups), room_types)
 
     @classmethod
     def read(cls, release: Release) -> "Dimensions":
@@ -54,10 +47,6 @@ class Dimensions:
         """The dimensions by the name of their table."""
         return dict(zip(DIMENSION_TABLES, [self.groups, self.neighbourhoods, self.room_types]))
 
-    def areas(self) -> DataFrame:
-        """Each neighbourhood with its group's label."""
-        return join_lookup(self.neighbourhoods, self.groups, ["neighbourhood_group_id"])
-
     def members(self) -> DataFrame:
         """All members in one list of `dimension`, `member_id`, `label` and `parent_id`."""
 
@@ -84,6 +73,24 @@ class Dimensions:
         )
 
 
+def label_keys(listings: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The key of each group, of each pair of group and neighbourhood, and of each room type.
+
+    All three share one scan and one sort. They are read straight from a stored table, so that Spark
+    knows their size and can spare the listings a shuffle when they are small.
+    """
+    order = ["dimension", F.asc_nulls_last("label"), "parent"]
+    members = number_rows(_distinct_members(listings), order, "number")
+    first_numbers = dict(members.groupBy("dimension").agg(F.min("number")).collect())
+
+    def keys(name: str, *further: str) -> DataFrame:
+        key = f"number - {first_numbers.get(name, 1) - 1} AS {name}_id"
+        return members.where(f"dimension = '{name}'").selectExpr(key, f"label AS {name}", *further)
+
+    areas = keys("neighbourhood", "parent AS neighbourhood_group")
+    return keys("neighbourhood_group"), areas, keys("room_type")
+
+
 def host_dimension(listings: DataFrame) -> DataFrame:
     """One row per host, under the least of its non-null names."""
     hosts = listings.where(F.isnotnull("host_id")).groupBy("host_id")

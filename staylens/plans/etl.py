@@ -13,7 +13,7 @@ from staylens.operators.joins import stack
 from staylens.plans import grid, ingest
 from staylens.plans.ingest import RAW_TABLE, REJECTED_TABLE
 from staylens.plans.model import MODEL_TABLES, require_keys, write_model
-from staylens.plans.reports import REPORTS
+from staylens.plans.reports import REPORTS, Report
 from staylens.schema import LISTING_COLUMNS
 from staylens.session import run_together
 from staylens.sources.blocks import zip_folder_blocks
@@ -65,10 +65,14 @@ def summarise(release: Release, names: list[str]) -> DataFrame:
 def _complete(draft: Draft, listings: DataFrame, with_grid: bool = False) -> Release:
     """Write the model, then check it while the reports are written from it, and publish."""
     model = write_model(draft, listings)
-    reports = {report.name: report.rows(model) for report in REPORTS}
-    steps = [partial(require_keys, draft), partial(draft.write_all, reports)]
-    if with_grid and not draft.recover(grid.GRID_TABLE):
-        cells = grid.price_grid(model.facts)
-        steps.append(lambda: draft.write(grid.GRID_TABLE, grid.with_intensity(cells)))
-    run_together(listings.sparkSession, *steps)
+
+    def write_report(report: Report) -> None:
+        draft.write(report.name, report.rows(model))
+
+    def write_grid() -> None:
+        if with_grid and not draft.recover(grid.GRID_TABLE):
+            draft.write(grid.GRID_TABLE, grid.with_intensity(grid.price_grid(model.facts)))
+
+    reports = (partial(write_report, report) for report in REPORTS)
+    run_together(listings.sparkSession, partial(require_keys, draft), write_grid, *reports)
     return draft.publish()

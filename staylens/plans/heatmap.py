@@ -38,7 +38,7 @@ def publish_heatmap(
     """
     tiles = materialise(render_tiles(grid.price_pyramid(listings, levels, size), size))
     draft = destination.amend()
-    folder = f"{destination.path}/{draft.new_folder('heatmap')}"
+    folder = draft.attach("heatmap")
     write_files(tiles, folder)
     path = F.concat(F.lit(f"{folder}/"), "file")
     draft.write(TILE_INDEX_TABLE, tiles.drop("content").withColumn("path", path))

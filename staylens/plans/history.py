@@ -119,11 +119,11 @@ def monthly_trend(listings: DataFrame, updates: DataFrame) -> DataFrame:
     at most one row per month, however often a listing changes.
     """
     group, month = "neighbourhood_group", "month_start"
-    versions = stack(as_updates(listings), updates).select(
-        "id", *VERSION, utc_month("changed_at").alias(month), _counted(group, "price").alias("state")
-    )
-    changes = latest(versions, ["id", month], VERSION).withColumn(
-        "previous", F.lag("state").over(Window.partitionBy("id").orderBy(month))
+    closing = latest(updates.withColumn(month, utc_month("changed_at")), ["id", month], VERSION)
+    changes = (
+        stack(as_updates(listings), closing)
+        .select("id", month, _counted(group, "price").alias("state"))
+        .withColumn("previous", F.lag("state").over(Window.partitionBy("id").orderBy(month)))
     )
     in_time = Window.partitionBy(group).orderBy(month)
     levels = _steps(changes, [group, month]).select(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.listings import is_labelled
 from staylens.operators.joins import join_lookup, keep_matching, one_row_each, stack
-from staylens.plans.dimensions import DIMENSION_TABLES, Dimensions, host_dimension
+from staylens.plans.dimensions import DIMENSION_TABLES, Dimensions, host_dimension, label_keys
 from staylens.schema import AREA, FACT_COLUMNS, LISTING_COLUMNS
 from staylens.sources.warehouse import Draft, Release, Warehouse
 
@@ -62,10 +62,10 @@ class Model:
     @classmethod
     def of(cls, listings: DataFrame) -> "Model":
         """Normalise listings. One that lacks a label adds to the dimensions but is not a fact."""
-        dimensions = Dimensions.of(listings)
-        placed = join_lookup(listings.where(is_labelled()), dimensions.areas(), AREA)
-        facts = join_lookup(placed, dimensions.room_types, ["room_type"]).select(*FACT_COLUMNS)
-        return cls(facts, host_dimension(listings), dimensions)
+        groups, areas, room_types = label_keys(listings)
+        placed = join_lookup(listings.where(is_labelled()), areas, AREA)
+        facts = join_lookup(placed, room_types, ["room_type"]).select(*FACT_COLUMNS)
+        return cls(facts, host_dimension(listings), Dimensions.from_keys(groups, areas, room_types))
 
     @classmethod
     def read(cls, release: Release) -> "Model":
@@ -78,7 +78,8 @@ class Model:
 
     def with_area(self, rows: DataFrame) -> DataFrame:
         """Add the group and neighbourhood that a `neighbourhood_id` stands for."""
-        return join_lookup(rows, self.dimensions.areas(), ["neighbourhood_id"])
+        named = join_lookup(rows, self.dimensions.neighbourhoods, ["neighbourhood_id"])
+        return join_lookup(named, self.dimensions.groups, ["neighbourhood_group_id"])
 
     def with_labels(self, rows: DataFrame) -> DataFrame:
         """Add the three labels that `neighbourhood_id` and `room_type_id` stand for."""

@@ -18,7 +18,8 @@ from staylens.queries import sql_fragments as sql
 from staylens.queries.inputs import all_listings, labelled_listings, stored_model, warehouse_at
 from staylens.queries.lookups import LATITUDE, LONGITUDE, NEIGHBOURHOOD, ROOM_TYPE
 from staylens.queries.model import NORMALISE_MODEL_SQL
-from staylens.schema import AREA, LABELS, LISTING_COLUMNS, LISTING_TYPES, LOCATION
+from staylens.schema import LABELS, LISTING_COLUMNS, LISTING_TYPES, LOCATION
+from staylens.sources.scratch import materialise
 from staylens.sources.tables import read_table
 
 # Typing staged text
@@ -420,7 +421,7 @@ FROM {sql.cells()} HAVING count(*) > 0
 
 def exact_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two prices at which the heat map's colours saturate."""
-    return grid.colour_limits(grid.price_grid(labelled_listings(spark, data_dir)))
+    return grid.colour_limits(materialise(grid.price_grid(labelled_listings(spark, data_dir))))
 
 
 CLAMP_NORMALISE_SQL = f"""

@@ -50,13 +50,14 @@ def unzip_blocks(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
 
 def zip_folder_blocks(spark: SparkSession, folder: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The first member of each `*.zip` file of a folder; the file's name is the source."""
-    small, large, empty = _files_by_size(spark, folder, "*.zip", block_bytes)
-    return _unzip(stack(small, large.drop("length"), empty), block_bytes)
+    small, others = _files_by_size(spark, folder, "*.zip", block_bytes)
+    return _unzip(stack(small, others.drop("length")), block_bytes)
 
 
 def csv_folder_blocks(spark: SparkSession, folder: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Each `*.csv` file of a folder; the file's name is the source."""
-    small, large, empty = _files_by_size(spark, folder, "*.csv", block_bytes)
+    small, others = _files_by_size(spark, folder, "*.csv", block_bytes)
+    large, empty = others.where("length > 0"), others.where("length = 0")
     whole = stack(small, empty.withColumn("content", F.lit(b""))).withColumn("block_no", F.lit(0))
     return stack(whole, _split_large_files(large, block_bytes)).select(
         "source", "block_no", F.try_validate_utf8(F.col("content").cast("string")).alias("text")
@@ -65,16 +66,22 @@ def csv_folder_blocks(spark: SparkSession, folder: str, block_bytes: int = BLOCK
 
 def _files_by_size(
     spark: SparkSession, folder: str, pattern: str, limit: int
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Small files with their content, large ones with their path and length, and empty ones."""
+) -> tuple[DataFrame, DataFrame]:
+    """The small files with their `content`, and the others with their `length`.
+
+    Of those, the large ones also have a `path`, and the empty ones do not.
+    """
     scan = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(str(folder))
     files = scan.withColumn("source", F.substring_index("path", "/", -1))
-    small = files.where(F.col("length") <= limit).select("source", "content")
-    large = files.where(F.col("length") > limit).select("source", "path", "length")
     # A scan passes over empty files, but they must be reported like any other bad delivery.
     names = pa.array([unquote(path).rpartition("/")[2] for path in scan.inputFiles()], pa.string())
-    empty = drop_matching(spark.createDataFrame(pa.table({"source": names})), files, ["source"])
-    return small, large, empty
+    others = (
+        spark.createDataFrame(pa.table({"source": names}))
+        .join(files.select("source", "path", "length"), "source", "left")
+        .where(f"length IS NULL OR length > {limit}")
+        .fillna(0, "length")
+    )
+    return files.where(f"length <= {limit}").select("source", "content"), others
 
 
 def _unzip(archives: DataFrame, block_bytes: int) -> DataFrame:

@@ -28,6 +28,11 @@ class Folder:
         """The bytes stored under a name."""
         return self._files.getContentSummary(self._child(name)).getLength()
 
+    def names(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern, relative to this folder."""
+        matches = self._files.globStatus(self._child(pattern)) or []
+        return [match.getPath().toString().removeprefix(f"{self.path}/") for match in matches]
+
     def last_name(self, pattern: str) -> str | None:
         """The last name, in sorted order, among those that match a glob pattern."""
         matches = self._files.globStatus(self._child(pattern))

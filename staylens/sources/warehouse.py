@@ -1,6 +1,6 @@
 """A destination folder whose Parquet tables change together or not at all.
 
-Every write goes to a new folder under `tables/`. Readers find tables only through the newest
+Every write goes to a new folder under `data/`. Readers find tables only through the newest
 manifest under `releases/`, and a manifest appears in one step once all its tables are complete.
 Nothing is overwritten or deleted, so a failed job changes nothing that readers see, and a running
 reader keeps the release it started with. A destination takes one writing job at a time.
@@ -40,20 +40,15 @@ class StoredTable:
     revision: int = 0
 
 
+@dataclass
 class Release:
-    """A consistent set of tables, with the notes that the job left beside them."""
-
-    def __init__(
-        self,
-        warehouse: "Warehouse",
-        number: int,
-        tables: Mapping[str, StoredTable],
-        notes: Mapping[str, Any],
-    ):
-        self.warehouse = warehouse
-        self.number = number
-        self.tables = dict(tables)
-        self.notes = dict(notes)
+    """A consistent set of tables, with the other files and the notes that belong to them."""
+
+    warehouse: "Warehouse"
+    number: int
+    tables: dict[str, StoredTable] = field(default_factory=dict)
+    attachments: dict[str, str] = field(default_factory=dict)
+    notes: dict[str, Any] = field(default_factory=dict)
 
     def read(self, name: str) -> DataFrame:
         """A table, with all changes applied."""
@@ -69,7 +64,7 @@ class Release:
 
     def read_keys(self, name: str, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows of an upserted table whose key is in `wanted`. No other row is shuffled."""
-        table = self.tables[name]
+        table, wanted = self.tables[name], wanted.select(*key).distinct()
         if not table.key:
             return keep_matching(self.read(name), wanted, key)
         versions = self._versions(table, [table.folder, *table.change_folders])
@@ -80,6 +75,10 @@ class Release:
         named = {name: self.read(name) for name in self.tables if f"{{{name}}}" in query}
         return self.warehouse.spark.sql(query, arguments, **named)
 
+    def attachment(self, name: str) -> str:
+        """The path of a folder of files that are no table, such as an export or a saved model."""
+        return f"{self.warehouse.path}/{self.attachments[name]}"
+
     def _versions(self, table: StoredTable, folders: Sequence[str]) -> DataFrame:
         """Rows with their markers. A table's first rows have null ones: oldest, and not deleted."""
         schema = StructType.fromJson(table.schema).add(_REVISION, "long").add(_DELETED, "boolean")
@@ -136,20 +135,23 @@ class Draft(Release):
             self._fold(name)
         return self._scan(changes.schema, [folder])
 
-    def new_folder(self, name: str) -> str:
-        """An unused folder name, relative to the destination."""
-        return f"tables/{name}/{self.number:010d}-{uuid.uuid4().hex[:12]}"
+    def attach(self, name: str) -> str:
+        """A new path for the caller to write an attachment to, in place of any of that name."""
+        self.attachments[name] = self._new_folder(name)
+        return self.attachment(name)
 
-    def publish(self, **notes: Any) -> Release:
+    def publish(self) -> Release:
         """Make this the release that readers see. Fails if another job has published meanwhile."""
-        self.notes.update(notes)
         tables = {name: asdict(table) for name, table in self.tables.items()}
-        manifest = {"tables": tables, "notes": self.notes}
+        manifest = {"tables": tables, "attachments": self.attachments, "notes": self.notes}
         self.warehouse.manifests.write_json(_numbered_file(self.number), manifest)
-        return Release(self.warehouse, self.number, self.tables, self.notes)
+        return self.warehouse.release(self.number)
+
+    def _new_folder(self, name: str) -> str:
+        return f"data/{name}/{self.number:010d}-{uuid.uuid4().hex[:12]}"
 
     def _store(self, name: str, rows: DataFrame) -> str:
-        folder = self.new_folder(name)
+        folder = self._new_folder(name)
         self.warehouse.write_files(name, rows, f"{self.warehouse.path}/{folder}")
         return folder
 
@@ -169,7 +171,7 @@ class ResumableDraft(Draft):
     """A draft that leaves a receipt for each finished table, which a later attempt then keeps."""
 
     def __init__(self, warehouse: "Warehouse", number: int, run_id: str):
-        super().__init__(warehouse, number, {}, {"run_id": run_id})
+        super().__init__(warehouse, number, notes={"run_id": run_id})
         self._receipts = Folder(warehouse.spark, f"{warehouse.path}/runs/{run_id}/finished")
         attempts = Folder(warehouse.spark, f"{warehouse.path}/runs/{run_id}/attempts")
         previous = _last_number(attempts)
@@ -194,9 +196,9 @@ class ResumableDraft(Draft):
         self._receipts.write_json(f"{name}.json", asdict(self.tables[name]))
         return stored
 
-    def publish(self, **notes: Any) -> Release:
+    def publish(self) -> Release:
         """Complete the run. One that was complete already is not put in place of a newer one."""
-        return self._completed or super().publish(**notes)
+        return self._completed or super().publish()
 
 
 class Warehouse:
@@ -211,10 +213,10 @@ class Warehouse:
     def release(self, number: int) -> Release:
         """A release by its number, counted from 1. Number 0 is the empty one before the first."""
         if number == 0:
-            return Release(self, 0, {}, {})
+            return Release(self, 0)
         manifest = self.manifests.read_json(_numbered_file(number))
         tables = {name: StoredTable(**entry) for name, entry in manifest["tables"].items()}
-        return Release(self, number, tables, manifest["notes"])
+        return Release(self, number, tables, manifest["attachments"], manifest["notes"])
 
     def current(self) -> Release:
         """The release that readers see now."""
@@ -226,12 +228,12 @@ class Warehouse:
 
     def replace(self) -> Draft:
         """Begin a release that keeps nothing of the current one."""
-        return Draft(self, _last_number(self.manifests) + 1, {}, {})
+        return Draft(self, _last_number(self.manifests) + 1)
 
     def amend(self) -> Draft:
-        """Begin a release that keeps the current tables and notes, unless it changes them."""
+        """Begin a release that keeps whatever it does not change of the current one."""
         current = self.current()
-        return Draft(self, current.number + 1, current.tables, current.notes)
+        return Draft(self, current.number + 1, current.tables, current.attachments, current.notes)
 
     def resume(self, run_id: str | None) -> Draft:
         """Like `replace`, but a run with a name goes on from where it last stopped."""
@@ -256,6 +258,21 @@ class Warehouse:
         draft.write_all(tables)
         return draft.publish()
 
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier releases and failed drafts, for a retention job to dispose of.
+
+        Those of a draft that may still be published are left out.
+        """
+        current = self.current()
+        used = set(current.attachments.values())
+        for table in current.tables.values():
+            used.update([table.folder, *table.change_folders])
+        return [
+            f"{self.path}/{folder}"
+            for folder in self.root.names("data/*/*")
+            if folder not in used and int(folder.rpartition("/")[2].split("-")[0]) <= current.number
+        ]
+
     def write_files(self, name: str, rows: DataFrame, path: str) -> None:
         """Write the files of the named table. Override this to set writer options by table."""
         rows.write.parquet(path)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from staylens.functions.listings import is_labelled
-from staylens.operators.joins import drop_matching, keep_matching
+from staylens.operators.joins import drop_matching
 from staylens.plans import lookups, nearby
 from staylens.sources.scratch import materialise
 from staylens.sources.tables import empty_table
@@ -39,7 +39,9 @@ def answer_by_location(
 ) -> DataStreamWriter:
     """Append one answer per distinct probe. The listings are indexed once, at the start."""
     index = nearby.price_index(listings.where(is_labelled()))
-    return _answer_once(probes, "probe_id", lambda new: nearby.answer_probes(new, index), warehouse)
+    return _answer_once(
+        probes, "probe_id", lambda new: nearby.answer_probes(materialise(new), index), warehouse
+    )
 
 
 def count_traffic(requests: DataFrame, probes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -76,7 +78,7 @@ def _answer_once(
     def append_answers(draft: Draft, batch: DataFrame) -> None:
         # Ids mostly grow with time, so the batch's range lets the scan skip old answers.
         in_range = F.col(key).between(*(batch.agg(end(key)).scalar() for end in (F.min, F.max)))
-        answered = keep_matching(draft.read(ANSWER_TABLE).where(in_range), batch, [key])
+        answered = draft.read_keys(ANSWER_TABLE, batch, [key]).where(in_range)
         answers = answer(drop_matching(batch, answered, [key]))
         found = F.isnotnull("average_price")
         draft.append(ANSWER_TABLE, answers.withColumn("found", found).select(*types))

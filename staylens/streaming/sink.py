@@ -28,7 +28,8 @@ def publishing_writer(
             return
         with scratch_scope():
             apply(draft, batch)
-        draft.publish(**{_LAST_BATCH: number})
+        draft.notes[_LAST_BATCH] = number
+        draft.publish()
 
     checkpoint = f"{warehouse.path}/checkpoint"
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)

@@ -2,8 +2,6 @@
 
 from contextlib import suppress
 
-import pytest
-
 from staylens import cli
 from staylens.plans import etl, reports
 from staylens.plans.model import MODEL_TABLES

@@ -127,7 +127,7 @@ def test_an_export_has_a_header_in_every_file_and_replaces_the_last(spark, wareh
     exports.write_export(frame(spark, [listing(99)]), warehouse)
     listings = frame(spark, [listing(1, name='a "b",\nc\\', price=None), listing(2), listing(3)])
     exports.write_export(listings.repartition(2), warehouse)
-    _, folder = locate(exports.csv_folders(warehouse.current())["listings"])
+    _, folder = locate(warehouse.current().attachment("listings.csv"))
     records = {}
     for path in Path(folder).glob("*.csv"):
         with path.open(newline="") as file:

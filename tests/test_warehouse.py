@@ -27,6 +27,17 @@ def test_readers_see_a_draft_only_once_it_is_published(spark, warehouse):
         warehouse.read("dropped")
 
 
+def test_superseded_and_abandoned_folders_are_listed_but_kept(spark, warehouse):
+    old = warehouse.replace_with({"changed": spark.range(1), "kept": spark.range(1)})
+    abandoned = warehouse.amend()
+    abandoned.write("changed", spark.range(2))
+    warehouse.publish_table("changed", spark.range(3))
+    warehouse.amend().write("under_way", spark.range(4))
+    expected = {f"{warehouse.path}/{each.tables['changed'].folder}" for each in (old, abandoned)}
+    assert set(warehouse.unused_folders()) == expected
+    assert old.read("changed").count() == 1
+
+
 def test_the_second_of_two_competing_drafts_fails(spark, warehouse):
     one, other = warehouse.amend(), warehouse.amend()
     one.write("table", spark.range(1))
