@@ -54,7 +54,9 @@ def _run_etl(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _price(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Look up the mean price for a neighbourhood, a room type, both or neither."""
-    return lookups.average_price_for(_model(spark, options), options.neighbourhood, options.room_type)
+    return lookups.average_price_for(
+        _model(spark, options), options.neighbourhood, options.room_type
+    )
 
 
 def _price_near(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -42,7 +42,8 @@ def price_totals(sign: str = "1") -> list[Column]:
     """Aggregate listings into `PRICE_TOTALS`. A `sign` column of -1 takes a listing back out."""
     amounts = [sign, f"IF(price IS NULL, 0, {sign})", f"{sign} * bigint(price)"]
     return [
-        F.expr(f"coalesce(sum({amount}), 0) AS {name}") for amount, name in zip(amounts, PRICE_TOTALS)
+        F.expr(f"coalesce(sum({amount}), 0) AS {name}")
+        for amount, name in zip(amounts, PRICE_TOTALS)
     ]
 
 

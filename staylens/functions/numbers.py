@@ -33,7 +33,7 @@ def rescale(
 def bin_index(name: str, width: float) -> Column:
     """The floor of the exact quotient of a column and `width`; null unless the value is finite.
 
-    `floor(value / width)` rounds the quotient first, which moves values on a bin's edge into the
+    `floor(value / width)` sees an inexact quotient, which moves values on a bin's edge into the
     next bin. The remainder of two doubles is exact, so this works from the remainder.
     """
     remainder = f"{name} % {width}D"

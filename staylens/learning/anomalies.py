@@ -2,8 +2,9 @@
 
 A listing makes a number of observations, each a value in a context: this price band for a room of
 this type in this group, this part of the map for this area, and so on. The model is how often each
-observation occurs. Its surprise is how much rarer it is than its context's commonest value, in bits,
-as in histogram-based outlier scores (Goldstein and Dengel, 2012) but conditioned on the context.
+observation occurs. Its surprise is how much rarer it is than its context's commonest value, in
+bits, as in histogram-based outlier scores (Goldstein and Dengel, 2012) but conditioned on the
+context.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -45,8 +46,8 @@ def learn_norms(listings: DataFrame) -> DataFrame:
 def score(listings: DataFrame, norms: DataFrame) -> DataFrame:
     """Score the listings that `norms` were learned from.
 
-    A facet's surprise is that of its oddest observation, `anomaly_score` is the sum over the facets,
-    and `main_reason` names the facet that adds most.
+    A facet's surprise is that of its oddest observation, `anomaly_score` is the sum over the
+    facets, and `main_reason` names the facet that adds most.
     """
     surprises = {facet: F.col(f"{facet}_surprise") for facet in FACETS}
     by_facet = (
@@ -83,7 +84,9 @@ def _observations(listings: DataFrame) -> DataFrame:
     )
     fixed = banded.select("id", one_row_each(*(_observation(*kind) for kind in _OBSERVATIONS)))
     words = listings.select("id", "room_type", F.explode(title_words("name")).alias("word"))
-    return fixed.unionByName(words.withColumns(_observation(*_WORD_OBSERVATION)).select(fixed.columns))
+    return fixed.unionByName(
+        words.withColumns(_observation(*_WORD_OBSERVATION)).select(fixed.columns)
+    )
 
 
 def _observation(facet: str, context: list[str], value: list[str]) -> dict[str, Column]:

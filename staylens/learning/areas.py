@@ -1,8 +1,8 @@
 """Telling a listing's group and neighbourhood from its coordinates.
 
-This is a condensed nearest-neighbour rule. On grids of three sizes, each cell keeps one prototype for
-each of its few commonest areas, at the centre of that area's listings in the cell. A location takes
-the area of the nearest prototype, so its work is the same in a dense city as in a village.
+This is a condensed nearest-neighbour rule. On grids of three sizes, each cell keeps one prototype
+for each of its few commonest areas, at the centre of that area's listings in the cell. A location
+takes the area of the nearest prototype, so its work is the same in a dense city as in a village.
 """
 
 from pyspark.sql import DataFrame
@@ -39,7 +39,9 @@ def learn_prototypes(labelled: DataFrame) -> DataFrame:
         _on_every_grid(labelled)
         .withColumns(cell)
         .groupBy(*_CELL, *AREA)
-        .agg(F.count("*").alias("support"), *(F.avg(name).alias(f"mean_{name}") for name in LOCATION))
+        .agg(
+            F.count("*").alias("support"), *(F.avg(name).alias(f"mean_{name}") for name in LOCATION)
+        )
     )
     return top_k(candidates, _CELL, [F.desc("support"), *AREA], _PROTOTYPES_PER_CELL)
 

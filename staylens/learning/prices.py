@@ -1,8 +1,8 @@
 """A listing's expected nightly price.
 
 The logarithm of the price is a sum of effects. Those of the room type, the group and the area are
-tables, since places are too many for one parameter vector. What they leave over is fitted by a ridge
-regression on the words of the title.
+tables, since places are too many for one parameter vector. What they leave over is fitted by a
+ridge regression on the words of the title.
 """
 
 from dataclasses import dataclass
@@ -51,12 +51,16 @@ class PriceModel:
     def train(cls, priced: DataFrame, draft: Draft) -> None:
         """Learn from listings with a positive price, and save the model in a draft."""
         cells = materialise(
-            priced.groupBy(*LABELS).agg(F.count("*").alias("n"), F.avg(F.log("price")).alias("mean"))
+            priced.groupBy(*LABELS).agg(
+                F.count("*").alias("n"), F.avg(F.log("price")).alias("mean")
+            )
         )
         typical = cells.agg(F.expr("try_divide(sum(n * mean), sum(n))")).first()[0] or 0.0
         effects: dict[str, DataFrame] = {}
         for name, key in EFFECT_KEYS.items():
-            shrunk = F.expr(f"sum(n * (mean - expected)) / (sum(n) + {_PRIOR_LISTINGS})").alias(name)
+            shrunk = F.expr(f"sum(n * (mean - expected)) / (sum(n) + {_PRIOR_LISTINGS})").alias(
+                name
+            )
             fitted = _with_expected(cells, typical, effects).groupBy(*key).agg(shrunk)
             effects[name] = draft.write(name, fitted)
 

@@ -13,7 +13,7 @@ FEATURES = [f"{measure}_feature" for measure in MEASURES]
 
 
 def segment_listings(listings: DataFrame, segments: int = 8, seed: int = 0) -> DataFrame:
-    """The `id`, `segment`, measures and features of each listing with no null or negative measure."""
+    """The `id`, `segment`, measures and features of the listings whose measures are all >= 0."""
     usable = listings.where(" AND ".join(f"{measure} >= 0" for measure in MEASURES))
     statistics = (
         f"struct(min({name}) < max({name}), avg(log1p({name})), stddev_pop(log1p({name})))"

@@ -124,7 +124,9 @@ class BoxSums:
             F.when(edge.between(0, self._strips - 1), F.concat(F.lit("/"), edge))
             for edge in (first, last)
         ]
-        pieces = F.array_distinct(F.array_compact(F.array(*edges, F.when(last - first > 1, _COARSE))))
+        pieces = F.array_distinct(
+            F.array_compact(F.array(*edges, F.when(last - first > 1, _COARSE)))
+        )
         is_coarse = F.col("piece") == _COARSE
         return (
             join_lookup(boxes, cuts, self._tile, "left")
@@ -162,7 +164,9 @@ def _sum_boxes(weights: Sequence[str], points: pa.Table, boxes: pa.Table) -> pa.
     by_y, y_start, y_stop = _sorted_ranges(points, boxes, "y")
     y_rank = np.argsort(by_y)[by_x]
     amounts = np.stack([points[name].to_numpy() for name in weights], axis=1)[by_x]
-    under_top, under_bottom = _sum_below(y_rank, amounts, x_start, x_stop, np.stack([y_stop, y_start]))
+    under_top, under_bottom = _sum_below(
+        y_rank, amounts, x_start, x_stop, np.stack([y_stop, y_start])
+    )
     sums = (under_top - under_bottom).T
     return pa.table({"centre": boxes["centre"], **dict(zip(weights, sums))})
 

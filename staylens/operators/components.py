@@ -1,9 +1,9 @@
 """Connected components by repeated contraction.
 
-Each task merges the nodes that its own edges connect. What the tasks disagree on is a smaller graph,
-which is solved in the same way. Representatives are chosen in a pseudo-random order, so the graph is
-expected to shrink by a constant factor each time, even if it is one long chain (Bögeholz, Brand and
-Todor, "In-database connected component analysis", 2020).
+Each task merges the nodes that its own edges connect. What the tasks disagree on is a smaller
+graph, which is solved in the same way. Representatives are chosen in a pseudo-random order, so the
+graph is expected to shrink by a constant factor each time, even if it is one long chain (Bögeholz,
+Brand and Todor, "In-database connected component analysis", 2020).
 """
 
 import sys

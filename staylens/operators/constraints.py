@@ -17,7 +17,9 @@ def primary_key_violations(rows: DataFrame, key: str, *details: Column) -> DataF
     )
 
 
-def foreign_key_violations(children: DataFrame, parents: DataFrame, key: Sequence[str]) -> DataFrame:
+def foreign_key_violations(
+    children: DataFrame, parents: DataFrame, key: Sequence[str]
+) -> DataFrame:
     """The children whose key is complete but belongs to no parent."""
     return drop_matching(children.dropna(subset=list(key)), parents.select(*key).distinct(), key)
 

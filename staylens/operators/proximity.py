@@ -1,8 +1,8 @@
 """Clusters of points that are chained together by small steps, without comparing all pairs.
 
 Points go into cells so small that everything in a cell is linked. What is left is to decide which
-nearby cells are linked. Their bounding boxes nearly always settle that, and single points are looked
-at only where the boxes leave a doubt that matters.
+nearby cells are linked. Their bounding boxes nearly always settle that, and single points are
+looked at only where the boxes leave a doubt that matters.
 """
 
 import math
@@ -38,7 +38,9 @@ def proximity_clusters(points: DataFrame, keys: Sequence[str], step: float) -> D
     placed = points.where(is_located()).withColumns(
         {"cell_y": F.rint(F.col("latitude") / width), "cell_x": F.rint(F.col("longitude") / width)}
     )
-    extent = [F.expr(f"{end}({name}) AS {end}_{name}") for name in LOCATION for end in ("min", "max")]
+    extent = [
+        F.expr(f"{end}({name}) AS {end}_{name}") for name in LOCATION for end in ("min", "max")
+    ]
     cells = materialise(
         placed.groupBy(*cell).agg(F.min("id").alias("node"), F.count("*").alias("size"), *extent)
     )
@@ -127,13 +129,13 @@ def _facing_points(pairs: DataFrame, placed: DataFrame, keys: Sequence[str]) ->
 def _linked_cells(facing: DataFrame, step: float) -> DataFrame:
     """The pairs of cells in which some far point is at most a step beyond some near point.
 
-    Where the extreme points do not tell, the far points are divided at a pivot. The near points that
-    reach the pivot reach all far points below it, and the others reach none above it. That leaves
-    three smaller questions, of which the middle one is settled in the next pass.
+    Where the extreme points do not tell, the far points are divided at a pivot. The near points
+    that reach the pivot reach all far points below it, and the others reach none above it. That
+    leaves three smaller questions, of which the middle one is settled in the next pass.
     """
     far, links = F.col("far"), []
     while True:
-        verdicts = materialise(_judge_by_extremes(facing, step))
+        verdicts = materialise(_decide_by_extremes(facing, step))
         links.append(verdicts.where("linked").select(*_EDGE))
         undecided = verdicts.where("NOT linked")
         if undecided.isEmpty():
@@ -149,7 +151,7 @@ def _linked_cells(facing: DataFrame, step: float) -> DataFrame:
         )
 
 
-def _judge_by_extremes(facing: DataFrame, step: float) -> DataFrame:
+def _decide_by_extremes(facing: DataFrame, step: float) -> DataFrame:
     """The questions that may hold a link: whether one is proven, and else where to divide."""
     far = F.col("far")
     by_y, by_x = F.struct("y", "x"), F.struct("x", "y")

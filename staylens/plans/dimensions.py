@@ -65,7 +65,9 @@ class Dimensions:
         """The members that further listings bring, numbered on from the present ones."""
         labels = materialise(listings.select(*LABELS).distinct())
         groups = _new_members(self.groups, labels, "neighbourhood_group_id")
-        areas = _with_group_key(labels.dropna(subset="neighbourhood_group"), stack(self.groups, groups))
+        areas = _with_group_key(
+            labels.dropna(subset="neighbourhood_group"), stack(self.groups, groups)
+        )
         return Dimensions(
             groups,
             _new_members(self.neighbourhoods, areas, "neighbourhood_id"),

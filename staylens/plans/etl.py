@@ -47,7 +47,7 @@ def remodel(listings: DataFrame, destination: Warehouse, run_id: str | None = No
 
 
 def summarise(release: Release, names: list[str]) -> DataFrame:
-    """For each named table: the attempt that wrote it, its rows, and its prices as a control sum."""
+    """For each named table: the attempt that wrote it, its rows and the sum of its prices."""
 
     def summary(name: str) -> DataFrame:
         rows = release.read(name)

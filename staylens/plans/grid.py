@@ -87,7 +87,9 @@ def with_intensity(cells: DataFrame) -> DataFrame:
     return with_overall(cells, colour_limits(cells)).withColumn("intensity", intensity())
 
 
-def price_pyramid(listings: DataFrame, levels: int = 8, size: CellSize = STANDARD_CELL) -> DataFrame:
+def price_pyramid(
+    listings: DataFrame, levels: int = 8, size: CellSize = STANDARD_CELL
+) -> DataFrame:
     """The grid at several zoom levels, each with cells twice as wide as the one before.
 
     At every level a cell's price is a mean over locations, not over smaller cells.
@@ -122,7 +124,9 @@ def fill_gaps(cells: DataFrame, passes: int = 5, least_neighbours: int = 4) -> D
     around = ", ".join(
         f"struct({up} AS up, {across} AS across)" for up in (-1, 0, 1) for across in (-1, 0, 1)
     )
-    state = cells.selectExpr(*CELL, "price", "0 AS fill_round", "0D AS told_sum", "0L AS told_count")
+    state = cells.selectExpr(
+        *CELL, "price", "0 AS fill_round", "0D AS told_sum", "0L AS told_count"
+    )
     for number in range(1, passes + 1):
         audience = f"inline(IF(fill_round = {number - 1}, array({around}), array({here})))"
         fills = F.col("told_count") >= least_neighbours
@@ -158,7 +162,8 @@ def hotspot_regions(cells: DataFrame, least_price: float = 200.0) -> DataFrame:
     north_and_east = nodes.select(
         F.col("node").alias("other"),
         one_row_each(
-            {"lat_idx": lat_idx + 1, "lon_idx": lon_idx}, {"lat_idx": lat_idx, "lon_idx": lon_idx + 1}
+            {"lat_idx": lat_idx + 1, "lon_idx": lon_idx},
+            {"lat_idx": lat_idx, "lon_idx": lon_idx + 1},
         ),
     )
     components = connected_components(nodes.join(north_and_east, CELL))
@@ -174,7 +179,9 @@ def hotspot_regions(cells: DataFrame, least_price: float = 200.0) -> DataFrame:
     return join_lookup(members, regions, ["region"]).drop("region")
 
 
-def demand_grid(listings: DataFrame, probes: DataFrame, size: CellSize = STANDARD_CELL) -> DataFrame:
+def demand_grid(
+    listings: DataFrame, probes: DataFrame, size: CellSize = STANDARD_CELL
+) -> DataFrame:
     """Listings and distinct lookups by location per cell, to show where supply is short."""
     supply = listings.select(*LOCATION, F.lit(True).alias("is_listing"))
     demand = probes.select("probe_id", *LOCATION).distinct().withColumn("is_listing", F.lit(False))

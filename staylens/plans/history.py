@@ -149,9 +149,11 @@ def _counted(*columns: str) -> Column:
 
 
 def _timelines(listings: DataFrame, updates: DataFrame, state: Column) -> SortedGroups:
-    """For each id, the instants at which `state` changes, with the `previous` one; null is absent."""
+    """The instants at which an id's `state` changes, with the `previous` one. Null is absent."""
     effective = latest(updates, ["id", "changed_at"], ["update_id"])
-    versions = stack(as_updates(listings), effective).select("id", "changed_at", state.alias("state"))
+    versions = stack(as_updates(listings), effective).select(
+        "id", "changed_at", state.alias("state")
+    )
     return (
         SortedGroups.of(versions, ["id"], ["changed_at"])
         .with_previous("previous", F.col("state"))

@@ -237,7 +237,8 @@ class PopularLeaders:
     def _write_ranking(self, draft: Draft) -> None:
         standings = draft.read(self.standing_table)
         overall = standings.agg(
-            F.min("least_score").alias("least_score"), F.max("greatest_score").alias("greatest_score")
+            F.min("least_score").alias("least_score"),
+            F.max("greatest_score").alias("greatest_score"),
         )
         leaders = standings.select("neighbourhood_group", F.inline("leaders"))
         draft.write(self.table, rankings.with_scaled_score(leaders, overall))
@@ -246,7 +247,7 @@ class PopularLeaders:
 def _added_to_stored(
     draft: Draft, table: str, keys: Sequence[str], changes: DataFrame, totals: Sequence[Column]
 ) -> DataFrame:
-    """The stored totals of the changed keys plus those of the changes, and as `old_<name>` without."""
+    """The totals of the changed keys after the changes, and as `old_<name>` before them."""
     steps = changes.groupBy(*keys).agg(*totals)
     names = steps.columns[len(keys) :]
     stored = draft.read_keys(table, changes, keys)

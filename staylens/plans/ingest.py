@@ -73,7 +73,7 @@ def staged_records(staging: DataFrame) -> DataFrame:
 
 
 def audit(records: DataFrame, check_ids: bool = True, check_hosts: bool = True) -> DataFrame:
-    """Judge each source of typed records by itself.
+    """Assess each source of typed records by itself.
 
     Its `status` is the first that applies of 'unreadable', 'bad_header', 'bad_record', 'bad_id'
     (missing or repeated), 'bad_host' (missing, or under several names) and 'ok'. Where the records
@@ -94,7 +94,9 @@ def audit(records: DataFrame, check_ids: bool = True, check_hosts: bool = True)
     if check_ids:
         status = status.when(F.count_distinct(of_records(F.col("id"))) < record_count, "bad_id")
     if check_hosts:
-        host, named_host = of_records(F.col("host_id")), of_records(F.struct("host_id", "host_name"))
+        host, named_host = of_records(F.col("host_id")), of_records(
+            F.struct("host_id", "host_name")
+        )
         ambiguous = F.count_distinct(named_host) > F.count_distinct(host)
         status = status.when((F.count(host) < record_count) | ambiguous, "bad_host")
     was_read = ~unreadable & ~bad_header
@@ -174,5 +176,7 @@ def unpack_deliveries(
 ) -> str:
     """Write deliveries that are kept in a table as `<number><suffix>` files, byte for byte."""
     name = F.concat(number, F.lit(suffix)).alias("file")
-    write_files(deliveries.select(name, F.col(content).cast("binary").alias("content")), folder.path)
+    write_files(
+        deliveries.select(name, F.col(content).cast("binary").alias("content")), folder.path
+    )
     return folder.path

@@ -72,7 +72,9 @@ def clamped_average_prices(listings: DataFrame) -> DataFrame:
             F.sum("count").alias("listing_count"),
             *(F.max(limit).alias(limit) for limit in COLOUR_LIMITS),
             _mean_by_count(price).alias("average_price"),
-            _mean_by_count(clamp(price, F.col("low"), F.col("high"))).alias("clamped_average_price"),
+            _mean_by_count(clamp(price, F.col("low"), F.col("high"))).alias(
+                "clamped_average_price"
+            ),
         )
     )
 
@@ -117,8 +119,8 @@ def host_portfolios(listings: DataFrame) -> DataFrame:
 def mix_adjusted_prices(listings: DataFrame, sweeps: int = 10) -> DataFrame:
     """Each area's geometric mean price, as it is and as it would be with the market's room mix.
 
-    The logarithm of a positive price is taken as an area's effect plus a room type's effect, and the
-    two are fitted in turns. The sweeps work on one row per area and room type, not on listings.
+    The logarithm of a positive price is taken as an area's effect plus a room type's effect, and
+    the two are fitted in turns. The sweeps work on one row per area and room type, not on listings.
     """
     if sweeps < 1:
         raise ValueError("at least one sweep is needed")

@@ -26,7 +26,7 @@ COLUMNS_PER_RECORD = 65_536
 def publish_matrix(
     cells: DataFrame, destination: Warehouse, columns_per_record: int = COLUMNS_PER_RECORD
 ) -> Release:
-    """Publish one record per latitude band, and the longitude axis. Both count from 1, ascending."""
+    """Publish a record per latitude band, and the longitude axis. Both count upwards from 1."""
     cells = materialise(cells.select(*CELL, "price"))
     latitude_axis, longitude_axis = run_together(
         destination.spark,
@@ -44,7 +44,7 @@ def publish_matrix(
 
 
 def matrix_entries(release: Release) -> DataFrame:
-    """The filled entries of a stored matrix, each with its place, its cell and the matrix's size."""
+    """The filled entries of a stored matrix, with their place, cell and the matrix's size."""
     bands, axis = release.read(BAND_TABLE), release.read(AXIS_TABLE)
     entries = bands.select("row_no", "lat_idx", F.inline("entries"))
     return join_lookup(entries, axis, ["column_no"]).select(

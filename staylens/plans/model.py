@@ -115,7 +115,9 @@ def key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
 
     def occurrence(table: str, defined: int) -> dict[str, Column]:
-        return {"table": F.lit(table), "value": F.col(PRIMARY_KEYS[table]), "defined": F.lit(defined)}
+        return {
+            "table": F.lit(table), "value": F.col(PRIMARY_KEYS[table]), "defined": F.lit(defined)
+        }
 
     def occurrences(name: str) -> DataFrame:
         parents = [parent for child, parent in FOREIGN_KEYS if child == name and parent in tables]
@@ -128,7 +130,8 @@ def key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
         .agg(F.sum("defined").alias("definitions"))
         .where("definitions != IF(value IS NULL, 0, 1)")
         .selectExpr(
-            "IF(definitions = 0, 'foreign key to ', 'primary key of ') || table AS constraint", "value"
+            "IF(definitions = 0, 'foreign key to ', 'primary key of ') || table AS constraint",
+            "value",
         )
     )
 
@@ -163,7 +166,8 @@ def publish_model(listings: DataFrame, warehouse: Warehouse, strict: bool = Fals
     """Replace the model at a destination, if its keys hold.
 
     Listings without a host and hosts with several names are listed beside the model. With `strict`
-    they raise `HostKeyError` instead: the list goes to `refusals(...)` and the model stays as it is.
+    they raise `HostKeyError` instead: the list goes to `refusals(...)` and the model stays as it
+    is.
     """
     draft = warehouse.replace()
     violations = draft.write(HOST_VIOLATION_TABLE, host_violations(listings))

@@ -71,7 +71,9 @@ def loss_reconciliation(listings: DataFrame) -> DataFrame:
         F.count("*").alias("listing_count"), F.sum("price").alias("price_total")
     )
     share = F.col("listing_count") / listings.agg(F.count("*")).scalar()
-    return outcomes.select("outcome", "in_fact", "listing_count", share.alias("share"), "price_total")
+    return outcomes.select(
+        "outcome", "in_fact", "listing_count", share.alias("share"), "price_total"
+    )
 
 
 def column_profile(listings: DataFrame) -> DataFrame:

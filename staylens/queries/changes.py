@@ -12,7 +12,9 @@ from staylens.sources.tables import read_table
 LISTINGS_UPSERT_SQL = f"SELECT * FROM {sql.UPDATED}"
 
 
-def listings_upsert(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+def listings_upsert(
+    spark: SparkSession, data_dir: str, destination: str | None = None
+) -> DataFrame:
     """Publish the raw table, merge the change feed into it, and return it."""
     live = LiveListings(warehouse_at(spark, destination))
     live.create(all_listings(spark, data_dir))

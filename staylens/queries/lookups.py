@@ -25,7 +25,10 @@ GROUP BY shape HAVING count(id) > 0 OR shape = 'neither'
 
 
 def avg_price_lookup(
-    spark: SparkSession, data_dir: str, neighbourhood: str = NEIGHBOURHOOD, room_type: str = ROOM_TYPE
+    spark: SparkSession,
+    data_dir: str,
+    neighbourhood: str = NEIGHBOURHOOD,
+    room_type: str = ROOM_TYPE,
 ) -> DataFrame:
     """Look the mean price up in the model with both arguments, with each alone and with neither."""
     model = stored_model(data_dir, warehouse_at(spark, None))

@@ -21,7 +21,8 @@ def price_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 PRICE_GRID_INTENSITY_SQL = f"""
 SELECT *, if(low = high, 0, least(greatest((price - low) / (high - low), 0), 1)) AS intensity
 FROM (
-    SELECT *, quantile_cont(price, 0.025) OVER () AS low, quantile_cont(price, 0.975) OVER () AS high
+    SELECT *, quantile_cont(price, 0.025) OVER () AS low,
+        quantile_cont(price, 0.975) OVER () AS high
     FROM ({PRICE_GRID_SQL})
 )
 """
@@ -38,7 +39,8 @@ def price_grid_intensity(
 PRICE_GRID_MATRIX_SQL = f"""
 SELECT dense_rank() OVER (ORDER BY lat_idx) AS row_no,
     dense_rank() OVER (ORDER BY lon_idx) AS column_no, lat_idx, lon_idx, price,
-    count(DISTINCT lat_idx) OVER () AS matrix_rows, count(DISTINCT lon_idx) OVER () AS matrix_columns
+    count(DISTINCT lat_idx) OVER () AS matrix_rows,
+    count(DISTINCT lon_idx) OVER () AS matrix_columns
 FROM {sql.cells()}
 """
 
@@ -88,7 +90,8 @@ _FILL_PASSES = ", ".join(
 )
 
 PRICE_GRID_GAP_FILL_SQL = f"""
-WITH filled_0 AS (SELECT lat_idx, lon_idx, price, 0 AS fill_round FROM {sql.cells()}), {_FILL_PASSES}
+WITH filled_0 AS (SELECT lat_idx, lon_idx, price, 0 AS fill_round FROM {sql.cells()}),
+{_FILL_PASSES}
 SELECT * FROM filled_5
 """
 

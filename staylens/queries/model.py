@@ -17,7 +17,9 @@ JOIN {sql.ROOM_TYPES} USING (room_type)
 """
 
 
-def normalise_model(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+def normalise_model(
+    spark: SparkSession, data_dir: str, destination: str | None = None
+) -> DataFrame:
     """Publish the five model tables after checking their keys, and return the fact table."""
     release = model.publish_model(all_listings(spark, data_dir), warehouse_at(spark, destination))
     return release.read(model.FACT_TABLE)
@@ -60,17 +62,20 @@ DIMENSION_KEYS_EXTEND_SQL = """
 WITH seen AS (
     SELECT neighbourhood_group, neighbourhood, room_type, false AS in_update FROM listings
     UNION ALL
-    SELECT neighbourhood_group, neighbourhood, room_type, true FROM listing_updates WHERE NOT removed
+    SELECT neighbourhood_group, neighbourhood, room_type, true
+    FROM listing_updates WHERE NOT removed
 ), parents AS (
     SELECT neighbourhood_group,
-        row_number() OVER (ORDER BY bool_and(in_update), neighbourhood_group NULLS LAST) AS parent_id
+        row_number() OVER (ORDER BY bool_and(in_update), neighbourhood_group NULLS LAST)
+            AS parent_id
     FROM seen GROUP BY neighbourhood_group
 ), members AS (
     SELECT 'neighbourhood' AS dimension, neighbourhood AS label, parent_id,
         bool_and(in_update) AS is_new
     FROM seen JOIN parents USING (neighbourhood_group) GROUP BY ALL
     UNION ALL
-    SELECT 'neighbourhood_group', neighbourhood_group, NULL, bool_and(in_update) FROM seen GROUP BY ALL
+    SELECT 'neighbourhood_group', neighbourhood_group, NULL, bool_and(in_update)
+    FROM seen GROUP BY ALL
     UNION ALL
     SELECT 'room_type', room_type, NULL, bool_and(in_update) FROM seen GROUP BY ALL
 )

@@ -136,7 +136,8 @@ def listing_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LABEL_VARIANTS_SQL = """
-SELECT column_name, label, first(label) OVER (family ORDER BY listing_count DESC, label) AS usual_label,
+SELECT column_name, label,
+    first(label) OVER (family ORDER BY listing_count DESC, label) AS usual_label,
     listing_count, count(*) OVER family AS variant_count
 FROM (
     SELECT column_name, label, count(*) AS listing_count

@@ -68,7 +68,8 @@ SELECT 'avg_price' AS report,
     neighbourhood AS label, NULL AS room_type, NULL AS id, average_price AS amount
 FROM ({AVG_PRICE_BY_NEIGHBOURHOOD_SQL})
 UNION ALL
-SELECT 'avg_price_group', row_number() OVER (ORDER BY average_price NULLS LAST, neighbourhood_group),
+SELECT 'avg_price_group',
+    row_number() OVER (ORDER BY average_price NULLS LAST, neighbourhood_group),
     neighbourhood_group, NULL, NULL, average_price
 FROM ({AVG_PRICE_BY_GROUP_SQL})
 UNION ALL
@@ -105,7 +106,8 @@ def report_bundle_publish(
 
 POPULARITY_RANKING_SQL = f"""
 SELECT id, neighbourhood_group, popularity_score, scaled_popularity_score, rank,
-    row_number() OVER (ORDER BY neighbourhood_group, popularity_score DESC NULLS LAST, id) AS position
+    row_number() OVER (ORDER BY neighbourhood_group, popularity_score DESC NULLS LAST, id)
+        AS position
 FROM {sql.scored()}
 """
 

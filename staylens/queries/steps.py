@@ -317,7 +317,8 @@ def top_k_per_group(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame
 
 
 RANK_WITHIN_GROUP_SQL = f"""
-SELECT room_type, id, price, row_number() OVER (PARTITION BY room_type ORDER BY price DESC, id) AS rank
+SELECT room_type, id, price,
+    row_number() OVER (PARTITION BY room_type ORDER BY price DESC, id) AS rank
 FROM {sql.PRICED}
 """
 

@@ -48,13 +48,17 @@ def unzip_blocks(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
     return _unzip(archives.select(F.col("source").cast("string"), "content", no_path), block_bytes)
 
 
-def zip_folder_blocks(spark: SparkSession, folder: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def zip_folder_blocks(
+    spark: SparkSession, folder: str, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """The first member of each `*.zip` file of a folder; the file's name is the source."""
     small, others = _files_by_size(spark, folder, "*.zip", block_bytes)
     return _unzip(stack(small, others.drop("length")), block_bytes)
 
 
-def csv_folder_blocks(spark: SparkSession, folder: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def csv_folder_blocks(
+    spark: SparkSession, folder: str, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Each `*.csv` file of a folder; the file's name is the source."""
     small, others = _files_by_size(spark, folder, "*.csv", block_bytes)
     large, empty = others.where("length > 0"), others.where("length = 0")
@@ -94,7 +98,9 @@ def _unzip(archives: DataFrame, block_bytes: int) -> DataFrame:
     return archives.mapInArrow(lambda batches: _batched(blocks(batches), block_bytes), BLOCK_SCHEMA)
 
 
-def _first_member(content: bytes | None, path: str | None, block_bytes: int) -> Iterator[str | None]:
+def _first_member(
+    content: bytes | None, path: str | None, block_bytes: int
+) -> Iterator[str | None]:
     """The blocks of an archive's first member, ending in None as soon as it proves damaged."""
     # Reading from storage can fail for reasons that are not the archive's fault; the task retries.
     damage = _DAMAGE if path else (*_DAMAGE, OSError)

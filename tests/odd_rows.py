@@ -55,7 +55,9 @@ def exports() -> list[str]:
     return [
         export(titled),
         export(titled, lineterminator="\r\n", quoting=csv.QUOTE_ALL),
-        "\N{ZERO WIDTH NO-BREAK SPACE}\n\r\n" + export(titled[:3], header="abcdefghijklmnop").strip(),
+        "\N{ZERO WIDTH NO-BREAK SPACE}\n\r\n" + export(
+            titled[:3], header="abcdefghijklmnop"
+        ).strip(),
         export([listing(2, host_name="Later", price=" +12 ")]).replace("\n", "\n\r\n\n"),
         export([[3, "short", 11]]),
         export([[*fields, ""], listing(4)]),

@@ -37,7 +37,9 @@ class FailsInReports(Warehouse):
 
 def test_the_full_run_equals_a_plain_load_followed_by_sql(spark, odd_data, tmp_path):
     records, host_names = {}, {}
-    for row in sorted(samples.read_rows(odd_data, "listing_archives"), key=lambda r: r["archive_id"]):
+    for row in sorted(
+        samples.read_rows(odd_data, "listing_archives"), key=lambda r: r["archive_id"]
+    ):
         reading = plain_exports.read_archive(row["zip_bytes"])
         for record in reading.valid if reading.status == "ok" else []:
             records[record["id"]], host_names[record["host_id"]] = record, record["host_name"]
@@ -60,7 +62,9 @@ def test_a_reload_leaves_nothing_of_the_run_before(spark, warehouse):
     release = etl.reload(frame(spark, [listing(9, neighbourhood="Elm", price=70)]), warehouse)
     assert_same_rows(reports.AVG_PRICE.read(release), [("Elm", 70)])
     counts = etl.summarise(release, list(release.tables)).select("table_name", "row_count")
-    assert_same_rows(counts, [(name, 1) for name in ["raw_listing", *MODEL_TABLES, *etl.REPORT_TABLES]])
+    assert_same_rows(
+        counts, [(name, 1) for name in ["raw_listing", *MODEL_TABLES, *etl.REPORT_TABLES]]
+    )
 
 
 def test_a_resumed_run_keeps_finished_tables_and_hides_unfinished_ones(spark, warehouse):

@@ -60,7 +60,9 @@ def test_streamed_archives_leave_each_ids_latest_record(spark, odd_data, archive
         if reading.status in LOADABLE
         for record in reading.valid
     }
-    assert_same_rows(streams.stream_archive_ingest(spark, odd_data, warehouse.path), expected.values())
+    assert_same_rows(
+        streams.stream_archive_ingest(spark, odd_data, warehouse.path), expected.values()
+    )
     assert_same_rows(stored_rejections(warehouse), rejections(archives, LOADABLE))
 
 
@@ -93,7 +95,9 @@ def test_scan_infers_the_narrowest_type_of_each_files_columns(spark, odd_data):
             texts = fits([(record + [""] * 16)[place] for record in records], "string")
             present = [text for text in texts if text is not None]
             kinds = (kind for kind in ("bigint", "double", "date", "string") if fits(present, kind))
-            expected.append((row["file_id"], name, len(texts), texts.count(None), next(kinds, "empty")))
+            expected.append(
+                (row["file_id"], name, len(texts), texts.count(None), next(kinds, "empty"))
+            )
     assert_same_rows(storage.csv_scan(spark, odd_data), expected)
 
 

@@ -15,13 +15,19 @@ from tests.samples import HOME, SHARED, frame, listing, read_rows, write_tables
 
 def with_other_test_answers(data_dir: str, folder, change) -> str:
     rows = read_rows(data_dir, "listings")
-    return write_tables(folder, {"listings": [r | change(r) if r["id"] % 5 == 0 else r for r in rows]})
+    return write_tables(
+        folder, {"listings": [r | change(r) if r["id"] % 5 == 0 else r for r in rows]}
+    )
 
 
 def test_the_price_model_beats_room_type_means(spark, medium_data, warehouse):
-    test = learning.price_model(spark, medium_data, warehouse.path).where("split = 'test'").toPandas()
+    test = learning.price_model(spark, medium_data, warehouse.path).where(
+        "split = 'test'"
+    ).toPandas()
     reported = warehouse.read(EVALUATION_TABLE).first()
-    assert reported.model_error == pytest.approx(np.log(test.predicted_price / test.price).abs().mean())
+    assert reported.model_error == pytest.approx(
+        np.log(test.predicted_price / test.price).abs().mean()
+    )
     assert reported.model_error <= 0.9 * reported.baseline_error
 
 
@@ -40,7 +46,9 @@ def test_the_classifier_beats_the_commonest_room_type(spark, medium_data, wareho
     predicted = learning.room_type_classifier(spark, medium_data, warehouse.path)
     test = predicted.where("split = 'test'").toPandas()
     reported = warehouse.read(EVALUATION_TABLE).first()
-    assert reported.model_accuracy == pytest.approx((test.room_type == test.predicted_room_type).mean())
+    assert reported.model_accuracy == pytest.approx(
+        (test.room_type == test.predicted_room_type).mean()
+    )
     assert reported.model_accuracy >= reported.baseline_accuracy + 0.15
 
 
@@ -64,7 +72,9 @@ def test_most_held_out_listings_are_placed_in_their_own_area(spark, request, siz
     assert accuracy >= 0.75
 
 
-def test_a_listing_near_a_labelled_one_is_placed_whatever_the_test_labels(spark, odd_data, tmp_path):
+def test_a_listing_near_a_labelled_one_is_placed_whatever_the_test_labels(
+    spark, odd_data, tmp_path
+):
     rows = {row["id"]: row for row in read_rows(odd_data, "listings")}
     placed = rows_of(learning.neighbourhood_from_coordinates(spark, odd_data))
     train = [rows[listing_id] for listing_id, split, *_ in placed if split == "train"]
@@ -92,7 +102,9 @@ def test_segments_are_compact_and_settled(spark, medium_data, warehouse):
     features = (features - features.mean(axis=0)) / features.std(axis=0)
     segment = np.array([segment_of[listing_id] for listing_id in measures])
     centres = np.array([features[segment == number].mean(axis=0) for number in range(8)])
-    assert (np.square(features[:, None] - centres).sum(axis=2).argmin(axis=1) == segment).mean() >= 0.95
+    assert (
+        np.square(features[:, None] - centres).sum(axis=2).argmin(axis=1) == segment
+    ).mean() >= 0.95
     assert np.square(features - centres[segment]).sum() <= 0.42 * np.square(features).sum()
     stored = warehouse.read("segment_centre").orderBy("segment").toPandas()
     assert np.allclose(stored[segments.FEATURES], centres)
@@ -112,7 +124,9 @@ def test_planted_anomalies_stand_out_for_the_right_reason(spark, medium_data):
     ordinary = next(
         row
         for row in rows
-        if None not in row.values() and (row["neighbourhood"], row["room_type"]) == ("Downtown", HOME)
+        if None not in row.values() and (row["neighbourhood"], row["room_type"]) == (
+            "Downtown", HOME
+        )
     )
     faults = {
         "price": {"price": 3_000_000},
@@ -120,7 +134,9 @@ def test_planted_anomalies_stand_out_for_the_right_reason(spark, medium_data):
         "title": {"name": "spam " * 50_000},
         "reviews": {"number_of_reviews": 0, "reviews_per_month": 900.0},
     }
-    planted = [ordinary | fault | {"id": -number} for number, fault in enumerate(faults.values(), 1)]
+    planted = [
+        ordinary | fault | {"id": -number} for number, fault in enumerate(faults.values(), 1)
+    ]
     listings = frame(spark, [*rows, *planted, {"id": 0}])
     scores = anomalies.score(listings, anomalies.learn_norms(listings)).toPandas().set_index("id")
     assert len(scores) == len(rows) + 5 and scores.notna().all(axis=None)

@@ -47,7 +47,9 @@ def test_numbers_restart_in_each_group(spread, rows):
 
 @pytest.mark.parametrize("k", [2, 5000])
 def test_top_k_keeps_the_first_rows_of_each_group(spread, rows, k):
-    expected = [(*row, rank) for group in sorted_groups(rows) for rank, row in enumerate(group[:k], 1)]
+    expected = [
+        (*row, rank) for group in sorted_groups(rows) for rank, row in enumerate(group[:k], 1)
+    ]
     assert_same_rows(top_k(rows_frame(spread, rows, SCHEMA), ["key"], ["time"], k), expected)
 
 

@@ -18,7 +18,7 @@ UNUSABLE = [(None, 1.0), (math.nan, 0.0), (0.0, math.inf)]
 
 
 def scatter(seed: int, count: int) -> list[tuple[float, float]]:
-    """Distinct spots: a lattice on the boxes' edges, a cloud, a tight knot, lines and far points."""
+    """Distinct spots: a lattice on box edges, a cloud, a tight knot, a line and far points."""
     chance = random.Random(seed)
     shapes = [
         lambda: (chance.randint(-6, 6) / 200, chance.randint(-6, 6) / 200),
@@ -27,7 +27,9 @@ def scatter(seed: int, count: int) -> list[tuple[float, float]]:
         lambda: (0.015, chance.uniform(0, 0.03)),
         lambda: (chance.randint(4068, 4072) / 100, chance.choice([179.995, 180.0, -180.0])),
     ]
-    return sorted({chance.choice(shapes)() for _ in range(count)} | {(1e300, -1e300), (1e299, -1e300)})
+    return sorted(
+        {chance.choice(shapes)() for _ in range(count)} | {(1e300, -1e300), (1e299, -1e300)}
+    )
 
 
 def in_box(spot, centre) -> bool:
@@ -41,11 +43,17 @@ def centres_frame(spark, centres):
 @pytest.mark.parametrize("tile_rows", [100_000, 150])
 def test_box_sums_equal_the_sums_over_all_pairs(spark, tile_rows):
     chance, centres = random.Random(3), scatter(2, 600)
-    points = [(chance.choice("aaab"), *spot, 1, chance.randint(-9, 2**40)) for spot in scatter(1, 900)]
+    points = [
+        (chance.choice("aaab"), *spot, 1, chance.randint(-9, 2**40)) for spot in scatter(1, 900)
+    ]
     schema = "kind string, latitude double, longitude double, n bigint, total bigint"
     unusable = [("a", *spot, 1, 1) for spot in UNUSABLE]
     index = BoxSums(
-        rows_frame(spark, points + unusable, schema), ["n", "total"], HALF_WIDTH, ["kind"], tile_rows
+        rows_frame(spark, points + unusable, schema),
+        ["n", "total"],
+        HALF_WIDTH,
+        ["kind"],
+        tile_rows,
     )
     expected = [
         (kind, *centre, len(inside), sum(inside))
@@ -105,7 +113,9 @@ def test_components_join_up_across_tasks(spread):
 def test_clusters_equal_linking_all_pairs(spark):
     chance, groups = random.Random(9), {}
     groups["chain"] = [(round(40.7 + n * STEP, 5), round(-74 - n * STEP, 5)) for n in range(60)]
-    groups["cloud"] = [(chance.uniform(-0.005, 0.005), chance.uniform(-0.005, 0.005)) for _ in range(300)]
+    groups["cloud"] = [
+        (chance.uniform(-0.005, 0.005), chance.uniform(-0.005, 0.005)) for _ in range(300)
+    ]
     groups["one spot"] = [(1e300, 0.0)] * 5 + [(2e300, 0.0), (0.0, 180.0), (0.0, -180.0)]
     # Two slanted rows of points in diagonal cells, whose bounding boxes cannot tell if they link.
     for number in range(60):
@@ -116,7 +126,9 @@ def test_clusters_equal_linking_all_pairs(spark):
             for along in (chance.uniform(-2e-4, 2e-4) for _ in range(6))
         ]
     spots = [(key, *spot) for key, members in groups.items() for spot in members]
-    points = [(number, *spot) for number, spot in zip(chance.sample(range(10**6), len(spots)), spots)]
+    points = [
+        (number, *spot) for number, spot in zip(chance.sample(range(10**6), len(spots)), spots)
+    ]
     links = [
         (a, b)
         for a in points

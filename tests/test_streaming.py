@@ -71,14 +71,18 @@ def test_views_follow_moves_removals_and_late_rows_batch_by_batch(spark, tmp_pat
     assert_state([("Alder", 3, 130)], [(5816, 130, 2)], [(2, 10)])
 
     inbox.deliver(update(5, 12, 1, price=10, number_of_reviews=70, **south))
-    assert_state([("Alder", 3, 130), ("Dune", 1, 10)], [(5816, 130, 2), (0, 10, 1)], [(2, 5.5), (1, 10)])
+    assert_state(
+        [("Alder", 3, 130), ("Dune", 1, 10)], [(5816, 130, 2), (0, 10, 1)], [(2, 5.5), (1, 10)]
+    )
 
 
 def test_merging_a_feed_again_changes_nothing(spark, warehouse):
     means = incremental.AveragePrices("means", ["neighbourhood"])
     live = incremental.LiveListings(warehouse, [means])
     before = live.create(frame(spark, [listing(1), listing(2)]))
-    feed = frame(spark, [update(1, 1, 1, price=300), update(2, 1, 2, removed=True)], "listing_updates")
+    feed = frame(
+        spark, [update(1, 1, 1, price=300), update(2, 1, 2, removed=True)], "listing_updates"
+    )
     for _ in range(2):
         release = live.merge(feed)
         assert_same_rows(incremental.current_listings(release), [listing(1, price=300).values()])
@@ -110,6 +114,8 @@ def test_a_late_request_corrects_its_hour_and_a_late_copy_does_not(spark, tmp_pa
     catch_up(writer)
     expected = [
         (round(on_day(day).timestamp()) * 10**6, shape, count)
-        for day, shape, count in [(0, "neighbourhood", 2), (1 / 24, "point", 1), (300, "neither", 1)]
+        for day, shape, count in [
+            (0, "neighbourhood", 2), (1 / 24, "point", 1), (300, "neither", 1)
+        ]
     ]
     assert_same_rows(warehouse.read(requests.TRAFFIC_TABLE), expected)

@@ -79,7 +79,9 @@ def test_the_later_of_two_upserts_in_one_draft_wins(spark, warehouse):
 
 def test_sql_takes_tables_by_name_and_arguments_as_values(spark, warehouse):
     release = warehouse.replace_with({"notes": rows_frame(spark, [(1, "it's"), (2, "b")], SCHEMA)})
-    assert_same_rows(release.sql("SELECT key FROM {notes} WHERE value = :text", text="it's"), [(1,)])
+    assert_same_rows(
+        release.sql("SELECT key FROM {notes} WHERE value = :text", text="it's"), [(1,)]
+    )
 
 
 def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
