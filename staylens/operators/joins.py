@@ -3,6 +3,9 @@
 Nothing here forces a broadcast. Spark broadcasts a side when its size is under
 `spark.sql.autoBroadcastJoinThreshold` and shuffles it otherwise. The hot key may be on the left;
 the right side must hold each key only a bounded number of times.
+
+Spark learns the size of an aggregate only after it has begun to shuffle the other side. Where that
+side is wide, `materialise` the aggregate first.
 """
 
 from collections.abc import Sequence

@@ -1,34 +1,29 @@
-"""Numbering, running totals and neighbours in sorted groups of any size.
+"""Ranking and numbering rows without ever sorting a large group in one task.
 
-A window function sorts each group in one task, which fails once a group is a third of the table.
-These operators first cut the sorted table into *slices* of equal size, without regard to where
-groups begin. Each slice is then worked on by itself, and what it needs to know about the slices
-before it is a correction of at most two rows per slice.
+To number a table, it is sorted into *slices* of equal size, without regard to where groups begin.
+Each slice numbers its own rows, and the sizes of the slices before it are added.
 """
 
 import json
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
-from typing import Self
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.operators.joins import join_lookup, keep_matching
+from staylens.operators.joins import join_lookup, stack
+from staylens.operators.skew import split_crowded
 from staylens.sources.scratch import materialise
 
 _SLICE = "_slice"
 _PLACE = "_place"
 
 
-def top_k(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int
-) -> DataFrame:
+def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first `k` rows of each group, with their `rank` from 1.
 
     Spark cuts every group to `k` rows in each task before the shuffle, so a hot group is harmless.
-    That holds up to `spark.sql.optimizer.windowGroupLimitThreshold`; beyond it, rows are ranked
-    in slices.
+    That holds up to `spark.sql.optimizer.windowGroupLimitThreshold`; beyond it, crowded groups are
+    ranked in slices.
     """
     if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         return number_within(rows, keys, order, "rank").where(F.col("rank") <= k)
@@ -48,8 +43,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
         .sortWithinPartitions(*order)
         .withColumns({_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()})
     )
-    shift = _slice_shift(placed) if _has_several_slices(placed) else 1
-    return placed.withColumn(name, F.col(_PLACE) + shift).drop(_SLICE, _PLACE)
+    return placed.withColumn(name, F.col(_PLACE) + _slice_shift(placed)).drop(_SLICE, _PLACE)
 
 
 def number_within(
@@ -60,110 +54,29 @@ def number_within(
     size_name: str | None = None,
 ) -> DataFrame:
     """Number each group's rows from 1, and give the group's size in `size_name` if asked to."""
-    numbered = number_rows(rows, [*keys, *order], name)
-    sizes = [F.count("*").alias(size_name)] if size_name else []
-    groups = numbered.groupBy(*keys).agg((F.min(name) - 1).alias("_before"), *sizes)
-    return (
-        join_lookup(numbered, groups, keys)
-        .withColumn(name, F.col(name) - F.col("_before"))
-        .drop("_before")
-    )
 
+    def numbered(members: DataFrame, number: Column, size: Column) -> DataFrame:
+        sizes = [size.alias(size_name)] if size_name else []
+        return members.select(*rows.columns, number.cast("bigint").alias(name), *sizes)
 
-@dataclass(frozen=True)
-class SortedGroups:
-    """Groups of rows in ascending order, ready for several window steps in a row.
-
-    `order` names columns that leave no ties within a group; nulls come first. `outer_pieces` lists
-    each slice's first and last group, the only ones that can go on in another slice. It is None if
-    there is just one slice.
-    """
-
-    sliced: DataFrame
-    keys: Sequence[str]
-    order: Sequence[str]
-    outer_pieces: DataFrame | None
-
-    @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
-        """Cut rows into slices. They are stored, because the cuts come from a random sample."""
-        sliced = materialise(
-            rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-        )
-        if not _has_several_slices(sliced):
-            return cls(sliced, keys, order, None)
-        group = F.struct(*keys)
-        ends = sliced.groupBy(_SLICE).agg(F.array(F.min(group), F.max(group)).alias("_ends"))
-        return cls(sliced, keys, order, materialise(ends.select(_SLICE, F.inline("_ends"))))
-
-    def rows(self) -> DataFrame:
-        """The result, as a plain DataFrame."""
-        return self.sliced.drop(_SLICE)
-
-    def where(self, condition: Column) -> Self:
-        """Keep some rows; later steps see only those."""
-        return replace(self, sliced=self.sliced.where(condition))
-
-    def with_running_totals(self, amounts: Mapping[str, Column]) -> Self:
-        """Add the sum of each amount over the group's rows up to and including this one."""
-        so_far = self._in_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        sums = {name: F.zeroifnull(F.sum(amount).over(so_far)) for name, amount in amounts.items()}
-        if self.outer_pieces is None:
-            return replace(self, sliced=self.sliced.withColumns(sums))
-        earlier = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
-        carried = self._carry(
-            [F.sum(amount).alias(name) for name, amount in amounts.items()],
-            F.struct(*(F.sum(name).over(earlier).alias(name) for name in amounts)),
-        )
-        sums = {name: total + F.zeroifnull(f"_carry.{name}") for name, total in sums.items()}
-        return replace(self, sliced=carried.withColumns(sums).drop("_carry"))
-
-    def with_previous(self, name: str, value: Column) -> Self:
-        """Add the value that the group's preceding row has, or null in its first row."""
-        return self._with_neighbour(name, value, F.lag, F.max_by)
-
-    def with_next(self, name: str, value: Column) -> Self:
-        """Add the value that the group's following row has, or null in its last row."""
-        return self._with_neighbour(name, value, F.lead, F.min_by)
-
-    def _with_neighbour(self, name: str, value: Column, step: Callable, at_edge: Callable) -> Self:
-        in_slice = self._in_slice()
-        if self.outer_pieces is None:
-            return replace(self, sliced=self.sliced.withColumn(name, step(value).over(in_slice)))
-        # The struct tells a neighbour whose value is null from no neighbour.
-        wrapped = F.struct(value.alias("value"))
-        carried = self._carry(
-            [at_edge(wrapped, F.struct(*self.order)).alias("_edge")],
-            step("_edge").over(self._across_slices()),
-        )
-        neighbour = F.coalesce(step(wrapped).over(in_slice), "_carry")["value"]
-        return replace(self, sliced=carried.withColumn(name, neighbour).drop("_carry"))
-
-    def _carry(self, summaries: Sequence[Column], from_other_slices: Column) -> DataFrame:
-        """The rows, with `_carry` set in outer pieces. Both broadcasts hold two rows per slice."""
-        piece = [_SLICE, *self.keys]
-        carries = (
-            keep_matching(self.sliced, F.broadcast(self.outer_pieces), piece)
-            .groupBy(*piece)
-            .agg(*summaries)
-            .select(*piece, from_other_slices.alias("_carry"))
-        )
-        return join_lookup(self.sliced, F.broadcast(carries), piece, "left")
-
-    def _in_slice(self) -> WindowSpec:
-        return Window.partitionBy(_SLICE, *self.keys).orderBy(*self.order)
-
-    def _across_slices(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(_SLICE)
-
-
-def _has_several_slices(stored: DataFrame) -> bool:
-    # Slice 0 is written even when it is empty, so a lone file is that slice.
-    return len(stored.inputFiles()) > 1
+    ordinary, crowded = split_crowded(rows, keys)
+    group = Window.partitionBy(*keys)
+    row_number = F.row_number().over(group.orderBy(*order))
+    result = numbered(ordinary, row_number, F.count("*").over(group))
+    if crowded is None:
+        return result
+    placed = number_rows(crowded, [*keys, *order], name)
+    spans = placed.groupBy(*keys).agg(F.min(name).alias("_first"), F.count("*").alias("_size"))
+    # There is at most one crowded group per shuffle partition.
+    spanned = join_lookup(placed, F.broadcast(spans), keys)
+    return stack(result, numbered(spanned, F.col(name) - F.col("_first") + 1, F.col("_size")))
 
 
 def _slice_shift(placed: DataFrame) -> Column:
     """What turns a row's place in its slice into its number. One row per slice is collected."""
+    # Slice 0 is written even when it is empty, so a lone file is that slice.
+    if len(placed.inputFiles()) == 1:
+        return F.lit(1)
     slices = sorted(placed.groupBy(_SLICE).agg(F.min(_PLACE), F.count("*")).collect())
     shifts = [0] * (slices[-1][_SLICE] + 1)
     next_number = 1

@@ -9,8 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.operators.joins import join_lookup
-from staylens.operators.ordering import SortedGroups
+from staylens.operators.windows import SortedGroups
+from staylens.sources.scratch import materialise
 
 
 def exact_quantiles(
@@ -26,15 +26,18 @@ def exact_quantiles(
     ignored. Without keys, the whole table is one group.
     """
     group = list(keys) or ["_everything"]
-    counts = (
+    counts = materialise(
         rows.where(F.isnotnull(value))
         .withColumn("_everything", F.lit(0))
         .groupBy(*group, value)
         .agg(F.count("*").alias("_repeats"))
     )
-    spans = SortedGroups.of(counts, group, [value])
-    sizes = spans.rows().groupBy(*group).agg(F.sum("_repeats").alias(count_name))
-    placed = spans.with_running_totals({"_end": F.col("_repeats")}).rows()
+    placed = (
+        SortedGroups.of(counts, group, [value])
+        .with_total(count_name, F.col("_repeats"))
+        .with_running_totals({"_end": F.col("_repeats")})
+        .rows()
+    )
 
     def position(quantile: float) -> Column:
         return (F.col(count_name) - 1) * float(quantile)
@@ -48,8 +51,5 @@ def exact_quantiles(
         below, above = value_at(F.floor(at)), value_at(F.ceil(at))
         return below + (above - below) * (at - F.floor(at))
 
-    return (
-        join_lookup(placed, sizes, group)
-        .groupBy(*keys, count_name)
-        .agg(*(interpolated(quantile).alias(name) for name, quantile in quantiles.items()))
-    )
+    values = [interpolated(quantile).alias(name) for name, quantile in quantiles.items()]
+    return placed.groupBy(*group, count_name).agg(*values).drop("_everything")

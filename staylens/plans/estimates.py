@@ -18,6 +18,7 @@ from staylens.operators.joins import join_lookup
 from staylens.operators.ordering import number_within
 from staylens.plans.nearby import BOX_HALF_WIDTH
 from staylens.schema import LOCATION
+from staylens.sources.scratch import materialise
 
 STRATUM = ["neighbourhood_group", "room_type"]
 
@@ -31,6 +32,9 @@ HOST_SKETCH_BITS = 14
 SUMMARY_CELL = 2.0**-9
 _BLOCK_BITS = 3
 
+# How many listings enter the draw of a sample for each one that is needed.
+_LOT_MARGIN = 1.3
+
 
 def price_quantiles(listings: DataFrame) -> DataFrame:
     """Each group's median price and its 0.025 and 0.975 limits, in one pass and without a sort."""
@@ -134,10 +138,17 @@ def stratified_sample(listings: DataFrame, one_in: int = 10, seed: int = 0) -> D
     listing carries the `listing_count` of its stratum.
     """
     priced = listings.where(is_labelled() & is_priced())
-    order = [F.xxhash64("id", F.lit(seed)), "id"]
-    drawn = number_within(priced.select("id", *STRATUM), STRATUM, order, "draw", "listing_count")
+    lot = F.xxhash64("id", F.lit(seed))
+    # The lowest lots win, so only they are sorted wherever a count shows that they are enough.
+    is_low = lot < (_LOT_MARGIN / one_in - 0.5) * 2.0**64
+    strata = priced.groupBy(*STRATUM).agg(
+        F.count("*").alias("listing_count"), F.count_if(is_low).alias("low_count")
+    )
+    too_few_low = F.col("low_count") * one_in < F.col("listing_count")
+    entrants = join_lookup(priced, materialise(strata), STRATUM).where(is_low | too_few_low)
+    drawn = number_within(entrants, STRATUM, [lot, "id"], "draw")
     chosen = drawn.where((F.col("draw") - 1) * one_in < F.col("listing_count"))
-    return priced.join(chosen.select("id", "listing_count"), "id")
+    return chosen.select(*priced.columns, "listing_count")
 
 
 def sample_average_prices(sample: DataFrame) -> DataFrame:

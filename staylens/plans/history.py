@@ -10,17 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.calendar import utc_month
-from staylens.functions.listings import (
-    PRICE_TOTALS,
-    average_price,
-    is_labelled,
-    merged_price_totals,
-    price_totals,
-)
+from staylens.functions.listings import PRICE_TOTALS, average_price, is_labelled, price_totals
 from staylens.operators.joins import drop_matching, one_row_each, stack, with_overall
-from staylens.operators.ordering import SortedGroups, latest
+from staylens.operators.ordering import latest
+from staylens.operators.windows import SortedGroups
 from staylens.plans.lookups import ARGUMENTS, QUESTION, with_question
 from staylens.schema import LISTING_ATTRIBUTES, LISTING_COLUMNS
+from staylens.sources.scratch import materialise
 
 VERSION = ["changed_at", "update_id"]
 
@@ -48,7 +44,8 @@ def updated(listings: DataFrame, updates: DataFrame) -> DataFrame:
 
 def pending_changes(listings: DataFrame, updates: DataFrame) -> DataFrame:
     """The listings that the updates add, remove or change, and the columns that change."""
-    old = listings.select("id", F.struct(*LISTING_COLUMNS).alias("old"))
+    touched = listings.join(updates.select("id").distinct(), "id", "left_semi")
+    old = touched.select("id", F.struct(*LISTING_COLUMNS).alias("old"))
     differing = [F.when(~F.equal_null(name, f"old.{name}"), name) for name in LISTING_ATTRIBUTES]
     was_there, is_there = F.isnotnull("old"), ~F.col("removed")
     change_type = (
@@ -94,17 +91,19 @@ def answers_as_of(listings: DataFrame, updates: DataFrame, requests: DataFrame)
     sorted in among the steps of their question and read off the running totals.
     """
     changes = _timelines(listings, updates, _counted(*ARGUMENTS, "price")).rows()
-    by_pair = _steps(changes, ["changed_at", *ARGUMENTS]).toDF("at", *QUESTION, *PRICE_TOTALS)
-    shapes = [["at", *given] for given in (QUESTION, QUESTION[:1], QUESTION[1:], [])]
-    steps = by_pair.groupingSets(shapes, "at", *QUESTION).agg(*merged_price_totals())
-    asked = (
-        with_question(requests.dropna(subset="requested_at"))
-        .select("request_id", F.col("requested_at").alias("at"), *QUESTION)
-        .distinct()
+    steps = materialise(_steps(changes, ["changed_at", *ARGUMENTS]))
+    for asked, argument in zip(QUESTION, ARGUMENTS):
+        steps = steps.withColumn(asked, F.explode(F.array(argument, F.lit(None))))
+    timed = materialise(with_question(requests.dropna(subset="requested_at").distinct()))
+    # A step has no request id and so sorts before the requests of the same instant. Its `pair` lets
+    # the steps of one instant, such as those of the starting state, spread over tasks.
+    pair = F.hash(*ARGUMENTS).alias("pair")
+    events = stack(
+        steps.select(*QUESTION, F.col("changed_at").alias("at"), pair, *PRICE_TOTALS),
+        timed.select(*QUESTION, F.col("requested_at").alias("at"), "request_id"),
     )
-    # A step has no request id and so sorts before the requests of the same instant.
     return (
-        SortedGroups.of(stack(steps, asked), QUESTION, ["at", "request_id"])
+        SortedGroups.of(events, QUESTION, ["at", "request_id", "pair"])
         .with_running_totals({name: F.col(name) for name in PRICE_TOTALS})
         .rows()
         .dropna(subset="request_id")

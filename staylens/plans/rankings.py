@@ -1,16 +1,21 @@
 """Ranking listings by popularity and by price."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.listings import is_labelled, is_priced, popularity_score
 from staylens.functions.numbers import rescale
-from staylens.operators.joins import join_lookup, with_overall
+from staylens.operators.joins import join_lookup, stack, with_overall
 from staylens.operators.ordering import number_rows, top_k
+from staylens.operators.skew import split_crowded
+from staylens.sources.scratch import materialise
 
 # The range that popularity scores are scaled to.
 SCORE_SCALE = (1.0, 10.0)
 
+# The listings among which a price is ranked.
+PRICE_PEERS = ["neighbourhood_group", "room_type"]
+
 
 def most_popular(scored: DataFrame, key: str, k: int) -> DataFrame:
     """The `k` greatest popularity scores per key, with their `rank`; ties go to the smaller id."""
@@ -67,18 +72,39 @@ def price_ranking(listings: DataFrame) -> DataFrame:
 
     `cheaper_share` is the share of those peers with a strictly lower price.
     """
-    peers = ["neighbourhood_group", "room_type"]
-    priced = listings.where(is_labelled() & is_priced()).select("id", *peers, "price")
-    placed = number_rows(priced, [*peers, F.desc("price"), "id"], "position")
-    prices = placed.groupBy(*peers, "price").agg(
-        F.max("position").alias("price_end"), F.count("*").alias("price_count")
+    priced = listings.where(is_labelled() & is_priced()).select("id", *PRICE_PEERS, "price")
+    ordinary, crowded = split_crowded(priced, PRICE_PEERS)
+    ranked = _price_ranks_by_window(ordinary)
+    if crowded is not None:
+        ranked = stack(ranked, _price_ranks_by_position(crowded))
+    share = F.expr("(peer_count - last_tied_rank) / peer_count").alias("cheaper_share")
+    return ranked.select(*priced.columns, "rank", "peer_count", share)
+
+
+def _price_ranks_by_window(priced: DataFrame) -> DataFrame:
+    peers = Window.partitionBy(*PRICE_PEERS)
+    return priced.withColumns(
+        {
+            "rank": F.row_number().over(peers.orderBy(F.desc("price"), "id")).cast("bigint"),
+            "last_tied_rank": F.count("*").over(peers.orderBy(F.desc("price"))),
+            "peer_count": F.count("*").over(peers),
+        }
+    )
+
+
+def _price_ranks_by_position(priced: DataFrame) -> DataFrame:
+    """The same columns for peers too many for a window, from positions in one sort of them all."""
+    placed = number_rows(priced, [*PRICE_PEERS, F.desc("price"), "id"], "position")
+    tie = [*PRICE_PEERS, "price"]
+    ties = materialise(
+        placed.groupBy(*tie).agg(F.min("position").alias("first"), F.max("position").alias("last"))
     )
-    groups = prices.groupBy(*peers).agg(
-        F.max("price_end").alias("group_end"), F.sum("price_count").alias("peer_count")
+    groups = ties.groupBy(*PRICE_PEERS).agg(
+        (F.min("first") - 1).alias("offset"), F.max("last").alias("group_last")
     )
-    return join_lookup(placed, join_lookup(prices, groups, peers), [*peers, "price"]).select(
+    return join_lookup(placed, join_lookup(ties, groups, PRICE_PEERS), tie).selectExpr(
         *priced.columns,
-        F.expr("position - group_end + peer_count").alias("rank"),
-        "peer_count",
-        F.expr("(group_end - price_end) / peer_count").alias("cheaper_share"),
+        "position - offset AS rank",
+        "last - offset AS last_tied_rank",
+        "group_last - offset AS peer_count",
     )

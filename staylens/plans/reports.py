@@ -17,7 +17,7 @@ from staylens.functions.listings import (
 )
 from staylens.operators.ordering import number_rows, top_k
 from staylens.plans.model import Model
-from staylens.plans.rankings import most_popular, score_range, with_scaled_score
+from staylens.plans.rankings import PRICE_PEERS, most_popular, score_range, with_scaled_score
 from staylens.session import run_together
 from staylens.sources.warehouse import Release, Warehouse
 
@@ -36,10 +36,8 @@ def top_priced(model: Model, k: int = LISTINGS_PER_GROUP) -> DataFrame:
     dearest_first = [F.desc("price"), "id"]
     priced = model.facts.where(is_priced())
     contenders = top_k(priced, ["neighbourhood_id", "room_type_id"], dearest_first, k)
-    peers = ["neighbourhood_group", "room_type"]
-    return top_k(model.with_labels(contenders), peers, dearest_first, k).select(
-        *peers, "id", "name", "price"
-    )
+    leaders = top_k(model.with_labels(contenders), PRICE_PEERS, dearest_first, k)
+    return leaders.select(*PRICE_PEERS, "id", "name", "price")
 
 
 def top_popular(

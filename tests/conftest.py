@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from staylens.operators.skew import CROWDED_ROWS_SETTING
 from staylens.session import build_session
 from staylens.sources.warehouse import Warehouse
 from tests import odd_rows, samples
@@ -25,10 +26,11 @@ def spark():
 
 @pytest.fixture(scope="session")
 def spread(spark):
-    """A session that keeps even tiny tables in many partitions, as a cluster does large ones."""
+    """A session that spreads even tiny tables and groups over tasks, like large ones."""
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "5")
+    session.conf.set(CROWDED_ROWS_SETTING, "4")
     return session
 
 

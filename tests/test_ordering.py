@@ -7,8 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from staylens.operators.ordering import SortedGroups, number_rows, number_within, top_k
+from staylens.operators.ordering import number_rows, number_within, top_k
 from staylens.operators.quantiles import exact_quantiles
+from staylens.operators.skew import split_crowded
+from staylens.operators.windows import SortedGroups
 from tests.compare import assert_same_rows
 from tests.samples import rows_frame
 
@@ -28,6 +30,15 @@ def sorted_groups(rows):
     return [list(group) for _, group in groupby(ordered, lambda row: row[0])]
 
 
+def test_only_the_largest_groups_are_set_apart(spark, spread, rows):
+    assert split_crowded(rows_frame(spark, rows, SCHEMA), ["key"])[1] is None
+    ordinary, crowded = split_crowded(rows_frame(spread, rows, SCHEMA), ["key"])
+    keys = {row.key for row in crowded.collect()}
+    assert {"hot", "warm"} <= keys and len(keys) == 5
+    assert_same_rows(crowded, [row for row in rows if row[0] in keys])
+    assert_same_rows(ordinary, [row for row in rows if row[0] not in keys])
+
+
 @pytest.mark.parametrize("size", [0, 1, 3, 300])
 def test_numbers_are_dense_and_follow_the_order(spread, rows, size):
     numbered = number_rows(rows_frame(spread, rows[:size], SCHEMA), [F.desc("time")], "number")
