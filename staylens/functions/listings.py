@@ -38,13 +38,15 @@ def popularity_score(rate_weight: float = REVIEW_RATE_WEIGHT) -> Column:
     return F.col("number_of_reviews") + review_rate() * rate_weight
 
 
+def price_amounts(sign: str = "1") -> dict[str, Column]:
+    """What one listing adds to `PRICE_TOTALS`. A `sign` column of -1 takes it back out."""
+    amounts = [sign, f"IF(price IS NULL, 0, {sign})", f"{sign} * bigint(coalesce(price, 0))"]
+    return {name: F.expr(f"bigint({amount})") for name, amount in zip(PRICE_TOTALS, amounts)}
+
+
 def price_totals(sign: str = "1") -> list[Column]:
-    """Aggregate listings into `PRICE_TOTALS`. A `sign` column of -1 takes a listing back out."""
-    amounts = [sign, f"IF(price IS NULL, 0, {sign})", f"{sign} * bigint(price)"]
-    return [
-        F.expr(f"coalesce(sum({amount}), 0) AS {name}")
-        for amount, name in zip(amounts, PRICE_TOTALS)
-    ]
+    """Aggregate the `price_amounts` of listings into `PRICE_TOTALS`."""
+    return [F.zeroifnull(F.sum(amount)).alias(name) for name, amount in price_amounts(sign).items()]
 
 
 def merged_price_totals() -> list[Column]:

@@ -18,11 +18,13 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
+from staylens.functions.listings import is_located
 from staylens.functions.numbers import strip_index
 from staylens.operators import tiling
-from staylens.operators.joins import join_lookup
-from staylens.schema import LOCATION, ddl
+from staylens.operators.joins import join_lookup, stack
+from staylens.schema import LOCATION
 from staylens.sources.scratch import materialise
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -31,15 +33,15 @@ _COARSE = "/coarse"
 
 
 class BoxSums:
-    """Weighted locations, prepared once to answer any number of tables of boxes.
+    """Weighted points, prepared once to answer any number of tables of boxes.
 
-    `locations` has one row per `keys`, latitude and longitude, with non-null bigint `weights`.
-    A box sees only the locations that have its own `keys`.
+    `points` has `keys`, latitude, longitude and non-null bigint `weights`. A box sees only the
+    points that have its own `keys`.
     """
 
     def __init__(
         self,
-        locations: DataFrame,
+        points: DataFrame,
         weights: Sequence[str],
         half_width: float,
         keys: Sequence[str] = (),
@@ -55,34 +57,30 @@ class BoxSums:
         # A crowded tile has more distinct values than this on one axis, so every cut gains ground.
         self._strips = math.isqrt(tile_rows) // 2
         self._cuts: list[DataFrame] = []
-        points = tiling.tile_points(locations.select(*keys, *LOCATION, *weights), half_width)
-        self._uncut = self._points = tiling.TiledPoints.store(points, self._tile)
-        while self._points.fullest_tile > tile_rows:
-            self._cuts.append(self._choose_cuts())
-            self._points = tiling.TiledPoints.store(self._cut_points(self._cuts[-1]), self._tile)
+        tiled = tiling.tile_points(points.select(*keys, *LOCATION, *weights), half_width)
+        self._uncut = tiling.TiledPoints.of(tiled, self._tile)
+        self._points, _ = self._uncut.relieved(tile_rows, self._merge_points, self._cut_points)
 
     def around(self, centres: DataFrame) -> DataFrame:
-        """The sums in the box of each distinct centre, its edges included.
+        """Add to each centre the sums in its box, edges included.
 
-        A centre whose box is empty has sums of 0 or no row.
+        `centres` has the keys, coordinates and any further columns, but no row twice.
         """
-        distinct = materialise(centres.select(*self._keys, *LOCATION).distinct())
-        return self._sum(tiling.tile_boxes(distinct, self._half_width))
+        sums = self._sum(tiling.tile_boxes(centres, self._half_width), centres.columns)
+        return stack(sums, centres.where(~is_located())).fillna(0, self._weights)
 
     def around_by_key(self, centres: DataFrame) -> DataFrame:
         """Like `around`, for centres without keys: a row for each key that comes near the box."""
-        distinct = materialise(centres.select(*LOCATION).distinct())
-        boxes = tiling.tile_boxes(distinct, self._half_width)
+        boxes = tiling.tile_boxes(centres, self._half_width)
         keyed = join_lookup(boxes, materialise(self._uncut.extents()), tiling.TILE)
-        return self._sum(keyed.where(tiling.overlaps_extent()).select(*self._keys, *boxes.columns))
+        return self._sum(keyed.where(tiling.overlaps_extent()), [*self._keys, *centres.columns])
 
-    def _sum(self, boxes: DataFrame) -> DataFrame:
-        centre = [*self._keys, *LOCATION]
-        boxes = boxes.withColumn("centre", F.struct(*centre))
+    def _sum(self, boxes: DataFrame, centre: Sequence[str]) -> DataFrame:
+        boxes = boxes.select(*self._tile, *tiling.EDGES, F.struct(*centre).alias("centre"))
         for cuts in self._cuts:
             boxes = self._cut_boxes(boxes, cuts)
-        types = {"centre": boxes.schema["centre"].dataType.simpleString()}
-        schema = ddl(types | dict.fromkeys(self._weights, "bigint"))
+        sums = (StructField(weight, LongType()) for weight in self._weights)
+        schema = StructType([boxes.schema["centre"], *sums])
         solve = partial(_sum_boxes, tuple(self._weights))
         return (
             tiling.solve_by_tile(self._points, boxes, solve, schema, self._tile_rows)
@@ -91,32 +89,29 @@ class BoxSums:
             .agg(*self._summed())
         )
 
-    def _choose_cuts(self) -> DataFrame:
+    def _merge_points(self, points: DataFrame) -> DataFrame:
+        return points.groupBy(*self._tile, *tiling.AXES).agg(*self._summed())
+
+    def _choose_cuts(self, tiled: tiling.TiledPoints) -> DataFrame:
         """For each crowded tile, the axis with more distinct values and the range to divide."""
         along_y = F.approx_count_distinct("y") >= F.approx_count_distinct("x")
-        crowded = self._points.extents(along_y.alias("along_y")).where(
-            F.col("point_count") > self._tile_rows
-        )
-        return materialise(
-            crowded.select(
-                *self._tile,
-                "along_y",
-                _on_cut_axis("_least").alias("least"),
-                _on_cut_axis("_greatest").alias("greatest"),
-            )
+        extents = tiled.extents(along_y.alias("along_y"))
+        return extents.where(F.col("point_count") > self._tile_rows).select(
+            *self._tile,
+            "along_y",
+            _on_cut_axis("_least").alias("least"),
+            _on_cut_axis("_greatest").alias("greatest"),
         )
 
-    def _cut_points(self, cuts: DataFrame) -> DataFrame:
-        points = join_lookup(self._points.rows, cuts, self._tile, "left")
+    def _cut_points(self, tiled: tiling.TiledPoints) -> DataFrame:
+        """Cut the crowded tiles, and remember how, so that boxes can follow."""
+        self._cuts.append(materialise(self._choose_cuts(tiled)))
+        points = join_lookup(tiled.rows, self._cuts[-1], self._tile, "left")
         is_cut, strip = F.isnotnull("along_y"), self._strip(_on_cut_axis(""))
         in_strips = points.withColumn("part", F.concat_ws("/", "part", F.when(is_cut, strip)))
-        coarse = (
-            points.where(is_cut)
-            .withColumns({"part": F.concat("part", F.lit(_COARSE)), **_moved("", strip, is_cut)})
-            .groupBy(*self._tile, *tiling.AXES)
-            .agg(*self._summed())
-        )
-        return in_strips.select(coarse.columns).unionByName(coarse)
+        to_coarse = {"part": F.concat("part", F.lit(_COARSE)), **_moved("", strip, is_cut)}
+        coarse = self._merge_points(points.where(is_cut).withColumns(to_coarse))
+        return stack(in_strips.select(coarse.columns), coarse)
 
     def _cut_boxes(self, boxes: DataFrame, cuts: DataFrame) -> DataFrame:
         first, last = F.col("first"), F.col("last")

@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from staylens.functions.listings import is_located
 from staylens.functions.numbers import strip_index
 from staylens.operators import tiling
 from staylens.operators.joins import join_lookup
@@ -42,27 +42,25 @@ def nearest_in_box(
     """
     if half_width <= 0 or not 0 < k <= tile_rows:
         raise ValueError("half_width must be positive and k between 1 and tile_rows")
-    carried = [name for name in points.columns if name not in LOCATION]
-    # Of the points at one spot, only the k smallest ids can be among anyone's nearest.
-    contenders = top_k(points.where(is_located()), LOCATION, ["id"], k).select(
-        *LOCATION, "id", F.struct(*carried).alias("point")
+    carried = F.struct(*(name for name in points.columns if name not in LOCATION))
+    placed = tiling.tile_points(points.select(*LOCATION, "id", carried.alias("point")), half_width)
+    tiled, levels = tiling.TiledPoints.of(placed, tiling.TILE).relieved(
+        tile_rows,
+        merge=partial(top_k, keys=list(tiling.AXES), order=["id"], k=k),
+        cut=partial(_cut_crowded_tiles, tile_rows=tile_rows),
     )
-    tiled = tiling.TiledPoints.store(tiling.tile_points(contenders, half_width), tiling.TILE)
     boxes = tiling.tile_boxes(materialise(centres.select(*LOCATION).distinct()), half_width)
-    while tiled.fullest_tile > tile_rows:
-        tiled = _cut_crowded_tiles(tiled, tile_rows)
-        boxes = materialise(_promising_parts(boxes, tiled, k))
-    schema = (
-        "latitude double, longitude double, squared double, "
-        f"point {contenders.schema['point'].dataType.simpleString()}"
-    )
+    for parts in levels:
+        boxes = materialise(_promising_parts(boxes, parts, k))
+    measures = (StructField(name, DoubleType()) for name in (*LOCATION, "squared"))
+    schema = StructType([*measures, tiled.rows.schema["point"]])
     found = tiling.solve_by_tile(tiled, boxes, partial(_search, k), schema, tile_rows)
     return top_k(found, LOCATION, ["squared", "point.id"], k).select(
         *LOCATION, "rank", "point.*", F.sqrt("squared").alias("distance")
     )
 
 
-def _cut_crowded_tiles(points: tiling.TiledPoints, tile_rows: int) -> tiling.TiledPoints:
+def _cut_crowded_tiles(points: tiling.TiledPoints, tile_rows: int) -> DataFrame:
     """Divide the extent of each crowded tile into parts, which remember their `parent`."""
     crowded = points.extents().where(F.col("point_count") > tile_rows)
     is_cut = F.isnotnull("point_count")
@@ -71,12 +69,11 @@ def _cut_crowded_tiles(points: tiling.TiledPoints, tile_rows: int) -> tiling.Til
         for axis in tiling.AXES
     ]
     part = F.concat_ws("/", "part", F.when(is_cut, F.concat_ws(",", *strips)))
-    cut = (
+    return (
         join_lookup(points.rows, crowded, tiling.TILE, "left")
         .withColumns({"parent": F.when(is_cut, F.col("part")), "part": part})
         .select(*tiling.TILE, "parent", *tiling.AXES, "id", "point")
     )
-    return tiling.TiledPoints.store(cut, tiling.TILE)
 
 
 def _promising_parts(boxes: DataFrame, points: tiling.TiledPoints, k: int) -> DataFrame:
@@ -111,6 +108,7 @@ def _search(k: int, points: pa.Table, boxes: pa.Table) -> pa.Table:
     def pairs_of(table: pa.Table, *names: str) -> np.ndarray:
         return np.stack([table[name].to_numpy() for name in names])
 
+    points = _contenders(points, k)
     spot, centre = pairs_of(points, "y", "x"), pairs_of(boxes, *LOCATION)
     low, high = pairs_of(boxes, "y_min", "x_min"), pairs_of(boxes, "y_max", "x_max")
     tiles, node = np.unique(points["tile_no"].to_numpy(), return_inverse=True)
@@ -132,6 +130,15 @@ def _search(k: int, points: pa.Table, boxes: pa.Table) -> pa.Table:
     )
 
 
+def _contenders(points: pa.Table, k: int) -> pa.Table:
+    """Of the points at one spot, only the k smallest ids can be among anyone's nearest."""
+    ids, x, y = (points[name].to_numpy() for name in ("id", "x", "y"))
+    order = np.lexsort((ids, x, y))
+    later, earlier = order[k:], order[:-k]
+    is_surplus = (y[later] == y[earlier]) & (x[later] == x[earlier])
+    return points.take(np.r_[order[:k], later[~is_surplus]])
+
+
 def _candidates(
     spot: np.ndarray,
     node: np.ndarray,

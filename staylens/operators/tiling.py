@@ -7,20 +7,22 @@ and `solve_by_tile` spreads a tile with too many boxes over several tasks.
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from staylens.functions.listings import is_located
 from staylens.functions.numbers import bucket_index
-from staylens.operators.joins import join_lookup
-from staylens.schema import LOCATION
+from staylens.operators.joins import drop_matching, join_lookup, keep_matching, stack
 from staylens.sources.scratch import materialise
 
 TILE = ["tile_y", "tile_x", "part"]
 AXES = {"y": "latitude", "x": "longitude"}
+EDGES = ["y_min", "y_max", "x_min", "x_max"]
 
 # The most points of one tile that a task holds in memory.
 TILE_ROWS = 250_000
@@ -31,7 +33,7 @@ _ROWS_PER_CALL = 50_000
 
 @dataclass(frozen=True)
 class TiledPoints:
-    """Stored points with columns `y`, `x` and `tile`, and how full their tiles are."""
+    """Points with columns `y`, `x` and `tile`, and how full their tiles are."""
 
     rows: DataFrame
     tile: list[str]
@@ -39,12 +41,35 @@ class TiledPoints:
     fullest_tile: int
 
     @classmethod
-    def store(cls, rows: DataFrame, tile: Sequence[str]) -> "TiledPoints":
-        """Store the points and count them."""
-        rows = materialise(rows)
+    def of(cls, rows: DataFrame, tile: Sequence[str]) -> Self:
+        """Count the points."""
         count, fullest = rows.groupBy(*tile).count().agg(F.sum("count"), F.max("count")).first()
         return cls(rows, list(tile), count or 0, fullest or 0)
 
+    def relieved(
+        self,
+        tile_rows: int,
+        merge: Callable[[DataFrame], DataFrame],
+        cut: Callable[[Self], DataFrame],
+    ) -> tuple[Self, list[Self]]:
+        """Bring every tile down to `tile_rows` points. Only those above it are stored anew.
+
+        `merge` first reduces the points that share a spot, which no cut can part. `cut` then
+        divides the tiles that are still crowded, as often as it takes. Returns all the points, and
+        the outcome of each cut.
+        """
+        if self.fullest_tile <= tile_rows:
+            return self, []
+        loads = self.rows.groupBy(*self.tile).count()
+        crowded = materialise(loads.where(F.col("count") > tile_rows))
+        merged = merge(keep_matching(self.rows, crowded, self.tile))
+        levels = [self.of(materialise(merged), self.tile)]
+        while levels[-1].fullest_tile > tile_rows:
+            levels.append(self.of(materialise(cut(levels[-1])), self.tile))
+        ordinary = drop_matching(self.rows, crowded, self.tile)
+        rows = stack(ordinary, levels[-1].rows.select(ordinary.columns))
+        return replace(self, rows=rows, fullest_tile=tile_rows), levels[1:]
+
     def extents(self, *further: Column) -> DataFrame:
         """Each tile's `point_count`, and its least and greatest coordinate on both axes."""
         return self.rows.groupBy(*self.tile).agg(
@@ -92,7 +117,7 @@ def solve_by_tile(
     points: TiledPoints,
     boxes: DataFrame,
     solve: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
+    schema: StructType,
     tile_rows: int,
 ) -> DataFrame:
     """Call `solve(points, boxes)` on bundles of whole tiles, told apart by their `tile_no`.
@@ -106,11 +131,11 @@ def solve_by_tile(
         .withColumn("_number", F.monotonically_increasing_id())
     )
     rows = points.count + (wanted.agg(F.sum("_boxes")).first()[0] or 0)
-    rows_per_call = min(_ROWS_PER_CALL, tile_rows)
     tasks = boxes.sparkSession.sparkContext.defaultParallelism
+    boxes_per_share = math.ceil(tile_rows / 2)
     # No tile has more shares than there are bundles, so its shares all fall into different ones.
-    bundles = max(math.ceil(rows / rows_per_call), 4 * tasks)
-    shares = F.ceil(F.col("_boxes") / rows_per_call)
+    bundles = max(math.ceil(rows / min(_ROWS_PER_CALL, boxes_per_share)), 4 * tasks)
+    shares = F.ceil(F.col("_boxes") / boxes_per_share)
 
     def bundled(side: DataFrame, share: Column) -> GroupedData:
         return (
@@ -123,6 +148,6 @@ def solve_by_tile(
 
     return (
         bundled(points.rows, F.explode(F.sequence(F.lit(0), shares - 1)))
-        .cogroup(bundled(boxes, F.pmod(F.xxhash64(*LOCATION), shares)))
+        .cogroup(bundled(boxes, F.pmod(F.xxhash64(*boxes.columns), shares)))
         .applyInArrow(solve, schema)
     )

@@ -10,17 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.functions.listings import (
-    PRICE_TOTALS,
-    average_price,
-    is_located,
-    is_priced,
-    price_totals,
-)
+from staylens.functions.listings import PRICE_TOTALS, average_price, is_located, price_amounts
 from staylens.operators.box_sums import BoxSums
 from staylens.operators.joins import join_lookup
 from staylens.operators.nearest import nearest_in_box
 from staylens.schema import AREA, LOCATION
+from staylens.sources.scratch import materialise
 
 BOX_HALF_WIDTH = 0.01
 
@@ -49,33 +44,33 @@ def price_index(
     listings: DataFrame, half_width: float = BOX_HALF_WIDTH, keys: Sequence[str] = ()
 ) -> BoxSums:
     """Prepare listings for `answer_probes`."""
-    locations = listings.groupBy(*keys, *LOCATION).agg(*price_totals())
-    return BoxSums(locations, PRICE_TOTALS, half_width, keys)
+    return BoxSums(listings.withColumns(price_amounts()), PRICE_TOTALS, half_width, keys)
 
 
 def answer_probes(probes: DataFrame, index: BoxSums) -> DataFrame:
     """The `average_price` and `listing_count` in the box of each distinct probe."""
-    answered = join_lookup(_distinct(probes), index.around(probes), LOCATION, "left")
-    return answered.select(
-        "probe_id", *LOCATION, average_price(), F.zeroifnull("listing_count").alias("listing_count")
-    )
+    answered = index.around(materialise(_distinct(probes)))
+    return answered.select("probe_id", *LOCATION, average_price(), "listing_count")
 
 
 def price_vs_nearby(listings: DataFrame, half_width: float = BOX_HALF_WIDTH) -> DataFrame:
     """Each listing's price beside that of the other listings of its room type in its box."""
-    around = price_index(listings, half_width, ["room_type"]).around(listings)
-    others = join_lookup(listings, around, ["room_type", *LOCATION], "left").withColumns(
-        {
-            "price_count": F.col("price_count") - is_priced().cast("int"),
-            "price_total": F.col("price_total") - F.zeroifnull("price"),
-        }
+    index = price_index(listings, half_width, ["room_type"])
+    without_own = {
+        name: F.col(name) - F.when(is_located(), own).otherwise(0)
+        for name, own in price_amounts().items()
+    }
+    return (
+        index.around(listings.select("id", "price", "room_type", *LOCATION))
+        .withColumns(without_own)
+        .select(
+            "id",
+            "price",
+            F.col("listing_count").alias("nearby_count"),
+            average_price().alias("nearby_average_price"),
+        )
+        .withColumn("price_ratio", F.try_divide("price", "nearby_average_price"))
     )
-    return others.select(
-        "id",
-        "price",
-        F.zeroifnull(F.col("listing_count") - 1).alias("nearby_count"),
-        average_price().alias("nearby_average_price"),
-    ).withColumn("price_ratio", F.try_divide("price", "nearby_average_price"))
 
 
 def nearest_listings(
@@ -95,11 +90,11 @@ def neighbourhood_at(
 
     Ties go to the least group, then to the least name.
     """
-    voters = listings.groupBy(*AREA, *LOCATION).agg(F.count("*").alias("votes"))
+    voters = listings.withColumn("votes", F.lit(1).cast("bigint"))
     best = F.min(F.struct(-F.col("votes"), *AREA))
     winners = (
         BoxSums(voters, ["votes"], half_width, AREA)
-        .around_by_key(probes)
+        .around_by_key(materialise(probes.select(*LOCATION).distinct()))
         .where("votes > 0")
         .groupBy(*LOCATION)
         .agg(

@@ -43,9 +43,8 @@ def centres_frame(spark, centres):
 @pytest.mark.parametrize("tile_rows", [100_000, 150])
 def test_box_sums_equal_the_sums_over_all_pairs(spark, tile_rows):
     chance, centres = random.Random(3), scatter(2, 600)
-    points = [
-        (chance.choice("aaab"), *spot, 1, chance.randint(-9, 2**40)) for spot in scatter(1, 900)
-    ]
+    spots = scatter(1, 900) + [(0.0, 0.0)] * 300
+    points = [(chance.choice("aaab"), *spot, 1, chance.randint(-9, 2**40)) for spot in spots]
     schema = "kind string, latitude double, longitude double, n bigint, total bigint"
     unusable = [("a", *spot, 1, 1) for spot in UNUSABLE]
     index = BoxSums(
@@ -61,9 +60,13 @@ def test_box_sums_equal_the_sums_over_all_pairs(spark, tile_rows):
         for kind in "ab"
         if (inside := [p[4] for p in points if p[0] == kind and in_box(p[1:3], centre)])
     ]
-    assert_same_rows(index.around_by_key(centres_frame(spark, centres)).where("n > 0"), expected)
-    of_one_kind = index.around(centres_frame(spark, centres).selectExpr("*", "'a' AS kind"))
-    assert_same_rows(of_one_kind.where("n > 0"), [row for row in expected if row[0] == "a"])
+    distinct = centres_frame(spark, centres).distinct()
+    assert_same_rows(index.around_by_key(distinct).where("n > 0"), expected)
+    of_one_kind = {row[1:3]: row for row in expected if row[0] == "a"}
+    assert_same_rows(
+        index.around(distinct.selectExpr("'a' AS kind", "*")),
+        [of_one_kind.get(centre, ("a", *centre, 0, 0)) for centre in centres + UNUSABLE],
+    )
 
 
 @pytest.mark.parametrize("tile_rows, k", [(100_000, 3), (100_000, 12), (150, 3)])
