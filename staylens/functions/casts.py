@@ -39,9 +39,9 @@ _SHAPES = {
 }
 
 
-def is_missing(name: str) -> Column:
-    """Whether the named text column is null or exactly a null token."""
-    return F.expr(_is_missing(name))
+def is_present(name: str) -> Column:
+    """Whether the named text column holds something other than a null token; null if it is null."""
+    return F.expr(_is_present(name))
 
 
 def typed(name: str, kind: str) -> Column:
@@ -50,7 +50,7 @@ def typed(name: str, kind: str) -> Column:
     Text is kept unchanged. Other types ignore spaces around the value.
     """
     if kind == "string":
-        return F.expr(f"IF({_is_missing(name)}, NULL, {name})")
+        return F.expr(f"IF({_is_present(name)}, {name}, NULL)")
     value = rf"IF({name} RLIKE r'\A *+{_SHAPES[kind]} *+\z', try_cast({name} AS {kind}), NULL)"
     if kind == "double":
         # A number too large for a double is read as an infinity.
@@ -60,8 +60,8 @@ def typed(name: str, kind: str) -> Column:
 
 def is_invalid(name: str, kind: str) -> Column:
     """Whether the named text column is present but is no value of type `kind`."""
-    return F.isnull(typed(name, kind)) & ~is_missing(name)
+    return F.isnull(typed(name, kind)) & F.isnotnull(name) & is_present(name)
 
 
-def _is_missing(name: str) -> str:
-    return f"{name} IS NULL OR {name} IN {tuple(NULL_TOKENS)}"
+def _is_present(name: str) -> str:
+    return f"{name} NOT IN {tuple(NULL_TOKENS)}"

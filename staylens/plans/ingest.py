@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.functions.casts import is_missing, typed
+from staylens.functions.casts import is_present, typed
 from staylens.operators.joins import drop_matching, join_lookup
 from staylens.operators.ordering import latest
 from staylens.schema import LISTING_COLUMNS, LISTING_TYPES
@@ -35,13 +35,13 @@ class Load:
 def type_records(records: DataFrame) -> DataFrame:
     """Type the rows of `split_records`.
 
-    An invalid record says why in `fault`, and keeps the text of its fields in `raw_fields`.
+    An invalid record says why in `fault`, and keeps its text in `line`.
     """
     values = [typed(name, kind).alias(f"typed_{name}") for name, kind in LISTING_TYPES.items()]
     fault = F.when(F.col("field_count") > len(LISTING_COLUMNS), "too many fields")
     for name, kind in LISTING_TYPES.items():
         if kind != "string":
-            fault = fault.when(F.isnull(f"typed_{name}") & ~is_missing(name), f"invalid {name}")
+            fault = fault.when(F.isnull(f"typed_{name}") & is_present(name), f"invalid {name}")
     return (
         records.select("*", *values)
         .withColumn("fault", F.when(F.col("kind") == "record", fault))
@@ -50,7 +50,7 @@ def type_records(records: DataFrame) -> DataFrame:
             "kind",
             "field_count",
             "fault",
-            F.when(F.isnotnull("fault"), F.array(*LISTING_COLUMNS)).alias("raw_fields"),
+            F.when(F.isnotnull("fault"), F.col("line")).alias("line"),
             *(F.col(f"typed_{name}").alias(name) for name in LISTING_COLUMNS),
         )
     )
@@ -67,6 +67,7 @@ def staged_records(staging: DataFrame) -> DataFrame:
     return staging.select(
         F.col("batch_id").alias("source"),
         F.lit("record").alias("kind"),
+        F.lit(None).cast("string").alias("line"),
         F.lit(len(LISTING_COLUMNS)).alias("field_count"),
         *LISTING_COLUMNS,
     )
@@ -94,9 +95,8 @@ def audit(records: DataFrame, check_ids: bool = True, check_hosts: bool = True)
     if check_ids:
         status = status.when(F.count_distinct(of_records(F.col("id"))) < record_count, "bad_id")
     if check_hosts:
-        host, named_host = of_records(F.col("host_id")), of_records(
-            F.struct("host_id", "host_name")
-        )
+        host = of_records(F.col("host_id"))
+        named_host = of_records(F.struct("host_id", "host_name"))
         ambiguous = F.count_distinct(named_host) > F.count_distinct(host)
         status = status.when((F.count(host) < record_count) | ambiguous, "bad_host")
     was_read = ~unreadable & ~bad_header
@@ -109,7 +109,7 @@ def audit(records: DataFrame, check_ids: bool = True, check_hosts: bool = True)
 
 def load_whole_deliveries(records: DataFrame, check_hosts: bool = False) -> Load:
     """Accept each source of untyped records whole, or reject it for its first fault."""
-    records = materialise(type_records(records).drop("raw_fields"))
+    records = materialise(type_records(records).drop("line"))
     rejected = materialise(audit(records, check_hosts=check_hosts).where("status != 'ok'"))
     listings = records.where("kind = 'record'").select("source", *LISTING_COLUMNS)
     return Load(drop_matching(listings, rejected, ["source"]), rejected)
@@ -154,12 +154,11 @@ def load_csv_files(source: str, destination: Warehouse) -> Release:
     verdicts = audit(records, check_ids=False, check_hosts=False)
     rejected = materialise(verdicts.where(F.col("status").isin("unreadable", "bad_header")))
     read = drop_matching(records.where("kind = 'record'"), rejected, ["source"])
+    valid, invalid = read.where(F.isnull("fault")), read.where(F.isnotnull("fault"))
     return destination.replace_with(
         {
-            RAW_TABLE: read.where(F.isnull("fault")).select("source", *LISTING_COLUMNS),
-            QUARANTINE_TABLE: read.where(F.isnotnull("fault")).select(
-                "source", "fault", "field_count", "raw_fields"
-            ),
+            RAW_TABLE: valid.select("source", *LISTING_COLUMNS),
+            QUARANTINE_TABLE: invalid.select("source", "fault", "field_count", "line"),
             REJECTED_TABLE: rejected,
         }
     )

@@ -19,8 +19,10 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staylens.operators.joins import drop_matching, stack
+from staylens.operators.joins import stack
 from staylens.sources.blobs import open_file
+from staylens.sources.folders import input_files
+from staylens.sources.scratch import materialise
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -29,6 +31,9 @@ BLOCK_SCHEMA = "source string, block_no bigint, text string"
 # About how much text a block holds. Files up to this size are read whole by Spark itself.
 BLOCK_BYTES = 4 << 20
 
+# Spark gives a task only a few dozen files, however small they are.
+_SMALL_FILES_PER_TASK = 256
+
 # What the zipfile module and its decompressors raise on damaged or encrypted input.
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -61,6 +66,7 @@ def csv_folder_blocks(
 ) -> DataFrame:
     """Each `*.csv` file of a folder; the file's name is the source."""
     small, others = _files_by_size(spark, folder, "*.csv", block_bytes)
+    others = materialise(others)
     large, empty = others.where("length > 0"), others.where("length = 0")
     whole = stack(small, empty.withColumn("content", F.lit(b""))).withColumn("block_no", F.lit(0))
     return stack(whole, _split_large_files(large, block_bytes)).select(
@@ -78,14 +84,16 @@ def _files_by_size(
     scan = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(str(folder))
     files = scan.withColumn("source", F.substring_index("path", "/", -1))
     # A scan passes over empty files, but they must be reported like any other bad delivery.
-    names = pa.array([unquote(path).rpartition("/")[2] for path in scan.inputFiles()], pa.string())
+    names = pa.array([unquote(path).rpartition("/")[2] for path in input_files(scan)], pa.string())
+    tasks = max(spark.sparkContext.defaultParallelism, len(names) // _SMALL_FILES_PER_TASK)
     others = (
         spark.createDataFrame(pa.table({"source": names}))
-        .join(files.select("source", "path", "length"), "source", "left")
+        .join(files.select("source", "path", "length").coalesce(tasks), "source", "left")
         .where(f"length IS NULL OR length > {limit}")
         .fillna(0, "length")
     )
-    return files.where(f"length <= {limit}").select("source", "content"), others
+    small = files.where(f"length <= {limit}").select("source", "content")
+    return small.coalesce(tasks), others
 
 
 def _unzip(archives: DataFrame, block_bytes: int) -> DataFrame:

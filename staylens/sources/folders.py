@@ -4,7 +4,7 @@ import json
 import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -79,3 +79,9 @@ class TemporaryFolder(Folder):
         """Remove the folder now rather than when the application ends."""
         self._files.delete(self._location, True)
         self._files.cancelDeleteOnExit(self._location)
+
+
+def input_files(scan: DataFrame) -> list[str]:
+    """What `scan.inputFiles()` gives, but in one call to the JVM instead of two for each file."""
+    mapper = getattr(scan.sparkSession._jvm, "com.fasterxml.jackson.databind.ObjectMapper")()
+    return json.loads(mapper.writeValueAsString(scan._jdf.inputFiles()))

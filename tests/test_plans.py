@@ -1,12 +1,16 @@
 """Properties of the physical plans that the jobs rely on at scale."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.operators.joins import join_lookup
 from staylens.operators.ordering import top_k
+from staylens.plans.ingest import type_records
 from staylens.queries import changes, lookups, maps, market, reports
+from staylens.sources.exports import split_records
 from tests.compare import assert_matches_sql
 
 
@@ -37,6 +41,15 @@ def test_top_k_cuts_groups_before_the_shuffle(spark, plan_of):
     assert "Partial" in plan[plan.index("Exchange") :]
 
 
+def test_the_code_that_parses_exports_is_small_enough_for_the_jvm_to_compile(spark, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    text = "nullif(string(id), '')"
+    blocks = session.range(2).selectExpr(f"{text} AS source", "id AS block_no", f"{text} AS text")
+    plan = plan_of(type_records(split_records(blocks.repartition(2))), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan))) < 8000
+
+
 def test_a_point_lookup_pushes_its_box_down_and_reads_few_columns(spark, small_data, plan_of):
     plan = plan_of(lookups.avg_price_near_point(spark, small_data), "formatted")
     assert "GreaterThanOrEqual(latitude," in plan and "LessThanOrEqual(longitude," in plan
@@ -57,6 +70,8 @@ def test_range_and_neighbour_questions_use_no_nested_loops(spark, small_data, pl
         (changes.listing_price_history, changes.LISTING_PRICE_HISTORY_SQL),
         (changes.avg_price_as_of_request, changes.AVG_PRICE_AS_OF_REQUEST_SQL),
         (reports.popularity_ranking, reports.POPULARITY_RANKING_SQL),
+        (reports.price_rank_within_group, reports.PRICE_RANK_WITHIN_GROUP_SQL),
+        (maps.price_grid_intensity, maps.PRICE_GRID_INTENSITY_SQL),
         (market.price_outliers, market.PRICE_OUTLIERS_SQL),
         (maps.price_hotspot_regions, maps.PRICE_HOTSPOT_REGIONS_SQL),
     ],
