@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from staylens.functions.numbers import bucket_index
 from staylens.functions.text import title_words
 from staylens.learning.features import magnitude
-from staylens.operators.joins import join_lookup, one_row_each
+from staylens.operators.joins import join_lookup
 from staylens.schema import AREA, LOCATION
+from staylens.sources.scratch import materialise
 
 NORM_TABLE = "listing_norm"
 FACETS = ["price", "location", "title", "reviews"]
@@ -32,15 +33,14 @@ _OBSERVATIONS = [
 _WORD_OBSERVATION = ("title", ["word"], ["room_type"])
 
 _MAP_SQUARE_DEGREES = 0.1
-_CONTEXT = ["facet", "aspect", "context"]
 
 
 def learn_norms(listings: DataFrame) -> DataFrame:
-    """The `count` and `surprise` of every observation that the listings make."""
-    counts = _observations(listings).groupBy(*_CONTEXT, "value").count()
-    usual = counts.groupBy(*_CONTEXT).agg(F.max("count").alias("usual_count"))
+    """The `count` and `surprise` of every observation that the listings make, by its hash."""
+    counts = materialise(_observations(listings).groupBy("context", "observation").count())
+    usual = counts.groupBy("context").agg(F.max("count").alias("usual_count"))
     surprise = F.log2(F.col("usual_count") / F.col("count"))
-    return join_lookup(counts, usual, _CONTEXT).withColumn("surprise", surprise)
+    return join_lookup(counts, usual, ["context"]).withColumn("surprise", surprise)
 
 
 def score(listings: DataFrame, norms: DataFrame) -> DataFrame:
@@ -50,16 +50,12 @@ def score(listings: DataFrame, norms: DataFrame) -> DataFrame:
     facets, and `main_reason` names the facet that adds most.
     """
     surprises = {facet: F.col(f"{facet}_surprise") for facet in FACETS}
-    by_facet = (
-        join_lookup(_observations(listings), norms, [*_CONTEXT, "value"])
-        .groupBy("id")
-        .agg(
-            *(
-                F.max(F.when(F.col("facet") == facet, F.col("surprise"))).alias(f"{facet}_surprise")
-                for facet in FACETS
-            )
-        )
-    )
+    oddest = [
+        F.max(F.when(F.col("facet") == number, F.col("surprise"))).alias(f"{facet}_surprise")
+        for number, facet in enumerate(FACETS)
+    ]
+    observed = join_lookup(_observations(listings), norms.drop("context"), ["observation"])
+    by_facet = observed.groupBy("id").agg(*oddest)
     greatest = F.greatest(*surprises.values())
     reason = F.coalesce(*(F.when(value == greatest, facet) for facet, value in surprises.items()))
     return by_facet.select(
@@ -71,28 +67,26 @@ def score(listings: DataFrame, norms: DataFrame) -> DataFrame:
 
 
 def _observations(listings: DataFrame) -> DataFrame:
-    square = F.concat_ws(",", *(bucket_index(name, _MAP_SQUARE_DEGREES) for name in LOCATION))
-    banded = listings.withColumns(
-        {
-            "price_band": magnitude("price"),
-            "map_square": square,
-            "title_length": magnitude("length(name)"),
-            "review_count": magnitude("number_of_reviews", 0.5),
-            "review_rate": magnitude("reviews_per_month", 0.5),
-            "was_reviewed": F.isnotnull("last_review"),
-        }
-    )
-    fixed = banded.select("id", one_row_each(*(_observation(*kind) for kind in _OBSERVATIONS)))
-    words = listings.select("id", "room_type", F.explode(title_words("name")).alias("word"))
-    return fixed.unionByName(
-        words.withColumns(_observation(*_WORD_OBSERVATION)).select(fixed.columns)
-    )
+    bands = {
+        "price_band": magnitude("price"),
+        "map_square": F.xxhash64(*(bucket_index(name, _MAP_SQUARE_DEGREES) for name in LOCATION)),
+        "title_length": magnitude("length(name)"),
+        "review_count": magnitude("number_of_reviews", 0.5),
+        "review_rate": magnitude("reviews_per_month", 0.5),
+        "was_reviewed": F.isnotnull("last_review"),
+    }
+    # A null word stands for the listing as a whole, so that one pass yields both kinds.
+    words = F.explode(F.array_append(title_words("name"), F.lit(None).cast("string")))
+    of_listing = F.array(*(_observation(*kind) for kind in _OBSERVATIONS))
+    observations = F.nvl2("word", F.array(_observation(*_WORD_OBSERVATION)), of_listing)
+    worded = listings.withColumns(bands).withColumn("word", words)
+    return worded.select("id", F.inline(observations))
 
 
-def _observation(facet: str, context: list[str], value: list[str]) -> dict[str, Column]:
-    return {
-        "facet": F.lit(facet),
-        "aspect": F.lit(f"{','.join(value)}|{','.join(context)}"),
-        "context": F.concat_ws("|", *context),
-        "value": F.concat_ws("|", *value),
-    }
+def _observation(facet: str, context: list[str], value: list[str]) -> Column:
+    context_hash = F.xxhash64(F.lit(f"{value} given {context}"), *context)
+    return F.struct(
+        F.lit(FACETS.index(facet)).alias("facet"),
+        context_hash.alias("context"),
+        F.xxhash64(context_hash, *value).alias("observation"),
+    )

@@ -1,8 +1,9 @@
 """Telling a listing's group and neighbourhood from its coordinates.
 
-This is a condensed nearest-neighbour rule. On grids of three sizes, each cell keeps one prototype
+This is a condensed nearest-neighbour rule. On a fine and a coarse grid, each cell keeps a prototype
 for each of its few commonest areas, at the centre of that area's listings in the cell. A location
-takes the area of the nearest prototype, so its work is the same in a dense city as in a village.
+takes the area of the nearest prototype on the finest grid that has one near it, so its work is the
+same in a dense city as in a village.
 """
 
 from pyspark.sql import DataFrame
@@ -11,17 +12,19 @@ from pyspark.sql import functions as F
 from staylens.functions.listings import is_located
 from staylens.functions.numbers import bucket_index
 from staylens.learning.features import with_split
-from staylens.operators.joins import join_lookup
+from staylens.operators.joins import drop_matching, join_lookup, stack
 from staylens.operators.ordering import top_k
 from staylens.schema import AREA, LOCATION
+from staylens.sources.scratch import materialise
 
 PROTOTYPE_TABLE = "area_prototype"
 
-# Cell sides in degrees. A location sees at least half of the greatest in every direction.
-CELL_WIDTHS = [2.0**-9, 2.0**-7, 2.0**-5]
+# Cell sides in degrees, finest first. A location sees at least half a cell in every direction.
+CELL_WIDTHS = [2.0**-8, 2.0**-5]
 
-# Locations are placed to this precision, about 50 metres, so that close ones share the work.
-_SPOT_WIDTH = 2.0**-11
+# Locations are placed to this precision, about 100 metres, so that close ones share the work.
+_SPOT_WIDTH = 2.0**-10
+_SPOT = ["spot_latitude", "spot_longitude"]
 _PROTOTYPES_PER_CELL = 3
 _CELL = ["width", "cell_latitude", "cell_longitude"]
 
@@ -36,7 +39,7 @@ def learn_prototypes(labelled: DataFrame) -> DataFrame:
     """The prototypes of located listings that have an area."""
     cell = {f"cell_{name}": bucket_index(name, "width") for name in LOCATION}
     candidates = (
-        _on_every_grid(labelled)
+        labelled.withColumn("width", F.explode(F.lit(CELL_WIDTHS)))
         .withColumns(cell)
         .groupBy(*_CELL, *AREA)
         .agg(
@@ -48,29 +51,18 @@ def learn_prototypes(labelled: DataFrame) -> DataFrame:
 
 def predict(listings: DataFrame, prototypes: DataFrame) -> DataFrame:
     """Add `predicted_group` and `predicted_neighbourhood`; null far from all labelled listings."""
-    spot = {f"spot_{name}": F.rint(F.col(name) / _SPOT_WIDTH) * _SPOT_WIDTH for name in LOCATION}
-    listings = listings.withColumns(spot)
-    looking = _on_every_grid(listings.select(*spot).distinct())
-    for name in LOCATION:
-        first = bucket_index(f"spot_{name} - width / 2", "width")
-        looking = looking.withColumn(f"cell_{name}", F.explode(F.array(first, first + 1)))
-    squared = " + ".join(f"pow(spot_{name} - mean_{name}, 2)" for name in LOCATION)
-    # A cell's lesser areas must be nearer to win, which keeps a stray label from spreading.
-    remoteness = F.expr(f"({squared} + pow({_SPOT_WIDTH}D, 2)) * rank")
+    rounded = (F.rint(F.col(name) / _SPOT_WIDTH) * _SPOT_WIDTH for name in LOCATION)
+    listings = listings.withColumns(dict(zip(_SPOT, rounded)))
     # Choosing among numbers instead of labels lets Spark aggregate by hashing instead of sorting.
     numbered = prototypes.withColumn("area", F.xxhash64(*AREA))
-    nearest = (
-        join_lookup(looking, numbered, _CELL)
-        .groupBy(*spot)
-        .agg(F.min_by("area", remoteness).alias("area"))
-    )
-    names = numbered.groupBy("area").agg(F.min(F.struct(*AREA)).alias("names"))
-    placed = join_lookup(nearest, names, ["area"]).select(
-        *spot,
-        F.col("names.neighbourhood_group").alias("predicted_group"),
-        F.col("names.neighbourhood").alias("predicted_neighbourhood"),
-    )
-    return join_lookup(listings, placed, list(spot), "left").drop(*spot)
+    unplaced, placed = materialise(listings.select(*_SPOT).distinct()), []
+    for width in CELL_WIDTHS:
+        placed.append(materialise(_nearest_areas(unplaced, numbered, width)))
+        unplaced = drop_matching(unplaced, placed[-1], _SPOT)
+    names = numbered.select("area", *AREA).distinct()
+    names = names.toDF("area", "predicted_group", "predicted_neighbourhood")
+    with_area = join_lookup(listings, stack(*placed), _SPOT, "left")
+    return join_lookup(with_area, names, ["area"], "left").drop(*_SPOT, "area")
 
 
 def evaluate(predictions: DataFrame) -> DataFrame:
@@ -81,5 +73,16 @@ def evaluate(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _on_every_grid(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("width", F.explode(F.lit(CELL_WIDTHS)))
+def _nearest_areas(spots: DataFrame, prototypes: DataFrame, width: float) -> DataFrame:
+    """The `area` of each spot that finds a prototype in the four cells closest to it."""
+    for name in LOCATION:
+        first = bucket_index(f"spot_{name} - {width / 2}D", width)
+        spots = spots.withColumn(f"cell_{name}", F.explode(F.array(first, first + 1)))
+    squared = " + ".join(f"pow(spot_{name} - mean_{name}, 2)" for name in LOCATION)
+    # A cell's lesser areas must be nearer to win, which keeps a stray label from spreading.
+    remoteness = F.expr(f"({squared} + pow({_SPOT_WIDTH}D, 2)) * rank")
+    return (
+        join_lookup(spots, prototypes.where(F.col("width") == width), _CELL[1:])
+        .groupBy(*_SPOT)
+        .agg(F.min_by("area", remoteness).alias("area"))
+    )

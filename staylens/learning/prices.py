@@ -7,7 +7,7 @@ ridge regression on the words of the title.
 
 from dataclasses import dataclass
 
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,23 +45,18 @@ class PriceModel:
 
     typical_log_price: float
     effects: dict[str, DataFrame]
-    titles: LinearRegressionModel
+    titles: GeneralizedLinearRegressionModel
 
     @classmethod
     def train(cls, priced: DataFrame, draft: Draft) -> None:
         """Learn from listings with a positive price, and save the model in a draft."""
-        cells = materialise(
-            priced.groupBy(*LABELS).agg(
-                F.count("*").alias("n"), F.avg(F.log("price")).alias("mean")
-            )
-        )
+        moments = F.count("*").alias("n"), F.avg(F.log("price")).alias("mean")
+        cells = materialise(priced.groupBy(*LABELS).agg(*moments))
         typical = cells.agg(F.expr("try_divide(sum(n * mean), sum(n))")).first()[0] or 0.0
         effects: dict[str, DataFrame] = {}
+        shrunk = F.expr(f"sum(n * (mean - expected)) / (sum(n) + {_PRIOR_LISTINGS})")
         for name, key in EFFECT_KEYS.items():
-            shrunk = F.expr(f"sum(n * (mean - expected)) / (sum(n) + {_PRIOR_LISTINGS})").alias(
-                name
-            )
-            fitted = _with_expected(cells, typical, effects).groupBy(*key).agg(shrunk)
+            fitted = _with_expected(cells, typical, effects).groupBy(*key).agg(shrunk.alias(name))
             effects[name] = draft.write(name, fitted)
 
         examples = _with_expected(priced, typical, effects).withColumn(
@@ -69,7 +64,8 @@ class PriceModel:
         )
         # One example that says nothing keeps the regression defined when there is no other.
         neutral = single_row(priced.sparkSession).select(F.lit(0.0).alias("label"))
-        regression = LinearRegression(regParam=_RIDGE, solver="normal")
+        # Unlike `LinearRegression`, this does not read the examples again for a training summary.
+        regression = GeneralizedLinearRegression(family="gaussian", regParam=_RIDGE)
         titles = regression.fit(_with_features(stack(examples, neutral)))
         titles.save(draft.attach("title_regression"))
         draft.notes["typical_log_price"] = typical
@@ -77,7 +73,7 @@ class PriceModel:
     @classmethod
     def load(cls, release: Release) -> "PriceModel":
         """The model that `train` saved."""
-        titles = LinearRegressionModel.load(release.attachment("title_regression"))
+        titles = GeneralizedLinearRegressionModel.load(release.attachment("title_regression"))
         effects = {name: release.read(name) for name in EFFECT_KEYS}
         return cls(release.notes["typical_log_price"], effects, titles)
 

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 MEASURES = ["price", "minimum_nights", "number_of_reviews", "availability_365"]
 FEATURES = [f"{measure}_feature" for measure in MEASURES]
 
+# In standard deviations.
+_CELL_WIDTH = 0.2
+
 
 def segment_listings(listings: DataFrame, segments: int = 8, seed: int = 0) -> DataFrame:
     """The `id`, `segment`, measures and features of the listings whose measures are all >= 0."""
@@ -29,8 +32,9 @@ def segment_listings(listings: DataFrame, segments: int = 8, seed: int = 0) -> D
     if not any(varies for varies, _, _ in moments):
         return described.withColumn("segment", F.lit(0))
     vector = array_to_vector(F.array(*FEATURES))
-    # Many listings share all four measures, so the iterations run over weighted distinct points.
-    points = usable.groupBy(*MEASURES).count().select("count", *features)
+    # The iterations run over the weighted centres of small cells, whose number hardly grows.
+    cells = described.groupBy(*(F.floor(F.col(name) / _CELL_WIDTH) for name in FEATURES))
+    points = cells.agg(F.count("*").alias("count"), *(F.avg(name).alias(name) for name in FEATURES))
     k_means = KMeans(k=segments, seed=seed, tol=0.01, weightCol="count", predictionCol="segment")
     model = k_means.fit(points.withColumn("features", vector))
     return model.transform(described.withColumn("features", vector)).drop("features")
