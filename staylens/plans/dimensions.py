@@ -61,6 +61,13 @@ class Dimensions:
             listed(self.room_types, "room_type"),
         )
 
+    def with_keys(self, listings: DataFrame) -> DataFrame:
+        """The labelled listings, with the keys of their labels."""
+        grouped = join_lookup(listings.where(is_labelled()), self.groups, ["neighbourhood_group"])
+        area = ["neighbourhood", "neighbourhood_group_id"]
+        placed = join_lookup(grouped, self.neighbourhoods, area)
+        return join_lookup(placed, self.room_types, ["room_type"])
+
     def additions(self, listings: DataFrame) -> "Dimensions":
         """The members that further listings bring, numbered on from the present ones."""
         labels = materialise(listings.select(*LABELS).distinct())

@@ -6,36 +6,20 @@ copies, late arrivals and repeated merges harmless. Views see just the updates t
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.functions.listings import (
-    PRICE_TOTALS,
-    average_price,
-    is_labelled,
-    is_located,
-    is_priced,
-    price_totals,
-)
-from staylens.operators.joins import join_lookup, keep_matching
 from staylens.operators.ordering import latest
-from staylens.plans import grid, rankings
 from staylens.plans.history import VERSION, as_updates
-from staylens.plans.reports import LISTINGS_PER_GROUP
-from staylens.schema import LABELS, LISTING_ATTRIBUTES, LOCATION
+from staylens.schema import LISTING_ATTRIBUTES
 from staylens.session import run_together
-from staylens.sources.scratch import materialise
 from staylens.sources.warehouse import Draft, Release, Warehouse
 
 VERSION_TABLE = "listing_version"
 
-# A power of two, so that scaling a mean by it is exact.
-_UNITS_PER_PRICE = "pow(2, 52)"
-
 
 class View(Protocol):
     """A stored result that can be brought up to date from changed listings."""
@@ -48,6 +32,9 @@ class View(Protocol):
     def refresh(self, draft: Draft, changes: DataFrame) -> None:
         """Apply listings that have come (`sign` 1) or gone (`sign` -1); a change is both."""
 
+    def read(self, release: Release) -> DataFrame:
+        """The result as it stands in a release."""
+
 
 class LiveListings:
     """The listings at a destination, and the views that are kept in step with them.
@@ -88,9 +75,10 @@ class LiveListings:
         values = [f"IF(removed, NULL, {name}) AS {name}" for name in self._columns]
         versions = updates.selectExpr("update_id", "changed_at", "removed", "id", *values)
         replaced = keep_newest(draft, VERSION_TABLE, versions, VERSION)
-        signed = _new_and_old(["removed", "id", *self._columns], "old.")
-        for view in self._views:
-            view.refresh(draft, replaced.select(signed).where("NOT removed"))
+        signed = new_and_old(["removed", "id", *self._columns], "old.")
+        changes = replaced.select(signed).where("NOT removed")
+        refreshes = (partial(view.refresh, draft, changes) for view in self._views)
+        run_together(self.warehouse.spark, *refreshes)
 
 
 def current_listings(release: Release) -> DataFrame:
@@ -113,150 +101,7 @@ def keep_newest(draft: Draft, table: str, rows: DataFrame, version: Sequence[str
     return draft.upsert(table, newer, ["id"])
 
 
-@dataclass(frozen=True)
-class AveragePrices:
-    """The count and mean price of the labelled listings per `keys`, stored as `table`."""
-
-    table: str
-    keys: Sequence[str]
-    columns = (*LABELS, "price")
-
-    def create(self, draft: Draft, listings: DataFrame) -> None:
-        """Write the totals and means of the starting state."""
-        totals = listings.where(is_labelled()).groupBy(*self.keys).agg(*price_totals())
-        draft.write(self.table, totals.select("*", average_price()))
-
-    def refresh(self, draft: Draft, changes: DataFrame) -> None:
-        """Rewrite the keys that the changes touch; one that has emptied disappears."""
-        changes = changes.where(is_labelled())
-        totals = _added_to_stored(draft, self.table, self.keys, changes, price_totals("sign"))
-        emptied = F.col("listing_count") == 0
-        draft.upsert(self.table, totals.select("*", average_price()), self.keys, delete=emptied)
-
-    def read(self, release: Release) -> DataFrame:
-        """The keys with their `listing_count` and `average_price`."""
-        return release.read(self.table).select(*self.keys, "listing_count", "average_price")
-
-
-@dataclass(frozen=True)
-class PriceGrid:
-    """The price grid, kept as exact totals per location and a sum of location means per cell.
-
-    That sum is a whole number of tiny units, so taking a mean back out leaves no error behind.
-    """
-
-    size: grid.CellSize = grid.STANDARD_CELL
-    columns = (*LABELS, *LOCATION, "price")
-    location_table = "location_total"
-
-    def create(self, draft: Draft, listings: DataFrame) -> None:
-        """Write the locations and cells of the starting state."""
-        totals = self._mapped(listings).groupBy(*LOCATION).agg(*price_totals())
-        locations = draft.write(self.location_table, totals)
-        cells = locations.groupBy(*self.size.indexes()).agg(*self._cell_totals())
-        draft.write(grid.GRID_TABLE, self._priced(cells))
-
-    def refresh(self, draft: Draft, changes: DataFrame) -> None:
-        """Rewrite the locations that the changes touch, and exchange their means in the cells."""
-        table, mapped = self.location_table, self._mapped(changes)
-        totals = _added_to_stored(draft, table, LOCATION, mapped, price_totals("sign"))
-        touched = draft.upsert(table, totals, LOCATION, delete=F.col("listing_count") == 0)
-        means = touched.select(*self.size.indexes(), _new_and_old(PRICE_TOTALS, "old_"))
-        cells = _added_to_stored(
-            draft,
-            grid.GRID_TABLE,
-            grid.CELL,
-            means.where("listing_count > 0"),
-            self._cell_totals("sign"),
-        )
-        emptied = F.col("location_count") == 0
-        draft.upsert(grid.GRID_TABLE, self._priced(cells), grid.CELL, delete=emptied)
-
-    def read(self, release: Release) -> DataFrame:
-        """The occupied cells with their `price` and `location_count`."""
-        return release.read(grid.GRID_TABLE).select(*grid.CELL, "price", "location_count")
-
-    @staticmethod
-    def _mapped(listings: DataFrame) -> DataFrame:
-        return listings.where(is_labelled() & is_located() & is_priced())
-
-    @staticmethod
-    def _cell_totals(sign: str = "1") -> list[Column]:
-        mean = f"CAST({sign} * (price_total / price_count) * {_UNITS_PER_PRICE} AS decimal(38, 0))"
-        return [F.expr(f"sum({sign}) AS location_count"), F.expr(f"sum({mean}) AS mean_units")]
-
-    @staticmethod
-    def _priced(cells: DataFrame) -> DataFrame:
-        price = F.expr(f"try_divide(mean_units / {_UNITS_PER_PRICE}, location_count)")
-        return cells.withColumn("price", price)
-
-
-@dataclass(frozen=True)
-class PopularLeaders:
-    """Each group's `k` most popular listings, with scores scaled over the whole market."""
-
-    k: int = LISTINGS_PER_GROUP
-    columns = (*LABELS, "number_of_reviews", "reviews_per_month")
-    table = "popular_leader"
-    standing_table = "group_standing"
-
-    def create(self, draft: Draft, listings: DataFrame) -> None:
-        """Write each group's standing, and the ranking, for the starting state."""
-        draft.write(self.standing_table, self._standings(rankings.scored_listings(listings)))
-        self._write_ranking(draft)
-
-    def refresh(self, draft: Draft, changes: DataFrame) -> None:
-        """Rank anew only the groups in which a change reaches a leader or the least score."""
-        group = ["neighbourhood_group"]
-        score, last_leader = F.col("popularity_score"), F.array_min("leaders.popularity_score")
-        changed = rankings.scored_listings(changes).where(score.isNotNull())
-        shaken = (
-            join_lookup(changed, draft.read(self.standing_table), group, "left")
-            .where(F.isnull("leaders") | (score >= last_leader) | (score <= F.col("least_score")))
-            .select(*group)
-            .distinct()
-        )
-        shaken = materialise(shaken)
-        scored = keep_matching(rankings.scored_listings(current_listings(draft)), shaken, group)
-        standings = shaken.join(self._standings(scored), group, "left")
-        draft.upsert(self.standing_table, standings, group, delete=F.isnull("leaders"))
-        self._write_ranking(draft)
-
-    def read(self, release: Release) -> DataFrame:
-        """The leaders with their group, rank and scores."""
-        return release.read(self.table)
-
-    def _standings(self, scored: DataFrame) -> DataFrame:
-        group = "neighbourhood_group"
-        leader = F.struct("rank", "id", "popularity_score")
-        leaders = rankings.most_popular(scored, group, self.k).groupBy(group)
-        return leaders.agg(F.collect_list(leader).alias("leaders")).join(
-            rankings.score_range(scored, group), group
-        )
-
-    def _write_ranking(self, draft: Draft) -> None:
-        standings = draft.read(self.standing_table)
-        overall = standings.agg(
-            F.min("least_score").alias("least_score"),
-            F.max("greatest_score").alias("greatest_score"),
-        )
-        leaders = standings.select("neighbourhood_group", F.inline("leaders"))
-        draft.write(self.table, rankings.with_scaled_score(leaders, overall))
-
-
-def _added_to_stored(
-    draft: Draft, table: str, keys: Sequence[str], changes: DataFrame, totals: Sequence[Column]
-) -> DataFrame:
-    """The totals of the changed keys after the changes, and as `old_<name>` before them."""
-    steps = changes.groupBy(*keys).agg(*totals)
-    names = steps.columns[len(keys) :]
-    stored = draft.read_keys(table, changes, keys)
-    old = stored.selectExpr(*keys, *(f"{name} AS old_{name}" for name in names))
-    new = {name: F.expr(f"{name} + zeroifnull(old_{name})") for name in names}
-    return steps.join(old, list(keys), "left").withColumns(new)
-
-
-def _new_and_old(columns: Sequence[str], old_prefix: str) -> Column:
+def new_and_old(columns: Sequence[str], old_prefix: str) -> Column:
     """A generator of a row's new values with `sign` 1, and of its old ones with `sign` -1."""
     new, old = ", ".join(columns), ", ".join(f"{old_prefix}{name} AS {name}" for name in columns)
     return F.expr(f"inline(array(struct(1 AS sign, {new}), struct(-1 AS sign, {old})))")

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from staylens.functions.listings import is_labelled
 from staylens.operators.joins import join_lookup, keep_matching, one_row_each, stack
 from staylens.plans.dimensions import DIMENSION_TABLES, Dimensions, host_dimension, label_keys
 from staylens.schema import AREA, FACT_COLUMNS, LISTING_COLUMNS
+from staylens.session import run_together
 from staylens.sources.warehouse import Draft, Release, Warehouse
 
 HOST_TABLE = "dim_host"
@@ -45,7 +47,7 @@ class HostKeyError(IntegrityError):
 
     def __init__(self, null_host_rows: int, conflicting_hosts: int):
         super().__init__(
-            f"{null_host_rows} listings have no host and {conflicting_hosts} hosts have several names"
+            f"{null_host_rows} listings have no host; {conflicting_hosts} hosts have several names"
         )
         self.null_host_rows = null_host_rows
         self.conflicting_hosts = conflicting_hosts
@@ -115,24 +117,22 @@ def key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
 
     def occurrence(table: str, defined: int) -> dict[str, Column]:
-        return {
-            "table": F.lit(table), "value": F.col(PRIMARY_KEYS[table]), "defined": F.lit(defined)
-        }
+        number, value = F.lit(MODEL_TABLES.index(table)), F.col(PRIMARY_KEYS[table])
+        return {"table": number, "value": value, "defined": F.lit(defined)}
 
     def occurrences(name: str) -> DataFrame:
         parents = [parent for child, parent in FOREIGN_KEYS if child == name and parent in tables]
         uses = (occurrence(parent, 0) for parent in parents)
         return tables[name].select(one_row_each(occurrence(name, 1), *uses))
 
+    kind = F.when(F.col("definitions") == 0, "foreign key to").otherwise("primary key of")
+    constraint = F.concat_ws(" ", kind, F.lit(MODEL_TABLES)[F.col("table")])
     return (
         stack(*map(occurrences, tables))
         .groupBy("table", "value")
         .agg(F.sum("defined").alias("definitions"))
         .where("definitions != IF(value IS NULL, 0, 1)")
-        .selectExpr(
-            "IF(definitions = 0, 'foreign key to ', 'primary key of ') || table AS constraint",
-            "value",
-        )
+        .select(constraint.alias("constraint"), "value")
     )
 
 
@@ -172,9 +172,7 @@ def publish_model(listings: DataFrame, warehouse: Warehouse, strict: bool = Fals
     draft = warehouse.replace()
     violations = draft.write(HOST_VIOLATION_TABLE, host_violations(listings))
     if strict and not violations.isEmpty():
-        refusal = refusals(warehouse).replace()
-        refusal.write(HOST_VIOLATION_TABLE, violations)
-        refusal.publish()
+        refusals(warehouse).replace_with({HOST_VIOLATION_TABLE: violations})
         without_host = F.zeroifnull(F.sum(F.when(F.isnull("host_id"), F.col("listing_count"))))
         raise HostKeyError(*violations.agg(without_host, F.count("host_id")).first())
     write_model(draft, listings)
@@ -195,10 +193,16 @@ def publish_dimensions(tables: Mapping[str, DataFrame], warehouse: Warehouse) ->
     return draft.publish()
 
 
+def add_members(draft: Draft, listings: DataFrame) -> None:
+    """Add the new labels of some listings to a draft's dimensions. No key ever changes."""
+    additions = Dimensions.read(draft).additions(listings).tables()
+    appends = (partial(draft.append, name, members) for name, members in additions.items())
+    run_together(listings.sparkSession, *appends)
+
+
 def extend_dimensions(listings: DataFrame, warehouse: Warehouse) -> Release:
-    """Add the new labels of some listings to the stored dimensions. No key ever changes."""
+    """Publish the dimensions with the new labels of some listings, if their keys then hold."""
     draft = warehouse.amend()
-    for name, members in Dimensions.read(draft).additions(listings).tables().items():
-        draft.append(name, members)
+    add_members(draft, listings)
     require_keys(draft)
     return draft.publish()

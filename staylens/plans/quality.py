@@ -7,9 +7,10 @@ from staylens.functions.listings import is_labelled, is_located, is_priced
 from staylens.functions.numbers import finite_or_null
 from staylens.functions.text import spelling_key, title_key
 from staylens.operators.constraints import dependency_violations, foreign_key_violations
-from staylens.operators.joins import join_lookup, one_row_each, stack
+from staylens.operators.joins import join_lookup, keep_matching, one_row_each, stack
 from staylens.operators.proximity import proximity_clusters
 from staylens.schema import AREA, LABELS, LISTING_COLUMNS, LISTING_TYPES, LOCATION
+from staylens.sources.scratch import materialise
 from staylens.sources.tables import single_row
 
 # What an update must find among the listings. The last column of each key is the one reported.
@@ -122,12 +123,30 @@ def label_variants(listings: DataFrame) -> DataFrame:
     )
 
 
+def with_usual_labels(listings: DataFrame) -> DataFrame:
+    """The listings with each label in its commonest spelling, so that variants share one key."""
+    variants = materialise(label_variants(listings).where("label != usual_label"))
+    repaired = listings
+    for name in LABELS:
+        usual = variants.where(F.col("column_name") == name).select("label", "usual_label")
+        repaired = (
+            join_lookup(repaired, usual.withColumnRenamed("label", name), [name], "left")
+            .withColumn(name, F.coalesce("usual_label", name))
+            .drop("usual_label")
+        )
+    return repaired
+
+
 def duplicate_clusters(listings: DataFrame, distance: float = REPOST_DISTANCE) -> DataFrame:
     """The listings that a host has posted more than once: the same title, and pins close by."""
-    postings = listings.select("id", "host_id", title_key("name").alias("title"), *LOCATION).where(
-        "host_id IS NOT NULL AND title != ''"
+    postings = listings.dropna(subset=["host_id", "name"]).select(
+        "id", "host_id", title_key("name").alias("title"), *LOCATION
     )
-    clusters = proximity_clusters(postings, ["host_id", "title"], distance)
+    # Most hosts use a title once. Counting hashes rules those out before any title is shuffled.
+    hashed = postings.withColumn("hash", F.xxhash64("host_id", "title"))
+    repeated = materialise(hashed.groupBy("hash").count().where("count > 1"))
+    suspects = materialise(keep_matching(hashed, repeated, ["hash"]).drop("hash"))
+    clusters = proximity_clusters(suspects.where("title != ''"), ["host_id", "title"], distance)
     return clusters.where("cluster_size > 1").select("id", "host_id", "cluster_id", "cluster_size")
 
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.plans import history
-from staylens.plans.incremental import AveragePrices, LiveListings, current_listings
+from staylens.plans.incremental import LiveListings, current_listings
+from staylens.plans.views import AveragePrices, NormalisedModel
 from staylens.queries import sql_fragments as sql
 from staylens.queries.inputs import all_listings, warehouse_at
 from staylens.schema import LISTING_ATTRIBUTES
@@ -48,6 +49,24 @@ def avg_price_incremental_refresh(
     )
 
 
+MODEL_INCREMENTAL_REFRESH_SQL = f"""
+SELECT l.* REPLACE (h.host_name AS host_name)
+FROM {sql.UPDATED_LABELLED} l
+LEFT JOIN (SELECT host_id, min(host_name) AS host_name FROM {sql.UPDATED} GROUP BY ALL) h
+ON l.host_id = h.host_id
+"""
+
+
+def model_incremental_refresh(
+    spark: SparkSession, data_dir: str, destination: str | None = None
+) -> DataFrame:
+    """Publish the model, merge the change feed into it under stable keys, and return it flat."""
+    model = NormalisedModel()
+    live = LiveListings(warehouse_at(spark, destination), [model])
+    live.create(all_listings(spark, data_dir))
+    return model.read(live.merge(_updates(spark, data_dir)))
+
+
 _DIFFERING_COLUMNS = ", ".join(
     f"if(u.{name} IS DISTINCT FROM l.{name}, '{name}', NULL)" for name in LISTING_ATTRIBUTES
 )

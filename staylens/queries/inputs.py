@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.functions.listings import is_labelled
-from staylens.plans.model import Model, write_model
+from staylens.plans.model import MODEL_TABLES, Model, write_model
 from staylens.sources.scratch import output_folder
 from staylens.sources.tables import read_table
 from staylens.sources.warehouse import Warehouse
@@ -25,8 +25,9 @@ def warehouse_at(spark: SparkSession, destination: str | None) -> Warehouse:
 
 
 def stored_model(data_dir: str, warehouse: Warehouse) -> Model:
-    """Normalise the raw table into a destination, and return the model as stored."""
+    """The model at a destination, after normalising the raw table into it if it has none."""
     draft = warehouse.amend()
-    model = write_model(draft, all_listings(warehouse.spark, data_dir))
-    draft.publish()
-    return model
+    if not draft.tables.keys() >= set(MODEL_TABLES):
+        write_model(draft, all_listings(warehouse.spark, data_dir))
+        draft.publish()
+    return Model.read(draft)

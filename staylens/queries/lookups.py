@@ -64,6 +64,21 @@ def avg_price_lookup_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.answer_requests(read_table(spark, data_dir, "price_requests"), answers)
 
 
+LOOKUP_ANSWERS_PUBLISH_SQL = f"""
+SELECT neighbourhood AS asked_neighbourhood, room_type AS asked_room_type,
+    avg(price) AS average_price, count(*) AS listing_count
+FROM {sql.LABELLED} GROUP BY CUBE (neighbourhood, room_type) HAVING count(*) > 0
+"""
+
+
+def lookup_answers_publish(
+    spark: SparkSession, data_dir: str, destination: str | None = None
+) -> DataFrame:
+    """Publish the answer to every possible lookup by label, for a web service to read by key."""
+    answers = lookups.all_answers(all_listings(spark, data_dir)).orderBy(*lookups.QUESTION)
+    return warehouse_at(spark, destination).publish_table("lookup_answer", answers)
+
+
 UNANSWERED_LOOKUPS_SQL = f"""
 SELECT coalesce(r.neighbourhood, '') AS neighbourhood, coalesce(r.room_type, '') AS room_type,
     CASE WHEN r.neighbourhood <> ''

@@ -110,7 +110,9 @@ FROM {sql.LABELLED} l LEFT JOIN ({DIM_HOST_SQL}) h ON l.host_id = h.host_id
 def denormalised_listings(
     spark: SparkSession, data_dir: str, destination: str | None = None
 ) -> DataFrame:
-    """Rebuild flat listings from the stored facts and their four dimensions."""
+    """Rebuild flat listings from the facts and their four dimensions, at a destination if given."""
+    if destination is None:
+        return model.Model.of(all_listings(spark, data_dir)).listings()
     return stored_model(data_dir, warehouse_at(spark, destination)).listings()
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staylens.plans import quality, staging
 from staylens.queries import sql_fragments as sql
 from staylens.queries.inputs import all_listings
-from staylens.schema import LISTING_TYPES
+from staylens.schema import LABELS, LISTING_TYPES
 from staylens.sources.tables import read_table
 
 CHECK_PRIMARY_KEY_SQL = f"""
@@ -156,6 +156,23 @@ def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.label_variants(all_listings(spark, data_dir))
 
 
+_USUAL_LABELS = ", ".join(
+    f"""coalesce(
+        (SELECT usual_label FROM variants WHERE column_name = '{name}' AND label = {name}), {name}
+    ) AS {name}"""
+    for name in LABELS
+)
+
+LABEL_REPAIR_SQL = f"""
+WITH variants AS ({LABEL_VARIANTS_SQL}) SELECT * REPLACE ({_USUAL_LABELS}) FROM listings
+"""
+
+
+def label_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the raw table with every label in its usual spelling, ready to be normalised."""
+    return quality.with_usual_labels(all_listings(spark, data_dir))
+
+
 DUPLICATE_LISTING_CLUSTERS_SQL = f"""
 WITH RECURSIVE postings AS (
     SELECT id, host_id, latitude, longitude,

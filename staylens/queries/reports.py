@@ -1,4 +1,7 @@
-"""The standard reports and the rankings behind them."""
+"""The standard reports and the rankings behind them.
+
+A report reads the model at its destination, which is built first if the destination has none.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

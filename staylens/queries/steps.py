@@ -329,6 +329,16 @@ def rank_within_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return number_within(priced, ["room_type"], [F.desc("price"), "id"], "rank")
 
 
+FILTER_RANK_THRESHOLD_SQL = f"""
+SELECT id, neighbourhood_group, popularity_score, rank FROM {sql.scored()} WHERE rank <= 3
+"""
+
+
+def filter_rank_threshold(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The listings whose rank by popularity in their group is at most `k`."""
+    return rankings.most_popular(popularity_score(spark, data_dir), "neighbourhood_group", k)
+
+
 NULL_DEFAULT_SQL = """
 SELECT id, reviews_per_month, if(isfinite(reviews_per_month), reviews_per_month, 0) AS review_rate
 FROM listings
@@ -341,6 +351,14 @@ def null_default(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_listings(spark, data_dir).select("id", "reviews_per_month", rate)
 
 
+DERIVE_COLUMNS_SQL = f"SELECT {sql.COLUMNS}, popularity_score FROM {sql.scored('listings')}"
+
+
+def derive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table with the popularity score as a further column, labelled or not."""
+    return all_listings(spark, data_dir).withColumn("popularity_score", measures.popularity_score())
+
+
 POPULARITY_SCORE_SQL = f"SELECT id, neighbourhood_group, popularity_score FROM {sql.scored()}"
 
 

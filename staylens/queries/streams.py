@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from staylens.plans import incremental
+from staylens.plans import incremental, views
 from staylens.plans.ingest import RAW_TABLE
 from staylens.queries import sql_fragments as sql
 from staylens.queries.inputs import all_listings, warehouse_at
@@ -57,7 +57,7 @@ def stream_avg_price(
     spark: SparkSession, data_dir: str, destination: str | None = None
 ) -> DataFrame:
     """Keep the mean price per neighbourhood and room type current as listings change."""
-    view = incremental.AveragePrices("avg_price", ["neighbourhood", "room_type"])
+    view = views.AveragePrices("avg_price", ["neighbourhood", "room_type"])
     return _maintained(view, spark, data_dir, destination)
 
 
@@ -71,7 +71,7 @@ def stream_top_popular(
     spark: SparkSession, data_dir: str, destination: str | None = None
 ) -> DataFrame:
     """Keep each group's three most popular listings current as listings change."""
-    return _maintained(incremental.PopularLeaders(), spark, data_dir, destination)
+    return _maintained(views.PopularLeaders(), spark, data_dir, destination)
 
 
 STREAM_PRICE_GRID_SQL = f"SELECT * FROM {sql.cells(sql.UPDATED_LABELLED)}"
@@ -81,7 +81,7 @@ def stream_price_grid(
     spark: SparkSession, data_dir: str, destination: str | None = None
 ) -> DataFrame:
     """Keep the price grid current as listings change."""
-    return _maintained(incremental.PriceGrid(), spark, data_dir, destination)
+    return _maintained(views.PriceGrid(), spark, data_dir, destination)
 
 
 STREAM_PRICE_LOOKUPS_SQL = f"""

@@ -1,5 +1,6 @@
 """The streaming jobs under late rows, copies in later batches, and failures at the worst moment."""
 
+import random
 import uuid
 from pathlib import Path
 
@@ -7,13 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from staylens.plans import incremental
+from staylens.plans import incremental, model, views
 from staylens.sources.warehouse import Draft
 from staylens.streaming import requests
 from staylens.streaming.inbox import read_inbox
 from staylens.streaming.listings import follow_updates
 from staylens.streaming.sink import catch_up
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of
 from tests.samples import arrow_table, eight_listings, frame, listing, on_day, update
 
 
@@ -42,8 +43,8 @@ def fail_while_publishing(writer, after: bool) -> None:
 
 
 def test_views_follow_moves_removals_and_late_rows_batch_by_batch(spark, tmp_path, warehouse):
-    means = incremental.AveragePrices("means", ["neighbourhood"])
-    cells, leaders = incremental.PriceGrid(), incremental.PopularLeaders(k=1)
+    means = views.AveragePrices("means", ["neighbourhood"])
+    cells, leaders = views.PriceGrid(), views.PopularLeaders(k=1)
     live = incremental.LiveListings(warehouse, [means, cells, leaders])
     south = {"neighbourhood_group": "South", "neighbourhood": "Dune", "latitude": 0.0}
     start = [
@@ -76,8 +77,62 @@ def test_views_follow_moves_removals_and_late_rows_batch_by_batch(spark, tmp_pat
     )
 
 
+def test_leaders_are_found_again_when_their_reserve_runs_out(spark, warehouse):
+    chance = random.Random(5)
+
+    def traits() -> dict:
+        group, reviews = chance.choice("AB"), chance.randrange(9)
+        return {"neighbourhood_group": group, "number_of_reviews": reviews}
+
+    def best_first() -> list[int]:
+        return sorted(state, key=lambda key: (-state[key]["number_of_reviews"], key))
+
+    state = {key: traits() for key in range(40)}
+    leaders = views.PopularLeaders(k=2, reserve=1)
+    live = incremental.LiveListings(warehouse, [leaders], columns=[])
+    live.create(frame(spark, [listing(key, **values) for key, values in state.items()]))
+    for day, departures in enumerate([1, 6, 4]):
+        gone = best_first()[:departures] + best_first()[-departures:]
+        changed = {key: traits() for key in chance.sample(range(45), 4) if key not in gone}
+        feed = [update(key, day, key, removed=True) for key in gone]
+        feed += [update(key, day, key, **values) for key, values in changed.items()]
+        release = live.merge(frame(spark, feed, "listing_updates"))
+
+        state = {key: values for key, values in (state | changed).items() if key not in gone}
+        reviews = {key: values["number_of_reviews"] for key, values in state.items()}
+        least, greatest = min(reviews.values()), max(reviews.values())
+        expected = []
+        for group in "AB":
+            members = [key for key in best_first() if state[key]["neighbourhood_group"] == group]
+            expected += [
+                (group, rank, key, 1 + 9 * (reviews[key] - least) / (greatest - least))
+                for rank, key in enumerate(members[:2], 1)
+            ]
+        assert_same_rows(leaders.read(release).drop("popularity_score"), expected)
+
+
+def test_the_model_follows_the_feed_under_stable_keys(spark, warehouse):
+    view = views.NormalisedModel()
+    live = incremental.LiveListings(warehouse, [view])
+    start = [listing(1), listing(2, host_name="Zoe")]
+    start += [listing(3, host_id=11), listing(4, host_id=12)]
+    before = model.Model.read(live.create(frame(spark, start)))
+    moved = {"neighbourhood_group": "East", "host_id": 13, "host_name": None}
+    feed = [
+        update(1, 1, 1, **moved),
+        update(2, 1, 3, removed=True),
+        update(3, 1, 4, host_id=12, room_type=None),
+    ]
+    release = live.merge(frame(spark, feed, "listing_updates"))
+    after = model.Model.read(release)
+    model.require_keys(release)
+    assert_same_rows(view.read(release), [listing(1, **moved).values(), start[1].values()])
+    assert_same_rows(after.hosts, [(10, "Zoe"), (12, "Ada"), (13, None)])
+    assert set(rows_of(before.dimensions.members())) < set(rows_of(after.dimensions.members()))
+
+
 def test_merging_a_feed_again_changes_nothing(spark, warehouse):
-    means = incremental.AveragePrices("means", ["neighbourhood"])
+    means = views.AveragePrices("means", ["neighbourhood"])
     live = incremental.LiveListings(warehouse, [means])
     before = live.create(frame(spark, [listing(1), listing(2)]))
     feed = frame(
