@@ -10,9 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylens import queries
 from staylens.plans import etl, heatmap, lookups, nearby
+from staylens.plans.incremental import LiveListings
 from staylens.plans.model import Model
+from staylens.plans.views import STANDARD_VIEWS
+from staylens.schema import LISTING_TYPES, ddl
 from staylens.session import build_session
 from staylens.sources.warehouse import Warehouse
+from staylens.streaming.inbox import read_inbox
+from staylens.streaming.listings import follow_updates
+from staylens.streaming.sink import catch_up
 
 
 def available_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -52,6 +58,19 @@ def _run_etl(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return etl.summarise(release, sorted(release.tables))
 
 
+def _follow(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Keep listings, model, mean prices, leaders and grid current from a folder of changes."""
+    live = LiveListings(Warehouse(spark, options.destination), STANDARD_VIEWS)
+    start = spark.read.schema(ddl(LISTING_TYPES)).parquet(options.start) if options.start else None
+    writer = follow_updates(read_inbox(spark, options.inbox, "listing_updates"), live, start)
+    if options.every:
+        writer.trigger(processingTime=options.every).start().awaitTermination()
+    else:
+        catch_up(writer)
+    release = live.warehouse.current()
+    return etl.summarise(release, sorted(release.tables)).drop("attempt")
+
+
 def _price(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Look up the mean price for a neighbourhood, a room type, both or neither."""
     return lookups.average_price_for(
@@ -108,6 +127,9 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("run", _run_etl, "source", "destination")
     run.add_argument("--run-id", help="name the run, so that it can be resumed after a stop")
+    follow = command("follow", _follow, "inbox", "destination")
+    follow.add_argument("--start", help="Parquet listings that a new destination begins with")
+    follow.add_argument("--every", help="keep running at an interval such as '1 minute'")
     price = command("price", _price, "destination")
     price.add_argument("--neighbourhood")
     price.add_argument("--room-type")

@@ -49,16 +49,14 @@ class RoomTypeModel:
     def predict(self, listings: DataFrame) -> DataFrame:
         """Add `predicted_room_type`, which is always one of the standard types."""
         predicted = _classes()[F.col("prediction").cast("int")].alias("predicted_room_type")
-        return self.classifier.transform(_with_features(listings)).select(
-            *listings.columns, predicted
-        )
+        classified = self.classifier.transform(_with_features(listings))
+        return classified.select(*listings.columns, predicted)
 
 
 def evaluate(predictions: DataFrame) -> DataFrame:
     """The accuracy on the test rows, beside that of always answering the commonest class."""
-    commonest = predictions.where("split = 'train'").agg(
-        F.mode("room_type", True).alias("commonest")
-    )
+    train = predictions.where("split = 'train'")
+    commonest = train.agg(F.mode("room_type", deterministic=True).alias("commonest"))
 
     def accuracy(answer: str) -> Column:
         return F.avg(F.equal_null(answer, "room_type").cast("double"))

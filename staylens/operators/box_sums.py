@@ -9,13 +9,11 @@ tile, in which each point has moved to the number of its strip and coinciding po
 """
 
 import math
-import sys
 from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -25,9 +23,10 @@ from staylens.functions.numbers import strip_index
 from staylens.operators import tiling
 from staylens.operators.joins import join_lookup, stack
 from staylens.schema import LOCATION
+from staylens.session import send_with_tasks
 from staylens.sources.scratch import materialise
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+send_with_tasks(__name__)
 
 _COARSE = "/coarse"
 

@@ -6,19 +6,18 @@ graph is expected to shrink by a constant factor each time, even if it is one lo
 Brand and Todor, "In-database connected component analysis", 2020).
 """
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.operators.joins import join_lookup, one_row_each
+from staylens.session import send_with_tasks
 from staylens.sources.scratch import materialise
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+send_with_tasks(__name__)
 
 # How many edges a task holds in memory at a time.
 EDGES_IN_MEMORY = 1_000_000

@@ -1,8 +1,8 @@
 """Joins that stay balanced when one key holds much of a table.
 
-Nothing here forces a broadcast. Spark broadcasts a side when its size is under
-`spark.sql.autoBroadcastJoinThreshold` and shuffles it otherwise. The hot key may be on the left;
-the right side must hold each key only a bounded number of times.
+Spark broadcasts a side when its size is under `spark.sql.autoBroadcastJoinThreshold` and shuffles
+it otherwise; only `sift` forces a broadcast, of a fixed size. The hot key may be on the left. The
+right side must hold each key only a bounded number of times.
 
 Spark learns the size of an aggregate only after it has begun to shuffle the other side. Where that
 side is wide, `materialise` the aggregate first.
@@ -13,6 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The filter of `sift` has at most this many 64-bit words, which is 8 MiB.
+_FILTER_WORDS = 1 << 20
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -45,6 +48,21 @@ def drop_matching(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) ->
     return join_lookup(rows, unwanted.select(*keys), keys, "left_anti")
 
 
+def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose key occurs in `wanted`, and some others, without ever shuffling `rows`.
+
+    This is a Bloom filter with both bits of a key in one word. It passes about one in a thousand
+    other keys when a million are wanted, and one in twelve when ten million are. The key columns
+    must have the same types on both sides.
+    """
+    hashed = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"pmod({hashed} >> 12, {_FILTER_WORDS})")
+    bits = F.expr(f"(1L << int({hashed} & 63)) | (1L << int(({hashed} >> 6) & 63))")
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), passes, "left_semi")
+
+
 def stack(*tables: DataFrame) -> DataFrame:
     """Put tables below each other by column name; a column that one lacks is null there."""
     stacked = tables[0]

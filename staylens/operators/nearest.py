@@ -5,12 +5,10 @@ nothing farther than its far corner is needed, which rules out most other region
 rule to the parts of crowded tiles, and each task applies it to a k-d tree over the parts it holds.
 """
 
-import sys
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -20,9 +18,10 @@ from staylens.operators import tiling
 from staylens.operators.joins import join_lookup
 from staylens.operators.ordering import top_k
 from staylens.schema import LOCATION
+from staylens.session import send_with_tasks
 from staylens.sources.scratch import materialise
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+send_with_tasks(__name__)
 
 _PARTS_PER_SIDE = 4
 _LEAF_POINTS = 8

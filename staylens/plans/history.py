@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.calendar import utc_month
 from staylens.functions.listings import PRICE_TOTALS, average_price, is_labelled, price_totals
-from staylens.operators.joins import drop_matching, one_row_each, stack, with_overall
+from staylens.operators.joins import drop_matching, one_row_each, sift, stack, with_overall
 from staylens.operators.ordering import latest
 from staylens.operators.windows import SortedGroups
 from staylens.plans.lookups import ARGUMENTS, QUESTION, with_question
@@ -44,8 +44,7 @@ def updated(listings: DataFrame, updates: DataFrame) -> DataFrame:
 
 def pending_changes(listings: DataFrame, updates: DataFrame) -> DataFrame:
     """The listings that the updates add, remove or change, and the columns that change."""
-    touched = listings.join(updates.select("id").distinct(), "id", "left_semi")
-    old = touched.select("id", F.struct(*LISTING_COLUMNS).alias("old"))
+    old = sift(listings, updates, ["id"]).select("id", F.struct(*LISTING_COLUMNS).alias("old"))
     differing = [F.when(~F.equal_null(name, f"old.{name}"), name) for name in LISTING_ATTRIBUTES]
     was_there, is_there = F.isnotnull("old"), ~F.col("removed")
     change_type = (

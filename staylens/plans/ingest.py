@@ -127,9 +127,17 @@ def newest_listings(listings: DataFrame) -> DataFrame:
     """
     delivered = listings.withColumn("delivery", delivery_number())
     order = ["delivery", "source"]
-    names = latest(delivered.select("host_id", "host_name", *order), ["host_id"], order)
-    newest = latest(delivered, ["id"], order).drop("host_name")
-    return join_lookup(newest, names.drop(*order), ["host_id"]).select(*LISTING_COLUMNS)
+    name = F.struct("host_name")
+    hosts = delivered.groupBy("host_id").agg(
+        F.max_by(name, F.struct(*order)).alias("last"), (F.min(name) < F.max(name)).alias("renamed")
+    )
+    # Few hosts are ever renamed, which spares the listings a second shuffle.
+    renamed = materialise(hosts.where("renamed"))
+    return (
+        join_lookup(latest(delivered, ["id"], order), renamed, ["host_id"], "left")
+        .withColumn("host_name", F.nvl2("last", "last.host_name", "host_name"))
+        .select(*LISTING_COLUMNS)
+    )
 
 
 def load_archives(source: str, destination: Warehouse) -> Release:
@@ -175,7 +183,6 @@ def unpack_deliveries(
 ) -> str:
     """Write deliveries that are kept in a table as `<number><suffix>` files, byte for byte."""
     name = F.concat(number, F.lit(suffix)).alias("file")
-    write_files(
-        deliveries.select(name, F.col(content).cast("binary").alias("content")), folder.path
-    )
+    files = deliveries.select(name, F.col(content).cast("binary").alias("content"))
+    write_files(files, folder.path)
     return folder.path

@@ -65,6 +65,7 @@ def clamped_average_prices(listings: DataFrame) -> DataFrame:
     priced = listings.where(is_labelled() & is_priced())
     limits = exact_quantiles(priced, group, "price", COLOUR_LIMITS)
     price = F.col("price")
+    clamped = clamp(price, F.col("low"), F.col("high"))
     return (
         join_lookup(priced.groupBy(*AREA, "price").count(), limits, group)
         .groupBy(*AREA)
@@ -72,9 +73,7 @@ def clamped_average_prices(listings: DataFrame) -> DataFrame:
             F.sum("count").alias("listing_count"),
             *(F.max(limit).alias(limit) for limit in COLOUR_LIMITS),
             _mean_by_count(price).alias("average_price"),
-            _mean_by_count(clamp(price, F.col("low"), F.col("high"))).alias(
-                "clamped_average_price"
-            ),
+            _mean_by_count(clamped).alias("clamped_average_price"),
         )
     )
 

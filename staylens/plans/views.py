@@ -216,11 +216,20 @@ class NormalisedModel:
         totals = _added_to_stored(draft, table, _HOST, changes, [step])
         stored = draft.upsert(table, totals, _HOST, delete=F.col("listing_count") == 0)
         touched = stored.select("host_id").distinct()
-        remaining = hosts_with_name_counts(keep_matching(draft.read(table), touched, ["host_id"]))
+        remaining = hosts_with_name_counts(draft.read_keys(table, stored, ["host_id"]))
         hosts = touched.join(remaining, "host_id", "left")
         draft.upsert(model.HOST_TABLE, hosts, ["host_id"], delete=F.isnull("name_count"))
 
 
+STANDARD_VIEWS = (
+    NormalisedModel(),
+    AveragePrices("avg_price", ["neighbourhood"]),
+    AveragePrices("avg_price_group", [_GROUP]),
+    PopularLeaders(),
+    PriceGrid(),
+)
+
+
 def _added_to_stored(
     draft: Draft, table: str, keys: Sequence[str], changes: DataFrame, totals: Sequence[Column]
 ) -> DataFrame:

@@ -1,20 +1,19 @@
 """Whole files that tasks read and write themselves, where Spark has no source or sink for them."""
 
 import posixpath
-import sys
 import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylens.session import send_with_tasks
 from staylens.sources.folders import Folder
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+send_with_tasks(__name__)
 
 # Hadoop's names for file systems that Arrow calls differently.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}

@@ -7,7 +7,6 @@ blocks are parsed in the JVM, in parallel even if they all come from one file.
 
 import io
 import lzma
-import sys
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
@@ -15,16 +14,16 @@ from typing import BinaryIO
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylens.operators.joins import stack
+from staylens.session import send_with_tasks
 from staylens.sources.blobs import open_file
 from staylens.sources.folders import input_files
 from staylens.sources.scratch import materialise
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+send_with_tasks(__name__)
 
 BLOCK_SCHEMA = "source string, block_no bigint, text string"
 

@@ -1,13 +1,13 @@
 """Encoding small palette images as PNG."""
 
 import struct
-import sys
 import zlib
 
 import numpy as np
-from pyspark import cloudpickle
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from staylens.session import send_with_tasks
+
+send_with_tasks(__name__)
 
 TRANSPARENT = 0
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from staylens.operators.joins import drop_matching, keep_matching
+from staylens.operators.joins import drop_matching, sift
 from staylens.operators.ordering import latest
 from staylens.session import run_together
 from staylens.sources.folders import Folder
@@ -49,12 +49,11 @@ class Release:
     tables: dict[str, StoredTable] = field(default_factory=dict)
     attachments: dict[str, str] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    _scans: dict[tuple, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     def read(self, name: str) -> DataFrame:
         """A table, with all changes applied."""
-        if name not in self.tables:
-            raise KeyError(f"there is no table {name} at {self.warehouse.path}")
-        table = self.tables[name]
+        table = self._table(name)
         schema = StructType.fromJson(table.schema)
         if not table.key:
             return self._scan(schema, [table.folder, *table.change_folders])
@@ -63,12 +62,15 @@ class Release:
         return unchanged.unionByName(_surviving(changes, table.key))
 
     def read_keys(self, name: str, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The rows of an upserted table whose key is in `wanted`. No other row is shuffled."""
-        table, wanted = self.tables[name], wanted.select(*key).distinct()
+        """The rows of a table whose `key` is in `wanted`, and a few more. Only they are shuffled.
+
+        If the table has been upserted, `key` must be all or part of the key used for that.
+        """
+        table = self._table(name)
         if not table.key:
-            return keep_matching(self.read(name), wanted, key)
+            return sift(self.read(name), wanted, key)
         versions = self._versions(table, [table.folder, *table.change_folders])
-        return _surviving(keep_matching(versions, wanted, key), key)
+        return _surviving(sift(versions, wanted, key), table.key)
 
     def sql(self, query: str, **arguments: Any) -> DataFrame:
         """Run Spark SQL in which `{name}` is a table of this release and `:name` an argument."""
@@ -79,14 +81,23 @@ class Release:
         """The path of a folder of files that are no table, such as an export or a saved model."""
         return f"{self.warehouse.path}/{self.attachments[name]}"
 
+    def _table(self, name: str) -> StoredTable:
+        if name not in self.tables:
+            raise KeyError(f"there is no table {name} at {self.warehouse.path}")
+        return self.tables[name]
+
     def _versions(self, table: StoredTable, folders: Sequence[str]) -> DataFrame:
         """Rows with their markers. A table's first rows have null ones: oldest, and not deleted."""
         schema = StructType.fromJson(table.schema).add(_REVISION, "long").add(_DELETED, "boolean")
         return self._scan(schema, folders)
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        paths = [f"{self.warehouse.path}/{folder}" for folder in folders]
-        return self.warehouse.spark.read.schema(schema).parquet(*paths)
+        """A written folder never changes, so its files are listed only once."""
+        request = (schema.json(), *folders)
+        if request not in self._scans:
+            paths = [f"{self.warehouse.path}/{folder}" for folder in folders]
+            self._scans[request] = self.warehouse.spark.read.schema(schema).parquet(*paths)
+        return self._scans[request]
 
 
 class Draft(Release):

@@ -51,13 +51,12 @@ def tables() -> dict[str, list[dict]]:
 
 def exports() -> list[str]:
     titled = [listing(FIRST_ID + place, name=title) for place, title in enumerate(TITLES)]
+    renamed = export(titled[:3], header="abcdefghijklmnop")
     fields = list(listing(1).values())
     return [
         export(titled),
         export(titled, lineterminator="\r\n", quoting=csv.QUOTE_ALL),
-        "\N{ZERO WIDTH NO-BREAK SPACE}\n\r\n" + export(
-            titled[:3], header="abcdefghijklmnop"
-        ).strip(),
+        "\N{ZERO WIDTH NO-BREAK SPACE}\n\r\n" + renamed.strip(),
         export([listing(2, host_name="Later", price=" +12 ")]).replace("\n", "\n\r\n\n"),
         export([[3, "short", 11]]),
         export([[*fields, ""], listing(4)]),

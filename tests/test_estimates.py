@@ -50,9 +50,8 @@ def test_host_counts_are_within_five_percent(spark, data_dir):
 
 
 def test_frequent_names_are_all_found_and_rare_ones_are_not(spark, data_dir):
-    counts = table(data_dir, "price_requests").neighbourhood.value_counts().drop(
-        "", errors="ignore"
-    )
+    names = table(data_dir, "price_requests").neighbourhood
+    counts = names[names != ""].value_counts()
     total = counts.sum()
     rows = estimates.approx_frequent_lookups(spark, data_dir).collect()
     assert set(counts[counts >= 0.01 * total].index) <= {row.neighbourhood for row in rows}

@@ -4,7 +4,7 @@ from contextlib import suppress
 
 from staylens import cli
 from staylens.plans import etl, reports
-from staylens.plans.model import MODEL_TABLES
+from staylens.plans.model import MODEL_TABLES, Model
 from staylens.queries import loading, maps, steps
 from staylens.queries import model as model_queries
 from staylens.queries import reports as report_queries
@@ -37,9 +37,8 @@ class FailsInReports(Warehouse):
 
 def test_the_full_run_equals_a_plain_load_followed_by_sql(spark, odd_data, tmp_path):
     records, host_names = {}, {}
-    for row in sorted(
-        samples.read_rows(odd_data, "listing_archives"), key=lambda r: r["archive_id"]
-    ):
+    archives = samples.read_rows(odd_data, "listing_archives")
+    for row in sorted(archives, key=lambda archive: archive["archive_id"]):
         reading = plain_exports.read_archive(row["zip_bytes"])
         for record in reading.valid if reading.status == "ok" else []:
             records[record["id"]], host_names[record["host_id"]] = record, record["host_name"]
@@ -102,3 +101,15 @@ def test_the_command_line_runs_the_job_and_answers_from_it(spark, tmp_path, monk
     data_dir = samples.write_tables(source, {"listings": eight_listings()})
     shown("query", "avg_global", data_dir, "--output", str(tmp_path / "mean"))
     assert_same_rows(spark.read.parquet(str(tmp_path / "mean")), [(230,)])
+
+
+def test_the_command_line_follows_a_folder_of_changes(spark, tmp_path, monkeypatch, warehouse):
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    inbox, start = tmp_path / "inbox", tmp_path / "start"
+    frame(spark, eight_listings()).write.parquet(str(start))
+    feed = [samples.update(1, 1, 3, price=400), samples.update(2, 1, 8, removed=True)]
+    frame(spark, feed, "listing_updates").write.parquet(str(inbox / "monday"))
+    cli.main(["follow", str(inbox), warehouse.path, "--start", str(start)])
+    expected = [("Alder", 300), ("Birch", 80), ("Cedar", 540)]
+    assert_same_rows(warehouse.read("avg_price").select("neighbourhood", "average_price"), expected)
+    assert_same_rows(reports.AVG_PRICE.rows(Model.read(warehouse.current())), expected)

@@ -21,13 +21,11 @@ def with_other_test_answers(data_dir: str, folder, change) -> str:
 
 
 def test_the_price_model_beats_room_type_means(spark, medium_data, warehouse):
-    test = learning.price_model(spark, medium_data, warehouse.path).where(
-        "split = 'test'"
-    ).toPandas()
+    predicted = learning.price_model(spark, medium_data, warehouse.path)
+    test = predicted.where("split = 'test'").toPandas()
+    error = np.log(test.predicted_price / test.price).abs().mean()
     reported = warehouse.read(EVALUATION_TABLE).first()
-    assert reported.model_error == pytest.approx(
-        np.log(test.predicted_price / test.price).abs().mean()
-    )
+    assert reported.model_error == pytest.approx(error)
     assert reported.model_error <= 0.9 * reported.baseline_error
 
 
@@ -45,10 +43,9 @@ def test_every_listing_gets_a_price_that_test_prices_do_not_affect(spark, odd_da
 def test_the_classifier_beats_the_commonest_room_type(spark, medium_data, warehouse):
     predicted = learning.room_type_classifier(spark, medium_data, warehouse.path)
     test = predicted.where("split = 'test'").toPandas()
+    accuracy = (test.room_type == test.predicted_room_type).mean()
     reported = warehouse.read(EVALUATION_TABLE).first()
-    assert reported.model_accuracy == pytest.approx(
-        (test.room_type == test.predicted_room_type).mean()
-    )
+    assert reported.model_accuracy == pytest.approx(accuracy)
     assert reported.model_accuracy >= reported.baseline_accuracy + 0.15
 
 
@@ -102,9 +99,8 @@ def test_segments_are_compact_and_settled(spark, medium_data, warehouse):
     features = (features - features.mean(axis=0)) / features.std(axis=0)
     segment = np.array([segment_of[listing_id] for listing_id in measures])
     centres = np.array([features[segment == number].mean(axis=0) for number in range(8)])
-    assert (
-        np.square(features[:, None] - centres).sum(axis=2).argmin(axis=1) == segment
-    ).mean() >= 0.95
+    nearest = np.square(features[:, None] - centres).sum(axis=2).argmin(axis=1)
+    assert (nearest == segment).mean() >= 0.95
     assert np.square(features - centres[segment]).sum() <= 0.42 * np.square(features).sum()
     stored = warehouse.read("segment_centre").orderBy("segment").toPandas()
     assert np.allclose(stored[segments.FEATURES], centres)
@@ -121,13 +117,8 @@ def test_too_few_distinct_listings_share_one_segment(spark, count):
 def test_planted_anomalies_stand_out_for_the_right_reason(spark, medium_data):
     rows = read_rows(medium_data, "listings")
     # Each made-up fault is planted in a copy of the same ordinary listing.
-    ordinary = next(
-        row
-        for row in rows
-        if None not in row.values() and (row["neighbourhood"], row["room_type"]) == (
-            "Downtown", HOME
-        )
-    )
+    homes = (row for row in rows if (row["neighbourhood"], row["room_type"]) == ("Downtown", HOME))
+    ordinary = next(row for row in homes if None not in row.values())
     faults = {
         "price": {"price": 3_000_000},
         "location": {"latitude": 77.7, "longitude": math.pi},

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.operators.joins import join_lookup
+from staylens.operators.joins import join_lookup, sift
 from staylens.operators.ordering import top_k
 from staylens.plans.ingest import type_records
 from staylens.queries import changes, lookups, maps, market, reports
@@ -35,6 +35,16 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, pla
     assert "skew=true" in plan_of(joined)
 
 
+def test_sifting_loses_no_wanted_row_and_shuffles_none(spark, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = session.range(200_000).selectExpr("id", "nullif(id % 3, 2) * -1D AS sign")
+    wanted = rows.where("id % 4 = 0").withColumn("sign", F.col("sign") + 0.0)
+    sifted = sift(rows, wanted, ["id", "sign"])
+    assert sifted.where("id % 4 = 0").count() == 50_000 and sifted.count() < 50_100
+    assert plan_of(sifted).count("Exchange hashpartitioning") == 1
+
+
 def test_top_k_cuts_groups_before_the_shuffle(spark, plan_of):
     rows = spark.range(100).withColumn("key", F.col("id") % 2)
     plan = plan_of(top_k(rows, ["key"], [F.desc("id")], 3))

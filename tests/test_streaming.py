@@ -167,10 +167,6 @@ def test_a_late_request_corrects_its_hour_and_a_late_copy_does_not(spark, tmp_pa
     labels.deliver(early, {**early, "request_id": 4, "requested_at": on_day(0.04)})
     points.deliver({"probe_id": 1, "requested_at": on_day(1 / 24)})
     catch_up(writer)
-    expected = [
-        (round(on_day(day).timestamp()) * 10**6, shape, count)
-        for day, shape, count in [
-            (0, "neighbourhood", 2), (1 / 24, "point", 1), (300, "neither", 1)
-        ]
-    ]
+    counts = [(0, "neighbourhood", 2), (1 / 24, "point", 1), (300, "neither", 1)]
+    expected = [(int(on_day(day).timestamp()) * 10**6, *rest) for day, *rest in counts]
     assert_same_rows(warehouse.read(requests.TRAFFIC_TABLE), expected)
