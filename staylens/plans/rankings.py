@@ -23,9 +23,9 @@ def most_popular(scored: DataFrame, key: str, k: int) -> DataFrame:
     return top_k(known, [key], [F.desc("popularity_score"), "id"], k)
 
 
-def score_range(scored: DataFrame, *keys: str) -> DataFrame:
-    """The `least_score` and `greatest_score`, overall or per key."""
-    return scored.groupBy(*keys).agg(
+def score_range(scored: DataFrame) -> DataFrame:
+    """One row with the `least_score` and the `greatest_score`."""
+    return scored.agg(
         F.min("popularity_score").alias("least_score"),
         F.max("popularity_score").alias("greatest_score"),
     )
@@ -54,10 +54,16 @@ def popularity_ranking(listings: DataFrame) -> DataFrame:
     """
     order = ["neighbourhood_group", F.desc("popularity_score"), "id"]
     placed = number_rows(scored_listings(listings), order, "position")
-    starts = placed.groupBy("neighbourhood_group").agg(F.min("position").alias("start"))
+    groups = materialise(
+        placed.groupBy("neighbourhood_group").agg(
+            F.min("position").alias("start"),
+            F.array(F.min("popularity_score"), F.max("popularity_score")).alias("extremes"),
+        )
+    )
+    extremes = groups.select(F.explode("extremes").alias("popularity_score"))
     rank = F.when(F.isnotnull("popularity_score"), F.col("position") - F.col("start") + 1)
-    scaled = with_scaled_score(placed, score_range(placed))
-    return join_lookup(scaled, starts, ["neighbourhood_group"]).select(
+    scaled = with_scaled_score(placed, score_range(extremes))
+    return join_lookup(scaled, groups, ["neighbourhood_group"]).select(
         "id",
         "neighbourhood_group",
         "popularity_score",

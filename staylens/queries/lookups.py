@@ -29,9 +29,10 @@ def avg_price_lookup(
     data_dir: str,
     neighbourhood: str = NEIGHBOURHOOD,
     room_type: str = ROOM_TYPE,
+    destination: str | None = None,
 ) -> DataFrame:
     """Look the mean price up in the model with both arguments, with each alone and with neither."""
-    model = stored_model(data_dir, warehouse_at(spark, None))
+    model = stored_model(data_dir, warehouse_at(spark, destination))
     shapes = {
         "both": (neighbourhood, room_type),
         "neighbourhood": (neighbourhood, None),

@@ -10,6 +10,8 @@ from staylens.operators.joins import stack
 from staylens.plans import rankings, reports
 from staylens.queries import sql_fragments as sql
 from staylens.queries.inputs import all_listings, stored_model, warehouse_at
+from staylens.sources.scratch import scratch_folder
+from staylens.sources.warehouse import Warehouse
 
 AVG_PRICE_BY_NEIGHBOURHOOD_SQL = f"""
 SELECT neighbourhood, avg(price) AS average_price FROM {sql.LABELLED}
@@ -90,7 +92,7 @@ def report_bundle_publish(
     spark: SparkSession, data_dir: str, destination: str | None = None
 ) -> DataFrame:
     """Publish the four reports as one bundle, and list its rows by report and position."""
-    model = stored_model(data_dir, warehouse_at(spark, None))
+    model = stored_model(data_dir, Warehouse(spark, scratch_folder(spark).path))
     bundle = reports.publish_bundle(model, warehouse_at(spark, destination))
     label_and_amount = {
         reports.AVG_PRICE: ("neighbourhood", "average_price"),

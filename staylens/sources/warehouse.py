@@ -6,6 +6,7 @@ Nothing is overwritten or deleted, so a failed job changes nothing that readers
 reader keeps the release it started with. A destination takes one writing job at a time.
 """
 
+import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -27,6 +28,8 @@ MOST_CHANGE_FOLDERS = 8
 _REVISION = "_revision"
 _DELETED = "_deleted"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -156,6 +159,7 @@ class Draft(Release):
         tables = {name: asdict(table) for name, table in self.tables.items()}
         manifest = {"tables": tables, "attachments": self.attachments, "notes": self.notes}
         self.warehouse.manifests.write_json(_numbered_file(self.number), manifest)
+        _log.info("published release %d at %s", self.number, self.warehouse.path)
         return self.warehouse.release(self.number)
 
     def _new_folder(self, name: str) -> str:
@@ -164,6 +168,7 @@ class Draft(Release):
     def _store(self, name: str, rows: DataFrame) -> str:
         folder = self._new_folder(name)
         self.warehouse.write_files(name, rows, f"{self.warehouse.path}/{folder}")
+        _log.info("wrote %s/%s", self.warehouse.path, folder)
         return folder
 
     def _fold(self, name: str) -> None:
@@ -197,6 +202,7 @@ class ResumableDraft(Draft):
         """Take a table over from an earlier attempt, if that finished it."""
         if name not in self.tables and self._receipts.holds(f"{name}.json"):
             self.tables[name] = StoredTable(**self._receipts.read_json(f"{name}.json"))
+            _log.info("kept %s from attempt %d", name, self.tables[name].attempt)
         return name in self.tables
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:

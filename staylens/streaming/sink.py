@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from staylens.sources.scratch import scratch_scope
 from staylens.sources.warehouse import Draft, Warehouse
 
-_LAST_BATCH = "last_batch"
+_QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
 
 def publishing_writer(
@@ -21,14 +21,16 @@ def publishing_writer(
     """
 
     def publish(batch: DataFrame, number: int) -> None:
-        draft = warehouse.amend()
-        if number <= draft.notes.get(_LAST_BATCH, -1):
+        # A new checkpoint counts its batches from 0 again, but under a new query id.
+        query_id = warehouse.spark.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
+        draft, last_batch = warehouse.amend(), f"last batch of {query_id}"
+        if number <= draft.notes.get(last_batch, -1):
             # Any streaming state behind the batch is committed only if the batch is consumed.
             batch.write.format("noop").mode("append").save()
             return
         with scratch_scope():
             apply(draft, batch)
-        draft.notes[_LAST_BATCH] = number
+        draft.notes[last_batch] = number
         draft.publish()
 
     checkpoint = f"{warehouse.path}/checkpoint"

@@ -18,6 +18,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.driver.memory": "6g",
+        # Jobs this short end before the JVM's optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

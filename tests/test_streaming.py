@@ -158,6 +158,15 @@ def test_each_request_is_answered_once_despite_a_failure(spark, tmp_path, wareho
     assert_same_rows(warehouse.read(requests.ANSWER_TABLE), [(5, 2, 80, True), (2, 0, None, False)])
 
 
+def test_a_stream_with_a_new_checkpoint_passes_over_no_batch(spark, tmp_path, warehouse):
+    inbox = Inbox(spark, tmp_path, "price_requests")
+    writer = requests.answer_by_label(inbox.stream, frame(spark, eight_listings()), warehouse)
+    for number in (1, 2):
+        inbox.deliver({"request_id": number})
+        catch_up(writer.option("checkpointLocation", str(tmp_path / f"checkpoint-{number}")))
+    assert_same_rows(warehouse.read(requests.ANSWER_TABLE), [(1, 8, 230, True), (2, 8, 230, True)])
+
+
 def test_a_late_request_corrects_its_hour_and_a_late_copy_does_not(spark, tmp_path, warehouse):
     labels, points = (Inbox(spark, tmp_path, name) for name in ("price_requests", "point_requests"))
     writer = requests.count_traffic(labels.stream, points.stream, warehouse)
