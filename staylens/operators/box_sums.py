@@ -28,7 +28,10 @@ from staylens.sources.scratch import materialise
 
 send_with_tasks(__name__)
 
-_COARSE = "/coarse"
+_COARSE = "coarse"
+
+# A cut aims at strips this much smaller than a task can hold, since points are not spread evenly.
+_STRIP_MARGIN = 4
 
 
 class BoxSums:
@@ -53,8 +56,6 @@ class BoxSums:
         self._keys = list(keys)
         self._tile = [*keys, *tiling.TILE]
         self._tile_rows = tile_rows
-        # A crowded tile has more distinct values than this on one axis, so every cut gains ground.
-        self._strips = math.isqrt(tile_rows) // 2
         self._cuts: list[DataFrame] = []
         tiled = tiling.tile_points(points.select(*keys, *LOCATION, *weights), half_width)
         self._uncut = tiling.TiledPoints.of(tiled, self._tile)
@@ -77,7 +78,7 @@ class BoxSums:
     def _sum(self, boxes: DataFrame, centre: Sequence[str]) -> DataFrame:
         boxes = boxes.select(*self._tile, *tiling.EDGES, F.struct(*centre).alias("centre"))
         for cuts in self._cuts:
-            boxes = self._cut_boxes(boxes, cuts)
+            boxes = _cut_boxes(boxes, cuts, self._tile)
         sums = (StructField(weight, LongType()) for weight in self._weights)
         schema = StructType([boxes.schema["centre"], *sums])
         solve = partial(_sum_boxes, tuple(self._weights))
@@ -92,7 +93,10 @@ class BoxSums:
         return points.groupBy(*self._tile, *tiling.AXES).agg(*self._summed())
 
     def _choose_cuts(self, tiled: tiling.TiledPoints) -> DataFrame:
-        """For each crowded tile, the axis with more distinct values and the range to divide."""
+        """For each crowded tile, the axis with more distinct values and how to divide it."""
+        # A crowded tile has more distinct values than this on one axis, so every cut gains ground.
+        most_strips = math.isqrt(self._tile_rows) // 2
+        strips = F.ceil(F.col("point_count") * _STRIP_MARGIN / self._tile_rows)
         along_y = F.approx_count_distinct("y") >= F.approx_count_distinct("x")
         extents = tiled.extents(along_y.alias("along_y"))
         return extents.where(F.col("point_count") > self._tile_rows).select(
@@ -100,45 +104,47 @@ class BoxSums:
             "along_y",
             _on_cut_axis("_least").alias("least"),
             _on_cut_axis("_greatest").alias("greatest"),
+            F.least(strips, F.lit(most_strips)).alias("strips"),
         )
 
     def _cut_points(self, tiled: tiling.TiledPoints) -> DataFrame:
         """Cut the crowded tiles, and remember how, so that boxes can follow."""
         self._cuts.append(materialise(self._choose_cuts(tiled)))
         points = join_lookup(tiled.rows, self._cuts[-1], self._tile, "left")
-        is_cut, strip = F.isnotnull("along_y"), self._strip(_on_cut_axis(""))
+        is_cut, strip = F.isnotnull("along_y"), _strip("")
         in_strips = points.withColumn("part", F.concat_ws("/", "part", F.when(is_cut, strip)))
-        to_coarse = {"part": F.concat("part", F.lit(_COARSE)), **_moved("", strip, is_cut)}
+        to_coarse = {"part": F.concat_ws("/", "part", F.lit(_COARSE)), **_moved("", strip, is_cut)}
         coarse = self._merge_points(points.where(is_cut).withColumns(to_coarse))
         return stack(in_strips.select(coarse.columns), coarse)
 
-    def _cut_boxes(self, boxes: DataFrame, cuts: DataFrame) -> DataFrame:
-        first, last = F.col("first"), F.col("last")
-        edges = [
-            F.when(edge.between(0, self._strips - 1), F.concat(F.lit("/"), edge))
-            for edge in (first, last)
-        ]
-        pieces = F.array_distinct(
-            F.array_compact(F.array(*edges, F.when(last - first > 1, _COARSE)))
-        )
-        is_coarse = F.col("piece") == _COARSE
-        return (
-            join_lookup(boxes, cuts, self._tile, "left")
-            .withColumn("first", self._strip(_on_cut_axis("_min")))
-            .withColumn("last", self._strip(_on_cut_axis("_max")))
-            .withColumn("piece", F.explode(F.nvl2("along_y", pieces, F.array(F.lit("")))))
-            .withColumn("part", F.concat("part", "piece"))
-            .withColumns(_moved("_min", first + 1, is_coarse) | _moved("_max", last - 1, is_coarse))
-            .select(boxes.columns)
-        )
-
-    def _strip(self, value: Column) -> Column:
-        return strip_index(value, F.col("least"), F.col("greatest"), self._strips)
-
     def _summed(self) -> list[Column]:
         return [F.sum(weight).alias(weight) for weight in self._weights]
 
 
+def _cut_boxes(boxes: DataFrame, cuts: DataFrame, tile: Sequence[str]) -> DataFrame:
+    """Send each box of a cut tile to the strips of its edges, and to the coarse copy between."""
+    first, last = F.col("first"), F.col("last")
+    pieces = F.array(
+        F.when(first.between(0, F.col("strips") - 1), first.cast("string")),
+        F.when((first < last) & (last < F.col("strips")), last.cast("string")),
+        F.when(last - first > 1, _COARSE),
+    )
+    is_cut, is_coarse = F.isnotnull("strips"), F.col("piece") == _COARSE
+    return (
+        join_lookup(boxes, cuts, tile, "left")
+        .withColumns({"first": _strip("_min"), "last": _strip("_max")})
+        .withColumn("piece", F.explode_outer(F.when(is_cut, pieces)))
+        .where(~is_cut | F.isnotnull("piece"))
+        .withColumn("part", F.concat_ws("/", "part", "piece"))
+        .withColumns(_moved("_min", first + 1, is_coarse) | _moved("_max", last - 1, is_coarse))
+        .select(boxes.columns)
+    )
+
+
+def _strip(suffix: str) -> Column:
+    return strip_index(_on_cut_axis(suffix), F.col("least"), F.col("greatest"), F.col("strips"))
+
+
 def _on_cut_axis(suffix: str) -> Column:
     return F.when(F.col("along_y"), F.col(f"y{suffix}")).otherwise(F.col(f"x{suffix}"))
 
@@ -158,9 +164,8 @@ def _sum_boxes(weights: Sequence[str], points: pa.Table, boxes: pa.Table) -> pa.
     by_y, y_start, y_stop = _sorted_ranges(points, boxes, "y")
     y_rank = np.argsort(by_y)[by_x]
     amounts = np.stack([points[name].to_numpy() for name in weights], axis=1)[by_x]
-    under_top, under_bottom = _sum_below(
-        y_rank, amounts, x_start, x_stop, np.stack([y_stop, y_start])
-    )
+    ranges = np.tile(x_start, 2), np.tile(x_stop, 2), np.r_[y_stop, y_start]
+    under_top, under_bottom = np.split(_sum_below(y_rank, amounts, *ranges), 2)
     sums = (under_top - under_bottom).T
     return pa.table({"centre": boxes["centre"], **dict(zip(weights, sums))})
 
@@ -186,17 +191,19 @@ def _sum_below(
 
     The ranges descend a wavelet matrix (Claude and Navarro, 2012), one bit of the rank at a time.
     """
-    sums = np.zeros((*limit.shape, amounts.shape[1]), np.int64)
+    sums = np.zeros((len(limit), amounts.shape[1]), np.int64)
     for bit in reversed(range(len(rank).bit_length())):
-        is_high = (rank >> bit & 1).astype(bool)
-        lows_before = np.r_[0, np.cumsum(~is_high)]
+        is_low = rank & (1 << bit) == 0
+        lows_before = np.r_[0, np.cumsum(is_low)]
         lows = lows_before[-1]
-        lows_first = np.argsort(is_high, kind="stable")
+        lows_first = np.r_[np.flatnonzero(is_low), np.flatnonzero(~is_low)]
         rank, amounts = rank[lows_first], amounts.take(lows_first, axis=0)
         prefix = np.pad(np.cumsum(amounts[:lows], axis=0), ((1, 0), (0, 0)))
         low_start, low_stop = lows_before[start], lows_before[stop]
-        lows_count = (limit >> bit & 1).astype(bool)
-        sums += lows_count[..., None] * (prefix.take(low_stop, 0) - prefix.take(low_start, 0))
+        # Where the limit has this bit, the range's low ranks all count and the high ones go on.
+        lows_count = limit >> bit & 1
+        sums += prefix.take(low_stop * lows_count, 0)
+        sums -= prefix.take(low_start * lows_count, 0)
         start = np.where(lows_count, lows + start - low_start, low_start)
         stop = np.where(lows_count, lows + stop - low_stop, low_stop)
     return sums

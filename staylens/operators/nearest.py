@@ -6,6 +6,7 @@ rule to the parts of crowded tiles, and each task applies it to a k-d tree over
 """
 
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,15 @@ _PARTS_PER_SIDE = 4
 _LEAF_POINTS = 8
 
 
+class _Level(NamedTuple):
+    """The nodes at one depth of the k-d trees. The children of the last level are single points."""
+
+    least: np.ndarray
+    greatest: np.ndarray
+    size: np.ndarray
+    children: np.ndarray
+
+
 def nearest_in_box(
     points: DataFrame,
     centres: DataFrame,
@@ -110,23 +120,27 @@ def _search(k: int, points: pa.Table, boxes: pa.Table) -> pa.Table:
     points = _contenders(points, k)
     spot, centre = pairs_of(points, "y", "x"), pairs_of(boxes, *LOCATION)
     low, high = pairs_of(boxes, "y_min", "x_min"), pairs_of(boxes, "y_max", "x_max")
-    tiles, node = np.unique(points["tile_no"].to_numpy(), return_inverse=True)
-    box = np.flatnonzero(np.isin(boxes["tile_no"].to_numpy(), tiles))
-    box_node = np.searchsorted(tiles, boxes["tile_no"].to_numpy()[box])
-    box, point = _candidates(spot, node, (centre, low, high), box, box_node, k)
-
-    at = spot.take(point, 1)
-    squared = np.square(at - centre.take(box, 1)).sum(axis=0)
-    kept = np.flatnonzero(((at >= low.take(box, 1)) & (at <= high.take(box, 1))).all(axis=0))
-    kept = kept[np.lexsort((points["id"].to_numpy()[point[kept]], squared[kept], box[kept]))]
-    kept = kept[np.arange(len(kept)) - np.searchsorted(box[kept], box[kept]) < k]
-    return pa.table(
-        {
-            **dict(zip(LOCATION, centre.take(box[kept], 1))),
-            "squared": squared[kept],
-            "point": points["point"].take(point[kept]),
-        }
-    )
+    tiles, point_root = np.unique(points["tile_no"].to_numpy(), return_inverse=True)
+    asking = np.flatnonzero(np.isin(boxes["tile_no"].to_numpy(), tiles))
+    root = np.searchsorted(tiles, boxes["tile_no"].to_numpy()[asking])
+    levels, order = _grow_trees(spot, point_root, max(_LEAF_POINTS, 2 * k))
+    ids, bound = points["id"].to_numpy(), np.full(boxes.num_rows, np.inf)
+
+    # A first descent along the nearest nodes gives bounds that keep the full one narrow.
+    for nearest_only in (True, False):
+        box, place = _descend(levels, (centre, low, high), asking, root, k, bound, nearest_only)
+        point = order[place]
+        at = spot.take(point, 1)
+        squared = np.square(at - centre.take(box, 1)).sum(axis=0)
+        inside = ((at >= low.take(box, 1)) & (at <= high.take(box, 1))).all(axis=0)
+        kept = np.flatnonzero(inside & (squared <= bound[box]))
+        kept = kept[np.lexsort((ids[point[kept]], squared[kept], box[kept]))]
+        rank = 1 + np.arange(len(kept)) - np.searchsorted(box[kept], box[kept])
+        bound[box[kept[rank == k]]] = squared[kept[rank == k]]
+
+    best = kept[rank <= k]
+    found = {"squared": squared[best], "point": points["point"].take(point[best])}
+    return pa.table(dict(zip(LOCATION, centre.take(box[best], 1))) | found)
 
 
 def _contenders(points: pa.Table, k: int) -> pa.Table:
@@ -138,45 +152,61 @@ def _contenders(points: pa.Table, k: int) -> pa.Table:
     return points.take(np.r_[order[:k], later[~is_surplus]])
 
 
-def _candidates(
-    spot: np.ndarray,
-    node: np.ndarray,
+def _grow_trees(
+    spot: np.ndarray, root: np.ndarray, leaf_points: int
+) -> tuple[list[_Level], np.ndarray]:
+    """One k-d tree per root, all halved together level by level, and the points in leaf order."""
+    order, size, levels = np.argsort(root, kind="stable"), np.bincount(root), []
+    while True:
+        start, at = np.cumsum(size) - size, spot.take(order, 1)
+        corners = np.minimum.reduceat(at, start, axis=1), np.maximum.reduceat(at, start, axis=1)
+        halved = size > leaf_points
+        if not halved.any():
+            return [*levels, _Level(*corners, size, size)], order
+        levels.append(_Level(*corners, size, 1 + halved))
+        order = order[_along_wider_axis(at, size, *corners)]
+        halves = np.stack([size - halved * (size // 2), halved * (size // 2)], axis=1)
+        size = halves[halves > 0]
+
+
+def _descend(
+    levels: list[_Level],
     boxes: tuple[np.ndarray, np.ndarray, np.ndarray],
     box: np.ndarray,
-    box_node: np.ndarray,
+    node: np.ndarray,
     k: int,
+    bound: np.ndarray,
+    nearest_only: bool,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of box and point that survive the descent of one k-d tree per initial node.
+    """Follow each `box` from its root `node` down to the points that its `bound` leaves in reach.
 
-    All nodes are halved together, level by level. `box` and `box_node` list the open visits.
+    The bounds, which are squared distances, are tightened on the way.
     """
-    if len(box) == 0:
-        return box, box
-    order, size = np.argsort(node, kind="stable"), np.bincount(node)
-    bound = np.full(boxes[0].shape[1], np.inf)
-    while True:
-        start, at = np.cumsum(size) - size, spot.take(order, 1)
-        corners = np.minimum.reduceat(at, start, axis=1), np.maximum.reduceat(at, start, axis=1)
-        least, greatest = (corner.take(box_node, 1) for corner in corners)
+    for level in levels:
+        least, greatest = level.least.take(node, 1), level.greatest.take(node, 1)
         centre, low, high = (values.take(box, 1) for values in boxes)
         near = np.square(np.maximum(np.maximum(least - centre, centre - greatest), 0)).sum(axis=0)
         far = np.square(np.maximum(centre - least, greatest - centre)).sum(axis=0)
-        proves = ((least >= low) & (greatest <= high)).all(axis=0) & (size[box_node] >= k)
+        proves = ((least >= low) & (greatest <= high)).all(axis=0) & (level.size[node] >= k)
         np.minimum.at(bound, box[proves], far[proves])
-        stays = ((least <= high) & (greatest >= low)).all(axis=0) & (near <= bound[box])
-        box, box_node = box[stays], box_node[stays]
-
-        halved = size > max(_LEAF_POINTS, 2 * k)
-        if not halved.any():
-            box, place = _expand(box, start[box_node], size[box_node])
-            return box, order[place]
-        node = np.repeat(np.arange(len(size)), size)
-        wider_axis = np.argmax(corners[1] - corners[0], axis=0)
-        order = order[np.lexsort((np.choose(wider_axis[node], at), node))]
-        children = 1 + halved
-        box, box_node = _expand(box, (np.cumsum(children) - children)[box_node], children[box_node])
-        halves = np.stack([size - halved * (size // 2), halved * (size // 2)], axis=1)
-        size = halves[halves > 0]
+        reach = bound.copy()
+        if nearest_only:
+            np.minimum.at(reach, box, near)
+        stays = ((least <= high) & (greatest >= low)).all(axis=0) & (near <= reach[box])
+        first_child = np.cumsum(level.children) - level.children
+        box, node = _expand(box[stays], first_child[node[stays]], level.children[node[stays]])
+    return box, node
+
+
+def _along_wider_axis(
+    at: np.ndarray, size: np.ndarray, least: np.ndarray, greatest: np.ndarray
+) -> np.ndarray:
+    """An order that sorts each node's points along its wider side. Rounding costs only speed."""
+    node = np.repeat(np.arange(len(size)), size)
+    sides = greatest - least
+    offset = np.choose(sides.argmax(axis=0)[node], at - least.take(node, 1))
+    width = np.maximum(sides.max(axis=0), np.finfo(float).tiny)
+    return np.argsort(2 * node + offset / width[node])
 
 
 def _expand(owner: np.ndarray, first: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -25,7 +25,7 @@ AXES = {"y": "latitude", "x": "longitude"}
 EDGES = ["y_min", "y_max", "x_min", "x_max"]
 
 # The most points of one tile that a task holds in memory.
-TILE_ROWS = 100_000
+TILE_ROWS = 250_000
 
 _BOXES_PER_TILE_SIDE = 4
 _ROWS_PER_CALL = 50_000
