@@ -50,8 +50,9 @@ class LiveListings:
     ):
         self.warehouse = warehouse
         self._views = list(views)
-        needed = {*columns, *(name for view in views for name in view.columns)}
-        self._columns = [name for name in LISTING_ATTRIBUTES if name in needed]
+        viewed = {name for view in views for name in view.columns}
+        self._viewed = [name for name in LISTING_ATTRIBUTES if name in viewed]
+        self._columns = [name for name in LISTING_ATTRIBUTES if name in viewed or name in columns]
 
     def create(self, listings: DataFrame) -> Release:
         """Publish a starting state, in place of whatever the destination held."""
@@ -74,9 +75,9 @@ class LiveListings:
         """Apply updates to a draft that the caller will publish."""
         values = [f"IF(removed, NULL, {name}) AS {name}" for name in self._columns]
         versions = updates.selectExpr("update_id", "changed_at", "removed", "id", *values)
-        replaced = keep_newest(draft, VERSION_TABLE, versions, VERSION)
-        signed = new_and_old(["removed", "id", *self._columns], "old.")
-        changes = replaced.select(signed).where("NOT removed")
+        seen = ["removed", "id", *self._viewed]
+        replaced = keep_newest(draft, VERSION_TABLE, versions, VERSION, old_columns=seen)
+        changes = replaced.select(new_and_old(seen, "old.")).where("NOT removed")
         refreshes = (partial(view.refresh, draft, changes) for view in self._views)
         run_together(self.warehouse.spark, *refreshes)
 
@@ -86,19 +87,23 @@ def current_listings(release: Release) -> DataFrame:
     return release.read(VERSION_TABLE).where("NOT removed").drop(*VERSION, "removed")
 
 
-def keep_newest(draft: Draft, table: str, rows: DataFrame, version: Sequence[str]) -> DataFrame:
+def keep_newest(
+    draft: Draft,
+    table: str,
+    rows: DataFrame,
+    version: Sequence[str],
+    old_columns: Sequence[str] = (),
+) -> DataFrame:
     """Upsert by `id` the rows whose version is newer than the stored one.
 
-    They are returned, each with the row that it replaced as `old`.
+    They are returned, each with the `old_columns` of the row that it replaced in a struct `old`.
+    Of the stored table, only those columns, the id and the version are read.
     """
-    stored = draft.read_keys(table, rows, ["id"])
+    old = F.struct(*version, *old_columns).alias("old")
+    stored = draft.read_keys(table, rows, ["id"]).select("id", old)
     is_newer = F.struct(*version) > F.struct(*(F.col(f"old.{name}") for name in version))
-    newer = (
-        latest(rows, ["id"], version)
-        .join(stored.select("id", F.struct("*").alias("old")), "id", "left")
-        .where(F.isnull("old") | is_newer)
-    )
-    return draft.upsert(table, newer, ["id"])
+    newer = latest(rows, ["id"], version).join(stored, "id", "left")
+    return draft.upsert(table, newer.where(F.isnull("old") | is_newer), ["id"])
 
 
 def new_and_old(columns: Sequence[str], old_prefix: str) -> Column:

@@ -166,16 +166,15 @@ def publish_model(listings: DataFrame, warehouse: Warehouse, strict: bool = Fals
     """Replace the model at a destination, if its keys hold.
 
     Listings without a host and hosts with several names are listed beside the model. With `strict`
-    they raise `HostKeyError` instead: the list goes to `refusals(...)` and the model stays as it
-    is.
+    they raise `HostKeyError` instead: the list goes to `refusals(...)` and the model is unchanged.
     """
     draft = warehouse.replace()
-    violations = draft.write(HOST_VIOLATION_TABLE, host_violations(listings))
-    if strict and not violations.isEmpty():
-        refusals(warehouse).replace_with({HOST_VIOLATION_TABLE: violations})
-        without_host = F.zeroifnull(F.sum(F.when(F.isnull("host_id"), F.col("listing_count"))))
-        raise HostKeyError(*violations.agg(without_host, F.count("host_id")).first())
-    write_model(draft, listings)
+    list_violations = partial(draft.write, HOST_VIOLATION_TABLE, host_violations(listings))
+    if strict:
+        _refuse_unless_empty(list_violations(), warehouse)
+        write_model(draft, listings)
+    else:
+        run_together(warehouse.spark, list_violations, partial(write_model, draft, listings))
     require_keys(draft)
     return draft.publish()
 
@@ -206,3 +205,11 @@ def extend_dimensions(listings: DataFrame, warehouse: Warehouse) -> Release:
     add_members(draft, listings)
     require_keys(draft)
     return draft.publish()
+
+
+def _refuse_unless_empty(violations: DataFrame, warehouse: Warehouse) -> None:
+    without_host = F.zeroifnull(F.sum(F.when(F.isnull("host_id"), F.col("listing_count"))))
+    null_host_rows, conflicting_hosts = violations.agg(without_host, F.count("host_id")).first()
+    if null_host_rows or conflicting_hosts:
+        refusals(warehouse).replace_with({HOST_VIOLATION_TABLE: violations})
+        raise HostKeyError(null_host_rows, conflicting_hosts)

@@ -67,10 +67,11 @@ def csv_folder_blocks(
     small, others = _files_by_size(spark, folder, "*.csv", block_bytes)
     others = materialise(others)
     large, empty = others.where("length > 0"), others.where("length = 0")
-    whole = stack(small, empty.withColumn("content", F.lit(b""))).withColumn("block_no", F.lit(0))
-    return stack(whole, _split_large_files(large, block_bytes)).select(
-        "source", "block_no", F.try_validate_utf8(F.col("content").cast("string")).alias("text")
-    )
+    blocks = stack(small, empty.withColumn("content", F.lit(b""))).withColumn("block_no", F.lit(0))
+    if not large.isEmpty():
+        blocks = stack(blocks, _split_large_files(large, block_bytes))
+    text = F.try_validate_utf8(F.col("content").cast("string"))
+    return blocks.select("source", F.col("block_no").cast("bigint"), text.alias("text"))
 
 
 def _files_by_size(

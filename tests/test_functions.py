@@ -28,9 +28,7 @@ def test_indexes_are_null_without_a_finite_value_and_saturate_on_huge_ones(spark
 
 
 def test_rescale_and_clamp_keep_nulls_and_survive_an_empty_range(spark):
-    rows = [
-        (5.0, 0.0, 10.0), (3.0, 3.0, 3.0), (None, 3.0, 3.0), (None, 0.0, 1.0), (20.0, 0.0, 10.0)
-    ]
+    rows = [(5, 0, 10), (3, 3, 3), (None, 3, 3), (None, 0, 1), (20, 0, 10)]
     arguments = [F.col(name) for name in "abc"]
     table = rows_frame(spark, rows, "a double, b double, c double")
     result = table.select(numbers.rescale(*arguments, 1, 10), numbers.clamp(*arguments))

@@ -30,7 +30,7 @@ def results(request, spark, odd_data):
     selected = [
         item.callspec.params["name"] for item in request.session.items if item.path == request.path
     ]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {
         name: pool.submit(lambda query: query(spark, odd_data).toArrow(), QUERIES[name])
         for name in selected
