@@ -75,37 +75,30 @@ class LiveListings:
         """Apply updates to a draft that the caller will publish."""
         values = [f"IF(removed, NULL, {name}) AS {name}" for name in self._columns]
         versions = updates.selectExpr("update_id", "changed_at", "removed", "id", *values)
-        seen = ["removed", "id", *self._viewed]
-        replaced = keep_newest(draft, VERSION_TABLE, versions, VERSION, old_columns=seen)
-        changes = replaced.select(new_and_old(seen, "old.")).where("NOT removed")
+        if not self._views:
+            draft.upsert_if_newer(VERSION_TABLE, versions, ["id"], VERSION)
+            return
+        changes = self._exchange(draft, versions)
         refreshes = (partial(view.refresh, draft, changes) for view in self._views)
         run_together(self.warehouse.spark, *refreshes)
 
+    def _exchange(self, draft: Draft, versions: DataFrame) -> DataFrame:
+        """Store the versions that take effect, and return them and those they replace, signed."""
+        viewed = ["removed", "id", *self._viewed]
+        stored = draft.read_keys(VERSION_TABLE, versions, ["id"]).select(
+            "id", F.struct(*VERSION).alias("old_version"), F.struct(*viewed).alias("old")
+        )
+        is_newer = F.isnull("old") | (F.struct(*VERSION) > F.col("old_version"))
+        newer = latest(versions, ["id"], VERSION).join(stored, "id", "left").where(is_newer)
+        exchanged = draft.upsert(VERSION_TABLE, newer.drop("old_version"), ["id"])
+        return exchanged.select(new_and_old(viewed, "old.")).where("NOT removed")
+
 
 def current_listings(release: Release) -> DataFrame:
     """The listings that exist in a release of `LiveListings`."""
     return release.read(VERSION_TABLE).where("NOT removed").drop(*VERSION, "removed")
 
 
-def keep_newest(
-    draft: Draft,
-    table: str,
-    rows: DataFrame,
-    version: Sequence[str],
-    old_columns: Sequence[str] = (),
-) -> DataFrame:
-    """Upsert by `id` the rows whose version is newer than the stored one.
-
-    They are returned, each with the `old_columns` of the row that it replaced in a struct `old`.
-    Of the stored table, only those columns, the id and the version are read.
-    """
-    old = F.struct(*version, *old_columns).alias("old")
-    stored = draft.read_keys(table, rows, ["id"]).select("id", old)
-    is_newer = F.struct(*version) > F.struct(*(F.col(f"old.{name}") for name in version))
-    newer = latest(rows, ["id"], version).join(stored, "id", "left")
-    return draft.upsert(table, newer.where(F.isnull("old") | is_newer), ["id"])
-
-
 def new_and_old(columns: Sequence[str], old_prefix: str) -> Column:
     """A generator of a row's new values with `sign` 1, and of its old ones with `sign` -1."""
     new, old = ", ".join(columns), ", ".join(f"{old_prefix}{name} AS {name}" for name in columns)

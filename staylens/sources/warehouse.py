@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from staylens.operators.joins import drop_matching, sift
+from staylens.operators.joins import drop_matching, keep_matching, sift, stack
 from staylens.operators.ordering import latest
 from staylens.session import run_together
 from staylens.sources.folders import Folder
@@ -33,13 +33,17 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A manifest's entry for one table: its first rows, and the changes made to them since."""
+    """A manifest's entry for one table: its first rows, and the changes made to them since.
+
+    Of the rows with one `key`, the one with the greatest `version` counts, and then the last one.
+    """
 
     schema: dict[str, Any]
     folder: str
     attempt: int
     change_folders: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
+    version: list[str] = field(default_factory=list)
     revision: int = 0
 
 
@@ -60,9 +64,12 @@ class Release:
         schema = StructType.fromJson(table.schema)
         if not table.key:
             return self._scan(schema, [table.folder, *table.change_folders])
-        changes = self._versions(table, table.change_folders)
-        unchanged = drop_matching(self._scan(schema, [table.folder]), changes, table.key)
-        return unchanged.unionByName(_surviving(changes, table.key))
+        first = self._scan(schema, [table.folder])
+        changes = self._marked(table, table.change_folders)
+        unchanged = drop_matching(first, changes, table.key)
+        if table.version:
+            changes = stack(changes, keep_matching(first, changes, table.key))
+        return stack(unchanged, _surviving(changes, table))
 
     def read_keys(self, name: str, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows of a table whose `key` is in `wanted`, and a few more. Only they are shuffled.
@@ -72,8 +79,8 @@ class Release:
         table = self._table(name)
         if not table.key:
             return sift(self.read(name), wanted, key)
-        versions = self._versions(table, [table.folder, *table.change_folders])
-        return _surviving(sift(versions, wanted, key), table.key)
+        rows = self._marked(table, [table.folder, *table.change_folders])
+        return _surviving(sift(rows, wanted, key), table)
 
     def sql(self, query: str, **arguments: Any) -> DataFrame:
         """Run Spark SQL in which `{name}` is a table of this release and `:name` an argument."""
@@ -89,7 +96,7 @@ class Release:
             raise KeyError(f"there is no table {name} at {self.warehouse.path}")
         return self.tables[name]
 
-    def _versions(self, table: StoredTable, folders: Sequence[str]) -> DataFrame:
+    def _marked(self, table: StoredTable, folders: Sequence[str]) -> DataFrame:
         """Rows with their markers. A table's first rows have null ones: oldest, and not deleted."""
         schema = StructType.fromJson(table.schema).add(_REVISION, "long").add(_DELETED, "boolean")
         return self._scan(schema, folders)
@@ -149,6 +156,18 @@ class Draft(Release):
             self._fold(name)
         return self._scan(changes.schema, [folder])
 
+    def upsert_if_newer(
+        self, name: str, rows: DataFrame, key: Sequence[str], version: Sequence[str]
+    ) -> None:
+        """Insert rows, or let them replace those whose `version` columns are not greater.
+
+        The stored rows are not read: which row counts is decided when the table is read or folded.
+        """
+        if name not in self.tables:
+            self.write(name, rows.limit(0))
+        self.tables[name] = replace(self.tables[name], version=list(version))
+        self.upsert(name, latest(rows, key, version), key)
+
     def attach(self, name: str) -> str:
         """A new path for the caller to write an attachment to, in place of any of that name."""
         self.attachments[name] = self._new_folder(name)
@@ -177,9 +196,9 @@ class Draft(Release):
         if sum(map(root.size, table.change_folders)) >= root.size(table.folder):
             self.write(name, self.read(name))
             return
-        changes = self._versions(table, table.change_folders)
+        changes = self._marked(table, table.change_folders)
         if table.key:
-            changes = latest(changes, table.key, [_REVISION])
+            changes = _newest(changes, table)
         self.tables[name] = replace(table, change_folders=[self._store(name, changes)])
 
 
@@ -295,9 +314,12 @@ class Warehouse:
         rows.write.parquet(path)
 
 
-def _surviving(versions: DataFrame, key: Sequence[str]) -> DataFrame:
-    newest = latest(versions, key, [_REVISION])
-    return newest.where(f"{_DELETED} IS NOT TRUE").drop(_REVISION, _DELETED)
+def _newest(marked: DataFrame, table: StoredTable) -> DataFrame:
+    return latest(marked, table.key, [*table.version, _REVISION])
+
+
+def _surviving(marked: DataFrame, table: StoredTable) -> DataFrame:
+    return _newest(marked, table).where(f"{_DELETED} IS NOT TRUE").drop(_REVISION, _DELETED)
 
 
 def _numbered_file(number: int) -> str:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from staylens.plans.incremental import LiveListings, keep_newest
+from staylens.plans.incremental import LiveListings
 from staylens.plans.ingest import RAW_TABLE, REJECTED_TABLE, archive_records, load_whole_deliveries
 from staylens.schema import LISTING_COLUMNS, LISTING_TYPES
 from staylens.sources.tables import empty_table
@@ -36,7 +36,7 @@ def follow_archives(archives: DataFrame, warehouse: Warehouse) -> DataStreamWrit
         load = load_whole_deliveries(archive_records(batch))
         archive_id = F.col("source").cast("bigint").alias("archive_id")
         listings = load.listings.select(archive_id, *LISTING_COLUMNS)
-        keep_newest(draft, RAW_TABLE, listings, ["archive_id"])
+        draft.upsert_if_newer(RAW_TABLE, listings, ["id"], version=["archive_id"])
         draft.upsert(REJECTED_TABLE, load.rejected, ["source"])
 
     return publishing_writer(archives, warehouse, load_batch)

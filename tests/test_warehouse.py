@@ -70,6 +70,21 @@ def test_upserts_behave_like_a_dictionary_across_folds(spark, warehouse, monkeyp
     assert (release.tables["table"].folder == first_folder) == (size == 3000)
 
 
+@pytest.mark.parametrize("size", [3, 3000], ids=["table rewritten", "changes combined"])
+def test_the_greatest_version_wins_whenever_it_arrives(spark, warehouse, monkeypatch, size):
+    monkeypatch.setattr(warehouse_module, "MOST_CHANGE_FOLDERS", 2)
+    chance, schema = random.Random(size), "key int, version int"
+    expected = dict.fromkeys(range(size), 50)
+    warehouse.publish_table("table", rows_frame(spark, expected.items(), schema).coalesce(1))
+    for _ in range(4):
+        rows = [(chance.randrange(6), chance.randrange(100)) for _ in range(6)]
+        draft = warehouse.amend()
+        draft.upsert_if_newer("table", rows_frame(spark, rows, schema), ["key"], ["version"])
+        for key, version in rows:
+            expected[key] = max(version, expected.get(key, 0))
+        assert_same_rows(draft.publish().read("table"), expected.items())
+
+
 def test_the_later_of_two_upserts_in_one_draft_wins(spark, warehouse):
     draft = warehouse.amend()
     for value in ("b", "c", "a"):
