@@ -30,6 +30,9 @@ BLOCK_SCHEMA = "source string, block_no bigint, text string"
 # About how much text a block holds. Files up to this size are read whole by Spark itself.
 BLOCK_BYTES = 4 << 20
 
+# An unclosed quote makes one record of all that follows. One this long is taken as damage.
+LONGEST_RECORD_BYTES = 256 << 20
+
 # Spark gives a task only a few dozen files, however small they are.
 _SMALL_FILES_PER_TASK = 256
 
@@ -140,10 +143,8 @@ def _split_large_files(files: DataFrame, block_bytes: int) -> DataFrame:
         for batch in batches:
             for part in batch.to_pylist():
                 content = _read_range(part["path"], part["start"], block_bytes, part["quotes"])
-                number = part["start"] // block_bytes
-                yield pa.record_batch(
-                    {"source": [part["source"]], "block_no": [number], "content": [content]}
-                )
+                place = {"source": [part["source"]], "block_no": [part["start"] // block_bytes]}
+                yield pa.record_batch(place | {"content": pa.array([content], pa.binary())})
 
     before = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(block_bytes))
@@ -159,26 +160,31 @@ def _split_large_files(files: DataFrame, block_bytes: int) -> DataFrame:
     )
 
 
-def _read_range(path: str, start: int, length: int, quotes_before: int) -> bytes:
+def _read_range(path: str, start: int, length: int, quotes_before: int) -> bytes | None:
     """The bytes between the first record end from `start` on and the first past the range."""
     with io.BufferedReader(open_file(path)) as file:
         file.seek(start)
-        skipped = _rest_of_record(file, quotes_before) if start else b""
-        if len(skipped) > length:
-            return b""
-        head = file.read(length - len(skipped))
-        return head + _rest_of_record(file, head.count(b'"'))
+        try:
+            skipped = _rest_of_record(file, quotes_before) if start else b""
+            if len(skipped) > length:
+                return b""
+            head = file.read(length - len(skipped))
+            return head + _rest_of_record(file, head.count(b'"'))
+        except OverflowError:
+            return None
 
 
 def _rest_of_record(stream: BinaryIO, quotes_so_far: int) -> bytes:
     """Read through the next line break that is not inside quotes."""
-    lines = []
-    for line in stream:
-        lines.append(line)
+    rest = bytearray()
+    while line := stream.readline(LONGEST_RECORD_BYTES):
+        rest += line
         quotes_so_far += line.count(b'"')
+        if len(rest) >= LONGEST_RECORD_BYTES:
+            raise OverflowError("a record does not end")
         if quotes_so_far % 2 == 0:
             break
-    return b"".join(lines)
+    return bytes(rest)
 
 
 def _batched(blocks: Iterable[tuple[str, int, str | None]], limit: int) -> Iterator[pa.RecordBatch]:

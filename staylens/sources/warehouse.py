@@ -191,15 +191,19 @@ class Draft(Release):
         return folder
 
     def _fold(self, name: str) -> None:
-        """Combine the changes, and rewrite the table itself only once they outweigh it."""
-        table, root = self.tables[name], self.warehouse.root
-        if sum(map(root.size, table.change_folders)) >= root.size(table.folder):
+        """Combine the newest folders. An older one is rewritten only once they outweigh it."""
+        table = self.tables[name]
+        folders = [table.folder, *table.change_folders]
+        sizes = list(map(self.warehouse.root.size, folders))
+        kept = len(folders) - 2
+        while kept and sizes[kept - 1] <= sum(sizes[kept:]):
+            kept -= 1
+        if not kept:
             self.write(name, self.read(name))
             return
-        changes = self._marked(table, table.change_folders)
-        if table.key:
-            changes = _newest(changes, table)
-        self.tables[name] = replace(table, change_folders=[self._store(name, changes)])
+        changes = self._marked(table, folders[kept:])
+        combined = self._store(name, _newest(changes, table) if table.key else changes)
+        self.tables[name] = replace(table, change_folders=[*folders[1:kept], combined])
 
 
 class ResumableDraft(Draft):

@@ -4,6 +4,8 @@ import csv
 from pathlib import Path
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from staylens.plans import ingest
 from staylens.queries import loading, storage, streams
@@ -12,7 +14,7 @@ from staylens.sources import blocks, exports
 from staylens.sources.blobs import locate
 from tests import odd_rows, plain_exports
 from tests.compare import assert_same_rows
-from tests.samples import export, frame, listing, read_rows, zipped
+from tests.samples import export, frame, listing, read_rows, rows_frame, zipped
 
 LOADABLE = ("ok", "bad_host")
 
@@ -101,6 +103,18 @@ def test_scan_infers_the_narrowest_type_of_each_files_columns(spark, odd_data):
     assert_same_rows(storage.csv_scan(spark, odd_data), expected)
 
 
+FIELDS = st.lists(st.text('a ,"\\\r\n\N{HOUSE BUILDING}', max_size=6), min_size=1, max_size=18)
+
+
+@settings(max_examples=12, deadline=None, database=None)
+@given(st.lists(FIELDS, min_size=20), st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
+def test_any_written_fields_are_read_back(spark, records, quoting):
+    text = export(records, lineterminator="\r\n", quoting=quoting)
+    split = exports.split_records(rows_frame(spark, [("file", 0, text)], blocks.BLOCK_SCHEMA))
+    read = split.where("kind = 'record'").select("field_count", *LISTING_COLUMNS)
+    assert_same_rows(read, [[len(fields), *fields, *[None] * 16][:17] for fields in records])
+
+
 @pytest.mark.parametrize("block_bytes", [37, 1000])
 @pytest.mark.parametrize("suffix", ["csv", "zip"])
 def test_a_large_file_is_cut_only_between_records(spark, tmp_path, suffix, block_bytes):
@@ -127,6 +141,16 @@ def test_damage_late_in_a_large_archive_rejects_all_of_it(spark, tmp_path):
     assert_same_rows(load.rejected.select("status"), [("unreadable",)] * 2)
 
 
+@pytest.mark.parametrize("suffix", ["csv", "zip"])
+def test_an_unclosed_quote_rejects_a_large_file(spark, tmp_path, monkeypatch, suffix):
+    monkeypatch.setattr(blocks, "LONGEST_RECORD_BYTES", 2000)
+    text = export([listing(number) for number in range(100)]).replace("Loft", '"Loft', 1)
+    (tmp_path / f"1.{suffix}").write_bytes(zipped(text) if suffix == "zip" else text.encode())
+    reader = blocks.zip_folder_blocks if suffix == "zip" else blocks.csv_folder_blocks
+    records = ingest.type_records(exports.split_records(reader(spark, str(tmp_path), 1000)))
+    assert_same_rows(ingest.audit(records).select("status"), [("unreadable",)])
+
+
 def test_an_export_has_a_header_in_every_file_and_replaces_the_last(spark, warehouse):
     exports.write_export(frame(spark, [listing(99)]), warehouse)
     listings = frame(spark, [listing(1, name='a "b",\nc\\', price=None), listing(2), listing(3)])

@@ -85,6 +85,17 @@ def test_the_greatest_version_wins_whenever_it_arrives(spark, warehouse, monkeyp
         assert_same_rows(draft.publish().read("table"), expected.items())
 
 
+def test_small_changes_are_folded_without_rewriting_a_large_one(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "MOST_CHANGE_FOLDERS", 2)
+    draft = warehouse.amend()
+    draft.append("table", spark.range(10_000).coalesce(1))
+    [large] = draft.tables["table"].change_folders
+    for _ in range(3):
+        draft.append("table", spark.range(1).coalesce(1))
+    assert draft.tables["table"].change_folders[:-1] == [large]
+    assert draft.read("table").count() == 10_003
+
+
 def test_the_later_of_two_upserts_in_one_draft_wins(spark, warehouse):
     draft = warehouse.amend()
     for value in ("b", "c", "a"):
