@@ -1,14 +1,12 @@
 """The streaming jobs, backfilled from the stored logs.
 
-Each log is replayed in several deliveries, with a stop and a restart between them, and the table
-that the job has published by the end is returned.
+Each log is replayed in several batches, and the table that the job has published by the end is
+returned. A job that is stopped resumes from the checkpoint at its destination.
 """
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from staylens.plans import incremental, views
 from staylens.plans.ingest import RAW_TABLE
@@ -16,7 +14,6 @@ from staylens.queries import sql_fragments as sql
 from staylens.queries.inputs import all_listings, warehouse_at
 from staylens.queries.lookups import AVG_PRICE_LOOKUP_BATCH_SQL, AVG_PRICE_NEAR_POINTS_BATCH_SQL
 from staylens.schema import LISTING_ATTRIBUTES
-from staylens.sources.tables import read_table
 from staylens.streaming import requests
 from staylens.streaming.inbox import replay
 from staylens.streaming.listings import follow_archives, follow_updates
@@ -27,7 +24,7 @@ def stream_archive_ingest(
 ) -> DataFrame:
     """Keep the raw table current as zipped exports arrive."""
     warehouse = warehouse_at(spark, destination)
-    _backfill(spark, data_dir, ["listing_archives"], partial(follow_archives, warehouse=warehouse))
+    replay(spark, data_dir, ["listing_archives"], partial(follow_archives, warehouse=warehouse))
     return warehouse.read(RAW_TABLE)
 
 
@@ -43,7 +40,7 @@ def stream_listing_upsert(
 ) -> DataFrame:
     """Keep the latest version of every listing in the change feed, and a marker for a removal."""
     live = incremental.LiveListings(warehouse_at(spark, destination))
-    _backfill(spark, data_dir, ["listing_updates"], partial(follow_updates, live=live))
+    replay(spark, data_dir, ["listing_updates"], partial(follow_updates, live=live))
     return live.warehouse.read(incremental.VERSION_TABLE)
 
 
@@ -96,7 +93,7 @@ def stream_price_lookups(
     """Answer lookups by label as they arrive, once each."""
     warehouse, listings = warehouse_at(spark, destination), all_listings(spark, data_dir)
     job = partial(requests.answer_by_label, listings=listings, warehouse=warehouse)
-    _backfill(spark, data_dir, ["price_requests"], job)
+    replay(spark, data_dir, ["price_requests"], job)
     return warehouse.read(requests.ANSWER_TABLE)
 
 
@@ -112,7 +109,7 @@ def stream_point_lookups(
     """Answer lookups by location as they arrive, once each."""
     warehouse, listings = warehouse_at(spark, destination), all_listings(spark, data_dir)
     job = partial(requests.answer_by_location, listings=listings, warehouse=warehouse)
-    _backfill(spark, data_dir, ["point_requests"], job)
+    replay(spark, data_dir, ["point_requests"], job)
     return warehouse.read(requests.ANSWER_TABLE)
 
 
@@ -138,7 +135,7 @@ def stream_lookup_windows(
     """Count both kinds of lookup per hour, however late they arrive."""
     warehouse = warehouse_at(spark, destination)
     job = partial(requests.count_traffic, warehouse=warehouse)
-    _backfill(spark, data_dir, ["price_requests", "point_requests"], job)
+    replay(spark, data_dir, ["price_requests", "point_requests"], job)
     return warehouse.read(requests.TRAFFIC_TABLE)
 
 
@@ -147,11 +144,5 @@ def _maintained(
 ) -> DataFrame:
     live = incremental.LiveListings(warehouse_at(spark, destination), [view], columns=[])
     job = partial(follow_updates, live=live, start=all_listings(spark, data_dir))
-    _backfill(spark, data_dir, ["listing_updates"], job)
+    replay(spark, data_dir, ["listing_updates"], job)
     return view.read(live.warehouse.current())
-
-
-def _backfill(
-    spark: SparkSession, data_dir: str, logs: list[str], job: Callable[..., DataStreamWriter]
-) -> None:
-    replay({name: read_table(spark, data_dir, name) for name in logs}, job)

@@ -7,9 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from staylens.schema import INPUT_TABLES, ddl
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies, as one file or as a folder of files."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema, so that no job is spent on inferring it."""
-    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(table_path(data_dir, name))
 
 
 def empty_table(spark: SparkSession, types: Mapping[str, str]) -> DataFrame:

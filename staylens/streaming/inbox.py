@@ -1,18 +1,19 @@
 """Folders into which deliveries of Parquet files arrive, and replaying stored logs through them."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from staylens.schema import INPUT_TABLES, ddl
-from staylens.sources.folders import Folder
+from staylens.sources.folders import Folder, input_files
 from staylens.sources.scratch import scratch_folder
+from staylens.sources.tables import read_table, table_path
 from staylens.streaming.sink import catch_up
 
 
-def read_inbox(spark: SparkSession, folder: str, table: str, **options: str) -> DataFrame:
+def read_inbox(spark: SparkSession, folder: str, table: str, **options: str | int) -> DataFrame:
     """Stream `folder/<delivery>/*.parquet` with the schema of the named input table.
 
     `options` go to Spark's file source, for instance `maxBytesPerTrigger`.
@@ -22,14 +23,36 @@ def read_inbox(spark: SparkSession, folder: str, table: str, **options: str) ->
 
 
 def replay(
-    logs: Mapping[str, DataFrame], job: Callable[..., DataStreamWriter], deliveries: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    tables: Sequence[str],
+    job: Callable[..., DataStreamWriter],
+    deliveries: int = 3,
 ) -> None:
-    """Backfill a streaming job from stored input tables, given by name.
+    """Backfill a streaming job, which takes one stream per table, from stored input tables.
 
-    `job` takes one stream per log. Every row arrives once, in one of several deliveries and in no
-    particular order. The job stops after each delivery and resumes from its checkpoint.
+    Every row arrives once, in one of several batches and in no particular order. Tables of enough
+    files are streamed where they lie.
     """
-    spark = next(iter(logs.values())).sparkSession
+    logs = {table: read_table(spark, data_dir, table) for table in tables}
+    files_per_batch = {table: len(input_files(log)) // deliveries for table, log in logs.items()}
+    if not all(files_per_batch.values()):
+        _deliver_in_parts(spark, logs, job, deliveries)
+        return
+    streams = (
+        read_inbox(spark, table_path(data_dir, table), table, maxFilesPerTrigger=files)
+        for table, files in files_per_batch.items()
+    )
+    catch_up(job(*streams))
+
+
+def _deliver_in_parts(
+    spark: SparkSession,
+    logs: Mapping[str, DataFrame],
+    job: Callable[..., DataStreamWriter],
+    deliveries: int,
+) -> None:
+    """Divide logs into deliveries. The job stops after each and resumes from its checkpoint."""
     root = scratch_folder(spark)
     for table, log in logs.items():
         delivery = F.pmod(F.xxhash64(log.columns[0]), deliveries)

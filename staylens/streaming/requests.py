@@ -3,8 +3,9 @@
 No request is too late to count, so there are no watermarks: a copy must be recognised at any age.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -51,8 +52,7 @@ def count_traffic(requests: DataFrame, probes: DataFrame, warehouse: Warehouse)
     by_label = requests.select(lookups.request_shape().alias("shape"), "request_id", "requested_at")
     by_location = probes.select(F.lit("point"), "probe_id", "requested_at")
     counts = (
-        by_label.union(by_location)
-        .dropna(subset="requested_at")
+        _without_close_copies(by_label.union(by_location).dropna(subset="requested_at"))
         .dropDuplicates(["shape", "request_id"])
         .groupBy(F.window("requested_at", "1 hour"), "shape")
         .agg(F.count("*").alias("request_count"))
@@ -66,6 +66,17 @@ def count_traffic(requests: DataFrame, probes: DataFrame, warehouse: Warehouse)
     return publishing_writer(counts, warehouse, store).outputMode("update")
 
 
+def _without_close_copies(stream: DataFrame) -> DataFrame:
+    """Drop copies within each Arrow batch, as a streaming `dropDuplicates` shuffles them all."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct, stream.schema)
+
+
 def _answer_once(
     requests: DataFrame, key: str, answer: Callable[[DataFrame], DataFrame], warehouse: Warehouse
 ) -> DataStreamWriter:

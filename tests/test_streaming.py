@@ -9,12 +9,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from staylens.plans import incremental, model, views
+from staylens.queries import streams
+from staylens.schema import INPUT_TABLES
+from staylens.sources.tables import read_table, table_path
 from staylens.sources.warehouse import Draft
 from staylens.streaming import requests
 from staylens.streaming.inbox import read_inbox
 from staylens.streaming.listings import follow_updates
 from staylens.streaming.sink import catch_up
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.samples import arrow_table, eight_listings, frame, listing, on_day, update
 
 
@@ -179,3 +182,14 @@ def test_a_late_request_corrects_its_hour_and_a_late_copy_does_not(spark, tmp_pa
     counts = [(0, "neighbourhood", 2), (1 / 24, "point", 1), (300, "neither", 1)]
     expected = [(int(on_day(day).timestamp()) * 10**6, *rest) for day, *rest in counts]
     assert_same_rows(warehouse.read(requests.TRAFFIC_TABLE), expected)
+
+
+def test_logs_of_many_files_are_streamed_where_they_lie(spark, odd_data, tmp_path, warehouse):
+    data_dir = str(tmp_path / "tables")
+    for name in INPUT_TABLES:
+        read_table(spark, odd_data, name).repartition(3).write.parquet(table_path(data_dir, name))
+    for _ in range(2):
+        counts = streams.stream_lookup_windows(spark, data_dir, warehouse.path)
+        assert_matches_sql(counts, streams.STREAM_LOOKUP_WINDOWS_SQL, data_dir)
+        # The empty table and three batches; the second run finds nothing new.
+        assert warehouse.current().number == 4
