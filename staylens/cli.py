@@ -21,11 +21,16 @@ from staylens.streaming.inbox import read_inbox
 from staylens.streaming.listings import follow_updates
 from staylens.streaming.sink import catch_up
 
+# The modules of `staylens.queries` that hold shared helpers rather than jobs.
+_HELPER_MODULES = {"inputs", "sql_fragments"}
+
 
 def available_queries() -> dict[str, Callable[..., DataFrame]]:
     """The functions of `staylens.queries` that take `(spark, data_dir)`, by name."""
     found = {}
     for entry in pkgutil.iter_modules(queries.__path__):
+        if entry.name in _HELPER_MODULES:
+            continue
         module = importlib.import_module(f"{queries.__name__}.{entry.name}")
         for name, function in inspect.getmembers(module, inspect.isfunction):
             signature = inspect.signature(function)
