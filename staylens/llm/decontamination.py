@@ -39,7 +39,7 @@ MIN_ITEM_WORDS = WIDTHS[0] + STRIDE
 MIN_LINE_WORDS = WIDTHS[1] + STRIDE
 
 # Chinese and Japanese are written without spaces, so each of their characters is a word.
-_UNSPACED = r"぀-ヿ㐀-鿿"
+_UNSPACED = r"\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
 _WORD = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+|[{_UNSPACED}]"
 
 

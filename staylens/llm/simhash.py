@@ -25,11 +25,12 @@ def window_fingerprints(rows: DataFrame, widths: Sequence[int], stride: int) ->
     last_start = f"greatest(size(features) - {widths[0]}, 0)"
     rows = rows.withColumn("start", F.expr(f"explode(sequence(0, {last_start}, {stride}))"))
     circuit = _Circuit()
-    window = circuit.wire(f"slice(features, start + 1, {widths[-1]})")
     digits, fingerprints = [], []
     for narrower, width in zip([0, *widths], widths):
-        votes = [f"coalesce(get({window}, {place}), 0L)" for place in range(narrower, width)]
-        digits = circuit.add([circuit.wire(vote, window) for vote in votes], digits, width)
+        # An adder repeats these, so Spark moves each into a method of its own. That keeps the loop
+        # over windows under the 8,000 bytes that the JVM is willing to compile.
+        votes = [f"coalesce(get(features, start + {i}), 0L)" for i in range(narrower, width)]
+        digits = circuit.add(votes, digits, width)
         fingerprints.append(_at_least(digits, width // 2 + 1))
     choices = ", ".join(f"{width}, {bits}" for width, bits in zip(widths, fingerprints))
     return (
@@ -66,9 +67,9 @@ class _Circuit:
         self._layers: dict[int, list[str]] = defaultdict(list)
 
     def wire(self, expression: str, *inputs: str) -> str:
-        """Name an expression of the wires `inputs`."""
+        """Name an expression of `inputs`, which are wires or expressions of the given columns."""
         name = f"wire_{len(self._depth)}"
-        self._depth[name] = max((self._depth[wire] + 1 for wire in inputs), default=0)
+        self._depth[name] = 1 + max(self._depth.get(wire, 0) for wire in inputs)
         self._layers[self._depth[name]].append(f"{expression} AS {name}")
         return name
 
