@@ -1,9 +1,9 @@
 """Connected components by repeated contraction.
 
 Each task merges the nodes that its own edges connect. What the tasks disagree on is a smaller
-graph, which is solved in the same way. Representatives are chosen in a pseudo-random order, so the
-graph is expected to shrink by a constant factor each time, even if it is one long chain (Bögeholz,
-Brand and Todor, "In-database connected component analysis", 2020).
+graph, which is solved in the same way until it fits one chunk. Representatives are chosen in a
+pseudo-random order, so the graph is expected to shrink by a constant factor each time, even if it
+is one long chain (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
 """
 
 from collections.abc import Iterator
@@ -30,22 +30,16 @@ def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
     close together similar numbers.
     """
     contractions = []
-    while True:
-        merged = _merge_in_tasks(edges, seed=len(contractions), limit=edges_in_memory)
-        chosen = merged.groupBy("node").agg(
-            F.min("root").alias("component"), F.max("root").alias("_other_root")
-        )
-        contractions.append(chosen.drop("_other_root"))
-        disputed = chosen.where(F.col("component") != F.col("_other_root"))
-        if disputed.isEmpty():
-            break
+    while (edges := materialise(edges)).count() > edges_in_memory:
+        merged = _merge_in_tasks(_by_node(edges), seed=len(contractions), limit=edges_in_memory)
+        contractions.append(merged.groupBy("node").agg(F.min("root").alias("component")))
         edges = (
-            join_lookup(merged, disputed, ["node"])
+            join_lookup(merged, contractions[-1], ["node"])
             .where(F.col("root") != F.col("component"))
             .select(F.col("root").alias("node"), F.col("component").alias("other"))
             .distinct()
         )
-    components = contractions.pop()
+    components = _merge_in_tasks(edges.coalesce(1), 0, edges_in_memory).toDF("node", "component")
     for finer in reversed(contractions):
         coarser = components.toDF("component", "_coarser")
         components = join_lookup(finer, coarser, ["component"], "left").select(
@@ -54,12 +48,17 @@ def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
     return components
 
 
-def _merge_in_tasks(edges: DataFrame, seed: int, limit: int) -> DataFrame:
-    """Rows of `(node, root)`. A node has several if its edges fall into several chunks."""
+def _by_node(edges: DataFrame) -> DataFrame:
+    """Every edge in both directions, sorted so that a node's edges lie together."""
     node, other = F.col("node"), F.col("other")
     both_ways = edges.select(
         one_row_each({"node": node, "other": other}, {"node": other, "other": node})
     )
+    return both_ways.repartitionByRange("node", "other").sortWithinPartitions("node", "other")
+
+
+def _merge_in_tasks(edges: DataFrame, seed: int, limit: int) -> DataFrame:
+    """Rows of `(node, root)`. A node has several if its edges fall into several chunks."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, size = [], 0
@@ -72,11 +71,9 @@ def _merge_in_tasks(edges: DataFrame, seed: int, limit: int) -> DataFrame:
         if chunk:
             yield _roots(pa.Table.from_batches(chunk))
 
+    priorities = (F.xxhash64(end, F.lit(seed)) for end in ("node", "other"))
     return materialise(
-        both_ways.repartitionByRange("node", "other")
-        .sortWithinPartitions("node", "other")
-        .select("node", "other", F.xxhash64("node", F.lit(seed)), F.xxhash64("other", F.lit(seed)))
-        .mapInArrow(merge, "node bigint, root bigint")
+        edges.select("node", "other", *priorities).mapInArrow(merge, "node bigint, root bigint")
     )
 
 
