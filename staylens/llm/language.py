@@ -100,7 +100,8 @@ class _Spectra:
     @classmethod
     def of(cls, texts: pa.StringArray) -> Self:
         """Texts are put in lower case and between spaces. Control characters count as spaces."""
-        spaced = pc.binary_join_element_wise(" ", pc.utf8_lower(texts), " " * LONGEST_GRAM, "")
+        margin = " " * LONGEST_GRAM
+        spaced = pc.binary_join_element_wise(margin, pc.utf8_lower(texts), margin, "")
         points = np.frombuffer(raw_bytes(spaced)[0].tobytes().decode().encode("utf-32-le"), "<u4")
         points = np.maximum(points, ord(" "))
         firsts = np.arange(len(texts) + 1, dtype=np.uint32) << _GRAM_BITS
@@ -127,7 +128,7 @@ class _Spectra:
         return np.repeat(np.arange(len(self.sizes)), self.sizes)
 
     def times(self, grams: np.ndarray, rows_at: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-        """The presence matrix, with rows of length 1, times a matrix with a row for each of `grams`.
+        """The presence matrix, with rows of length 1, times one with a row for each of `grams`.
 
         Only the columns of the n-grams that occur are laid out, one block at a time.
         """
