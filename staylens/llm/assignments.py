@@ -35,7 +35,10 @@ _TERM = re.compile(
     """,
     re.ASCII | re.VERBOSE | re.DOTALL,
 )
-_JOINER = re.compile(r"""[ \t]*+\+\s*+|[ \t]++\.[ \t]++|(?<=["'])[ \t]++(?=["'][^:=\n]*+$)""", re.M)
+_JOINER = re.compile(
+    r"""[ \t]*+\+\s*+ | [ \t]++\.[ \t]++ | (?<=["'])[ \t]++(?=["'][^"'\n]*+["'](?![ \t]*[:=]))""",
+    re.VERBOSE,
+)
 _REFERENCE = re.compile(r"\$?\{([A-Za-z_][\w.-]*+)\}|\$([A-Za-z_]\w*+)", re.ASCII)
 
 
@@ -57,15 +60,17 @@ class Assignment(NamedTuple):
 def read_assignments(text: str) -> Iterator[Assignment]:
     """All assignments of constants, in order. A name means its latest value before that point."""
     constants: dict[str, Assignment] = {}
-    position = 0
+    position = lexed_until = 0
     while target := _TARGET.search(text, position):
         name, position = target[target.lastgroup], target.end()
         parts, cursor = [], position
         while term := _TERM.match(text, cursor):
             parts += _resolve(text, term, constants)
-            # A bare word may be the next target, as in `Note: password = ...`.
-            if term.lastgroup != "bare" or not _TARGET.match(text, term.start("bare")):
+            # A bare word is read once more if it may be the next target, as in `Note: pwd=...`.
+            is_new_word = term.lastgroup == "bare" and term.start() >= lexed_until
+            if not (is_new_word and _TARGET.match(text, term.start("bare"))):
                 position = term.end()
+            lexed_until = term.end()
             if not (joiner := _JOINER.match(text, term.end())):
                 break
             cursor = joiner.end()

@@ -2,8 +2,8 @@
 
 Three patterns give the *base* spans. Besides, each text is lexed into assignments, with constants
 followed from name to name. An assignment's score is the sensitivity of its target name times the
-plausibility of its value. If that is high enough, all literals that went into the value are reported,
-wherever they stand and whatever they were first called.
+plausibility of its value. If that is high enough, all literals that went into the value are
+reported, wherever they stand and whatever they were first called.
 """
 
 import math
@@ -52,6 +52,9 @@ _PLACEHOLDER = (
     r"|redacted|required|optional|undefined|password|secret|string|(?:process\.env|os\.environ).*)$"
 )
 
+# A span is reported whole, but this much of a value is plenty to judge its plausibility by.
+_SCORED_CHARS = 256
+
 _SPAN = [("start", pa.int32()), ("end", pa.int32())]
 _BASE_TYPE = pa.list_(pa.struct([*_SPAN, ("kind", pa.string())]))
 _ASSIGNMENT_TYPE = pa.list_(
@@ -169,7 +172,8 @@ def _lex_chunk(texts: pa.StringArray) -> pa.StructArray:
     for row, text in texts_with(_SENSITIVE_HINT):
         for name, literals, quoted in dict.fromkeys(read_assignments(text)):
             if re.search(_SENSITIVE_HINT, name):
-                value = "".join(text[start:end] for start, end in literals)
+                parts = (text[start : min(end, start + _SCORED_CHARS)] for start, end in literals)
+                value = "".join(parts)[:_SCORED_CHARS]
                 assignments[row].append((name, value, _entropy_bits(value), quoted, literals))
     return struct_of(
         base=pa.array(base, _BASE_TYPE), assignments=pa.array(assignments, _ASSIGNMENT_TYPE)
