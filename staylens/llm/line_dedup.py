@@ -3,7 +3,8 @@
 Lines are split at line feeds. A line's *key* is the line without ASCII white space at its ends and
 with A-Z in lower case; only a 128-bit hash of it is ever shuffled. The keys are dealt into shards.
 In each shard a minimal perfect hash gives every key a slot in two arrays, of fingerprints and of
-document counts. Documents probe these arrays, so no line is joined and no text is put together again.
+document counts. Documents probe these arrays, so no line is joined and no text is put together
+again.
 """
 
 from collections.abc import Callable, Iterator
@@ -120,9 +121,11 @@ def _probe_at_shards(docs: DataFrame, index: LineIndex, min_documents: int) -> D
         .withColumn("salt", F.hash(F.monotonically_increasing_id()))
     )
     loads = materialise(probes.groupBy("shard").agg(F.ceil(F.count("*") / SHARD_KEYS).alias("n")))
-    sliced = join_lookup(probes, loads, ["shard"]).withColumn("slice", F.pmod("salt", "n"))
-    copies = join_lookup(index.shards, loads, ["shard"]).withColumn(
-        "slice", F.explode(F.sequence(F.lit(0), F.col("n") - 1))
+    sliced = join_lookup(probes, loads, ["shard"]).selectExpr(
+        *KEY, "locator", "fingerprint", "shard", "pmod(salt, n) AS slice"
+    )
+    copies = join_lookup(index.shards, loads, ["shard"]).selectExpr(
+        *index.shards.columns, "explode(sequence(0, n - 1)) AS slice"
     )
 
     def frequent_only(asked: pa.Table, shard: pa.Table) -> pa.Table:
@@ -150,7 +153,7 @@ def _probe_at_shards(docs: DataFrame, index: LineIndex, min_documents: int) -> D
 
 @dataclass(frozen=True)
 class _Shard:
-    """A perfect hash and the two arrays that it indexes. Keys are rows of (locator, fingerprint)."""
+    """A perfect hash and the arrays that it indexes. Keys are rows of (locator, fingerprint)."""
 
     perfect_hash: PerfectHash
     fingerprints: np.ndarray
