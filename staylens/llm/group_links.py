@@ -7,10 +7,11 @@ large group of near copies is settled in this one pass. The rest is compared wit
 two blocks to a task, so that no link is lost.
 
 As the pivot is drawn at random, the expected work of that second pass is in proportion to the pairs
-that are not connected.
+that are not connected. Where those are very many, the caller can supply better groups instead.
 """
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import batched, groupby, pairwise
 from operator import itemgetter
 
@@ -19,20 +20,30 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.operators.joins import join_lookup
+from staylens.operators.joins import join_lookup, keep_matching
 from staylens.sources.scratch import materialise
 
 # Given the rows of a task's nodes: a test of one row number against several, with a flag for each.
 Comparer = Callable[[pa.RecordBatch], Callable[[int, np.ndarray], np.ndarray]]
 
+# Beyond this many blocks of loose nodes, new groups are cheaper than comparing block with block.
+MOST_LOOSE_BLOCKS = 8
+
 _TILE = ["group", "low", "high"]
 
 
-def spanning_links(members: DataFrame, details: DataFrame, comparer: Comparer) -> DataFrame:
+def spanning_links(
+    members: DataFrame,
+    details: DataFrame,
+    comparer: Comparer,
+    regroup: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Links `(node, other)` that connect whatever the test connects within any group.
 
     `members` has `group`, `node` and `load`, the share of a block that the node takes. It is read
-    twice. `details` has one row for each `node`, with the columns that `comparer` needs.
+    twice. `details` has one row for each `node`, with the columns that `comparer` needs. `regroup`
+    is given the nodes of the groups that stay too loose, and returns them as members of new groups,
+    in which all nodes that should be linked must meet.
     """
     node, load = F.col("node"), F.col("load")
     groups = members.groupBy("group").agg(
@@ -43,31 +54,47 @@ def spanning_links(members: DataFrame, details: DataFrame, comparer: Comparer) -
     blocks = F.when(node == F.col("pivot"), _all_below(F.col("blocks"))).otherwise(own_block)
     dealt = join_lookup(members, groups, ["group"]).withColumn("block", F.explode(blocks))
     alone = dealt.withColumns({"low": F.col("block"), "high": F.col("block")})
-    flooded = materialise(_flood_tiles(alone, details, comparer).where("root != node OR blocks > 1"))
+    flooded = _flood_tiles(alone, details, comparer)
+    flooded = materialise(flooded.where("root != node OR blocks > 1"))
     split = flooded.where("blocks > 1 AND (node != pivot OR block = 0)").selectExpr(
         "group", "node", "load", "root != pivot AS loose"
     )
-    links = flooded.select("node", "root")
-    if not split.where("loose").isEmpty():
-        links = links.union(_flood_tiles(_pair_blocks(split), details, comparer)["node", "root"])
-    return materialise(links.where("root != node").distinct().toDF("node", "other"))
+    links = [flooded.select("node", "root"), *_loose_links(split, details, comparer, regroup)]
+    return reduce(DataFrame.union, links).where("root != node").distinct().toDF("node", "other")
 
 
-def _pair_blocks(split: DataFrame) -> DataFrame:
-    """Send each block of loose nodes to a tile with every block of its group, itself included."""
-    loose, load, block = F.col("loose"), F.col("load"), F.col("block")
+def _loose_links(
+    split: DataFrame,
+    details: DataFrame,
+    comparer: Comparer,
+    regroup: Callable[[DataFrame], DataFrame] | None,
+) -> Iterator[DataFrame]:
+    """The links of the nodes that their pivot did not reach, in groups of several blocks."""
     sizes = split.groupBy("group").agg(
-        F.ceil(F.sum(F.when(loose, load))).alias("loose_blocks"),
-        F.ceil(F.sum(F.when(~loose, load))).alias("settled_blocks"),
+        F.expr("ceil(sum(IF(loose, load, 0))) AS loose_blocks"),
+        F.expr("ceil(sum(IF(loose, 0, load))) AS settled_blocks"),
     )
-    loose_blocks = F.col("loose_blocks")
-    own = F.when(loose, _dealt_to(loose_blocks)).otherwise(loose_blocks + _dealt_to("settled_blocks"))
+    sizes = sizes.where("loose_blocks > 0")
+    too_loose = (F.col("loose_blocks") > MOST_LOOSE_BLOCKS) & F.lit(regroup is not None)
+    any_paired, any_regrouped = sizes.agg(F.bool_or(~too_loose), F.bool_or(too_loose)).first()
+    if any_paired:
+        tiles = _pair_blocks(join_lookup(split, sizes.where(~too_loose), ["group"]))
+        yield _flood_tiles(tiles, details, comparer).select("node", "root")
+    if any_regrouped:
+        nodes = keep_matching(split, sizes.where(too_loose), ["group"]).select("node").distinct()
+        yield spanning_links(regroup(nodes), details, comparer)
+
+
+def _pair_blocks(sized: DataFrame) -> DataFrame:
+    """Send each block of loose nodes to a tile with every block of its group, itself included."""
+    loose, loose_blocks = F.col("loose"), F.col("loose_blocks")
+    settled_block = loose_blocks + _dealt_to("settled_blocks")
+    own = F.when(loose, _dealt_to(loose_blocks)).otherwise(settled_block)
     partners = loose_blocks + F.when(loose, F.col("settled_blocks")).otherwise(0)
     return (
-        join_lookup(split, sizes.where(loose_blocks > 0), ["group"])
-        .select("group", "node", own.alias("block"), F.explode(_all_below(partners)).alias("other"))
-        .withColumns({"low": F.least(block, "other"), "high": F.greatest(block, "other")})
-        .drop("other")
+        sized.withColumns({"block": own, "other": F.explode(_all_below(partners))})
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .select(*_TILE, "block", "node")
     )
 
 
@@ -115,7 +142,7 @@ def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _flood(blocks: np.ndarray, is_linked: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
-    """For each row, the first row that it is connected with. Two blocks are only compared across."""
+    """For each row, the first that it is connected with. Two blocks are only compared across."""
     roots = np.arange(len(blocks))
     across_only = blocks.min() != blocks.max()
     unreached = roots.copy()

@@ -4,11 +4,15 @@
 2. A node's signature keeps 8 bits of each of its minimum hashes (Li and König, "b-bit minwise
    hashing", 2010). Two sets differ in a share of these symbols that follows their Jaccard distance.
 3. The signature is split into chunks. If two signatures differ in fewer symbols than twice the
-   number of chunks, then some chunk differs in at most one (Norouzi, Punjani and Fleet, "Fast search
-   in Hamming space with multi-index hashing", 2012). So each chunk is keyed once for every place of
-   that error, and all pairs within this radius are certain to share a key.
+   number of chunks, then some chunk differs in at most one (Norouzi, Punjani and Fleet, "Fast
+   search in Hamming space with multi-index hashing", 2012). So each chunk is keyed once for every
+   place of that error, and all pairs within this radius are certain to share a key.
 4. Nodes within the radius are joined into *families*. Only the texts of their members are read
    again, and links are confirmed on the full sets.
+
+A passage that very many unlike documents share can give them all one key. Such a bucket is not
+compared within itself. Its nodes meet by their rarest shingles instead, which loses no link either
+(Bayardo, Ma and Srikant, "Scaling up all pairs similarity search", 2007).
 """
 
 from collections.abc import Callable
@@ -19,7 +23,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -106,7 +110,7 @@ class Similarity:
         )
 
     def keys(self, nodes: DataFrame) -> DataFrame:
-        """For each `node` and each symbol, a `group`: the symbol's number and its chunk without it."""
+        """For each `node` and symbol, a `group`: the symbol's number and the rest of its chunk."""
         size = self.chunk_symbols
         chunk, error = f"signature[int(symbol DIV {size})]", f"255L << 8 * (symbol % {size})"
         symbols = F.explode(F.sequence(F.lit(0), F.lit(self.chunks * size - 1)))
@@ -189,8 +193,11 @@ def _group(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataFra
     )
     precedence = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", *KEY)
     nodes = materialise(top_k(sketches.where("n_shingles > 0"), ["digest"], [precedence], 1))
-    families = _families(nodes, similarity, block_nodes)
-    components = connected_components(_confirmed_links(texts, families, similarity, block_nodes))
+    families = _families(texts, nodes, similarity, block_nodes)
+    places = F.greatest(F.col("n_shingles") / _SHINGLES_PER_BLOCK_NODE, F.lit(1))
+    members = families.select("group", "node", (places / block_nodes).alias("load"))
+    sets = _sets_of(families, texts, similarity)
+    components = connected_components(spanning_links(members, sets, similarity.compare_sets))
     placed = materialise(
         nodes.join(components, "node", "left").select(
             "digest", F.coalesce("component", "node").alias("component"), precedence.alias("leader")
@@ -201,7 +208,9 @@ def _group(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataFra
     return join_lookup(sketches, led, ["digest"], "left")
 
 
-def _families(nodes: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
+def _families(
+    texts: DataFrame, nodes: DataFrame, similarity: Similarity, block_nodes: int
+) -> DataFrame:
     """The nodes that have another within the radius, with their family as `group`."""
     tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     signatures = nodes.select("node", "signature")
@@ -215,19 +224,32 @@ def _families(nodes: DataFrame, similarity: Similarity, block_nodes: int) -> Dat
         .agg(F.min("group").alias("group"))
     )
     members = materialise(keep_matching(sift(keys, buckets, ["group"]), buckets, ["group"]))
-    members = members.withColumn("load", F.lit(1 / block_nodes))
-    near = spanning_links(members, signatures, similarity.compare_signatures)
+    load = F.lit(1 / block_nodes).alias("load")
+
+    def regroup(crowded: DataFrame) -> DataFrame:
+        sets = _sets_of(materialise(nodes.join(crowded, "node")), texts, similarity)
+        return materialise(_by_rare_shingles(sets, similarity.percent)).select("*", load)
+
+    near = spanning_links(
+        members.select("*", load), signatures, similarity.compare_signatures, regroup
+    )
     return materialise(nodes.join(connected_components(near).toDF("node", "group"), "node"))
 
 
-def _confirmed_links(
-    texts: DataFrame, families: DataFrame, similarity: Similarity, block_nodes: int
-) -> DataFrame:
-    wanted = join_lookup(sift(texts, families, KEY), families[[*KEY, "node", "signature"]], KEY)
-    shingles = from_texts(similarity.shingle_sets, "array<bigint>")
-    sets = materialise(
-        top_k(wanted, ["node"], ["key_id"], 1).select("node", "signature", shingles.alias("shingles"))
+def _sets_of(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The `signature` and `shingles` of some nodes. Few other texts are shuffled to find theirs."""
+    wanted = join_lookup(sift(texts, nodes, KEY), nodes.select(*KEY, "node", "signature"), KEY)
+    shingles = from_texts(similarity.shingle_sets, "array<bigint>").alias("shingles")
+    return materialise(top_k(wanted, ["node"], ["key_id"], 1).select("node", "signature", shingles))
+
+
+def _by_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """Each `node` with its rarest shingles as its `group`s: one more than a link could lack."""
+    shingles = sets.selectExpr("node", "size(shingles) AS size", "explode(shingles) AS group")
+    counted = join_lookup(shingles, shingles.groupBy("group").count(), ["group"])
+    rarer = F.row_number().over(Window.partitionBy("node").orderBy("count", "group")) - 1
+    return (
+        counted.withColumn("rarer", rarer)
+        .where(f"count > 1 AND 100L * (size - rarer) >= {percent}L * size")
+        .select("node", "group")
     )
-    places = F.greatest(F.col("n_shingles") / _SHINGLES_PER_BLOCK_NODE, F.lit(1))
-    members = families.select("group", "node", (places / block_nodes).alias("load"))
-    return spanning_links(members, sets, similarity.compare_sets)
