@@ -8,9 +8,9 @@ Words are runs of letters and digits, in lower case, and a *shingle* is two word
    document. Wherever a copy starts, some window of the document is one of the passage's.
 2. Fingerprints are cut into blocks, and the passages' blocks are indexed with every error that the
    radius allows. By the pigeonhole principle, one join finds all fingerprints within the radius.
-3. A hit tells where the passage would start. The document's words from there, as many as the passage
-   has, are compared with it exactly: by the Jaccard similarity of their shingles, each weighted by
-   its number of characters so that common short words count little.
+3. A hit tells where the passage would start. The document's words from there, as many as the
+   passage has, are compared with it exactly: by the Jaccard similarity of their shingles, each
+   weighted by its number of characters so that common short words count little.
 
 So a copy is always found, whatever its case, spacing and punctuation. A lightly edited one is found
 if a window escaped the edits or stays within the radius in spite of them.
@@ -53,10 +53,10 @@ def find_leaks(
     """One row for each document and each item of `benchmark` (`item_id`, `text`) that it contains.
 
     Gives `doc_id`, the document's key, `item_id`, and the best match: its `similarity`, `n_words`
-    and `first_word`, counted from 0. Ties go to the longer match, then to the earlier. Rows with the
-    same id and text count once. An item that is null or has under `MIN_ITEM_WORDS` words is evidence
-    of nothing and matches nothing. The index is broadcast in parts of about `index_rows` rows, each
-    of which takes one pass over the documents.
+    and `first_word`, counted from 0. Ties go to the longer match, then to the earlier. Rows with
+    the same id and text count once. An item that is null or has under `MIN_ITEM_WORDS` words is
+    evidence of nothing and matches nothing. The index is broadcast in parts of about `index_rows`
+    rows, each of which takes one pass over the documents.
     """
     passages = _passages(benchmark)
     windows = _passage_windows(passages)
@@ -65,7 +65,6 @@ def find_leaks(
     probes = window_fingerprints(_with_words(keyed_texts(docs)), sorted(widths) or [1], STRIDE)
     part = F.pmod(F.xxhash64("passage", "width", "offset"), F.lit(parts))
     found = (_candidates(probes, windows.where(part == i), radius) for i in range(parts))
-    # The join can split a passage that a great many documents contain only if it has its own shuffle.
     candidates = materialise(reduce(DataFrame.union, found).distinct())
     own, other = _shingles("words"), _shingles("excerpt")
     similarity = _weight(F.array_intersect(own, other)) / _weight(F.array_union(own, other))
@@ -76,12 +75,14 @@ def find_leaks(
         .groupBy("doc_id", *KEY, "item_id")
         .agg(F.max(match).alias("best"))
         .where(F.col("best.similarity") >= min_similarity)
-        .selectExpr("* EXCEPT (best)", "best.similarity", "best.n_words", "-best.earliness first_word")
+        .selectExpr(
+            "* EXCEPT (best)", "best.similarity", "best.n_words", "-best.earliness first_word"
+        )
     )
 
 
 def flag_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """Add `contaminated`, the sorted `item_ids` found, and their greatest `similarity` or else 0."""
+    """Add `contaminated`, the sorted `item_ids` found, and their best `similarity` or else 0."""
     found = leaks.groupBy(*KEY).agg(
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         F.max("similarity").alias("similarity"),
@@ -149,7 +150,7 @@ def _passage_windows(passages: DataFrame) -> DataFrame:
 
 
 def _candidates(probes: DataFrame, windows: DataFrame, radius: int) -> DataFrame:
-    """For each window of a document near one of a `passage`, the `excerpt` that lines up with that."""
+    """For each window near one of a `passage`, the `excerpt` that lines up with that passage."""
     index = (
         windows.select("width", "fingerprint")
         .distinct()

@@ -109,7 +109,7 @@ def plan_patterns(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
 def build_sequences(
     packed: DataFrame, capacity: int = SEQUENCE_TOKENS, pad_id: int = 0
 ) -> DataFrame:
-    """One row per `sequence_id`: its padded `ids`, and the `doc_ids` and `lengths` of its pieces."""
+    """Each `sequence_id` with its padded `ids`, and the `doc_ids` and `lengths` of its pieces."""
     piece = F.struct("offset", "doc_id", "length", "ids")
     in_order = packed.groupBy("sequence_id").agg(F.array_sort(F.collect_list(piece)).alias("all"))
     ids = F.aggregate("all.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))

@@ -1,11 +1,11 @@
 """Quality rules whose cutoffs come with a guarantee on how many good documents they reject.
 
-Labelled documents are split in two. The first part proposes a cutoff for each rule. The holdout then
-decides, for each stratum, how far all cutoffs must be slackened until an exact binomial test shows
-that at most a share `risk` of its good documents is rejected. The steps of slack are tested in a
-fixed sequence, which needs no correction, and the strata share `doubt` by Bonferroni's rule. So with
-probability `1 - doubt` the limit holds in all strata at once (Angelopoulos et al., "Learn then
-test", 2021), for documents that pass the base rules and are drawn like the labelled ones.
+Labelled documents are split in two. The first part proposes a cutoff for each rule. The holdout
+then decides, for each stratum, how far all cutoffs must be slackened until an exact binomial test
+shows that at most a share `risk` of its good documents is rejected. The steps of slack are tested
+in a fixed sequence, which needs no correction, and the strata share `doubt` by Bonferroni's rule.
+So with probability `1 - doubt` the limit holds in all strata at once (Angelopoulos et al., "Learn
+then test", 2021), for documents that pass the base rules and are drawn like the labelled ones.
 """
 
 import string

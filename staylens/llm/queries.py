@@ -1,8 +1,8 @@
 """Each operator applied to a whole corpus, as a function of `(spark, data_dir)`.
 
 `data_dir` holds the tables of `TABLES`, each as `<name>.parquet`. The results are reports with one
-row per document or piece, in which digests stand for texts and token ids. Vocabulary files are taken
-from the folder that the environment variable `TOKENIZER_DIR` names.
+row per document or piece, in which digests stand for texts and token ids. Vocabulary files are
+taken from the folder that the environment variable `TOKENIZER_DIR` names.
 
 Where SQL can state a result, a `*_SQL` constant does so in DuckDB's dialect, for the tests.
 """
@@ -204,12 +204,16 @@ windows AS (
 repeated AS (
     SELECT doc_id, unnest([place, place + 1, place + 2]) AS place
     FROM (SELECT * FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, three) > 1)
+),
+counted AS (
+    SELECT doc_id, count(DISTINCT place) AS n_repeat_words
+    FROM split LEFT JOIN repeated USING (doc_id) GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words,
        length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
        length(regexp_replace(text, '[^#*$%&|<>]', '', 'g')) AS n_symbols,
        len(lines) - len(list_distinct(lines)) AS n_dup_lines,
-       (SELECT count(DISTINCT place) FROM repeated WHERE doc_id = split.doc_id) AS n_repeat_words,
+       n_repeat_words,
        n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
-FROM split
+FROM split JOIN counted USING (doc_id)
 """

@@ -1,9 +1,10 @@
 """SimHash fingerprints of sliding windows, and Hamming blocks, in Spark SQL alone.
 
-Bit `i` of a fingerprint is the majority of bit `i` over the hashes of a window's features (Charikar,
-"Similarity estimation techniques from rounding algorithms", 2002). All 64 votes are counted at once:
-a count is held as one column per binary digit, and full adders made of bitwise operations add to it.
-A wider window carries on from the count of the narrower one that starts at the same place.
+Bit `i` of a fingerprint is the majority of bit `i` over the hashes of a window's features
+(Charikar, "Similarity estimation techniques from rounding algorithms", 2002). All 64 votes are
+counted at once: a count is held as one column per binary digit, and full adders made of bitwise
+operations add to it. A wider window carries on from the count of the narrower one that starts at
+the same place.
 """
 
 from collections import defaultdict
@@ -51,7 +52,7 @@ def block_keys() -> Column:
 
 
 def block_errors(radius: int) -> list[int]:
-    """The masks by which some block must differ, at most, if fingerprints lie within `radius` bits."""
+    """Of fingerprints within `radius` bits, some block differs by one of these masks."""
     return [
         sum(1 << bit for bit in bits)
         for flipped in range(radius // BLOCKS + 1)

@@ -27,7 +27,8 @@ _SPACE_MARK = "▁"
 _CHUNK_BYTES = 1 << 23
 _REMEMBERED_PAIRS = 500_000
 
-# A model must agree with its table on this text, which normalisation or other splitting would alter.
+# A model must agree with its table on this text, which normalisation or other splitting would
+# alter.
 _PROBE = " Ｔhe  ﬁrst\tcafé ▁ 12345 <s> \U0001f9ea\U0001f9ea unbelievably\n"
 
 

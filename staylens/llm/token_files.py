@@ -119,7 +119,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_span(spark: SparkSession, folder: str, start: int, end: int) -> DataFrame:
-    """The stream from `start` up to `end`, as a `start` and `ids` for each file that has part of it.
+    """The stream from `start` up to `end`, as a `start` and `ids` from each file it lies in.
 
     Only the blocks that overlap the span are fetched and inflated.
     """

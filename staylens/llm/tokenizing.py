@@ -88,7 +88,7 @@ class _Encoder:
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
 
     def _encode_distinct(self, words: pa.BinaryArray) -> pa.ListArray:
-        """Words from a space to a visible character stay apart in any order, so many share a call."""
+        """Words from a space to a visible character stay apart in any order, so they are joined."""
         data, bounds = raw_bytes(words)
         joinable = _is_one_of(data[bounds[:-1]], _SPACES) & _follows_visible(data, bounds[1:])
         data, bounds = raw_bytes(words.filter(joinable))
@@ -120,7 +120,7 @@ def _keeps_words_apart(definition: dict) -> bool:
 
 
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Cut between texts, between a visible character and a space, and between a-z and punctuation."""
+    """Cut between texts, before a space after a visible character, and before a mark after a-z."""
     cut = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(_is_one_of(data, _SPACES))
     cut[spaces] = _follows_visible(data, spaces)

@@ -90,7 +90,9 @@ def _sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
 def _choose_terms(sample: DataFrame, telling_terms: int, common_terms: int) -> np.ndarray:
     rows, toxic_rows = sample.agg(F.count("*"), F.count_if("label")).first()
     counted = materialise(
-        sample.select("label", F.explode(from_texts(_distinct_terms, "array<bigint>")).alias("term"))
+        sample.select(
+            "label", F.explode(from_texts(_distinct_terms, "array<bigint>")).alias("term")
+        )
         .groupBy("term")
         .agg(F.count("*").alias("rows"), F.count_if("label").alias("toxic"))
         .where(F.col("rows") > 1)
