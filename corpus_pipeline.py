@@ -22,7 +22,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def remove_frequent_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove the lines that ten or more documents share. Every row stays; null text becomes empty."""
+    """Remove the lines that ten documents share. Every row stays; null text becomes empty."""
     index = line_dedup.index_lines(docs)
     cleaned = line_dedup.drop_frequent_lines(_beside_whole_row(docs, "text"), index)
     row = F.col("row").withField("text", F.col("kept_text"))
@@ -43,7 +43,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Give every piece of every row with its ids and its place. An empty text has just the end id."""
+    """Give each piece of each row with its ids and place. An empty text has just the end id."""
     tokenized = with_token_ids(docs, vocabulary_path(TRAINING_TOKENIZER))
     return packing.pack(packing.cut_pieces(tokenized))
 
