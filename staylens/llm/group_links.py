@@ -6,8 +6,9 @@ the group, its *pivot*, is put into every block. What the pivot reaches is conne
 large group of near copies is settled in this one pass. The rest is compared with all other blocks,
 two blocks to a task, so that no link is lost.
 
-As the pivot is drawn at random, the expected work of that second pass is in proportion to the pairs
-that are not connected. Where those are very many, the caller can supply better groups instead.
+All groups take their pivot from one pseudo-random order. So groups that overlap give mostly the
+same links, and the expected work of the second pass is in proportion to the pairs that are not
+connected. Where those are very many, the caller can supply better groups instead.
 """
 
 from collections.abc import Callable, Iterator
@@ -47,7 +48,7 @@ def spanning_links(
     """
     node, load = F.col("node"), F.col("load")
     groups = members.groupBy("group").agg(
-        F.min_by("node", F.xxhash64("node", "group")).alias("pivot"),
+        F.min_by("node", F.hash("node")).alias("pivot"),
         F.ceil(F.sum(load)).alias("blocks"),
     )
     own_block = F.array(_dealt_to("blocks"))
