@@ -7,7 +7,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.session import send_with_tasks
@@ -33,6 +33,36 @@ def open_file(path: str) -> pa.NativeFile:
     return files.open_input_file(location)
 
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `name`, `path` and `length` of every file in and below a folder, listed by tasks.
+
+    Unlike Spark's own listing, this includes empty and hidden files.
+    """
+    root = Folder(spark, folder).path
+
+    def open_folders(entries: DataFrame, recursive: bool) -> DataFrame:
+        def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, top = locate(root)
+            for batch in batches:
+                yield batch.filter(batch["length"].is_valid())
+                for name in batch["name"].filter(batch["length"].is_null()).to_pylist():
+                    inside = fs.FileSelector(f"{top}/{name}".rstrip("/"), recursive=recursive)
+                    found = [
+                        {"name": posixpath.relpath(entry.path, top), "length": entry.size}
+                        for entry in system.get_file_info(inside)
+                        if entry.is_file or not recursive
+                    ]
+                    yield pa.RecordBatch.from_pylist(found, batch.schema)
+
+        return entries.mapInArrow(opened, "name string, length bigint")
+
+    start = spark.range(1, numPartitions=1).selectExpr("'' AS name", "bigint(NULL) AS length")
+    spread = open_folders(start, recursive=False).repartition(spark.sparkContext.defaultParallelism)
+    return open_folders(spread, recursive=True).withColumn(
+        "path", F.concat(F.lit(f"{root}/"), "name")
+    )
+
+
 def write_files(files: DataFrame, folder: str) -> int:
     """Write each row's binary `content` to `folder/<file>`, and return the number of files.
 

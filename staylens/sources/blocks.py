@@ -1,201 +1,252 @@
 """Turning ZIP archives and CSV files of any size into blocks of whole records.
 
 All readers return `BLOCK_SCHEMA`: the `source` that a block comes from, its `block_no` there, and
-its `text`. A null text says that the source cannot be read. Python only inflates and cuts; the
-blocks are parsed in the JVM, in parallel even if they all come from one file.
+its `text`. Block 0 holds the header. A null text says that the source cannot be read, and a null
+number that it is hidden and was not opened. Python only inflates and cuts; the blocks are parsed in
+the JVM, in parallel even if they all come from one file. No result depends on where the cuts fall.
 """
 
+import codecs
 import io
-import lzma
+import re
 import zipfile
-import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import BinaryIO
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staylens.operators.joins import stack
 from staylens.session import send_with_tasks
-from staylens.sources.blobs import open_file
-from staylens.sources.folders import input_files
-from staylens.sources.scratch import materialise
+from staylens.sources.blobs import list_files, open_file
 
 send_with_tasks(__name__)
 
 BLOCK_SCHEMA = "source string, block_no bigint, text string"
 
-# About how much text a block holds. Files up to this size are read whole by Spark itself.
+# About how much text a block holds.
 BLOCK_BYTES = 4 << 20
 
-# An unclosed quote makes one record of all that follows. One this long is taken as damage.
-LONGEST_RECORD_BYTES = 256 << 20
+# Neither Arrow nor the JVM can hold a longer value.
+LONGEST_VALUE_BYTES = 2**31 - 2**20
 
-# Spark gives a task only a few dozen files, however small they are.
-_SMALL_FILES_PER_TASK = 256
+# Text that leaves no quoted field open. As for the parser, a quote opens one only at a field's
+# start.
+_CLOSED = re.compile(rb'(?:[^"]++|(?<=[^,\n])"|"(?:[^"]++|"")*+")*+')
 
-# What the zipfile module and its decompressors raise on damaged or encrypted input.
-_DAMAGE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    lzma.LZMAError,
-    EOFError,
-    IndexError,
-    OverflowError,
-    RuntimeError,
-    ValueError,
-)
+Block = tuple[int | None, str | None]
+
+
+class ReadError(Exception):
+    """A delivery could not be read, though nothing shows it to be damaged. This fails the job."""
 
 
 def unzip_blocks(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The first member of each archive, given as a `source` name and its binary `content`."""
-    no_path = F.lit(None).cast("string").alias("path")
-    return _unzip(archives.select(F.col("source").cast("string"), "content", no_path), block_bytes)
+
+    def read(source: str, content: bytes | None) -> Iterator[Block]:
+        return enumerate(_first_member(pa.BufferReader(content or b""), block_bytes))
+
+    return _blocks_of(archives.select(F.col("source").cast("string"), "content"), read, block_bytes)
 
 
 def zip_folder_blocks(
     spark: SparkSession, folder: str, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """The first member of each `*.zip` file of a folder; the file's name is the source."""
-    small, others = _files_by_size(spark, folder, "*.zip", block_bytes)
-    return _unzip(stack(small, others.drop("length")), block_bytes)
+    """The first member of each file in and below a folder. Its path from there is the source."""
+
+    def read(source: str, path: str | None) -> Iterator[Block]:
+        if path is None:
+            yield None, None
+            return
+        with open_file(path) as file:
+            yield from enumerate(_first_member(file, block_bytes))
+
+    return _blocks_of(_deliveries(spark, folder).select("source", "path"), read, block_bytes)
 
 
 def csv_folder_blocks(
     spark: SparkSession, folder: str, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """Each `*.csv` file of a folder; the file's name is the source."""
-    small, others = _files_by_size(spark, folder, "*.csv", block_bytes)
-    others = materialise(others)
-    large, empty = others.where("length > 0"), others.where("length = 0")
-    blocks = stack(small, empty.withColumn("content", F.lit(b""))).withColumn("block_no", F.lit(0))
-    if not large.isEmpty():
-        blocks = stack(blocks, _split_large_files(large, block_bytes))
-    text = F.try_validate_utf8(F.col("content").cast("string"))
-    return blocks.select("source", F.col("block_no").cast("bigint"), text.alias("text"))
-
-
-def _files_by_size(
-    spark: SparkSession, folder: str, pattern: str, limit: int
-) -> tuple[DataFrame, DataFrame]:
-    """The small files with their `content`, and the others with their `length`.
-
-    Of those, the large ones also have a `path`, and the empty ones do not.
+    """Each file in and below a folder, read in parallel ranges. Its path from there is the source.
+
+    Fields may hold line breaks, so a range cannot tell by itself whether it begins within quotes. A
+    first pass finds how it would end in either case, and a window carries that through the file.
     """
-    scan = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(str(folder))
-    files = scan.withColumn("source", F.substring_index("path", "/", -1))
-    # A scan passes over empty files, but they must be reported like any other bad delivery.
-    names = pa.array([unquote(path).rpartition("/")[2] for path in input_files(scan)], pa.string())
-    tasks = max(spark.sparkContext.defaultParallelism, len(names) // _SMALL_FILES_PER_TASK)
-    others = (
-        spark.createDataFrame(pa.table({"source": names}))
-        .join(files.select("source", "path", "length").coalesce(tasks), "source", "left")
-        .where(f"length IS NULL OR length > {limit}")
-        .fillna(0, "length")
+
+    @F.udf("struct<if_outside int, if_inside int, blank boolean>", useArrow=True)
+    def survey(path: str | None, start: int, length: int) -> tuple[int, int, bool]:
+        if start + block_bytes >= length:
+            return 0, 0, False
+        with io.BufferedReader(open_file(path)) as file:
+            lines = _own_lines(file, start, block_bytes)
+        return int(_ends_quoted(lines)), int(_ends_quoted(b'"' + lines)), _is_blank(lines)
+
+    def read(source: str, path: str | None, start: int, quoted: bool, number: int) -> list[Block]:
+        if path is None:
+            return [(None, None)]
+        with io.BufferedReader(open_file(path)) as file:
+            content = _own_records(file, start, block_bytes, quoted)
+        try:
+            return [(number, content.decode())]
+        except UnicodeDecodeError:
+            return [(number, None)]
+
+    starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(block_bytes))
+    # A range is a tiny row that stands for much work, so the number of tasks is stated outright.
+    tasks = spark.sparkContext.defaultParallelism
+    surveyed = (
+        _deliveries(spark, folder)
+        .withColumn("start", F.explode(starts))
+        .repartition(tasks, "source", "start")
+        .withColumn("ending", survey.asNondeterministic()("path", "start", "length"))
+        .select("source", "path", "start", "ending.*")
     )
-    small = files.where(f"length <= {limit}").select("source", "content")
-    return small.coalesce(tasks), others
+    ranges = _with_beginnings(surveyed).select("source", "path", "start", "quoted", "number")
+    return _blocks_of(ranges.repartition(tasks, "source", "start"), read, block_bytes)
 
 
-def _unzip(archives: DataFrame, block_bytes: int) -> DataFrame:
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, str | None]]:
-        for batch in batches:
-            for archive in batch.to_pylist():
-                texts = _first_member(archive["content"], archive["path"], block_bytes)
-                yield from ((archive["source"], number, text) for number, text in enumerate(texts))
+def _deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """All files. Those that a leading `_` or `.` marks as unfinished or internal get no `path`."""
+    is_visible = ~F.col("source").rlike("(^|/)[_.]")
+    return (
+        list_files(spark, folder)
+        .withColumnRenamed("name", "source")
+        .withColumn("path", F.when(is_visible, F.col("path")))
+        .withColumn("length", F.when(is_visible, F.col("length")).otherwise(0))
+    )
 
-    return archives.mapInArrow(lambda batches: _batched(blocks(batches), block_bytes), BLOCK_SCHEMA)
 
+def _with_beginnings(ranges: DataFrame) -> DataFrame:
+    """Number the ranges that are not blank, and tell whether each begins within quotes.
 
-def _first_member(
-    content: bytes | None, path: str | None, block_bytes: int
-) -> Iterator[str | None]:
-    """The blocks of an archive's first member, ending in None as soon as it proves damaged."""
-    # Reading from storage can fail for reasons that are not the archive's fault; the task retries.
-    damage = _DAMAGE if path else (*_DAMAGE, OSError)
-    with open_file(path) if path else io.BytesIO(content or b"") as stream:
-        try:
-            with zipfile.ZipFile(stream) as archive, archive.open(archive.infolist()[0]) as member:
-                while True:
-                    head = member.read(block_bytes)
-                    yield (head + _rest_of_record(member, head.count(b'"'))).decode()
-                    if len(head) < block_bytes:
-                        return
-        except damage:
-            yield None
+    A range keeps the state, flips it, or ends the same whatever came before. So the state is that
+    after the last range of the third kind, flipped as often as ranges have flipped it since.
+    """
+    in_order = Window.partitionBy("source").orderBy("start")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    outside, inside, flips = F.col("if_outside"), F.col("if_inside"), F.col("flips")
+    settled = F.last(F.when(outside == inside, outside + flips), ignorenulls=True)
+    return (
+        ranges.where("NOT blank")
+        .withColumn("flips", F.count_if(outside > inside).over(before))
+        .withColumn("quoted", (F.zeroifnull(settled.over(before)) + flips) % 2 == 1)
+        .withColumn("number", F.count("*").over(before))
+    )
 
 
-def _split_large_files(files: DataFrame, block_bytes: int) -> DataFrame:
-    """Read large CSV files in parallel byte ranges, although fields may hold line breaks.
+def _blocks_of(rows: DataFrame, read: Callable[..., Iterable[Block]], limit: int) -> DataFrame:
+    """The blocks that `read` gives for each row, in Arrow batches of about `limit` characters."""
+    kind = pa.struct({"source": pa.string(), "block_no": pa.int64(), "text": pa.string()})
 
-    A line break ends a record if an even number of quotes precedes it. So a first pass counts the
-    quotes of every range, and the second moves both ends of its range to the next such break.
-    """
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            try:
+                yield from ((row["source"], *block) for block in read(**row))
+            except ReadError as error:
+                raise ReadError(f"cannot read {row['source']}: {error}") from error
+
+    def batched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending, size = [], 0
+        for block in blocks(batches):
+            pending.append(block)
+            size += len(block[2] or "")
+            if size >= limit:
+                yield pa.RecordBatch.from_struct_array(pa.array(pending, kind))
+                pending, size = [], 0
+        yield pa.RecordBatch.from_struct_array(pa.array(pending, kind))
 
-    @F.udf("bigint", useArrow=True)
-    def count_quotes(path: str, start: int) -> int:
-        with open_file(path) as file:
-            return file.read_at(block_bytes, start).count(b'"')
+    return rows.mapInArrow(batched, BLOCK_SCHEMA)
 
-    def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in batch.to_pylist():
-                content = _read_range(part["path"], part["start"], block_bytes, part["quotes"])
-                place = {"source": [part["source"]], "block_no": [part["start"] // block_bytes]}
-                yield pa.record_batch(place | {"content": pa.array([content], pa.binary())})
 
-    before = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(block_bytes))
-    # A range is a tiny row that stands for much work, so the number of tasks is stated outright.
-    tasks = files.sparkSession.sparkContext.defaultParallelism
-    return (
-        files.select("source", "path", F.explode(starts).alias("start"))
-        .repartition(tasks, "path", "start")
-        .withColumn("quotes", count_quotes("path", "start"))
-        .withColumn("quotes", F.zeroifnull(F.sum("quotes").over(before)))
-        .repartition(tasks, "path", "start")
-        .mapInArrow(read_ranges, "source string, block_no bigint, content binary")
-    )
+class _Archive(io.RawIOBase):
+    """A file's bytes, read so that a failure of the storage can be told from damage."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file, self._size, self._position = file, file.size(), 0
 
+    def seekable(self) -> bool:
+        return True
 
-def _read_range(path: str, start: int, length: int, quotes_before: int) -> bytes | None:
-    """The bytes between the first record end from `start` on and the first past the range."""
-    with io.BufferedReader(open_file(path)) as file:
-        file.seek(start)
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self._position, self._size)[whence]
+        if position < 0:
+            raise OSError("the archive points to before its start")
+        self._position = position
+        return position
+
+    def read(self, size: int = -1) -> bytes:
+        left = self._size - self._position
+        size = left if size < 0 else min(size, left)
         try:
-            skipped = _rest_of_record(file, quotes_before) if start else b""
-            if len(skipped) > length:
-                return b""
-            head = file.read(length - len(skipped))
-            return head + _rest_of_record(file, head.count(b'"'))
-        except OverflowError:
-            return None
-
-
-def _rest_of_record(stream: BinaryIO, quotes_so_far: int) -> bytes:
-    """Read through the next line break that is not inside quotes."""
-    rest = bytearray()
-    while line := stream.readline(LONGEST_RECORD_BYTES):
-        rest += line
-        quotes_so_far += line.count(b'"')
-        if len(rest) >= LONGEST_RECORD_BYTES:
-            raise OverflowError("a record does not end")
-        if quotes_so_far % 2 == 0:
-            break
-    return bytes(rest)
-
-
-def _batched(blocks: Iterable[tuple[str, int, str | None]], limit: int) -> Iterator[pa.RecordBatch]:
-    """Pack blocks into Arrow batches of about `limit` characters."""
-    kind = pa.struct({"source": pa.string(), "block_no": pa.int64(), "text": pa.string()})
-    pending, size = [], 0
-    for block in blocks:
-        pending.append(block)
-        size += len(block[2] or "")
-        if size >= limit:
-            yield pa.RecordBatch.from_struct_array(pa.array(pending, kind))
-            pending, size = [], 0
-    if pending:
-        yield pa.RecordBatch.from_struct_array(pa.array(pending, kind))
+            content = self._file.read_at(size, self._position) if size > 0 else b""
+        except OSError as error:
+            raise ReadError(error) from error
+        self._position += len(content)
+        return content
+
+
+def _first_member(file: pa.NativeFile, block_bytes: int) -> Iterator[str | None]:
+    """The blocks of an archive's first member, ending in None as soon as it proves damaged."""
+    stream = _Archive(file)
+    try:
+        with zipfile.ZipFile(stream) as archive, archive.open(archive.infolist()[0]) as member:
+            lines, is_blank = _read_lines(member, block_bytes).removeprefix(codecs.BOM_UTF8), True
+            while lines:
+                if not _is_blank(lines):
+                    is_blank = False
+                    yield _completed(lines, member).decode()
+                lines = _read_lines(member, block_bytes)
+            if is_blank:
+                yield ""
+    except (ReadError, MemoryError):
+        raise
+    except Exception:
+        # The decompressors answer damaged or encrypted input with errors of almost any type.
+        yield None
+
+
+def _own_lines(file: BinaryIO, start: int, length: int) -> bytes:
+    """The lines that follow a line break within a range. The first range has the first line too."""
+    if start == 0:
+        return _read_lines(file, length).removeprefix(codecs.BOM_UTF8)
+    file.seek(start)
+    skipped = file.readline(length)
+    return _read_lines(file, length - len(skipped)) if skipped.endswith(b"\n") else b""
+
+
+def _own_records(file: BinaryIO, start: int, length: int, quoted: bool) -> bytes:
+    """The whole records that begin in a range's own lines."""
+    lines = io.BytesIO(_own_lines(file, start, length))
+    while quoted and (line := lines.readline()):
+        quoted = _ends_quoted(b'"' + line)
+    return _completed(lines.read(), file)
+
+
+def _read_lines(stream: BinaryIO, size: int) -> bytes:
+    """So many bytes, and then the rest of the line."""
+    return _held(stream.read(size) + stream.readline(LONGEST_VALUE_BYTES))
+
+
+def _completed(lines: bytes, stream: BinaryIO) -> bytes:
+    """Lines that begin with a record, and as many more as it takes to end with one."""
+    records, quoted = bytearray(lines), _ends_quoted(lines)
+    while quoted and (line := _read_lines(stream, 0)):
+        records += line
+        quoted = _ends_quoted(b'"' + line)
+        _held(records)
+    return bytes(records)
+
+
+def _ends_quoted(lines: bytes) -> bool:
+    return not _CLOSED.fullmatch(lines)
+
+
+def _is_blank(lines: bytes) -> bool:
+    return bool(re.fullmatch(rb"(?:\r?\n)*+\r?", lines))
+
+
+def _held(content: bytes) -> bytes:
+    if len(content) >= LONGEST_VALUE_BYTES:
+        raise ReadError(f"a record has not ended after {LONGEST_VALUE_BYTES} bytes")
+    return content
