@@ -1,9 +1,9 @@
 """Telling a listing's group and neighbourhood from its coordinates.
 
 This is a condensed nearest-neighbour rule. On a fine and a coarse grid, each cell keeps a prototype
-for each of its few commonest areas, at the centre of that area's listings in the cell. A location
-takes the area of the nearest prototype on the finest grid that has one near it, so its work is the
-same in a dense city as in a village.
+for each of its areas, at the centre of that area's listings in the cell. A location takes the area
+of the nearest prototype on the finest grid that has one near it. Locations are rounded to spots, of
+which a cell has a fixed number, so the work grows only with the number of prototypes.
 """
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from staylens.functions.listings import is_located
 from staylens.functions.numbers import bucket_index
 from staylens.learning.features import with_split
 from staylens.operators.joins import drop_matching, join_lookup, stack
-from staylens.operators.ordering import top_k
+from staylens.operators.ordering import number_within
 from staylens.schema import AREA, LOCATION
 from staylens.sources.scratch import materialise
 
@@ -25,7 +25,6 @@ CELL_WIDTHS = [2.0**-8, 2.0**-5]
 # Locations are placed to this precision, about 100 metres, so that close ones share the work.
 _SPOT_WIDTH = 2.0**-10
 _SPOT = ["spot_latitude", "spot_longitude"]
-_PROTOTYPES_PER_CELL = 3
 _CELL = ["width", "cell_latitude", "cell_longitude"]
 
 
@@ -46,7 +45,7 @@ def learn_prototypes(labelled: DataFrame) -> DataFrame:
             F.count("*").alias("support"), *(F.avg(name).alias(f"mean_{name}") for name in LOCATION)
         )
     )
-    return top_k(candidates, _CELL, [F.desc("support"), *AREA], _PROTOTYPES_PER_CELL)
+    return number_within(materialise(candidates), _CELL, [F.desc("support"), *AREA], "rank")
 
 
 def predict(listings: DataFrame, prototypes: DataFrame) -> DataFrame:
@@ -82,7 +81,7 @@ def _nearest_areas(spots: DataFrame, prototypes: DataFrame, width: float) -> Dat
     # A cell's lesser areas must be nearer to win, which keeps a stray label from spreading.
     remoteness = F.expr(f"({squared} + pow({_SPOT_WIDTH}D, 2)) * rank")
     return (
-        join_lookup(spots, prototypes.where(F.col("width") == width), _CELL[1:])
+        join_lookup(prototypes.where(F.col("width") == width), spots, _CELL[1:])
         .groupBy(*_SPOT)
         .agg(F.min_by("area", remoteness).alias("area"))
     )

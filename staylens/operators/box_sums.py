@@ -10,6 +10,7 @@ tile, in which each point has moved to the number of its strip and coinciding po
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -58,8 +59,13 @@ class BoxSums:
         self._tile_rows = tile_rows
         self._cuts: list[DataFrame] = []
         tiled = tiling.tile_points(points.select(*keys, *LOCATION, *weights), half_width)
-        self._uncut = tiling.TiledPoints.of(tiled, self._tile)
-        self._points, _ = self._uncut.relieved(tile_rows, self._merge_points, self._cut_points)
+        uncut = tiling.TiledPoints.of(tiled, self._tile)
+        self._points, _ = uncut.relieved(tile_rows, self._merge_points, self._cut_points)
+
+    def store(self) -> None:
+        """Store the points, merged per spot and sorted by tile, so that a few boxes read little."""
+        merged = self._merge_points(self._points.rows).orderBy(*tiling.TILE)
+        self._points = replace(self._points, rows=materialise(merged), is_sorted=True)
 
     def around(self, centres: DataFrame) -> DataFrame:
         """Add to each centre the sums in its box, edges included.
@@ -69,12 +75,6 @@ class BoxSums:
         sums = self._sum(tiling.tile_boxes(centres, self._half_width), centres.columns)
         return stack(sums, centres.where(~is_located())).fillna(0, self._weights)
 
-    def around_by_key(self, centres: DataFrame) -> DataFrame:
-        """Like `around`, for centres without keys: a row for each key that comes near the box."""
-        boxes = tiling.tile_boxes(centres, self._half_width)
-        keyed = join_lookup(boxes, materialise(self._uncut.extents()), tiling.TILE)
-        return self._sum(keyed.where(tiling.overlaps_extent()), [*self._keys, *centres.columns])
-
     def _sum(self, boxes: DataFrame, centre: Sequence[str]) -> DataFrame:
         boxes = boxes.select(*self._tile, *tiling.EDGES, F.struct(*centre).alias("centre"))
         for cuts in self._cuts:

@@ -10,12 +10,18 @@ side is wide, `materialise` the aggregate first.
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegralType
 
 # The filter of `sift` has at most this many 64-bit words, which is 8 MiB.
 _FILTER_WORDS = 1 << 20
 
+# `near_values` looks at no more than this many values, and tests at most this many ranges.
+_VALUES_SEEN = 10_000
+_RANGES = 32
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -63,6 +69,26 @@ def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.join(F.broadcast(words), passes, "left_semi")
 
 
+def near_values(wanted: DataFrame, column: str) -> Column:
+    """A condition that Parquet can skip data by, and that all values of a `wanted` column meet.
+
+    For numbers it is a few ranges, cut at the widest gaps between the values. Of very many values
+    only the ends count, as they would leave little to skip.
+    """
+    value = F.col(column)
+    if not isinstance(wanted.schema[column].dataType, IntegralType | DoubleType):
+        return F.lit(True)
+    distinct = wanted.select(column).where(value.isNotNull()).distinct()
+    values = distinct.orderBy(column).limit(_VALUES_SEEN).toArrow()[column].to_numpy()
+    if len(values) == _VALUES_SEEN:
+        return value.isNull() | value.between(values[0].item(), wanted.agg(F.max(value)).first()[0])
+    cuts = np.sort(np.argsort(np.diff(values.astype(float)))[1 - _RANGES :]) + 1
+    is_near = value.isNull()
+    for part in filter(len, np.split(values, cuts)):
+        is_near |= value.between(part[0].item(), part[-1].item())
+    return is_near
+
+
 def stack(*tables: DataFrame) -> DataFrame:
     """Put tables below each other by column name; a column that one lacks is null there."""
     stacked = tables[0]

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from staylens.functions.listings import is_located
 from staylens.functions.numbers import bucket_index
-from staylens.operators.joins import drop_matching, join_lookup, keep_matching, stack
+from staylens.operators.joins import drop_matching, join_lookup, keep_matching, near_values, stack
 from staylens.sources.scratch import materialise
 
 TILE = ["tile_y", "tile_x", "part"]
@@ -39,6 +39,7 @@ class TiledPoints:
     tile: list[str]
     count: int
     fullest_tile: int
+    is_sorted: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, tile: Sequence[str]) -> Self:
@@ -146,8 +147,11 @@ def solve_by_tile(
             .groupBy("bundle")
         )
 
+    nearby = points.rows
+    if points.is_sorted:
+        nearby = nearby.where(near_values(wanted, "tile_y") & near_values(wanted, "tile_x"))
     return (
-        bundled(points.rows, F.explode(F.sequence(F.lit(0), shares - 1)))
+        bundled(nearby, F.explode(F.sequence(F.lit(0), shares - 1)))
         .cogroup(bundled(boxes, F.pmod(F.xxhash64(*boxes.columns), shares)))
         .applyInArrow(solve, schema)
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.listings import PRICE_TOTALS, average_price, is_located, price_amounts
 from staylens.operators.box_sums import BoxSums
+from staylens.operators.box_votes import commonest_in_box
 from staylens.operators.joins import join_lookup
 from staylens.operators.nearest import nearest_in_box
 from staylens.schema import AREA, LOCATION
@@ -90,19 +91,7 @@ def neighbourhood_at(
 
     Ties go to the least group, then to the least name.
     """
-    voters = listings.withColumn("votes", F.lit(1).cast("bigint"))
-    best = F.min(F.struct(-F.col("votes"), *AREA))
-    winners = (
-        BoxSums(voters, ["votes"], half_width, AREA)
-        .around_by_key(materialise(probes.select(*LOCATION).distinct()))
-        .where("votes > 0")
-        .groupBy(*LOCATION)
-        .agg(
-            *(best[label].alias(label) for label in AREA),
-            F.max("votes").alias("votes"),
-            F.sum("votes").alias("box_count"),
-        )
-    )
+    winners = commonest_in_box(listings, probes, AREA, half_width)
     prices = listings.groupBy(*AREA).agg(F.avg("price").alias("average_price"))
     answered = join_lookup(_distinct(probes), join_lookup(winners, prices, AREA), LOCATION, "left")
     return answered.fillna(0, ["votes", "box_count"]).drop(*LOCATION)

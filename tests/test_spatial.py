@@ -2,10 +2,12 @@
 
 import math
 import random
+from collections import Counter
 
 import pytest
 
 from staylens.operators.box_sums import BoxSums
+from staylens.operators.box_votes import commonest_in_box
 from staylens.operators.components import connected_components
 from staylens.operators.nearest import nearest_in_box
 from staylens.operators.proximity import proximity_clusters
@@ -61,7 +63,8 @@ def test_box_sums_equal_the_sums_over_all_pairs(spark, tile_rows):
         if (inside := [p[4] for p in points if p[0] == kind and in_box(p[1:3], centre)])
     ]
     distinct = centres_frame(spark, centres).distinct()
-    assert_same_rows(index.around_by_key(distinct).where("n > 0"), expected)
+    of_each_kind = distinct.selectExpr("explode(array('a', 'b')) AS kind", "*")
+    assert_same_rows(index.around(of_each_kind).where("n > 0"), expected)
     of_one_kind = {row[1:3]: row for row in expected if row[0] == "a"}
     assert_same_rows(
         index.around(distinct.selectExpr("'a' AS kind", "*")),
@@ -145,3 +148,35 @@ def test_clusters_equal_linking_all_pairs(spark):
     ]
     table = rows_frame(spark, points, "id bigint, title string, latitude double, longitude double")
     assert_same_rows(proximity_clusters(table, ["title"], STEP), expected)
+
+
+def assert_right_votes(spark, points, centres):
+    expected = []
+    for centre in centres:
+        if votes := Counter(key for key, *spot in points if in_box(spot, centre)):
+            winner = min(votes, key=lambda key: (-votes[key], key))
+            expected.append((*centre, winner, votes[winner], votes.total()))
+    voters = rows_frame(spark, points, "area string, latitude double, longitude double")
+    winners = commonest_in_box(voters, centres_frame(spark, centres), ["area"], HALF_WIDTH)
+    assert_same_rows(winners, expected)
+
+
+def test_votes_are_exact_where_crowds_just_outside_a_box_mislead_the_bounds(spark):
+    chance, spots = random.Random(4), scatter(6, 600) + [(0.0, 0.0)] * 600
+    assert_right_votes(
+        spark, [(f"area {chance.randrange(300)}", *spot) for spot in spots], scatter(5, 300)
+    )
+
+
+def test_few_of_thousands_of_areas_in_one_tile_are_counted_for_a_box(spark, monkeypatch):
+    chance, asked = random.Random(4), []
+    spots = [(chance.uniform(0, 0.08), chance.uniform(0, 0.08)) for _ in range(8_300)]
+
+    def around(index, boxes, answer=BoxSums.around):
+        asked.append(boxes.count())
+        return answer(index, boxes)
+
+    monkeypatch.setattr(BoxSums, "around", around)
+    points = [(f"area {i % 4_000}", *spot) for i, spot in enumerate(spots[300:])]
+    assert_right_votes(spark, points, spots[:300])
+    assert sum(asked) < 60 * 300
