@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens import queries
-from staylens.plans import etl, heatmap, lookups, nearby
+from staylens.plans import etl, heatmap, layout, lookups, nearby
 from staylens.plans.incremental import LiveListings
 from staylens.plans.model import Model
 from staylens.plans.views import STANDARD_VIEWS
@@ -62,12 +62,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _run_etl(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load a folder of zipped exports and publish raw table, model, reports and price grid."""
-    release = etl.run(options.source, Warehouse(spark, options.destination), options.run_id)
+    destination = Warehouse(spark, options.destination)
+    release = etl.run(options.source, destination, options.run_id, options.heatmap)
     return etl.summarise(release, sorted(release.tables))
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Keep listings, model, mean prices, leaders and grid current from a folder of changes."""
+    """Keep raw table, model, reports and price grid current from a folder of changes."""
     live = LiveListings(Warehouse(spark, options.destination), STANDARD_VIEWS)
     start = spark.read.schema(ddl(LISTING_TYPES)).parquet(options.start) if options.start else None
     writer = follow_updates(read_inbox(spark, options.inbox, "listing_updates"), live, start)
@@ -88,7 +89,7 @@ def _price(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _price_near(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Look up the mean price around a point."""
-    facts = _model(spark, options).facts
+    facts = layout.located_facts(Warehouse(spark, options.destination).current())
     return nearby.average_price_near(facts, options.latitude, options.longitude)
 
 
@@ -135,8 +136,9 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("run", _run_etl, "source", "destination")
     run.add_argument("--run-id", help="name the run, so that it can be resumed after a stop")
+    run.add_argument("--heatmap", action="store_true", help="publish the heat map's images too")
     follow = command("follow", _follow, "inbox", "destination")
-    follow.add_argument("--start", help="Parquet listings that a new destination begins with")
+    follow.add_argument("--start", help="Parquet listings to begin with, not the published ones")
     follow.add_argument("--every", help="keep running at an interval such as '1 minute'")
     price = command("price", _price, "destination")
     price.add_argument("--neighbourhood")

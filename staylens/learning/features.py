@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 
 from staylens.functions.text import title_words
 
-EVALUATION_TABLE = "evaluation"
-
 # One in this many of the listings with a known answer is held out for testing.
 HELD_OUT_ONE_IN = 5
 

@@ -33,7 +33,9 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k
 
 def latest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest version. A null version is older than any other."""
-    return top_k(rows, keys, [F.desc(name) for name in version], 1).drop("rank")
+    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, version))
+    placed = rows.withColumn(_PLACE, F.row_number().over(newest_first))
+    return placed.where(F.col(_PLACE) == 1).drop(_PLACE)
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

@@ -1,30 +1,37 @@
 """The batch job, from deliveries to raw table, model, reports and price grid.
 
-A run publishes all its tables or none, and leaves nothing of the run before it visible. Started
-again under the same `run_id`, a run that was stopped keeps the tables that it had finished.
+A run publishes all its tables or none, in place of those of the run before it. Started again
+under the same `run_id`, a run that was stopped keeps the tables that it had finished, and one that
+broke a key begins anew.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.operators.joins import stack
-from staylens.plans import grid, ingest
+from staylens.plans import grid, heatmap, ingest, layout
 from staylens.plans.ingest import RAW_TABLE, REJECTED_TABLE
-from staylens.plans.model import MODEL_TABLES, require_keys, write_model
-from staylens.plans.reports import REPORTS, Report
+from staylens.plans.model import MODEL_TABLES, IntegrityError, Model, require_keys, write_model
+from staylens.plans.reports import REPORTS
 from staylens.schema import LISTING_COLUMNS
 from staylens.session import run_together
 from staylens.sources.blocks import zip_folder_blocks
 from staylens.sources.exports import split_records
+from staylens.sources.scratch import scratch_scope
+from staylens.sources.tables import single_row
 from staylens.sources.warehouse import Draft, Release, Warehouse
 
 REPORT_TABLES = [report.name for report in REPORTS]
 RESULT_TABLES = [RAW_TABLE, *MODEL_TABLES, *REPORT_TABLES, grid.GRID_TABLE]
 
 
-def run(source: str, destination: Warehouse, run_id: str | None = None) -> Release:
+@scratch_scope()
+def run(
+    source: str, destination: Warehouse, run_id: str | None = None, with_heatmap: bool = False
+) -> Release:
     """Publish everything from a folder of zipped exports, and list the rejected archives."""
     draft = destination.resume(run_id)
     if not all([draft.recover(RAW_TABLE), draft.recover(REJECTED_TABLE)]):
@@ -32,47 +39,69 @@ def run(source: str, destination: Warehouse, run_id: str | None = None) -> Relea
         load = ingest.load_whole_deliveries(records, check_hosts=True)
         newest = ingest.newest_listings(load.listings)
         draft.write_all({RAW_TABLE: newest, REJECTED_TABLE: load.rejected})
-    return _complete(draft, draft.read(RAW_TABLE), with_grid=True)
+    return _complete(draft, draft.read(RAW_TABLE), with_heatmap)
 
 
+@scratch_scope()
 def reload(listings: DataFrame, destination: Warehouse, run_id: str | None = None) -> Release:
-    """Publish raw table, model and reports from listings that are typed already."""
+    """Publish everything from listings that are typed already."""
     draft = destination.resume(run_id)
     return _complete(draft, draft.write(RAW_TABLE, listings.select(*LISTING_COLUMNS)))
 
 
+@scratch_scope()
 def remodel(listings: DataFrame, destination: Warehouse, run_id: str | None = None) -> Release:
-    """Publish model and reports from a raw table that is kept elsewhere."""
-    return _complete(destination.resume(run_id), listings)
+    """Publish just the model and the reports, from a raw table that is kept elsewhere."""
+    draft = destination.resume(run_id)
+    return _report_and_publish(draft, write_model(draft, listings, clustered=True))
 
 
 def summarise(release: Release, names: list[str]) -> DataFrame:
     """For each named table: the attempt that wrote it, its rows and the sum of its prices."""
 
-    def summary(name: str) -> DataFrame:
+    def prices(name: str) -> DataFrame:
         rows = release.read(name)
-        prices = [column for column in ("price", "average_price") if column in rows.columns]
-        return rows.agg(
-            F.lit(name).alias("table_name"),
-            F.lit(release.tables[name].attempt).alias("attempt"),
-            F.count("*").alias("row_count"),
-            (F.sum(prices[0]) if prices else F.lit(None)).cast("double").alias("price_total"),
+        price = next((each for each in ("price", "average_price") if each in rows.columns), "NULL")
+        return rows.selectExpr(f"{names.index(name)} AS number", f"double({price}) AS price")
+
+    # A table without rows must be listed too.
+    attempts = F.lit([release.tables[name].attempt for name in names])
+    tables = single_row(release.warehouse.spark).select(
+        F.posexplode(attempts).alias("number", "attempt")
+    )
+    totals = (
+        stack(tables, *map(prices, names))
+        .groupBy("number")
+        .agg(
+            F.max("attempt").alias("attempt"),
+            (F.count("*") - 1).alias("row_count"),
+            F.sum("price").alias("price_total"),
         )
-
-    return stack(*map(summary, names))
+    )
+    return totals.select(F.lit(names)[F.col("number")].alias("table_name"), *totals.columns[1:])
 
 
-def _complete(draft: Draft, listings: DataFrame, with_grid: bool = False) -> Release:
-    """Write the model, then check it while the reports are written from it, and publish."""
-    model = write_model(draft, listings)
+def _complete(draft: Draft, listings: DataFrame, with_heatmap: bool = False) -> Release:
+    model = write_model(draft, listings, clustered=True)
 
-    def write_report(report: Report) -> None:
-        draft.write(report.name, report.rows(model))
-
-    def write_grid() -> None:
-        if with_grid and not draft.recover(grid.GRID_TABLE):
+    def write_maps() -> None:
+        if not draft.recover(grid.GRID_TABLE):
             draft.write(grid.GRID_TABLE, grid.with_intensity(grid.price_grid(model.facts)))
-
-    reports = (partial(write_report, report) for report in REPORTS)
-    run_together(listings.sparkSession, partial(require_keys, draft), write_grid, *reports)
+        if with_heatmap:
+            heatmap.draw_grid(draft, draft.read(grid.GRID_TABLE), model.facts)
+
+    write_copy = partial(
+        draft.write, layout.FACTS_BY_LOCATION_TABLE, layout.by_location(model.facts)
+    )
+    return _report_and_publish(draft, model, write_maps, write_copy)
+
+
+def _report_and_publish(draft: Draft, model: Model, *meanwhile: Callable[[], object]) -> Release:
+    """Check the stored model while the reports are written from it."""
+    reports = (partial(draft.write, report.name, report.build(model)) for report in REPORTS)
+    try:
+        run_together(draft.warehouse.spark, partial(require_keys, draft), *meanwhile, *reports)
+    except IntegrityError:
+        draft.discard()
+        raise
     return draft.publish()

@@ -4,19 +4,22 @@ Only tiles that hold a cell exist. North is up, empty cells are transparent, and
 share the colour limits of the finest one, so that a colour means the same price everywhere.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.operators.joins import with_overall
+from staylens.operators.joins import stack, with_overall
 from staylens.plans import grid
-from staylens.sources.blobs import write_files
-from staylens.sources.png import TRANSPARENT, encode_png
+from staylens.sources.blobs import open_file, write_files
+from staylens.sources.png import TRANSPARENT, decode_png, encode_png
 from staylens.sources.scratch import materialise
-from staylens.sources.warehouse import Release, Warehouse
+from staylens.sources.warehouse import Draft, Release, Warehouse
 
 TILE_INDEX_TABLE = "heatmap_tile"
+IMAGES = "heatmap"
 
 CELLS_PER_SIDE = 64
 PIXELS_PER_CELL = 4
@@ -32,23 +35,58 @@ def publish_heatmap(
     levels: int = 8,
     size: grid.CellSize = grid.STANDARD_CELL,
 ) -> Release:
-    """Write `<level>/<tile_x>/<tile_y>.png` files and publish an index of them.
+    """Draw some listings as `<level>/<tile_x>/<tile_y>.png` files and publish an index of them.
 
     The index gives each tile's `path`, its bounds in degrees, its cells and the colour limits.
     """
-    tiles = materialise(render_tiles(grid.price_pyramid(listings, levels, size), size))
-    draft = destination.amend()
-    folder = draft.attach("heatmap")
-    write_files(tiles, folder)
-    path = F.concat(F.lit(f"{folder}/"), "file")
-    draft.write(TILE_INDEX_TABLE, tiles.drop("content").withColumn("path", path))
+    pyramid, draft = materialise(grid.price_pyramid(listings, levels, size)), destination.amend()
+    _attach(draft, render_tiles(pyramid, grid.colour_limits(pyramid.where("level = 0")), size))
     return draft.publish()
 
 
-def render_tiles(pyramid: DataFrame, size: grid.CellSize = grid.STANDARD_CELL) -> DataFrame:
+def draw_grid(draft: Draft, cells: DataFrame, listings: DataFrame) -> None:
+    """Add the heat map of a stored grid to a draft. Its `listings` give the coarser levels."""
+    coarser = grid.price_pyramid(listings).where("level > 0")
+    pyramid = stack(cells.select(F.lit(0).alias("level"), *grid.CELL, "price"), coarser)
+    _attach(draft, render_tiles(pyramid, cells.select(*grid.COLOUR_LIMITS).limit(1)))
+
+
+def drawn_cells(release: Release) -> DataFrame:
+    """Every cell that the finest images of a release show, with one of its pixels as stored there.
+
+    `image` is the file's path from the destination.
+    """
+    side, root = CELLS_PER_SIDE, release.warehouse.path
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for tile in (tile for tiles in batches for tile in tiles.itertuples()):
+            with open_file(f"{root}/{tile.image}") as file:
+                pixels, colours = decode_png(file.read())
+            shades = pixels[::PIXELS_PER_CELL, ::PIXELS_PER_CELL]
+            down, across = np.nonzero(shades != TRANSPARENT)
+            place = {
+                "lat_idx": (tile.tile_y + 1) * side - 1 - down,
+                "lon_idx": tile.tile_x * side + across,
+                "image": tile.image,
+                "pixel_x": across * PIXELS_PER_CELL,
+                "pixel_y": down * PIXELS_PER_CELL,
+            }
+            colour = zip(("red", "green", "blue"), colours[shades[down, across]].T)
+            yield pd.DataFrame(place | dict(colour))
+
+    image = F.concat(F.lit(f"{release.attachments[IMAGES]}/"), "file").alias("image")
+    tiles = release.read(TILE_INDEX_TABLE).where("level = 0").select("tile_x", "tile_y", image)
+    return tiles.repartition(tiles.sparkSession.sparkContext.defaultParallelism).mapInPandas(
+        read,
+        "lat_idx bigint, lon_idx bigint, image string, "
+        "pixel_x int, pixel_y int, red int, green int, blue int",
+    )
+
+
+def render_tiles(
+    pyramid: DataFrame, limits: DataFrame, size: grid.CellSize = grid.STANDARD_CELL
+) -> DataFrame:
     """One row per tile of a price pyramid, with the image as its `content`."""
-    pyramid = materialise(pyramid)
-    limits = grid.colour_limits(pyramid.where("level = 0"))
     side = CELLS_PER_SIDE
     place = (side - 1 - F.pmod("lat_idx", side)) * side + F.pmod("lon_idx", side)
     shade = 1 + F.rint(grid.intensity() * (_SHADES - 1)).cast("int")
@@ -93,6 +131,14 @@ def palette() -> np.ndarray:
     return np.vstack([np.zeros(3), np.rint(shades)]).astype(np.uint8)
 
 
+def _attach(draft: Draft, tiles: DataFrame) -> None:
+    tiles, folder = materialise(tiles), draft.attach(IMAGES)
+    write_files(tiles, folder)
+    path = F.concat(F.lit(f"{folder}/"), "file")
+    # Images leave no receipt, so a resumed run makes both them and their index again.
+    draft.rewrite(TILE_INDEX_TABLE, tiles.drop("content").withColumn("path", path))
+
+
 def _paint(places: Column, shades: Column) -> Column:
     colours = palette()
 

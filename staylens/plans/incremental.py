@@ -2,23 +2,26 @@
 
 The listings are stored with the version that last changed them, and a removed listing stays as a
 marker. An update therefore takes effect only if it is newer than what is stored, which makes
-copies, late arrivals and repeated merges harmless. Views see just the updates that took effect.
+copies, late arrivals and repeated merges harmless. Views see just the updates that took effect. The
+listings are sorted by id, so that finding the rows which a few updates replace reads little.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staylens.operators.joins import join_lookup
 from staylens.operators.ordering import latest
 from staylens.plans.history import VERSION, as_updates
 from staylens.schema import LISTING_ATTRIBUTES
 from staylens.session import run_together
 from staylens.sources.warehouse import Draft, Release, Warehouse
 
-VERSION_TABLE = "listing_version"
+# Gives all listings as they are after the changes. Reading them is a view's last resort.
+AllListings = Callable[[], DataFrame]
 
 
 class View(Protocol):
@@ -29,7 +32,7 @@ class View(Protocol):
     def create(self, draft: Draft, listings: DataFrame) -> None:
         """Write the result for the starting state."""
 
-    def refresh(self, draft: Draft, changes: DataFrame) -> None:
+    def refresh(self, draft: Draft, changes: DataFrame, current: AllListings) -> None:
         """Apply listings that have come (`sign` 1) or gone (`sign` -1); a change is both."""
 
     def read(self, release: Release) -> DataFrame:
@@ -39,7 +42,8 @@ class View(Protocol):
 class LiveListings:
     """The listings at a destination, and the views that are kept in step with them.
 
-    With `columns`, only those attributes are stored, along with any that the views need.
+    With `columns`, only those attributes are stored, along with any that the views need. Jobs that
+    share a destination each need a `name` of their own.
     """
 
     def __init__(
@@ -47,24 +51,30 @@ class LiveListings:
         warehouse: Warehouse,
         views: Sequence[View] = (),
         columns: Sequence[str] = LISTING_ATTRIBUTES,
+        name: str = "listing",
     ):
         self.warehouse = warehouse
+        self.table = f"{name}_version"
         self._views = list(views)
         viewed = {name for view in views for name in view.columns}
         self._viewed = [name for name in LISTING_ATTRIBUTES if name in viewed]
         self._columns = [name for name in LISTING_ATTRIBUTES if name in viewed or name in columns]
 
     def create(self, listings: DataFrame) -> Release:
-        """Publish a starting state, in place of whatever the destination held."""
-        draft = self.warehouse.replace()
-        versions = as_updates(listings.select("id", *self._columns))
+        """Publish a starting state, in place of any earlier one of this name."""
+        draft = self.warehouse.amend()
+        versions = as_updates(listings.select("id", *self._columns)).orderBy("id")
         run_together(
             self.warehouse.spark,
-            partial(draft.write, VERSION_TABLE, versions),
+            partial(draft.write, self.table, versions),
             *(partial(view.create, draft, listings) for view in self._views),
         )
         return draft.publish()
 
+    def listings(self, release: Release) -> DataFrame:
+        """The listings that exist in a release."""
+        return release.read(self.table).where("NOT removed").drop(*VERSION, "removed")
+
     def merge(self, updates: DataFrame) -> Release:
         """Apply updates. Readers see the listings and all views before or after, never between."""
         draft = self.warehouse.amend()
@@ -76,27 +86,34 @@ class LiveListings:
         values = [f"IF(removed, NULL, {name}) AS {name}" for name in self._columns]
         versions = updates.selectExpr("update_id", "changed_at", "removed", "id", *values)
         if not self._views:
-            draft.upsert_if_newer(VERSION_TABLE, versions, ["id"], VERSION)
+            draft.upsert_if_newer(self.table, versions, ["id"], VERSION)
             return
-        changes = self._exchange(draft, versions)
-        refreshes = (partial(view.refresh, draft, changes) for view in self._views)
+        changes, current = self._exchange(draft, versions), partial(self.listings, draft)
+        refreshes = (partial(view.refresh, draft, changes, current) for view in self._views)
         run_together(self.warehouse.spark, *refreshes)
 
     def _exchange(self, draft: Draft, versions: DataFrame) -> DataFrame:
         """Store the versions that take effect, and return them and those they replace, signed."""
         viewed = ["removed", "id", *self._viewed]
-        stored = draft.read_keys(VERSION_TABLE, versions, ["id"]).select(
+        stored = draft.read_keys(self.table, versions, ["id"]).select(
             "id", F.struct(*VERSION).alias("old_version"), F.struct(*viewed).alias("old")
         )
         is_newer = F.isnull("old") | (F.struct(*VERSION) > F.col("old_version"))
         newer = latest(versions, ["id"], VERSION).join(stored, "id", "left").where(is_newer)
-        exchanged = draft.upsert(VERSION_TABLE, newer.drop("old_version"), ["id"])
+        exchanged = draft.upsert(self.table, newer.drop("old_version"), ["id"])
         return exchanged.select(new_and_old(viewed, "old.")).where("NOT removed")
 
 
-def current_listings(release: Release) -> DataFrame:
-    """The listings that exist in a release of `LiveListings`."""
-    return release.read(VERSION_TABLE).where("NOT removed").drop(*VERSION, "removed")
+def added_to_stored(
+    draft: Draft, table: str, keys: Sequence[str], changes: DataFrame, totals: Sequence[Column]
+) -> DataFrame:
+    """The totals of the changed keys after the changes, and as `old_<name>` before them."""
+    steps = changes.groupBy(*keys).agg(*totals)
+    names = steps.columns[len(keys) :]
+    stored = draft.read_keys(table, changes, keys)
+    old = stored.selectExpr(*keys, *(f"{name} AS old_{name}" for name in names))
+    new = {name: F.expr(f"{name} + zeroifnull(old_{name})") for name in names}
+    return join_lookup(steps, old, keys, "left").withColumns(new)
 
 
 def new_and_old(columns: Sequence[str], old_prefix: str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.casts import is_present, typed
-from staylens.operators.joins import drop_matching, join_lookup
+from staylens.operators.joins import drop_matching, join_lookup, one_row_each
 from staylens.operators.ordering import latest
 from staylens.schema import LISTING_COLUMNS, LISTING_TYPES
 from staylens.sources.blobs import write_files
@@ -23,6 +23,10 @@ RAW_TABLE = "raw_listing"
 REJECTED_TABLE = "rejected_delivery"
 QUARANTINE_TABLE = "quarantined_record"
 
+# The statuses of a source that yields no records, and then all faults, from the gravest on.
+UNREAD = ["hidden", "unreadable", "bad_header"]
+_FAULTS = [*UNREAD, "bad_record", "bad_id", "bad_host"]
+
 
 @dataclass(frozen=True)
 class Load:
@@ -76,34 +80,53 @@ def staged_records(staging: DataFrame) -> DataFrame:
 def audit(records: DataFrame, check_ids: bool = True, check_hosts: bool = True) -> DataFrame:
     """Assess each source of typed records by itself.
 
-    Its `status` is the first that applies of 'unreadable', 'bad_header', 'bad_record', 'bad_id'
-    (missing or repeated), 'bad_host' (missing, or under several names) and 'ok'. Where the records
-    could be read, `record_count` and `invalid_count` count them.
+    Its `status` is the first that applies of 'hidden', 'unreadable', 'bad_header', 'bad_record',
+    'bad_id' (missing or repeated), 'bad_host' (missing, or under several names) and 'ok'. Where the
+    records could be read, `record_count` and `invalid_count` count them.
     """
-    kind, record_count = F.col("kind"), F.count_if(F.col("kind") == "record")
-    unreadable = F.bool_or(kind == "unreadable")
-    bad_header = F.bool_or((kind == "header") & (F.col("field_count") != len(LISTING_COLUMNS)))
-
-    def of_records(value: Column) -> Column:
-        return F.when(kind == "record", value)
-
-    status = (
-        F.when(unreadable, "unreadable")
-        .when(bad_header, "bad_header")
-        .when(F.count("fault") > 0, "bad_record")
+    kind, is_record = F.col("kind"), F.col("kind") == "record"
+
+    def at_fault(status: str) -> int:
+        return _FAULTS.index(status)
+
+    own_fault = (
+        F.when(kind == "hidden", at_fault("hidden"))
+        .when(kind == "unreadable", at_fault("unreadable"))
+        .when(~is_record & (F.col("field_count") != len(LISTING_COLUMNS)), at_fault("bad_header"))
+        .when(F.isnotnull("fault"), at_fault("bad_record"))
+        .when(is_record & F.isnull("id") & check_ids, at_fault("bad_id"))
+        .when(is_record & F.isnull("host_id") & check_hosts, at_fault("bad_host"))
     )
-    if check_ids:
-        status = status.when(F.count_distinct(of_records(F.col("id"))) < record_count, "bad_id")
-    if check_hosts:
-        host = of_records(F.col("host_id"))
-        named_host = of_records(F.struct("host_id", "host_name"))
-        ambiguous = F.count_distinct(named_host) > F.count_distinct(host)
-        status = status.when((F.count(host) < record_count) | ambiguous, "bad_host")
-    was_read = ~unreadable & ~bad_header
-    return records.groupBy("source").agg(
-        status.otherwise("ok").alias("status"),
-        F.when(was_read, record_count).alias("record_count"),
-        F.when(was_read, F.count("fault")).alias("invalid_count"),
+    # One narrow shuffle brings together the uses of each id, and the names of each host.
+    by_id = {
+        "clash": F.lit(at_fault("bad_id")),
+        "key": F.when(is_record & check_ids, F.col("id")),
+        "name": F.lit(0),
+        "worst": own_fault,
+        "records": is_record.cast("int"),
+        "invalid": F.isnotnull("fault").cast("int"),
+    }
+    by_host = by_id | {
+        "clash": F.lit(at_fault("bad_host")),
+        "key": F.when(is_record, F.col("host_id")),
+        "name": F.xxhash64("host_name"),
+        "records": F.lit(0),
+        "invalid": F.lit(0),
+    }
+    clashes = F.isnotnull("key") & ((F.sum("records") > 1) | (F.min("name") < F.max("name")))
+    keys = (
+        records.select("source", one_row_each(by_id, *[by_host] * check_hosts))
+        .groupBy("source", "clash", "key")
+        .agg(
+            F.least(F.min("worst"), F.when(clashes, F.col("clash"))).alias("worst"),
+            *(F.sum(count).alias(count) for count in ("records", "invalid")),
+        )
+    )
+    status = F.lit([*_FAULTS, "ok"])[F.coalesce(F.min("worst"), F.lit(len(_FAULTS)))]
+    return keys.groupBy("source").agg(
+        status.alias("status"),
+        F.when(~status.isin(UNREAD), F.sum("records")).alias("record_count"),
+        F.when(~status.isin(UNREAD), F.sum("invalid")).alias("invalid_count"),
     )
 
 
@@ -116,8 +139,8 @@ def load_whole_deliveries(records: DataFrame, check_hosts: bool = False) -> Load
 
 
 def delivery_number() -> Column:
-    """The integer that a source's name begins with, or null."""
-    return F.regexp_extract("source", r"\A-?[0-9]+", 0).try_cast("bigint")
+    """The integer that a source's file name begins with, or null."""
+    return F.regexp_extract("source", r"(?:\A|/)(-?[0-9]+)[^/]*\z", 1).try_cast("bigint")
 
 
 def newest_listings(listings: DataFrame) -> DataFrame:
@@ -143,14 +166,14 @@ def newest_listings(listings: DataFrame) -> DataFrame:
 def load_archives(source: str, destination: Warehouse) -> Release:
     """Replace the raw table with the records of a folder of zipped exports."""
     load = load_whole_deliveries(split_records(zip_folder_blocks(destination.spark, source)))
-    return destination.replace_with({RAW_TABLE: load.listings, REJECTED_TABLE: load.rejected})
+    return destination.publish_tables({RAW_TABLE: load.listings, REJECTED_TABLE: load.rejected})
 
 
 def load_staged(staging: DataFrame, destination: Warehouse) -> Release:
     """Replace the raw table with staged batches, taking each id from its last accepted batch."""
     load = load_whole_deliveries(staged_records(staging))
     newest = latest(load.listings, ["id"], ["source"])
-    return destination.replace_with({RAW_TABLE: newest, REJECTED_TABLE: load.rejected})
+    return destination.publish_tables({RAW_TABLE: newest, REJECTED_TABLE: load.rejected})
 
 
 def load_csv_files(source: str, destination: Warehouse) -> Release:
@@ -160,10 +183,10 @@ def load_csv_files(source: str, destination: Warehouse) -> Release:
     """
     records = materialise(type_records(split_records(csv_folder_blocks(destination.spark, source))))
     verdicts = audit(records, check_ids=False, check_hosts=False)
-    rejected = materialise(verdicts.where(F.col("status").isin("unreadable", "bad_header")))
+    rejected = materialise(verdicts.where(F.col("status").isin(UNREAD)))
     read = drop_matching(records.where("kind = 'record'"), rejected, ["source"])
     valid, invalid = read.where(F.isnull("fault")), read.where(F.isnotnull("fault"))
-    return destination.replace_with(
+    return destination.publish_tables(
         {
             RAW_TABLE: valid.select("source", *LISTING_COLUMNS),
             QUARANTINE_TABLE: invalid.select("source", "fault", "field_count", "line"),
@@ -173,8 +196,13 @@ def load_csv_files(source: str, destination: Warehouse) -> Release:
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record of a folder of trusted exports as a listing; an invalid value becomes null."""
-    records = split_records(csv_folder_blocks(spark, folder)).where("kind = 'record'")
+    """Every record of a folder of trusted exports as a listing; an invalid value becomes null.
+
+    Hidden files are no part of an export. Any other file that cannot be read fails the job.
+    """
+    failure = F.raise_error(F.concat(F.lit(f"not UTF-8: {folder}/"), "source"))
+    is_record = F.when(F.col("kind") == "unreadable", failure).otherwise(F.col("kind") == "record")
+    records = split_records(csv_folder_blocks(spark, folder)).where(is_record)
     return type_records(records).select(*LISTING_COLUMNS)
 
 

@@ -1,27 +1,32 @@
 """Storing the facts so that a lookup reads little of them.
 
 Parquet keeps each column's range for every row group and page, so sorted data serves as an index.
-One order cannot serve unrelated keys, so the facts are stored twice: by label and by host.
+One order cannot serve unrelated keys, so the facts are stored by label, and copies of them by host
+and by location.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.plans.model import FACT_TABLE, Model
+from staylens.functions.listings import is_located
+from staylens.functions.numbers import bucket_index
+from staylens.plans.model import FACT_TABLE, Model, write_model
+from staylens.schema import LOCATION
 from staylens.sources.warehouse import Release, Warehouse
 
 FACTS_BY_HOST_TABLE = "fact_listing_by_host"
+FACTS_BY_LOCATION_TABLE = "fact_listing_by_location"
 
+# Locations are stored from west to east within bands of latitude that are a few boxes high.
+_BAND_DEGREES = 0.0625
 
-def publish_clustered(model: Model, destination: Warehouse) -> Release:
-    """Publish a model laid out for `Model.facts_labelled` and for `facts_of_host`."""
-    return destination.replace_with(
-        {
-            **model.tables(),
-            FACT_TABLE: _clustered(model.facts, "room_type_id", "neighbourhood_id"),
-            FACTS_BY_HOST_TABLE: _clustered(model.facts, "host_id"),
-        }
-    )
+
+def publish_clustered(listings: DataFrame, destination: Warehouse) -> Release:
+    """Publish the model of some listings, laid out for lookups by label and by host."""
+    draft = destination.amend()
+    facts = write_model(draft, listings, clustered=True).facts
+    draft.write(FACTS_BY_HOST_TABLE, facts.orderBy("host_id", "id"))
+    return draft.publish()
 
 
 def facts_of_host(release: Release, host_id: int) -> DataFrame:
@@ -29,6 +34,18 @@ def facts_of_host(release: Release, host_id: int) -> DataFrame:
     return release.read(FACTS_BY_HOST_TABLE).where(F.col("host_id") == host_id)
 
 
+def by_location(facts: DataFrame) -> DataFrame:
+    """What lookups by location need of the facts, in an order that keeps neighbours together."""
+    located = facts.where(is_located()).select("id", *LOCATION, "price")
+    return located.orderBy(bucket_index("latitude", _BAND_DEGREES), "longitude", "id")
+
+
+def located_facts(release: Release) -> DataFrame:
+    """The facts for a lookup by location: their copy in that order, if the release has one."""
+    is_sorted = FACTS_BY_LOCATION_TABLE in release.tables
+    return release.read(FACTS_BY_LOCATION_TABLE if is_sorted else FACT_TABLE)
+
+
 def cluster_summary(model: Model) -> DataFrame:
     """What the facts hold for each combination of room type and neighbourhood."""
     figures = {
@@ -44,8 +61,3 @@ def cluster_summary(model: Model) -> DataFrame:
     return model.with_labels(clusters).select(
         "room_type", "neighbourhood_group", "neighbourhood", *figures
     )
-
-
-def _clustered(facts: DataFrame, *keys: str) -> DataFrame:
-    # With the id in the range, a hot key spreads over as many files as it needs.
-    return facts.repartitionByRange(*keys, "id").sortWithinPartitions(*keys, "id")

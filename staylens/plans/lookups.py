@@ -4,6 +4,8 @@ An argument that is null or empty is not given and filters nothing. A given one
 must equal the label exactly; a neighbourhood's name matches in every group that has it.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +15,12 @@ from staylens.functions.listings import (
     merged_price_totals,
     price_totals,
 )
-from staylens.operators.joins import join_lookup
+from staylens.functions.text import spelling_key
+from staylens.operators.edits import close_texts
+from staylens.operators.joins import drop_matching, join_lookup
+from staylens.operators.ordering import top_k
 from staylens.plans.model import Model
+from staylens.sources.scratch import materialise
 
 ARGUMENTS = ["neighbourhood", "room_type"]
 
@@ -26,10 +32,34 @@ def average_price_for(
     model: Model, neighbourhood: str | None = None, room_type: str | None = None
 ) -> DataFrame:
     """One row with the `average_price`, or none if the given arguments match no listing."""
-    totals = model.facts_labelled(neighbourhood, room_type).agg(*price_totals())
-    if neighbourhood or room_type:
-        totals = totals.where("listing_count > 0")
-    return totals.select(average_price())
+    return average_prices_for(model, {"only": (neighbourhood, room_type)}).drop("shape")
+
+
+def average_prices_for(
+    model: Model, lookups: Mapping[str, tuple[str | None, str | None]]
+) -> DataFrame:
+    """Make a few lookups, each a neighbourhood and a room type, in one scan of the facts.
+
+    A lookup's name is its `shape`. The scan skips what an argument that they all share rules out.
+    """
+    shared = (given[0] if len(set(given)) == 1 else None for given in zip(*lookups.values()))
+    totals = _totals_by_label(model, model.facts_labelled(*shared))
+
+    def answer(shape: str, *arguments: str | None) -> Column:
+        matches = F.lit(True)
+        for name, label in zip(ARGUMENTS, arguments):
+            matches &= F.col(name) == F.lit(label) if label else F.lit(True)
+        total, count = (
+            F.sum(F.when(matches, F.col(name))) for name in ("price_total", "price_count")
+        )
+        return F.struct(
+            F.lit(shape).alias("shape"),
+            F.try_divide(total, count).alias("average_price"),
+            (F.count_if(matches) >= int(any(arguments))).alias("has_row"),
+        )
+
+    answers = F.array(*(answer(shape, *arguments) for shape, arguments in lookups.items()))
+    return totals.agg(answers.alias("all")).select(F.inline("all")).where("has_row").drop("has_row")
 
 
 def with_question(requests: DataFrame) -> DataFrame:
@@ -52,13 +82,12 @@ def request_shape() -> Column:
 
 def all_answers(listings: DataFrame) -> DataFrame:
     """The `average_price` and `listing_count` for every question that matches any listing."""
-    pairs = listings.where(is_labelled()).groupBy(*ARGUMENTS).agg(*price_totals())
-    return (
-        pairs.withColumnsRenamed(dict(zip(ARGUMENTS, QUESTION)))
-        .cube(*QUESTION)
-        .agg(*merged_price_totals())
-        .select(*QUESTION, average_price(), "listing_count")
-    )
+    return _answers(listings.where(is_labelled()).groupBy(*ARGUMENTS).agg(*price_totals()))
+
+
+def model_answers(model: Model) -> DataFrame:
+    """The same as `all_answers`, from a model."""
+    return _answers(_totals_by_label(model, model.facts))
 
 
 def answer_requests(requests: DataFrame, answers: DataFrame) -> DataFrame:
@@ -87,3 +116,38 @@ def unanswered_requests(requests: DataFrame, answers: DataFrame) -> DataFrame:
         F.coalesce(*reasons).alias("reason"),
         "request_count",
     )
+
+
+def suggest_names(requests: DataFrame, listings: DataFrame) -> DataFrame:
+    """For each unknown neighbourhood that is asked for, the known name within two edits, if any.
+
+    Names are compared by their spelling key. Of equally near ones, the name with the most listings
+    is suggested, and then the least.
+    """
+    named, text = F.col("neighbourhood") != "", spelling_key("neighbourhood").alias("text")
+    sizes = listings.where(is_labelled() & named).groupBy("neighbourhood").count()
+    known = materialise(sizes.select("*", text))
+    asked = requests.where(named).groupBy("neighbourhood")
+    asked = asked.agg(F.count_distinct("request_id").alias("request_count"))
+    unknown = materialise(drop_matching(asked, known, ["neighbourhood"]).select("*", text))
+    preferred = [F.desc("count"), "suggestion"]
+    spellings = top_k(known.toDF("suggestion", "count", "known"), ["known"], preferred, 1)
+    close = close_texts(unknown.select("text").distinct(), known.select("text").distinct())
+    best = top_k(join_lookup(close, spellings, ["known"]), ["asked"], ["distance", *preferred], 1)
+    suggested = join_lookup(unknown, best.withColumnRenamed("asked", "text"), ["text"], "left")
+    return suggested.select("neighbourhood", "request_count", "suggestion", "distance")
+
+
+def _totals_by_label(model: Model, facts: DataFrame) -> DataFrame:
+    totals = facts.groupBy("neighbourhood_id", "room_type_id").agg(*price_totals())
+    named = join_lookup(totals, model.dimensions.neighbourhoods, ["neighbourhood_id"])
+    return join_lookup(named, model.dimensions.room_types, ["room_type_id"])
+
+
+def _answers(totals: DataFrame) -> DataFrame:
+    return (
+        totals.withColumnsRenamed(dict(zip(ARGUMENTS, QUESTION)))
+        .cube(*QUESTION)
+        .agg(*merged_price_totals())
+        .select(*QUESTION, average_price(), "listing_count")
+    )

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.listings import is_labelled
-from staylens.operators.joins import join_lookup, keep_matching, one_row_each, stack
+from staylens.operators.joins import join_lookup, keep_matching, near_values, one_row_each, stack
 from staylens.plans.dimensions import DIMENSION_TABLES, Dimensions, host_dimension, label_keys
+from staylens.plans.ingest import RAW_TABLE
 from staylens.schema import AREA, FACT_COLUMNS, LISTING_COLUMNS
 from staylens.session import run_together
 from staylens.sources.warehouse import Draft, Release, Warehouse
@@ -19,6 +20,9 @@ FACT_TABLE = "fact_listing"
 MODEL_TABLES = [HOST_TABLE, *DIMENSION_TABLES, FACT_TABLE]
 HOST_VIOLATION_TABLE = "host_violation"
 
+# With the id in the order, a hot label spreads over as many files as it needs.
+FACT_ORDER = ["room_type_id", "neighbourhood_id", "id"]
+
 PRIMARY_KEYS = {
     HOST_TABLE: "host_id",
     "dim_neighbourhood_group": "neighbourhood_group_id",
@@ -103,9 +107,8 @@ class Model:
         ):
             if label:
                 key, wanted = f"{name}_id", members.where(F.col(name) == F.lit(label))
-                # The range adds nothing to the join, but it reaches the scan, which can skip by it.
-                first, last = wanted.agg(F.min(key)).scalar(), wanted.agg(F.max(key)).scalar()
-                facts = keep_matching(facts.where(F.col(key).between(first, last)), wanted, [key])
+                # The ranges add nothing to the join, but the scan can skip by them.
+                facts = keep_matching(facts.where(near_values(wanted, key)), wanted, [key])
         return facts
 
 
@@ -155,20 +158,40 @@ def host_violations(listings: DataFrame) -> DataFrame:
     )
 
 
-def write_model(draft: Draft, listings: DataFrame) -> Model:
-    """Add the model of some listings to a draft, and return it as stored."""
+def write_model(draft: Draft, listings: DataFrame, clustered: bool = False) -> Model:
+    """Add the model of some listings to a draft, and return it as stored.
+
+    Each file of facts is sorted by label, so that a lookup can skip pages. With `clustered` the
+    facts are sorted across files too, which takes a shuffle and lets a lookup skip whole files.
+    """
     if not all([draft.recover(name) for name in MODEL_TABLES]):
-        draft.write_all(Model.of(listings).tables())
+        model = Model.of(listings)
+        facts = model.facts.repartitionByRange(*FACT_ORDER) if clustered else model.facts
+        draft.write_all(model.tables() | {FACT_TABLE: facts.sortWithinPartitions(*FACT_ORDER)})
+    keep_raw_in_step(draft, listings)
     return Model.read(draft)
 
 
+def keep_raw_in_step(draft: Draft, listings: DataFrame) -> None:
+    """If an earlier job left a raw table, replace it with the listings of the draft's new model."""
+    if RAW_TABLE in draft.tables and RAW_TABLE not in draft.changed_names():
+        draft.write(RAW_TABLE, listings.select(*LISTING_COLUMNS))
+
+
+def published_listings(release: Release) -> DataFrame | None:
+    """A release's raw table, or else what its model holds, if it has either."""
+    if RAW_TABLE in release.tables:
+        return release.read(RAW_TABLE).select(*LISTING_COLUMNS)
+    return Model.read(release).listings() if FACT_TABLE in release.tables else None
+
+
 def publish_model(listings: DataFrame, warehouse: Warehouse, strict: bool = False) -> Release:
     """Replace the model at a destination, if its keys hold.
 
     Listings without a host and hosts with several names are listed beside the model. With `strict`
     they raise `HostKeyError` instead: the list goes to `refusals(...)` and the model is unchanged.
     """
-    draft = warehouse.replace()
+    draft = warehouse.amend()
     list_violations = partial(draft.write, HOST_VIOLATION_TABLE, host_violations(listings))
     if strict:
         _refuse_unless_empty(list_violations(), warehouse)
@@ -184,10 +207,20 @@ def refusals(warehouse: Warehouse) -> Warehouse:
     return Warehouse(warehouse.spark, f"{warehouse.path}/refusals")
 
 
-def publish_dimensions(tables: Mapping[str, DataFrame], warehouse: Warehouse) -> Release:
-    """Create or replace single dimension tables, if the keys of the stored tables then hold."""
+def publish_hosts(hosts: DataFrame, warehouse: Warehouse) -> Release:
+    """Create or replace the host dimension, if it has every host of the published facts."""
+    draft = warehouse.amend()
+    draft.write(HOST_TABLE, hosts)
+    require_keys(draft)
+    return draft.publish()
+
+
+def publish_labels(listings: DataFrame, warehouse: Warehouse) -> Release:
+    """Publish the label dimensions. Where facts use the present keys, new labels are only added."""
     draft = warehouse.amend()
-    draft.write_all(tables)
+    if FACT_TABLE in draft.tables:
+        return extend_dimensions(listings, warehouse)
+    draft.write_all(Dimensions.of(listings).tables())
     require_keys(draft)
     return draft.publish()
 
@@ -211,5 +244,5 @@ def _refuse_unless_empty(violations: DataFrame, warehouse: Warehouse) -> None:
     without_host = F.zeroifnull(F.sum(F.when(F.isnull("host_id"), F.col("listing_count"))))
     null_host_rows, conflicting_hosts = violations.agg(without_host, F.count("host_id")).first()
     if null_host_rows or conflicting_hosts:
-        refusals(warehouse).replace_with({HOST_VIOLATION_TABLE: violations})
+        refusals(warehouse).publish_tables({HOST_VIOLATION_TABLE: violations})
         raise HostKeyError(null_host_rows, conflicting_hosts)

@@ -100,13 +100,13 @@ REPORTS = [AVG_PRICE, AVG_PRICE_GROUP, TOP_LISTINGS, POP_LISTINGS]
 
 
 def publish_bundle(model: Model, destination: Warehouse) -> Release:
-    """Publish the reports as one ordered bundle, of which nothing older is left visible.
+    """Publish the reports as one ordered bundle, in place of any earlier bundle.
 
     The first report begins a new bundle and each later one is added to it. Readers go over to the
     new bundle once it is complete.
     """
     numbering = (partial(report.numbered_rows, model) for report in REPORTS)
-    bundle = destination.replace()
+    bundle = destination.amend()
     for report, rows in zip(REPORTS, run_together(destination.spark, *numbering)):
         bundle.write(report.name, rows.sortWithinPartitions("position"))
     return bundle.publish()

@@ -5,8 +5,9 @@ A refresh works from the changed listings and from what the view itself has stor
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.listings import (
@@ -18,13 +19,14 @@ from staylens.functions.listings import (
     popularity_score,
     price_totals,
 )
-from staylens.operators.joins import drop_matching, join_lookup, keep_matching, stack
-from staylens.operators.ordering import top_k
-from staylens.plans import grid, model, rankings
-from staylens.plans.dimensions import Dimensions, hosts_with_name_counts
-from staylens.plans.incremental import current_listings, new_and_old
-from staylens.plans.reports import LISTINGS_PER_GROUP
-from staylens.schema import FACT_COLUMNS, LABELS, LISTING_ATTRIBUTES, LOCATION
+from staylens.operators.joins import one_row_each
+from staylens.plans import grid, model, rankings, reports
+from staylens.plans.dimensions import Dimensions, host_dimension, hosts_with_name_counts
+from staylens.plans.incremental import AllListings, added_to_stored, new_and_old
+from staylens.plans.ingest import RAW_TABLE
+from staylens.plans.shortlists import Shortlists, entry
+from staylens.schema import FACT_COLUMNS, LABELS, LISTING_ATTRIBUTES, LISTING_COLUMNS, LOCATION
+from staylens.session import run_together
 from staylens.sources.warehouse import Draft, Release
 
 # A power of two, so that scaling a mean by it is exact.
@@ -32,27 +34,35 @@ _UNITS_PER_PRICE = "pow(2, 52)"
 
 _GROUP = "neighbourhood_group"
 _HOST = ["host_id", "host_name"]
+_SCORES = ["popularity_score", "scaled_popularity_score"]
 
 
 @dataclass(frozen=True)
 class AveragePrices:
-    """The count and mean price of the labelled listings per `keys`, stored as `table`."""
+    """The count and mean price of the labelled listings per `keys`, stored as `table`.
+
+    The keys and means alone are also kept as the table `report`, if one is named.
+    """
 
     table: str
     keys: Sequence[str]
+    report: str | None = None
     columns = (*LABELS, "price")
 
     def create(self, draft: Draft, listings: DataFrame) -> None:
         """Write the totals and means of the starting state."""
         totals = listings.where(is_labelled()).groupBy(*self.keys).agg(*price_totals())
-        draft.write(self.table, totals.select("*", average_price()))
+        means = draft.write(self.table, totals.select("*", average_price()))
+        if self.report:
+            draft.write(self.report, means.select(*self.keys, "average_price"))
 
-    def refresh(self, draft: Draft, changes: DataFrame) -> None:
+    def refresh(self, draft: Draft, changes: DataFrame, current: AllListings) -> None:
         """Rewrite the keys that the changes touch; one that has emptied disappears."""
         changes = changes.where(is_labelled())
-        totals = _added_to_stored(draft, self.table, self.keys, changes, price_totals("sign"))
-        emptied = F.col("listing_count") == 0
-        draft.upsert(self.table, totals.select("*", average_price()), self.keys, delete=emptied)
+        totals = added_to_stored(draft, self.table, self.keys, changes, price_totals("sign"))
+        means = totals.select("*", average_price())
+        for table in filter(None, [self.table, self.report]):
+            means = draft.upsert(table, means, self.keys, delete=F.col("listing_count") == 0)
 
     def read(self, release: Release) -> DataFrame:
         """The keys with their `listing_count` and `average_price`."""
@@ -63,39 +73,58 @@ class AveragePrices:
 class PriceGrid:
     """The price grid, kept as exact totals per location and a sum of location means per cell.
 
-    That sum is a whole number of tiny units, so taking a mean back out leaves no error behind.
+    That sum is a whole number of tiny units, so taking a mean back out leaves no error behind. With
+    `report` the cells are also published with their intensities. Those depend on all cells, so that
+    table is written whole, from the stored cells.
     """
 
     size: grid.CellSize = grid.STANDARD_CELL
+    report: bool = False
     columns = (*LABELS, *LOCATION, "price")
-    location_table = "location_total"
+
+    @property
+    def location_table(self) -> str:
+        """The table of totals per location."""
+        return "grid_location" if self.report else "live_location"
+
+    @property
+    def cell_table(self) -> str:
+        """The table of totals per cell."""
+        return "grid_cell" if self.report else "live_cell"
 
     def create(self, draft: Draft, listings: DataFrame) -> None:
         """Write the locations and cells of the starting state."""
         totals = self._mapped(listings).groupBy(*LOCATION).agg(*price_totals())
-        locations = draft.write(self.location_table, totals)
+        locations = draft.write(self.location_table, totals.orderBy(*LOCATION))
         cells = locations.groupBy(*self.size.indexes()).agg(*self._cell_totals())
-        draft.write(grid.GRID_TABLE, self._priced(cells))
+        draft.write(self.cell_table, self._priced(cells).sortWithinPartitions(*grid.CELL))
+        self._write_report(draft)
 
-    def refresh(self, draft: Draft, changes: DataFrame) -> None:
+    def refresh(self, draft: Draft, changes: DataFrame, current: AllListings) -> None:
         """Rewrite the locations that the changes touch, and exchange their means in the cells."""
         table, mapped = self.location_table, self._mapped(changes)
-        totals = _added_to_stored(draft, table, LOCATION, mapped, price_totals("sign"))
+        totals = added_to_stored(draft, table, LOCATION, mapped, price_totals("sign"))
         touched = draft.upsert(table, totals, LOCATION, delete=F.col("listing_count") == 0)
         means = touched.select(*self.size.indexes(), new_and_old(PRICE_TOTALS, "old_"))
-        cells = _added_to_stored(
+        cells = added_to_stored(
             draft,
-            grid.GRID_TABLE,
+            self.cell_table,
             grid.CELL,
             means.where("listing_count > 0"),
             self._cell_totals("sign"),
         )
         emptied = F.col("location_count") == 0
-        draft.upsert(grid.GRID_TABLE, self._priced(cells), grid.CELL, delete=emptied)
+        draft.upsert(self.cell_table, self._priced(cells), grid.CELL, delete=emptied)
+        self._write_report(draft)
 
     def read(self, release: Release) -> DataFrame:
         """The occupied cells with their `price` and `location_count`."""
-        return release.read(grid.GRID_TABLE).select(*grid.CELL, "price", "location_count")
+        return release.read(self.cell_table).select(*grid.CELL, "price", "location_count")
+
+    def _write_report(self, draft: Draft) -> None:
+        if self.report:
+            cells = self.read(draft).select(*grid.CELL, *self.size.corner(), "price")
+            draft.write(grid.GRID_TABLE, grid.with_intensity(cells))
 
     @staticmethod
     def _mapped(listings: DataFrame) -> DataFrame:
@@ -116,96 +145,140 @@ class PriceGrid:
 class PopularLeaders:
     """Each group's `k` most popular listings, with scores scaled over the whole market.
 
-    Every group keeps a shortlist of its leaders and a `reserve` of successors. Under a null group,
-    the market keeps one of its least popular listings, for the lower end of the scale. A shortlist
-    that leaves listings out ends in a fence, beyond which nothing is known. The stored listings are
-    read again only for a group whose fence has come up among its leaders.
+    Beside the groups' shortlists, the market keeps one for each end of the scale. Only the groups
+    whose leaders change are written again, unless an end of the scale moves.
     """
 
-    k: int = LISTINGS_PER_GROUP
+    table: str = "popular_leader"
+    details: Sequence[str] = ()
+    k: int = reports.LISTINGS_PER_GROUP
     reserve: int = 30
-    columns = (*LABELS, "number_of_reviews", "reviews_per_month")
-    table = "popular_leader"
-    shortlist_table = "popular_shortlist"
+
+    @property
+    def columns(self) -> Sequence[str]:
+        """What the score needs, and the `details` that are shown with a leader."""
+        return (*LABELS, "number_of_reviews", "reviews_per_month", *self.details)
 
     def create(self, draft: Draft, listings: DataFrame) -> None:
         """Write the shortlists and the ranking of the starting state."""
-        draft.write(self.shortlist_table, self._shortlists(self._entries(listings)))
-        self._write_ranking(draft)
-
-    def refresh(self, draft: Draft, changes: DataFrame) -> None:
-        """Exchange the changed listings in the shortlists, and refill those that have run out."""
-        stored = draft.read(self.shortlist_table).withColumn("sign", F.lit(1))
-        known = (
-            stack(stored, self._entries(changes, "sign"))
-            .groupBy(_GROUP, "id", "popularity_score", "is_fence")
-            .agg(F.sum("sign").alias("balance"))
-            .where("balance > 0")
-            .drop("balance")
-        )
-        shortlists = draft.write(self.shortlist_table, self._shortlists(known))
-        run_out = shortlists.where(F.col("is_fence") & (F.col("rank") <= self.k))
-        if not run_out.isEmpty():
-            entries = keep_matching(self._entries(current_listings(draft)), run_out, [_GROUP])
-            kept = drop_matching(shortlists, run_out, [_GROUP])
-            draft.write(self.shortlist_table, stack(kept, self._shortlists(entries)))
-        self._write_ranking(draft)
+        lists = self._lists.create(draft, self._entries(listings))
+        draft.write(self.table, self._scaled(self._lists.leaders(lists), lists))
+
+    def refresh(self, draft: Draft, changes: DataFrame, current: AllListings) -> None:
+        """Exchange the changed listings in the shortlists, and then in the ranking."""
+        entries = self._entries(changes, "sign")
+        touched = self._lists.refresh(draft, entries, lambda: self._entries(current()))
+        same_end = "get(entries, 0).popularity_score <=> get(old_entries, 0).popularity_score"
+        if touched.where(f"scope != 'group' AND NOT {same_end}").isEmpty():
+            leaders = self._scaled(self._lists.changed_leaders(touched), touched)
+            draft.upsert(self.table, leaders, [_GROUP, "id"], delete=F.isnull("rank"))
+        else:
+            lists = draft.read(self._lists.table)
+            draft.write(self.table, self._scaled(self._lists.leaders(lists), lists))
 
     def read(self, release: Release) -> DataFrame:
         """The leaders with their group, rank and scores."""
+        return release.read(self.table).select(_GROUP, "rank", "id", *self.details, *_SCORES)
+
+    @property
+    def _lists(self) -> Shortlists:
+        return Shortlists(f"{self.table}_shortlist", ["scope", _GROUP], self.k, self.reserve)
+
+    def _entries(self, listings: DataFrame, *further: str) -> DataFrame:
+        def listed(scope: str, group: Column, demerit: Column) -> dict[str, Column]:
+            details = (*self.details, "popularity_score")
+            return {"scope": F.lit(scope), _GROUP: group, "entry": entry(demerit, *details)}
+
+        score = F.col("popularity_score")
+        in_three_lists = one_row_each(
+            listed("group", F.col(_GROUP), -score),
+            listed("greatest", F.lit(""), -score),
+            listed("least", F.lit(""), score),
+        )
+        scored = listings.where(is_labelled()).withColumn("popularity_score", popularity_score())
+        return scored.where(score.isNotNull()).select(in_three_lists, *further)
+
+    def _scaled(self, leaders: DataFrame, lists: DataFrame) -> DataFrame:
+        ends = rankings.score_range(self._lists.leaders(lists.where("scope != 'group'")))
+        scaled = rankings.with_scaled_score(leaders.where("scope = 'group'"), ends)
+        return scaled.select(_GROUP, "id", *self.details, *_SCORES, "rank")
+
+
+@dataclass(frozen=True)
+class PricedLeaders:
+    """The `k` most expensive listings of each group and room type."""
+
+    table: str = reports.TOP_LISTINGS.name
+    k: int = reports.LISTINGS_PER_GROUP
+    reserve: int = 30
+    columns = (*LABELS, "name", "price")
+
+    def create(self, draft: Draft, listings: DataFrame) -> None:
+        """Write the shortlists and the report of the starting state."""
+        lists = self._lists.create(draft, self._entries(listings))
+        draft.write(self.table, self._lists.leaders(lists).drop("rank"))
+
+    def refresh(self, draft: Draft, changes: DataFrame, current: AllListings) -> None:
+        """Exchange the changed listings in the shortlists, and then in the report."""
+        entries = self._entries(changes, "sign")
+        touched = self._lists.refresh(draft, entries, lambda: self._entries(current()))
+        leaders = self._lists.changed_leaders(touched)
+        draft.upsert(self.table, leaders, [*rankings.PRICE_PEERS, "id"], delete=F.isnull("rank"))
+
+    def read(self, release: Release) -> DataFrame:
+        """The leaders with their group, room type, name and price."""
         return release.read(self.table)
 
+    @property
+    def _lists(self) -> Shortlists:
+        return Shortlists(f"{self.table}_shortlist", rankings.PRICE_PEERS, self.k, self.reserve)
+
     @staticmethod
     def _entries(listings: DataFrame, *further: str) -> DataFrame:
-        """Each scored listing, once under its group and once under the market's null group."""
-        return listings.where(is_labelled() & F.isnotnull("number_of_reviews")).select(
-            F.explode(F.array(_GROUP, F.lit(None))).alias(_GROUP),
-            "id",
-            popularity_score().alias("popularity_score"),
-            F.lit(False).alias("is_fence"),
-            *further,
-        )
-
-    def _shortlists(self, entries: DataFrame) -> DataFrame:
-        rank, score = F.col("rank"), F.col("popularity_score")
-        length = self.k + self.reserve + 1
-        order = [F.nvl2(_GROUP, -score, score), "id", F.desc("is_fence")]
-        ends_list = F.col("is_fence") | (rank == length)
-        return (
-            top_k(entries, [_GROUP], order, length)
-            .withColumn("end", F.min(F.when(ends_list, rank)).over(Window.partitionBy(_GROUP)))
-            .where(F.isnull("end") | (rank <= F.col("end")))
-            .withColumn("is_fence", F.equal_null(rank, "end"))
-            .drop("end")
-        )
-
-    def _write_ranking(self, draft: Draft) -> None:
-        foremost = draft.read(self.shortlist_table).where(F.col("rank") <= self.k)
-        leaders = foremost.dropna(subset=_GROUP).select(_GROUP, "rank", "id", "popularity_score")
-        draft.write(self.table, rankings.with_scaled_score(leaders, rankings.score_range(foremost)))
+        listed = entry(-F.col("price").cast("double"), "name", "price")
+        priced = listings.where(is_labelled() & is_priced())
+        return priced.select(*rankings.PRICE_PEERS, listed, *further)
 
 
 @dataclass(frozen=True)
 class NormalisedModel:
-    """The five tables of the model. A label keeps its key for good, even without listings."""
+    """The raw table and the five tables of the model. A label keeps its key for good."""
 
     columns = tuple(LISTING_ATTRIBUTES)
     name_table = "host_name_total"
 
     def create(self, draft: Draft, listings: DataFrame) -> None:
-        """Write the model of the starting state, and how often each host uses each name."""
-        model.write_model(draft, listings)
+        """Write how often each host uses each name, and the tables that are not published yet."""
+        listings, published = listings.select(*LISTING_COLUMNS), model.published_listings(draft)
+        is_published = RAW_TABLE in draft.tables and listings.sameSemantics(published)
+        if not is_published:
+            draft.write(RAW_TABLE, listings)
+        if model.FACT_TABLE not in draft.tables:
+            model.write_model(draft, listings)
+        elif not is_published:
+            model.add_members(draft, listings)
+            facts = Dimensions.read(draft).with_keys(listings).select(*FACT_COLUMNS)
+            draft.write_all({model.FACT_TABLE: facts, model.HOST_TABLE: host_dimension(listings)})
         names = listings.dropna(subset="host_id").groupBy(*_HOST)
-        draft.write(self.name_table, names.agg(F.count("*").alias("listing_count")))
-
-    def refresh(self, draft: Draft, changes: DataFrame) -> None:
-        """Add new labels, and rewrite the facts and the hosts that the changes touch."""
-        arrived = changes.where("sign = 1")
-        model.add_members(draft, arrived)
-        facts = Dimensions.read(draft).with_keys(arrived).select(*FACT_COLUMNS)
-        touched = changes.select("id").distinct().join(facts, "id", "left")
-        draft.upsert(model.FACT_TABLE, touched, ["id"], delete=F.isnull("room_type_id"))
-        self._refresh_hosts(draft, changes.dropna(subset="host_id"))
+        draft.write(self.name_table, names.agg(F.count("*").alias("listing_count")).orderBy(*_HOST))
+
+    def refresh(self, draft: Draft, changes: DataFrame, current: AllListings) -> None:
+        """Add new labels, and rewrite the listings, facts and hosts that the changes touch."""
+        arrived, touched = changes.where("sign = 1"), changes.select("id").distinct()
+
+        def refresh_facts() -> None:
+            model.add_members(draft, arrived)
+            facts = Dimensions.read(draft).with_keys(arrived).select(*FACT_COLUMNS)
+            is_gone = F.isnull("room_type_id")
+            draft.upsert(model.FACT_TABLE, touched.join(facts, "id", "left"), ["id"], is_gone)
+
+        raw = touched.join(arrived, "id", "left")
+        run_together(
+            changes.sparkSession,
+            refresh_facts,
+            partial(draft.upsert, RAW_TABLE, raw, ["id"], delete=F.isnull("sign")),
+            partial(self._refresh_hosts, draft, changes.dropna(subset="host_id")),
+        )
 
     def read(self, release: Release) -> DataFrame:
         """The facts as flat listings, with labels and host names."""
@@ -213,7 +286,7 @@ class NormalisedModel:
 
     def _refresh_hosts(self, draft: Draft, changes: DataFrame) -> None:
         table, step = self.name_table, F.sum("sign").alias("listing_count")
-        totals = _added_to_stored(draft, table, _HOST, changes, [step])
+        totals = added_to_stored(draft, table, _HOST, changes, [step])
         stored = draft.upsert(table, totals, _HOST, delete=F.col("listing_count") == 0)
         touched = stored.select("host_id").distinct()
         remaining = hosts_with_name_counts(draft.read_keys(table, stored, ["host_id"]))
@@ -221,22 +294,14 @@ class NormalisedModel:
         draft.upsert(model.HOST_TABLE, hosts, ["host_id"], delete=F.isnull("name_count"))
 
 
+# Together these keep every table of the batch job current.
 STANDARD_VIEWS = (
     NormalisedModel(),
-    AveragePrices("avg_price", ["neighbourhood"]),
-    AveragePrices("avg_price_group", [_GROUP]),
-    PopularLeaders(),
-    PriceGrid(),
+    AveragePrices("neighbourhood_total", ["neighbourhood"], reports.AVG_PRICE.name),
+    AveragePrices("group_total", [_GROUP], reports.AVG_PRICE_GROUP.name),
+    PricedLeaders(),
+    PopularLeaders(
+        reports.POP_LISTINGS.name, ["name", "price", "number_of_reviews", "reviews_per_month"]
+    ),
+    PriceGrid(report=True),
 )
-
-
-def _added_to_stored(
-    draft: Draft, table: str, keys: Sequence[str], changes: DataFrame, totals: Sequence[Column]
-) -> DataFrame:
-    """The totals of the changed keys after the changes, and as `old_<name>` before them."""
-    steps = changes.groupBy(*keys).agg(*totals)
-    names = steps.columns[len(keys) :]
-    stored = draft.read_keys(table, changes, keys)
-    old = stored.selectExpr(*keys, *(f"{name} AS old_{name}" for name in names))
-    new = {name: F.expr(f"{name} + zeroifnull(old_{name})") for name in names}
-    return join_lookup(steps, old, keys, "left").withColumns(new)

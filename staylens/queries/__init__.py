@@ -2,6 +2,8 @@
 
 `data_dir` holds the input tables of `staylens.schema.INPUT_TABLES`. A job that stores something
 also takes a `destination`; without one it publishes to a new folder under `spark.checkpoint.dir`.
+A job that reads the model builds it from `data_dir` first; pass None for that to use the model that
+is published at the destination.
 
 Where SQL can state a result, a `*_SQL` constant beside the function does so in DuckDB's dialect. It
 is written for plainness rather than speed, and the tests compare the job with it.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.plans import history
-from staylens.plans.incremental import LiveListings, current_listings
+from staylens.plans.incremental import LiveListings
 from staylens.plans.views import AveragePrices, NormalisedModel
 from staylens.queries import sql_fragments as sql
 from staylens.queries.inputs import all_listings, warehouse_at
@@ -17,9 +17,9 @@ def listings_upsert(
     spark: SparkSession, data_dir: str, destination: str | None = None
 ) -> DataFrame:
     """Publish the raw table, merge the change feed into it, and return it."""
-    live = LiveListings(warehouse_at(spark, destination))
+    live = LiveListings(warehouse_at(spark, destination), name="merged_listing")
     live.create(all_listings(spark, data_dir))
-    return current_listings(live.merge(_updates(spark, data_dir)))
+    return live.listings(live.merge(_updates(spark, data_dir)))
 
 
 AVG_PRICE_INCREMENTAL_REFRESH_SQL = f"""
@@ -38,8 +38,8 @@ def avg_price_incremental_refresh(
     spark: SparkSession, data_dir: str, destination: str | None = None
 ) -> DataFrame:
     """Publish the neighbourhood means, refresh them from the change feed, and show both states."""
-    report = AveragePrices("avg_price", ["neighbourhood"])
-    live = LiveListings(warehouse_at(spark, destination), [report], columns=[])
+    report = AveragePrices("refreshed_avg_price", ["neighbourhood"])
+    live = LiveListings(warehouse_at(spark, destination), [report], [], "averaged_listing")
     old = report.read(live.create(all_listings(spark, data_dir)))
     new = report.read(live.merge(_updates(spark, data_dir)))
     return (
@@ -62,7 +62,7 @@ def model_incremental_refresh(
 ) -> DataFrame:
     """Publish the model, merge the change feed into it under stable keys, and return it flat."""
     model = NormalisedModel()
-    live = LiveListings(warehouse_at(spark, destination), [model])
+    live = LiveListings(warehouse_at(spark, destination), [model], name="modelled_listing")
     live.create(all_listings(spark, data_dir))
     return model.read(live.merge(_updates(spark, data_dir)))
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.functions.listings import is_labelled
-from staylens.plans.model import MODEL_TABLES, Model, write_model
+from staylens.plans.model import Model, write_model
 from staylens.sources.scratch import output_folder
 from staylens.sources.tables import read_table
-from staylens.sources.warehouse import Warehouse
+from staylens.sources.warehouse import Draft, Warehouse
 
 
 def all_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,10 +24,17 @@ def warehouse_at(spark: SparkSession, destination: str | None) -> Warehouse:
     return Warehouse(spark, destination or output_folder(spark))
 
 
-def stored_model(data_dir: str, warehouse: Warehouse) -> Model:
-    """The model at a destination, after normalising the raw table into it if it has none."""
+def model_in(draft: Draft, data_dir: str | None) -> Model:
+    """Normalise the raw table into a draft. Without a `data_dir`, the published model stands."""
+    if data_dir is None:
+        return Model.read(draft)
+    return write_model(draft, all_listings(draft.warehouse.spark, data_dir))
+
+
+def stored_model(data_dir: str | None, warehouse: Warehouse) -> Model:
+    """Publish the model of the raw table. Without a `data_dir`, read the one that is published."""
     draft = warehouse.amend()
-    if not draft.tables.keys() >= set(MODEL_TABLES):
-        write_model(draft, all_listings(warehouse.spark, data_dir))
+    model = model_in(draft, data_dir)
+    if data_dir is not None:
         draft.publish()
-    return Model.read(draft)
+    return model

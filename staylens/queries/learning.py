@@ -1,7 +1,7 @@
 """Training the models and applying them to all listings.
 
 A model with known answers learns from four fifths of them, and its score on the other fifth is
-published beside it as the table `evaluation`.
+published beside it: as `<subject>_evaluation`, with the answers in `<subject>_prediction`.
 """
 
 from collections.abc import Callable
@@ -9,22 +9,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.learning import anomalies, areas, prices, room_types, segments
-from staylens.learning.features import EVALUATION_TABLE
 from staylens.queries.inputs import all_listings, warehouse_at
 from staylens.schema import AREA
 from staylens.sources.warehouse import Draft
 
-PREDICTION_TABLE = "prediction"
-
 
 def price_model(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Publish a price model, and predict a price for every labelled listing with it."""
     listings = prices.split_by_price(all_listings(spark, data_dir))
-    draft = warehouse_at(spark, destination).replace()
+    draft = warehouse_at(spark, destination).amend()
     prices.PriceModel.train(listings.where("split = 'train'"), draft)
     predicted = prices.PriceModel.load(draft).predict(listings)
     predicted = predicted.select("id", "split", "room_type", "price", "predicted_price")
-    return _publish(draft, predicted, prices.evaluate).drop("room_type")
+    return _publish(draft, "price", predicted, prices.evaluate).drop("room_type")
 
 
 def room_type_classifier(
@@ -32,11 +29,11 @@ def room_type_classifier(
 ) -> DataFrame:
     """Publish a room-type classifier, and predict every listing's room type with it."""
     listings = room_types.split_by_room_type(all_listings(spark, data_dir))
-    draft = warehouse_at(spark, destination).replace()
+    draft = warehouse_at(spark, destination).amend()
     room_types.RoomTypeModel.train(listings.where("split = 'train'"), draft)
     predicted = room_types.RoomTypeModel.load(draft).predict(listings)
     predicted = predicted.select("id", "split", "room_type", "predicted_room_type")
-    return _publish(draft, predicted, room_types.evaluate)
+    return _publish(draft, "room_type", predicted, room_types.evaluate)
 
 
 def neighbourhood_from_coordinates(
@@ -44,11 +41,11 @@ def neighbourhood_from_coordinates(
 ) -> DataFrame:
     """Learn where the neighbourhoods lie, and place every listing that has coordinates."""
     listings = areas.split_by_area(all_listings(spark, data_dir))
-    draft = warehouse_at(spark, destination).replace()
+    draft = warehouse_at(spark, destination).amend()
     prototypes = areas.learn_prototypes(listings.where("split = 'train'"))
     predicted = areas.predict(listings, draft.write(areas.PROTOTYPE_TABLE, prototypes))
     predicted = predicted.select("id", "split", *AREA, "predicted_group", "predicted_neighbourhood")
-    return _publish(draft, predicted, areas.evaluate).drop(*AREA)
+    return _publish(draft, "area", predicted, areas.evaluate).drop(*AREA)
 
 
 def listing_segments(
@@ -72,9 +69,9 @@ def listing_anomaly_scores(
 
 
 def _publish(
-    draft: Draft, predicted: DataFrame, evaluate: Callable[[DataFrame], DataFrame]
+    draft: Draft, subject: str, predicted: DataFrame, evaluate: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    stored = draft.write(PREDICTION_TABLE, predicted)
-    draft.write(EVALUATION_TABLE, evaluate(stored))
+    stored = draft.write(f"{subject}_prediction", predicted)
+    draft.write(f"{subject}_evaluation", evaluate(stored))
     draft.publish()
     return stored

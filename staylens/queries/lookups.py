@@ -1,9 +1,7 @@
 """Mean-price lookups by label and by location, singly and for whole tables of requests."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from staylens.operators.joins import stack
 from staylens.plans import lookups, nearby
 from staylens.queries import sql_fragments as sql
 from staylens.queries.inputs import all_listings, labelled_listings, stored_model, warehouse_at
@@ -39,12 +37,7 @@ def avg_price_lookup(
         "room_type": (None, room_type),
         "neither": (None, None),
     }
-    return stack(
-        *(
-            lookups.average_price_for(model, *arguments).select(F.lit(shape).alias("shape"), "*")
-            for shape, arguments in shapes.items()
-        )
-    )
+    return lookups.average_prices_for(model, shapes)
 
 
 AVG_PRICE_LOOKUP_BATCH_SQL = f"""
@@ -100,6 +93,12 @@ def unanswered_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.unanswered_requests(read_table(spark, data_dir, "price_requests"), answers)
 
 
+def lookup_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest the neighbourhood that each unknown name in the lookup log probably meant."""
+    requests = read_table(spark, data_dir, "price_requests")
+    return lookups.suggest_names(requests, all_listings(spark, data_dir))
+
+
 AVG_PRICE_NEAR_POINT_SQL = f"""
 SELECT avg(price) AS average_price, count(*) AS listing_count
 FROM (SELECT {LATITUDE}e0 AS latitude, {LONGITUDE}e0 AS longitude) r

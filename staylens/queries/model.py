@@ -34,7 +34,7 @@ FROM listings WHERE host_id IS NOT NULL GROUP BY host_id
 def dim_host(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Publish one row per host, with the number of names that the host arrives under."""
     hosts = dimensions.hosts_with_name_counts(all_listings(spark, data_dir))
-    release = model.publish_dimensions({model.HOST_TABLE: hosts}, warehouse_at(spark, destination))
+    release = model.publish_hosts(hosts, warehouse_at(spark, destination))
     return release.read(model.HOST_TABLE)
 
 
@@ -53,8 +53,7 @@ def label_dimensions(
     spark: SparkSession, data_dir: str, destination: str | None = None
 ) -> DataFrame:
     """Publish the group, neighbourhood and room-type dimensions, and list their members."""
-    tables = Dimensions.of(all_listings(spark, data_dir)).tables()
-    release = model.publish_dimensions(tables, warehouse_at(spark, destination))
+    release = model.publish_labels(all_listings(spark, data_dir), warehouse_at(spark, destination))
     return Dimensions.read(release).members()
 
 
@@ -92,7 +91,7 @@ def dimension_keys_extend(
 ) -> DataFrame:
     """Publish the label dimensions, add the change feed's new labels, and list all members."""
     warehouse = warehouse_at(spark, destination)
-    first = warehouse.replace_with(Dimensions.of(all_listings(spark, data_dir)).tables())
+    first = model.publish_labels(all_listings(spark, data_dir), warehouse)
     before = Dimensions.read(first).members()
     updates = read_table(spark, data_dir, "listing_updates").where("NOT removed")
     after = Dimensions.read(model.extend_dimensions(updates, warehouse)).members()
@@ -140,6 +139,6 @@ def clustered_layout(
     spark: SparkSession, data_dir: str, destination: str | None = None
 ) -> DataFrame:
     """Publish the facts sorted for lookups by label and by host, and summarise what was stored."""
-    normalised = model.Model.of(all_listings(spark, data_dir))
-    release = layout.publish_clustered(normalised, warehouse_at(spark, destination))
+    listings = all_listings(spark, data_dir)
+    release = layout.publish_clustered(listings, warehouse_at(spark, destination))
     return layout.cluster_summary(model.Model.read(release))

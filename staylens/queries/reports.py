@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 from staylens.operators.joins import stack
 from staylens.plans import rankings, reports
 from staylens.queries import sql_fragments as sql
-from staylens.queries.inputs import all_listings, stored_model, warehouse_at
-from staylens.sources.scratch import scratch_folder
-from staylens.sources.warehouse import Warehouse
+from staylens.queries.inputs import all_listings, model_in, stored_model, warehouse_at
 
 AVG_PRICE_BY_NEIGHBOURHOOD_SQL = f"""
 SELECT neighbourhood, avg(price) AS average_price FROM {sql.LABELLED}
@@ -92,8 +90,8 @@ def report_bundle_publish(
     spark: SparkSession, data_dir: str, destination: str | None = None
 ) -> DataFrame:
     """Publish the four reports as one bundle, and list its rows by report and position."""
-    model = stored_model(data_dir, Warehouse(spark, scratch_folder(spark).path))
-    bundle = reports.publish_bundle(model, warehouse_at(spark, destination))
+    warehouse = warehouse_at(spark, destination)
+    bundle = reports.publish_bundle(stored_model(data_dir, warehouse), warehouse)
     label_and_amount = {
         reports.AVG_PRICE: ("neighbourhood", "average_price"),
         reports.AVG_PRICE_GROUP: ("neighbourhood_group", "average_price"),
@@ -140,6 +138,6 @@ def price_rank_within_group(spark: SparkSession, data_dir: str) -> DataFrame:
 def _published(
     report: reports.Report, spark: SparkSession, data_dir: str, destination: str | None
 ) -> DataFrame:
-    warehouse = warehouse_at(spark, destination)
-    warehouse.publish_table(report.name, report.rows(stored_model(data_dir, warehouse)))
-    return report.read(warehouse.current())
+    draft = warehouse_at(spark, destination).amend()
+    draft.write(report.name, report.rows(model_in(draft, data_dir)))
+    return report.read(draft.publish())

@@ -4,19 +4,33 @@ Each log is replayed in several batches, and the table that the job has publishe
 returned. A job that is stopped resumes from the checkpoint at its destination.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
-from staylens.plans import incremental, views
-from staylens.plans.ingest import RAW_TABLE
+from staylens.plans import etl, views
+from staylens.plans.incremental import LiveListings, View
 from staylens.queries import sql_fragments as sql
 from staylens.queries.inputs import all_listings, warehouse_at
 from staylens.queries.lookups import AVG_PRICE_LOOKUP_BATCH_SQL, AVG_PRICE_NEAR_POINTS_BATCH_SQL
-from staylens.schema import LISTING_ATTRIBUTES
+from staylens.schema import LISTING_ATTRIBUTES, LISTING_TYPES
+from staylens.sources.tables import empty_table
+from staylens.sources.warehouse import Release, Warehouse
 from staylens.streaming import requests
 from staylens.streaming.inbox import replay
-from staylens.streaming.listings import follow_archives, follow_updates
+from staylens.streaming.listings import ARCHIVED_TABLE, follow_archives, follow_updates
+
+
+def etl_follow_changes(
+    spark: SparkSession, data_dir: str, destination: str | None = None
+) -> DataFrame:
+    """Run the batch job, keep its tables current from the change feed, and give their totals."""
+    live = LiveListings(warehouse_at(spark, destination), views.STANDARD_VIEWS)
+    if live.table not in live.warehouse.current().tables:
+        etl.reload(all_listings(spark, data_dir), live.warehouse)
+    return etl.summarise(_followed(live, data_dir), etl.RESULT_TABLES).drop("attempt")
 
 
 def stream_archive_ingest(
@@ -24,8 +38,7 @@ def stream_archive_ingest(
 ) -> DataFrame:
     """Keep the raw table current as zipped exports arrive."""
     warehouse = warehouse_at(spark, destination)
-    replay(spark, data_dir, ["listing_archives"], partial(follow_archives, warehouse=warehouse))
-    return warehouse.read(RAW_TABLE)
+    return _replayed(follow_archives, warehouse, data_dir, "listing_archives").read(ARCHIVED_TABLE)
 
 
 STREAM_LISTING_UPSERT_SQL = f"""
@@ -39,9 +52,8 @@ def stream_listing_upsert(
     spark: SparkSession, data_dir: str, destination: str | None = None
 ) -> DataFrame:
     """Keep the latest version of every listing in the change feed, and a marker for a removal."""
-    live = incremental.LiveListings(warehouse_at(spark, destination))
-    replay(spark, data_dir, ["listing_updates"], partial(follow_updates, live=live))
-    return live.warehouse.read(incremental.VERSION_TABLE)
+    live = LiveListings(warehouse_at(spark, destination), name="changed_listing")
+    return _followed(live, data_dir, empty_table(spark, LISTING_TYPES)).read(live.table)
 
 
 STREAM_AVG_PRICE_SQL = f"""
@@ -54,8 +66,8 @@ def stream_avg_price(
     spark: SparkSession, data_dir: str, destination: str | None = None
 ) -> DataFrame:
     """Keep the mean price per neighbourhood and room type current as listings change."""
-    view = views.AveragePrices("avg_price", ["neighbourhood", "room_type"])
-    return _maintained(view, spark, data_dir, destination)
+    view = views.AveragePrices("live_avg_price", ["neighbourhood", "room_type"])
+    return _maintained("priced_listing", view, spark, data_dir, destination)
 
 
 STREAM_TOP_POPULAR_SQL = f"""
@@ -68,7 +80,7 @@ def stream_top_popular(
     spark: SparkSession, data_dir: str, destination: str | None = None
 ) -> DataFrame:
     """Keep each group's three most popular listings current as listings change."""
-    return _maintained(views.PopularLeaders(), spark, data_dir, destination)
+    return _maintained("scored_listing", views.PopularLeaders(), spark, data_dir, destination)
 
 
 STREAM_PRICE_GRID_SQL = f"SELECT * FROM {sql.cells(sql.UPDATED_LABELLED)}"
@@ -78,7 +90,7 @@ def stream_price_grid(
     spark: SparkSession, data_dir: str, destination: str | None = None
 ) -> DataFrame:
     """Keep the price grid current as listings change."""
-    return _maintained(views.PriceGrid(), spark, data_dir, destination)
+    return _maintained("mapped_listing", views.PriceGrid(), spark, data_dir, destination)
 
 
 STREAM_PRICE_LOOKUPS_SQL = f"""
@@ -91,10 +103,9 @@ def stream_price_lookups(
     spark: SparkSession, data_dir: str, destination: str | None = None
 ) -> DataFrame:
     """Answer lookups by label as they arrive, once each."""
-    warehouse, listings = warehouse_at(spark, destination), all_listings(spark, data_dir)
-    job = partial(requests.answer_by_label, listings=listings, warehouse=warehouse)
-    replay(spark, data_dir, ["price_requests"], job)
-    return warehouse.read(requests.ANSWER_TABLE)
+    job = partial(requests.answer_by_label, listings=all_listings(spark, data_dir))
+    release = _replayed(job, warehouse_at(spark, destination), data_dir, "price_requests")
+    return release.read(requests.LABEL_ANSWER_TABLE)
 
 
 STREAM_POINT_LOOKUPS_SQL = f"""
@@ -107,10 +118,9 @@ def stream_point_lookups(
     spark: SparkSession, data_dir: str, destination: str | None = None
 ) -> DataFrame:
     """Answer lookups by location as they arrive, once each."""
-    warehouse, listings = warehouse_at(spark, destination), all_listings(spark, data_dir)
-    job = partial(requests.answer_by_location, listings=listings, warehouse=warehouse)
-    replay(spark, data_dir, ["point_requests"], job)
-    return warehouse.read(requests.ANSWER_TABLE)
+    job = partial(requests.answer_by_location, listings=all_listings(spark, data_dir))
+    release = _replayed(job, warehouse_at(spark, destination), data_dir, "point_requests")
+    return release.read(requests.POINT_ANSWER_TABLE)
 
 
 STREAM_LOOKUP_WINDOWS_SQL = f"""
@@ -133,16 +143,26 @@ def stream_lookup_windows(
     spark: SparkSession, data_dir: str, destination: str | None = None
 ) -> DataFrame:
     """Count both kinds of lookup per hour, however late they arrive."""
-    warehouse = warehouse_at(spark, destination)
-    job = partial(requests.count_traffic, warehouse=warehouse)
-    replay(spark, data_dir, ["price_requests", "point_requests"], job)
-    return warehouse.read(requests.TRAFFIC_TABLE)
+    warehouse, logs = warehouse_at(spark, destination), ("price_requests", "point_requests")
+    release = _replayed(requests.count_traffic, warehouse, data_dir, *logs)
+    return release.read(requests.TRAFFIC_TABLE)
 
 
 def _maintained(
-    view: incremental.View, spark: SparkSession, data_dir: str, destination: str | None
+    name: str, view: View, spark: SparkSession, data_dir: str, destination: str | None
 ) -> DataFrame:
-    live = incremental.LiveListings(warehouse_at(spark, destination), [view], columns=[])
-    job = partial(follow_updates, live=live, start=all_listings(spark, data_dir))
-    replay(spark, data_dir, ["listing_updates"], job)
-    return view.read(live.warehouse.current())
+    live = LiveListings(warehouse_at(spark, destination), [view], columns=[], name=name)
+    return view.read(_followed(live, data_dir, all_listings(spark, data_dir)))
+
+
+def _followed(live: LiveListings, data_dir: str, start: DataFrame | None = None) -> Release:
+    job = partial(follow_updates, live=live, start=start)
+    replay(live.warehouse.spark, data_dir, ["listing_updates"], job, live.warehouse.path)
+    return live.warehouse.current()
+
+
+def _replayed(
+    job: Callable[..., DataStreamWriter], warehouse: Warehouse, data_dir: str, *tables: str
+) -> Release:
+    replay(warehouse.spark, data_dir, tables, partial(job, warehouse=warehouse), warehouse.path)
+    return warehouse.current()

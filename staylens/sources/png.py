@@ -32,3 +32,15 @@ def encode_png(pixels: np.ndarray, palette: np.ndarray) -> bytes:
         struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(kind + data))
         for kind, data in chunks.items()
     )
+
+
+def decode_png(content: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The pixels and palette of an image that `encode_png` made."""
+    chunks, position = {}, len(_SIGNATURE)
+    while position < len(content):
+        size, kind = struct.unpack_from(">I4s", content, position)
+        chunks[kind] = content[position + 8 : position + 8 + size]
+        position += size + 12
+    width, height = struct.unpack_from(">II", chunks[b"IHDR"])
+    scanlines = np.frombuffer(zlib.decompress(chunks[b"IDAT"]), np.uint8).reshape(height, width + 1)
+    return scanlines[:, 1:], np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3)

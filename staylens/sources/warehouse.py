@@ -3,11 +3,13 @@
 Every write goes to a new folder under `data/`. Readers find tables only through the newest
 manifest under `releases/`, and a manifest appears in one step once all its tables are complete.
 Nothing is overwritten or deleted, so a failed job changes nothing that readers see, and a running
-reader keeps the release it started with. A destination takes one writing job at a time.
+reader keeps the release it started with. A destination takes one writing job at a time. A job
+replaces only what it writes, and withdraws only what `staylens.lineage` says is computed from that.
 """
 
 import logging
 import uuid
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
@@ -17,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from staylens.operators.joins import drop_matching, keep_matching, sift, stack
+from staylens.lineage import outdated_by
+from staylens.operators.joins import drop_matching, keep_matching, near_values, sift, stack
 from staylens.operators.ordering import latest
 from staylens.session import run_together
 from staylens.sources.folders import Folder
@@ -74,13 +77,14 @@ class Release:
     def read_keys(self, name: str, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows of a table whose `key` is in `wanted`, and a few more. Only they are shuffled.
 
-        If the table has been upserted, `key` must be all or part of the key used for that.
+        If the table is sorted by the first column of `key`, the scan skips what lies far from the
+        wanted values. If it has been upserted, `key` must be all or part of the key used for that.
         """
-        table = self._table(name)
+        table, is_near = self._table(name), near_values(wanted, key[0])
         if not table.key:
-            return sift(self.read(name), wanted, key)
+            return sift(self.read(name).where(is_near), wanted, key)
         rows = self._marked(table, [table.folder, *table.change_folders])
-        return _surviving(sift(rows, wanted, key), table)
+        return _surviving(sift(rows.where(is_near), wanted, key), table)
 
     def sql(self, query: str, **arguments: Any) -> DataFrame:
         """Run Spark SQL in which `{name}` is a table of this release and `:name` an argument."""
@@ -119,8 +123,15 @@ class Draft(Release):
         """Whether an earlier attempt has finished the table. Only a named run has attempts."""
         return False
 
+    def discard(self) -> None:
+        """Declare the tables written so far unfit for any later attempt."""
+
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Create or replace a table, and return it as stored."""
+        return self.rewrite(name, rows)
+
+    def rewrite(self, name: str, rows: DataFrame) -> DataFrame:
+        """Like `write`, but never taking the table over from an earlier attempt."""
         folder = self._store(name, rows)
         self.tables[name] = StoredTable(rows.schema.jsonValue(), folder, self.attempt)
         return self.read(name)
@@ -130,9 +141,9 @@ class Draft(Release):
         writes = (partial(self.write, name, rows) for name, rows in tables.items())
         run_together(self.warehouse.spark, *writes)
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table that has no key, or create it."""
-        self.upsert(name, rows, key=[])
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table that has no key, or create it. Returns those rows as stored."""
+        return self.upsert(name, rows, key=[])
 
     def upsert(
         self, name: str, changes: DataFrame, key: Sequence[str], delete: Column | bool = False
@@ -173,8 +184,17 @@ class Draft(Release):
         self.attachments[name] = self._new_folder(name)
         return self.attachment(name)
 
+    def changed_names(self) -> set[str]:
+        """The tables and attachments that differ from those of the release before."""
+        before = self.warehouse.release(self.number - 1)
+        was, now = before.tables | before.attachments, self.tables | self.attachments
+        return {name for name in now if now[name] != was.get(name)}
+
     def publish(self) -> Release:
         """Make this the release that readers see. Fails if another job has published meanwhile."""
+        for name in outdated_by(self.changed_names()):
+            self.tables.pop(name, None)
+            self.attachments.pop(name, None)
         tables = {name: asdict(table) for name, table in self.tables.items()}
         manifest = {"tables": tables, "attachments": self.attachments, "notes": self.notes}
         self.warehouse.manifests.write_json(_numbered_file(self.number), manifest)
@@ -199,7 +219,7 @@ class Draft(Release):
         while kept and sizes[kept - 1] <= sum(sizes[kept:]):
             kept -= 1
         if not kept:
-            self.write(name, self.read(name))
+            self.write(name, self.read(name).orderBy(*table.key) if table.key else self.read(name))
             return
         changes = self._marked(table, folders[kept:])
         combined = self._store(name, _newest(changes, table) if table.key else changes)
@@ -209,30 +229,40 @@ class Draft(Release):
 class ResumableDraft(Draft):
     """A draft that leaves a receipt for each finished table, which a later attempt then keeps."""
 
-    def __init__(self, warehouse: "Warehouse", number: int, run_id: str):
-        super().__init__(warehouse, number, notes={"run_id": run_id})
-        self._receipts = Folder(warehouse.spark, f"{warehouse.path}/runs/{run_id}/finished")
+    def __init__(self, current: Release, run_id: str):
+        warehouse, number = current.warehouse, current.number + 1
+        notes = current.notes | {"run": [run_id, number]}
+        super().__init__(warehouse, number, current.tables, current.attachments, notes)
+        self._restarts = Folder(warehouse.spark, f"{warehouse.path}/runs/{run_id}/restarts")
+        finished = f"{warehouse.path}/runs/{run_id}/finished/{_last_number(self._restarts)}"
+        self._receipts = Folder(warehouse.spark, finished)
         attempts = Folder(warehouse.spark, f"{warehouse.path}/runs/{run_id}/attempts")
         previous = _last_number(attempts)
         aimed_at = attempts.read_json(_numbered_file(previous))["release"] if previous else 0
         outcome = warehouse.release(aimed_at if aimed_at < number else 0)
-        self._completed = outcome if outcome.notes.get("run_id") == run_id else None
+        self._completed = outcome if outcome.notes.get("run") == [run_id, aimed_at] else None
         self.attempt = previous + 1
         if not self._completed:
             attempts.write_json(_numbered_file(self.attempt), {"release": number})
 
     def recover(self, name: str) -> bool:
         """Take a table over from an earlier attempt, if that finished it."""
-        if name not in self.tables and self._receipts.holds(f"{name}.json"):
-            self.tables[name] = StoredTable(**self._receipts.read_json(f"{name}.json"))
-            _log.info("kept %s from attempt %d", name, self.tables[name].attempt)
-        return name in self.tables
+        if not self._receipts.holds(f"{name}.json"):
+            return False
+        self.tables[name] = StoredTable(**self._receipts.read_json(f"{name}.json"))
+        _log.info("kept %s from attempt %d", name, self.tables[name].attempt)
+        return True
+
+    def discard(self) -> None:
+        """Void the receipts, so that the next attempt starts from its input again."""
+        number = _last_number(self._restarts) + 1
+        self._restarts.write_json(_numbered_file(number), {"after_attempt": self.attempt})
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table unless this run has finished it before, and return it as stored."""
         if self.recover(name):
             return self.read(name)
-        stored = super().write(name, rows)
+        stored = self.rewrite(name, rows)
         self._receipts.write_json(f"{name}.json", asdict(self.tables[name]))
         return stored
 
@@ -266,19 +296,14 @@ class Warehouse:
         """A published table. To read several that belong together, use one `current()`."""
         return self.current().read(name)
 
-    def replace(self) -> Draft:
-        """Begin a release that keeps nothing of the current one."""
-        return Draft(self, _last_number(self.manifests) + 1)
-
     def amend(self) -> Draft:
         """Begin a release that keeps whatever it does not change of the current one."""
         current = self.current()
         return Draft(self, current.number + 1, current.tables, current.attachments, current.notes)
 
     def resume(self, run_id: str | None) -> Draft:
-        """Like `replace`, but a run with a name goes on from where it last stopped."""
-        draft = self.replace()
-        return ResumableDraft(self, draft.number, run_id) if run_id else draft
+        """Like `amend`, but a run with a name goes on from where it last stopped."""
+        return ResumableDraft(self.current(), run_id) if run_id else self.amend()
 
     def publish_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Create or replace one table beside the others, and return it as stored."""
@@ -292,9 +317,9 @@ class Warehouse:
         if name not in self.current().tables:
             self.publish_table(name, rows)
 
-    def replace_with(self, tables: Mapping[str, DataFrame]) -> Release:
-        """Publish these tables in place of all others."""
-        draft = self.replace()
+    def publish_tables(self, tables: Mapping[str, DataFrame]) -> Release:
+        """Create or replace several tables together."""
+        draft = self.amend()
         draft.write_all(tables)
         return draft.publish()
 
@@ -331,4 +356,8 @@ def _numbered_file(number: int) -> str:
 
 
 def _last_number(folder: Folder) -> int:
-    return int((folder.last_name("*.json") or "0").removesuffix(".json"))
+    """The files are numbered from 1 without gaps, so a few probes find the last."""
+    beyond = 1
+    while folder.holds(_numbered_file(beyond)):
+        beyond *= 2
+    return bisect_left(range(1, beyond), True, key=lambda n: not folder.holds(_numbered_file(n)))

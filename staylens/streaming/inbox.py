@@ -1,14 +1,14 @@
 """Folders into which deliveries of Parquet files arrive, and replaying stored logs through them."""
 
-from collections.abc import Callable, Mapping, Sequence
+import math
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from staylens.schema import INPUT_TABLES, ddl
-from staylens.sources.folders import Folder, input_files
-from staylens.sources.scratch import scratch_folder
+from staylens.sources.folders import Folder
 from staylens.sources.tables import read_table, table_path
 from staylens.streaming.sink import catch_up
 
@@ -27,42 +27,54 @@ def replay(
     data_dir: str,
     tables: Sequence[str],
     job: Callable[..., DataStreamWriter],
-    deliveries: int = 3,
+    destination: str,
+    batches: int = 3,
 ) -> None:
     """Backfill a streaming job, which takes one stream per table, from stored input tables.
 
-    Every row arrives once, in one of several batches and in no particular order. Tables of enough
-    files are streamed where they lie.
+    The rows arrive in their stored order, in about so many `batches`. Run again for the same
+    `destination`, it reads only the files that are new.
     """
-    logs = {table: read_table(spark, data_dir, table) for table in tables}
-    files_per_batch = {table: len(input_files(log)) // deliveries for table, log in logs.items()}
-    if not all(files_per_batch.values()):
-        _deliver_in_parts(spark, logs, job, deliveries)
-        return
-    streams = (
-        read_inbox(spark, table_path(data_dir, table), table, maxFilesPerTrigger=files)
-        for table, files in files_per_batch.items()
-    )
-    catch_up(job(*streams))
-
-
-def _deliver_in_parts(
-    spark: SparkSession,
-    logs: Mapping[str, DataFrame],
-    job: Callable[..., DataStreamWriter],
-    deliveries: int,
-) -> None:
-    """Divide logs into deliveries. The job stops after each and resumes from its checkpoint."""
-    root = scratch_folder(spark)
-    for table, log in logs.items():
-        delivery = F.pmod(F.xxhash64(log.columns[0]), deliveries)
-        waiting = log.withColumn("delivery", delivery).write.partitionBy("delivery")
-        waiting.parquet(f"{root.path}/waiting/{table}")
-        Folder(spark, f"{root.path}/{table}").create()
-    writer = job(*(read_inbox(spark, f"{root.path}/{table}", table) for table in logs))
-    for number in range(deliveries):
-        for table in logs:
-            delivery = f"waiting/{table}/delivery={number}"
-            if root.holds(delivery):
-                root.rename(delivery, f"{table}/{number}")
-        catch_up(writer)
+    catch_up(job(*(_stream_log(spark, data_dir, table, destination, batches) for table in tables)))
+
+
+def _stream_log(
+    spark: SparkSession, data_dir: str, table: str, destination: str, batches: int
+) -> DataFrame:
+    """A batch is at least one file, so a log of too few files is read through smaller ones."""
+    log, inboxes = table_path(data_dir, table), Folder(spark, f"{destination}/inbox")
+    files = _file_count(read_table(spark, data_dir, table))
+    if not inboxes.holds(f"{table}.json"):
+        inboxes.write_json(f"{table}.json", {"split": files < batches})
+    # As a pattern, the path may be a single file.
+    source = f"{log[:-1]}[{log[-1]}]"
+    # The first choice stands, since a checkpoint knows files by their paths.
+    if inboxes.read_json(f"{table}.json")["split"]:
+        inbox = Folder(spark, f"{inboxes.path}/{table}")
+        _split_new_files(read_inbox(spark, source, table), inbox, batches)
+        source, files = inbox.path, _file_count(_all_files(spark, inbox.path))
+    return read_inbox(spark, source, table, maxFilesPerTrigger=max(math.ceil(files / batches), 1))
+
+
+def _split_new_files(log: DataFrame, inbox: Folder, parts: int) -> None:
+    """Deliver what has not been delivered before, as so many files of successive rows."""
+
+    def deliver(rows: DataFrame, number: int) -> None:
+        if not inbox.holds(str(number)):
+            unfinished = f"_unfinished-{uuid.uuid4().hex}"
+            writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / parts))
+            writer.parquet(f"{inbox.path}/{unfinished}")
+            inbox.rename(unfinished, str(number))
+
+    inbox.create()
+    writer = log.writeStream.option("checkpointLocation", f"{inbox.path}/_checkpoint")
+    catch_up(writer.foreachBatch(deliver))
+
+
+def _all_files(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+
+
+def _file_count(scan: DataFrame) -> int:
+    """The names stay in the JVM."""
+    return len(scan._jdf.inputFiles())

@@ -5,23 +5,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from staylens.plans.incremental import LiveListings
-from staylens.plans.ingest import RAW_TABLE, REJECTED_TABLE, archive_records, load_whole_deliveries
+from staylens.plans.ingest import archive_records, load_whole_deliveries
+from staylens.plans.model import published_listings
 from staylens.schema import LISTING_COLUMNS, LISTING_TYPES
 from staylens.sources.tables import empty_table
 from staylens.sources.warehouse import Draft, Warehouse
 from staylens.streaming.sink import publishing_writer
 
+# These stand beside the batch loaders' tables, whose rows do not say which archive they came from.
+ARCHIVED_TABLE = "archived_listing"
+REJECTED_ARCHIVE_TABLE = "rejected_archive"
+
 
 def follow_updates(
     updates: DataFrame, live: LiveListings, start: DataFrame | None = None
 ) -> DataStreamWriter:
     """Apply a stream of updates to stored listings and their views.
 
-    A new destination begins with the listings in `start`, or with none.
+    The first time, it begins with the listings in `start`. Without those it begins with the
+    listings that the destination has published, or with none.
     """
-    if not live.warehouse.current().tables:
+    release = live.warehouse.current()
+    if live.table not in release.tables:
+        start = published_listings(release) if start is None else start
         live.create(empty_table(updates.sparkSession, LISTING_TYPES) if start is None else start)
-    return publishing_writer(updates, live.warehouse, live.apply)
+    return publishing_writer(live.table, updates, live.warehouse, live.apply)
 
 
 def follow_archives(archives: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -30,13 +38,13 @@ def follow_archives(archives: DataFrame, warehouse: Warehouse) -> DataStreamWrit
     Every id keeps the record of the greatest accepted `archive_id`, in whatever order they arrive.
     """
     raw_types = {"archive_id": "bigint", **LISTING_TYPES}
-    warehouse.create_if_absent(RAW_TABLE, empty_table(warehouse.spark, raw_types))
+    warehouse.create_if_absent(ARCHIVED_TABLE, empty_table(warehouse.spark, raw_types))
 
     def load_batch(draft: Draft, batch: DataFrame) -> None:
         load = load_whole_deliveries(archive_records(batch))
         archive_id = F.col("source").cast("bigint").alias("archive_id")
         listings = load.listings.select(archive_id, *LISTING_COLUMNS)
-        draft.upsert_if_newer(RAW_TABLE, listings, ["id"], version=["archive_id"])
-        draft.upsert(REJECTED_TABLE, load.rejected, ["source"])
+        draft.upsert_if_newer(ARCHIVED_TABLE, listings, ["id"], version=["archive_id"])
+        draft.upsert(REJECTED_ARCHIVE_TABLE, load.rejected, ["source"])
 
-    return publishing_writer(archives, warehouse, load_batch)
+    return publishing_writer(ARCHIVED_TABLE, archives, warehouse, load_batch)

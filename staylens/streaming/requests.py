@@ -1,11 +1,12 @@
 """Answering and counting lookups as they arrive.
 
 No request is too late to count, so there are no watermarks: a copy must be recognised at any age.
+The stored results tell which requests have been seen, so the streams hold no state of their own.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,13 +14,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from staylens.functions.listings import is_labelled
 from staylens.operators.joins import drop_matching
 from staylens.plans import lookups, nearby
+from staylens.plans.incremental import added_to_stored
 from staylens.sources.scratch import materialise
 from staylens.sources.tables import empty_table
 from staylens.sources.warehouse import Draft, Warehouse
 from staylens.streaming.sink import publishing_writer
 
-ANSWER_TABLE = "answer"
+LABEL_ANSWER_TABLE = "label_answer"
+POINT_ANSWER_TABLE = "point_answer"
 TRAFFIC_TABLE = "hourly_traffic"
+COUNTED_TABLE = "counted_request"
 
 _ANSWER_TYPES = {"listing_count": "bigint", "average_price": "double", "found": "boolean"}
 _TRAFFIC_TYPES = {"window_start": "timestamp", "shape": "string", "request_count": "bigint"}
@@ -29,67 +33,63 @@ def answer_by_label(
     requests: DataFrame, listings: DataFrame, warehouse: Warehouse
 ) -> DataStreamWriter:
     """Append one answer per distinct request. The listings are aggregated once, at the start."""
-    answers = materialise(lookups.all_answers(listings))
-    return _answer_once(
-        requests, "request_id", lambda new: lookups.answer_requests(new, answers), warehouse
-    )
+    answer = partial(lookups.answer_requests, answers=materialise(lookups.all_answers(listings)))
+    return _answer_once(requests, "request_id", answer, warehouse, LABEL_ANSWER_TABLE)
 
 
 def answer_by_location(
     probes: DataFrame, listings: DataFrame, warehouse: Warehouse
 ) -> DataStreamWriter:
-    """Append one answer per distinct probe. The listings are indexed once, at the start."""
-    index = nearby.price_index(listings.where(is_labelled()))
-    return _answer_once(probes, "probe_id", lambda new: nearby.answer_probes(new, index), warehouse)
-
-
-def count_traffic(requests: DataFrame, probes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Count distinct requests per UTC hour and shape, correcting an hour when late ones arrive.
+    """Append one answer per distinct probe.
 
-    The ids seen so far are streaming state. In production, keep that off the heap with
-    `spark.sql.streaming.stateStore.providerClass`, as `build_session` does.
+    The listings are stored by map tile once, at the start. A batch reads the tiles near its probes.
     """
-    by_label = requests.select(lookups.request_shape().alias("shape"), "request_id", "requested_at")
-    by_location = probes.select(F.lit("point"), "probe_id", "requested_at")
-    counts = (
-        _without_close_copies(by_label.union(by_location).dropna(subset="requested_at"))
-        .dropDuplicates(["shape", "request_id"])
-        .groupBy(F.window("requested_at", "1 hour"), "shape")
-        .agg(F.count("*").alias("request_count"))
-        .select(F.col("window.start").alias("window_start"), "shape", "request_count")
-    )
-    warehouse.create_if_absent(TRAFFIC_TABLE, empty_table(warehouse.spark, _TRAFFIC_TYPES))
-
-    def store(draft: Draft, changed: DataFrame) -> None:
-        draft.upsert(TRAFFIC_TABLE, changed, ["window_start", "shape"])
-
-    return publishing_writer(counts, warehouse, store).outputMode("update")
-
-
-def _without_close_copies(stream: DataFrame) -> DataFrame:
-    """Drop copies within each Arrow batch, as a streaming `dropDuplicates` shuffles them all."""
+    index = nearby.price_index(listings.where(is_labelled()))
+    index.store()
+    answer = partial(nearby.answer_probes, index=index)
+    return _answer_once(probes, "probe_id", answer, warehouse, POINT_ANSWER_TABLE)
 
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
 
-    return stream.mapInArrow(distinct, stream.schema)
+def count_traffic(requests: DataFrame, probes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Count distinct requests per UTC hour and shape, correcting an hour when late ones arrive."""
+    by_label = requests.select("request_id", lookups.request_shape().alias("shape"), "requested_at")
+    by_location = probes.select("probe_id", F.lit("point"), "requested_at")
+    identity, hour = {"request_id": "bigint", "shape": "string"}, ["window_start", "shape"]
+    if TRAFFIC_TABLE not in warehouse.current().tables:
+        types = {TRAFFIC_TABLE: _TRAFFIC_TYPES, COUNTED_TABLE: identity}
+        warehouse.publish_tables(
+            {name: empty_table(warehouse.spark, types[name]) for name in types}
+        )
+
+    def count_new(draft: Draft, batch: DataFrame) -> None:
+        new = draft.append(COUNTED_TABLE, _unseen(draft, COUNTED_TABLE, batch, list(identity)))
+        new = new.withColumn("window_start", F.window("requested_at", "1 hour")["start"])
+        step = F.count("*").alias("request_count")
+        draft.upsert(TRAFFIC_TABLE, added_to_stored(draft, TRAFFIC_TABLE, hour, new, [step]), hour)
+
+    timed = by_label.union(by_location).dropna(subset="requested_at")
+    return publishing_writer(TRAFFIC_TABLE, timed, warehouse, count_new)
 
 
 def _answer_once(
-    requests: DataFrame, key: str, answer: Callable[[DataFrame], DataFrame], warehouse: Warehouse
+    requests: DataFrame,
+    key: str,
+    answer: Callable[[DataFrame], DataFrame],
+    warehouse: Warehouse,
+    table: str,
 ) -> DataStreamWriter:
-    """Answer the requests that are not in the answer table yet, which thus doubles as the state."""
     types = {key: "bigint", **_ANSWER_TYPES}
-    warehouse.create_if_absent(ANSWER_TABLE, empty_table(warehouse.spark, types))
+    warehouse.create_if_absent(table, empty_table(warehouse.spark, types))
 
     def append_answers(draft: Draft, batch: DataFrame) -> None:
-        # Ids mostly grow with time, so the batch's range lets the scan skip old answers.
-        in_range = F.col(key).between(*(batch.agg(end(key)).scalar() for end in (F.min, F.max)))
-        answered = draft.read_keys(ANSWER_TABLE, batch, [key]).where(in_range)
-        answers = answer(drop_matching(batch, answered, [key]))
-        found = F.isnotnull("average_price")
-        draft.append(ANSWER_TABLE, answers.withColumn("found", found).select(*types))
-
-    return publishing_writer(requests, warehouse, append_answers)
+        answers = answer(_unseen(draft, table, batch, [key]))
+        draft.append(
+            table, answers.withColumn("found", F.isnotnull("average_price")).select(*types)
+        )
+
+    return publishing_writer(table, requests, warehouse, append_answers)
+
+
+def _unseen(draft: Draft, table: str, batch: DataFrame, key: list[str]) -> DataFrame:
+    """The distinct rows whose key is not stored. Ids grow with time, so old ones are skipped."""
+    return drop_matching(batch.distinct(), draft.read_keys(table, batch, key), key)

@@ -12,12 +12,13 @@ _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
 
 def publishing_writer(
-    stream: DataFrame, warehouse: Warehouse, apply: Callable[[Draft, DataFrame], None]
+    name: str, stream: DataFrame, warehouse: Warehouse, apply: Callable[[Draft, DataFrame], None]
 ) -> DataStreamWriter:
     """A writer that publishes one release per micro-batch; the caller sets a trigger and starts it.
 
     The batch's number is published in the same step as its tables. A batch that Spark repeats after
-    a stop is thus either redone from the release before it, or recognised and passed over.
+    a stop is thus either redone from the release before it, or recognised and passed over. Each
+    stream of a destination has its checkpoint under its own `name`.
     """
 
     def publish(batch: DataFrame, number: int) -> None:
@@ -25,15 +26,13 @@ def publishing_writer(
         query_id = warehouse.spark.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
         draft, last_batch = warehouse.amend(), f"last batch of {query_id}"
         if number <= draft.notes.get(last_batch, -1):
-            # Any streaming state behind the batch is committed only if the batch is consumed.
-            batch.write.format("noop").mode("append").save()
             return
         with scratch_scope():
             apply(draft, batch)
         draft.notes[last_batch] = number
         draft.publish()
 
-    checkpoint = f"{warehouse.path}/checkpoint"
+    checkpoint = f"{warehouse.path}/checkpoints/{name}"
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
 
 

@@ -1,16 +1,22 @@
 """The batch job as a whole: its figures, reloading, resuming and the command line."""
 
 from contextlib import suppress
+from pathlib import Path
+
+import numpy as np
+import pytest
 
 from staylens import cli
 from staylens.plans import etl, reports
-from staylens.plans.model import MODEL_TABLES, Model
-from staylens.queries import loading, maps, steps
+from staylens.plans.layout import FACTS_BY_LOCATION_TABLE
+from staylens.plans.model import MODEL_TABLES, IntegrityError, Model
+from staylens.queries import loading, lookups, maps, steps
 from staylens.queries import model as model_queries
 from staylens.queries import reports as report_queries
+from staylens.sources.blobs import locate
 from staylens.sources.warehouse import Warehouse
 from tests import plain_exports, samples
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.samples import eight_listings, export, frame, listing, zipped
 
 TABLE_STATEMENTS = {
@@ -35,7 +41,9 @@ class FailsInReports(Warehouse):
             raise InterruptedError(name)
 
 
-def test_the_full_run_equals_a_plain_load_followed_by_sql(spark, odd_data, tmp_path):
+@pytest.fixture(scope="module")
+def loaded(odd_data, tmp_path_factory) -> str:
+    """Input tables whose listings are what a plain reader gets from the archives."""
     records, host_names = {}, {}
     archives = samples.read_rows(odd_data, "listing_archives")
     for row in sorted(archives, key=lambda archive: archive["archive_id"]):
@@ -43,8 +51,14 @@ def test_the_full_run_equals_a_plain_load_followed_by_sql(spark, odd_data, tmp_p
         for record in reading.valid if reading.status == "ok" else []:
             records[record["id"]], host_names[record["host_id"]] = record, record["host_name"]
     kept = [{**record, "host_name": host_names[record["host_id"]]} for record in records.values()]
-    loaded = samples.write_tables(tmp_path, {"listings": kept})
-    expected = []
+    logs = {
+        name: samples.read_rows(odd_data, name) for name in ("price_requests", "point_requests")
+    }
+    return samples.write_tables(tmp_path_factory.mktemp("loaded"), {"listings": kept, **logs})
+
+
+def test_the_full_run_equals_a_plain_load_followed_by_sql(spark, odd_data, loaded, tmp_path):
+    expected, kept = [], samples.read_rows(loaded, "listings")
     for name, statement in TABLE_STATEMENTS.items():
         table = run_sql(statement, loaded).to_pandas()
         prices = table.get("price", table.get("average_price"))
@@ -55,15 +69,52 @@ def test_the_full_run_equals_a_plain_load_followed_by_sql(spark, odd_data, tmp_p
     assert_same_rows(destination.read("raw_listing"), [row.values() for row in kept])
 
 
+def test_lookups_are_answered_from_the_release_of_a_run(spark, odd_data, loaded, warehouse):
+    statement = f"""
+    SELECT 'label' AS lookup, request_id, listing_count, average_price
+    FROM ({lookups.AVG_PRICE_LOOKUP_BATCH_SQL})
+    UNION ALL
+    SELECT 'point', probe_id, listing_count, average_price
+    FROM ({lookups.AVG_PRICE_NEAR_POINTS_BATCH_SQL})
+    """
+    assert_matches_sql(
+        loading.etl_serve_lookups(spark, odd_data, warehouse.path), statement, loaded
+    )
+    assert warehouse.current().number == 1
+
+
+def test_each_run_publishes_images_of_its_own_grid(spark, odd_data, loaded, warehouse):
+    drawn = loading.etl_heatmap_release(spark, odd_data, warehouse.path).toArrow()
+    columns = ["lat_idx", "lon_idx", "price", "intensity"]
+    statement = f"SELECT {', '.join(columns)} FROM ({maps.PRICE_GRID_INTENSITY_SQL})"
+    assert_matches_sql(drawn.select(columns), statement, loaded)
+    cells = drawn.to_pandas()
+    assert not cells.duplicated(["image", "pixel_x", "pixel_y"]).any()
+    viridis = [(68, 1, 84), (59, 82, 139), (33, 145, 140), (94, 201, 98), (253, 231, 37)]
+    for channel, stops in zip(["red", "green", "blue"], zip(*viridis)):
+        assert abs(cells[channel] - np.interp(4 * cells.intensity, range(5), stops)).max() <= 32
+    first, second = (warehouse.release(number).attachments["heatmap"] for number in (1, 2))
+    assert first != second and cells.image.str.startswith(second).all()
+    assert Path(locate(warehouse.path)[1], cells.image[0]).read_bytes().startswith(b"\x89PNG")
+    assert not etl.reload(frame(spark, [listing(1)]), warehouse).attachments
+
+
+def test_a_run_that_broke_a_key_starts_anew_under_the_same_name(spark, warehouse):
+    with pytest.raises(IntegrityError):
+        etl.reload(frame(spark, [listing(1), listing(1)]), warehouse, "night")
+    assert not warehouse.current().tables
+    release = etl.reload(frame(spark, [listing(1), listing(2, price=200)]), warehouse, "night")
+    assert_same_rows(reports.AVG_PRICE.read(release), [("Alder", 150)])
+
+
 def test_a_reload_leaves_nothing_of_the_run_before(spark, warehouse):
     etl.reload(frame(spark, eight_listings()), warehouse)
     warehouse.publish_table("by_hand", spark.range(1))
     release = etl.reload(frame(spark, [listing(9, neighbourhood="Elm", price=70)]), warehouse)
     assert_same_rows(reports.AVG_PRICE.read(release), [("Elm", 70)])
     counts = etl.summarise(release, list(release.tables)).select("table_name", "row_count")
-    assert_same_rows(
-        counts, [(name, 1) for name in ["raw_listing", *MODEL_TABLES, *etl.REPORT_TABLES]]
-    )
+    names = [*etl.RESULT_TABLES, FACTS_BY_LOCATION_TABLE, "by_hand"]
+    assert_same_rows(counts, [(name, 1) for name in names])
 
 
 def test_a_resumed_run_keeps_finished_tables_and_hides_unfinished_ones(spark, warehouse):
@@ -77,7 +128,7 @@ def test_a_resumed_run_keeps_finished_tables_and_hides_unfinished_ones(spark, wa
     assert attempts == dict.fromkeys(MODEL_TABLES, 1) | dict.fromkeys(etl.REPORT_TABLES, 2)
     assert warehouse.read("avg_price").count() == 4
 
-    newer = warehouse.replace_with({"newer": spark.range(1)})
+    newer = warehouse.publish_tables({"newer": spark.range(1)})
     assert etl.remodel(frame(spark, []), warehouse, "night").tables == release.tables
     assert warehouse.current().number == newer.number
 

@@ -1,19 +1,23 @@
 """The loaders against a plain reader, on sound and on deliberately corrupted made-up deliveries."""
 
 import csv
+import random
+import zipfile
 from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 
 from staylens.plans import ingest
 from staylens.queries import loading, storage, streams
 from staylens.schema import LISTING_COLUMNS
 from staylens.sources import blocks, exports
 from staylens.sources.blobs import locate
+from staylens.streaming.listings import REJECTED_ARCHIVE_TABLE
 from tests import odd_rows, plain_exports
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of
 from tests.samples import export, frame, listing, read_rows, rows_frame, zipped
 
 LOADABLE = ("ok", "bad_host")
@@ -33,8 +37,8 @@ def rejections(readings, accepted):
     ]
 
 
-def stored_rejections(warehouse):
-    rejected = warehouse.read(ingest.REJECTED_TABLE)
+def stored_rejections(warehouse, table=ingest.REJECTED_TABLE):
+    rejected = warehouse.read(table)
     return rejected.withColumn("source", ingest.delivery_number().cast("string"))
 
 
@@ -65,7 +69,8 @@ def test_streamed_archives_leave_each_ids_latest_record(spark, odd_data, archive
     assert_same_rows(
         streams.stream_archive_ingest(spark, odd_data, warehouse.path), expected.values()
     )
-    assert_same_rows(stored_rejections(warehouse), rejections(archives, LOADABLE))
+    rejected = stored_rejections(warehouse, REJECTED_ARCHIVE_TABLE)
+    assert_same_rows(rejected, rejections(archives, LOADABLE))
 
 
 def test_plain_files_lose_no_record(spark, odd_data, warehouse):
@@ -100,7 +105,12 @@ def test_scan_infers_the_narrowest_type_of_each_files_columns(spark, odd_data):
             expected.append(
                 (row["file_id"], name, len(texts), texts.count(None), next(kinds, "empty"))
             )
-    assert_same_rows(storage.csv_scan(spark, odd_data), expected)
+    scanned = storage.csv_scan(spark, odd_data)
+    assert_same_rows(scanned.dropna(subset="column_name").select(scanned.columns[:5]), expected)
+    files = {row.file_id: row for row in scanned.collect()}
+    assert files.keys() == {row["file_id"] for row in read_rows(odd_data, "listing_csv_files")}
+    assert {row.status for row in files.values()} == {"ok", "bad_header", "bad_record"}
+    assert any(row.overlong_count for row in files.values())
 
 
 FIELDS = st.lists(st.text('a ,"\\\r\n\N{HOUSE BUILDING}', max_size=6), min_size=1, max_size=18)
@@ -142,13 +152,71 @@ def test_damage_late_in_a_large_archive_rejects_all_of_it(spark, tmp_path):
 
 
 @pytest.mark.parametrize("suffix", ["csv", "zip"])
-def test_an_unclosed_quote_rejects_a_large_file(spark, tmp_path, monkeypatch, suffix):
-    monkeypatch.setattr(blocks, "LONGEST_RECORD_BYTES", 2000)
+def test_broken_quoting_reads_the_same_at_every_block_size(spark, tmp_path, suffix):
+    chance, pieces = random.Random(1), ['"', '"', '""', ",", "\n", "\r\n", "\r", "a", "é", 'tv 27"']
+    for number in range(80):
+        start = chance.choice(["", "\N{BYTE ORDER MARK}"]) + "\n" * chance.choice([0, 0, 30])
+        text = start + "".join(chance.choices(pieces, k=number))
+        content = zipped(text) if suffix == "zip" else text.encode()
+        (tmp_path / f"{number}.{suffix}").write_bytes(content)
+    reader = blocks.zip_folder_blocks if suffix == "zip" else blocks.csv_folder_blocks
+    whole = rows_of(exports.split_records(reader(spark, str(tmp_path))))
+    for block_bytes in (4, 23):
+        assert_same_rows(exports.split_records(reader(spark, str(tmp_path), block_bytes)), whole)
+
+
+@pytest.mark.parametrize("block_bytes", [200, blocks.BLOCK_BYTES])
+def test_every_file_of_a_folder_is_loaded_or_listed_whatever_its_size(spark, tmp_path, block_bytes):
+    text = export([listing(number) for number in range(50)]).replace("Loft", 'tv 27"', 1)
+    sound, bzipped = zipped(text), zipped(text, method=zipfile.ZIP_BZIP2)
+    files = {
+        "1.zip": (sound, "ok"),
+        "2.ZIP": (bzipped, "ok"),
+        "sub/folder/3.zip": (sound, "ok"),
+        "_4.zip": (sound, "hidden"),
+        ".partial/5.zip": (sound, "hidden"),
+        "6.zip": (bzipped[:80] + bytes(32) + bzipped[112:], "unreadable"),
+        "7.zip": (sound[:-10] + b"\xff" * 8 + sound[-2:], "unreadable"),
+        "8.zip": (sound[:-6] + b"\xff\xff\xff\x7f" + sound[-2:], "unreadable"),
+        "9.zip": (b"", "unreadable"),
+        "notes.txt": (b"see you", "unreadable"),
+    }
+    for name, (content, _) in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    records = exports.split_records(blocks.zip_folder_blocks(spark, str(tmp_path), block_bytes))
+    expected = [
+        (name, status, 50 if status == "ok" else None) for name, (_, status) in files.items()
+    ]
+    assert_same_rows(ingest.audit(ingest.type_records(records)).drop("invalid_count"), expected)
+
+
+def test_a_failure_of_the_storage_is_not_taken_for_damage():
+    class Unreachable:
+        def size(self):
+            return 1_000
+
+        def read_at(self, size, position):
+            raise OSError("timed out")
+
+    with pytest.raises(blocks.ReadError, match="timed out"):
+        list(blocks._first_member(Unreachable(), blocks.BLOCK_BYTES))
+
+
+@pytest.mark.parametrize("suffix", ["csv", "zip"])
+def test_a_record_that_cannot_be_held_fails_the_job_by_name(spark, tmp_path, monkeypatch, suffix):
+    monkeypatch.setattr(blocks, "LONGEST_VALUE_BYTES", 2000)
     text = export([listing(number) for number in range(100)]).replace("Loft", '"Loft', 1)
-    (tmp_path / f"1.{suffix}").write_bytes(zipped(text) if suffix == "zip" else text.encode())
+    (tmp_path / f"endless.{suffix}").write_bytes(zipped(text) if suffix == "zip" else text.encode())
     reader = blocks.zip_folder_blocks if suffix == "zip" else blocks.csv_folder_blocks
-    records = ingest.type_records(exports.split_records(reader(spark, str(tmp_path), 1000)))
-    assert_same_rows(ingest.audit(records).select("status"), [("unreadable",)])
+    with pytest.raises(PySparkException, match=f"endless.{suffix}"):
+        reader(spark, str(tmp_path), 1000).collect()
+
+
+def test_an_export_that_is_not_text_is_never_passed_over(spark, tmp_path):
+    (tmp_path / "spoilt.csv").write_bytes(export([listing(1)]).encode() + b"\xff")
+    with pytest.raises(PySparkException, match="spoilt.csv"):
+        ingest.read_export(spark, str(tmp_path)).collect()
 
 
 def test_an_export_has_a_header_in_every_file_and_replaces_the_last(spark, warehouse):

@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 
 from staylens.learning import anomalies, room_types, segments
-from staylens.learning.features import EVALUATION_TABLE
 from staylens.queries import learning
 from staylens.schema import AREA, LABELS
 from tests.compare import assert_same_rows, rows_of
@@ -24,7 +23,7 @@ def test_the_price_model_beats_room_type_means(spark, medium_data, warehouse):
     predicted = learning.price_model(spark, medium_data, warehouse.path)
     test = predicted.where("split = 'test'").toPandas()
     error = np.log(test.predicted_price / test.price).abs().mean()
-    reported = warehouse.read(EVALUATION_TABLE).first()
+    reported = warehouse.read("price_evaluation").first()
     assert reported.model_error == pytest.approx(error)
     assert reported.model_error <= 0.9 * reported.baseline_error
 
@@ -44,7 +43,7 @@ def test_the_classifier_beats_the_commonest_room_type(spark, medium_data, wareho
     predicted = learning.room_type_classifier(spark, medium_data, warehouse.path)
     test = predicted.where("split = 'test'").toPandas()
     accuracy = (test.room_type == test.predicted_room_type).mean()
-    reported = warehouse.read(EVALUATION_TABLE).first()
+    reported = warehouse.read("room_type_evaluation").first()
     assert reported.model_accuracy == pytest.approx(accuracy)
     assert reported.model_accuracy >= reported.baseline_accuracy + 0.15
 
@@ -65,7 +64,7 @@ def test_most_held_out_listings_are_placed_in_their_own_area(spark, request, siz
     own = {row["id"]: [row[label] for label in AREA] for row in read_rows(data_dir, "listings")}
     placed = learning.neighbourhood_from_coordinates(spark, data_dir, warehouse.path)
     accuracy = np.mean([own[i] == area for i, split, *area in placed.collect() if split == "test"])
-    assert warehouse.read(EVALUATION_TABLE).first().model_accuracy == pytest.approx(accuracy)
+    assert warehouse.read("area_evaluation").first().model_accuracy == pytest.approx(accuracy)
     assert accuracy >= 0.75
 
 

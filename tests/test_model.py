@@ -118,7 +118,7 @@ def test_a_refused_model_leaves_the_earlier_one_in_place(spark, warehouse):
 
 def test_extending_dimensions_renumbers_nothing_and_is_repeatable(spread, tmp_path):
     warehouse = Warehouse(spread, str(tmp_path))
-    first = warehouse.replace_with(Dimensions.of(frame(spread, eight_listings())).tables())
+    first = warehouse.publish_tables(Dimensions.of(frame(spread, eight_listings())).tables())
     later = frame(spread, [listing(9, neighbourhood_group="East", room_type=None)])
     added = [
         ("neighbourhood_group", 3, "East", None),
@@ -136,8 +136,7 @@ def test_clustered_files_cover_separate_key_ranges(spread, tmp_path):
         listing(n, host_id=n * 7 % 50 if n % 3 else 1, neighbourhood=f"Area {n % 20}")
         for n in range(600)
     ]
-    normalised = modelling.Model.of(frame(spread, listings))
-    release = layout.publish_clustered(normalised, Warehouse(spread, str(tmp_path)))
+    release = layout.publish_clustered(frame(spread, listings), Warehouse(spread, str(tmp_path)))
     keys = {modelling.FACT_TABLE: "neighbourhood_id", layout.FACTS_BY_HOST_TABLE: "host_id"}
     for table, key in keys.items():
         files = release.sql(

@@ -14,8 +14,9 @@ from staylens.schema import INPUT_TABLES
 from staylens.sources.tables import read_table, table_path
 from staylens.sources.warehouse import Draft
 from staylens.streaming import requests
-from staylens.streaming.inbox import read_inbox
+from staylens.streaming.inbox import read_inbox, replay
 from staylens.streaming.listings import follow_updates
+from staylens.streaming.requests import LABEL_ANSWER_TABLE
 from staylens.streaming.sink import catch_up
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.samples import arrow_table, eight_listings, frame, listing, on_day, update
@@ -143,7 +144,7 @@ def test_merging_a_feed_again_changes_nothing(spark, warehouse):
     )
     for _ in range(2):
         release = live.merge(feed)
-        assert_same_rows(incremental.current_listings(release), [listing(1, price=300).values()])
+        assert_same_rows(live.listings(release), [listing(1, price=300).values()])
         assert_same_rows(means.read(release), [("Alder", 1, 300)])
     assert_same_rows(means.read(before), [("Alder", 2, 100)])
 
@@ -155,10 +156,10 @@ def test_each_request_is_answered_once_despite_a_failure(spark, tmp_path, wareho
     first = {"request_id": 5, "neighbourhood": "Birch"}
     inbox.deliver(first, first)
     fail_while_publishing(writer, after)
-    assert warehouse.read(requests.ANSWER_TABLE).count() == int(after)
+    assert warehouse.read(LABEL_ANSWER_TABLE).count() == int(after)
     inbox.deliver(first, {"request_id": 2, "neighbourhood": "Nowhere"})
     catch_up(writer)
-    assert_same_rows(warehouse.read(requests.ANSWER_TABLE), [(5, 2, 80, True), (2, 0, None, False)])
+    assert_same_rows(warehouse.read(LABEL_ANSWER_TABLE), [(5, 2, 80, True), (2, 0, None, False)])
 
 
 def test_a_stream_with_a_new_checkpoint_passes_over_no_batch(spark, tmp_path, warehouse):
@@ -167,7 +168,7 @@ def test_a_stream_with_a_new_checkpoint_passes_over_no_batch(spark, tmp_path, wa
     for number in (1, 2):
         inbox.deliver({"request_id": number})
         catch_up(writer.option("checkpointLocation", str(tmp_path / f"checkpoint-{number}")))
-    assert_same_rows(warehouse.read(requests.ANSWER_TABLE), [(1, 8, 230, True), (2, 8, 230, True)])
+    assert_same_rows(warehouse.read(LABEL_ANSWER_TABLE), [(1, 8, 230, True), (2, 8, 230, True)])
 
 
 def test_a_late_request_corrects_its_hour_and_a_late_copy_does_not(spark, tmp_path, warehouse):
@@ -193,3 +194,20 @@ def test_logs_of_many_files_are_streamed_where_they_lie(spark, odd_data, tmp_pat
         assert_matches_sql(counts, streams.STREAM_LOOKUP_WINDOWS_SQL, data_dir)
         # The empty table and three batches; the second run finds nothing new.
         assert warehouse.current().number == 4
+
+
+def test_a_replay_keeps_the_order_of_a_log_and_goes_on_with_what_is_new(spark, tmp_path):
+    log, batches = tmp_path / "price_requests.parquet", []
+    log.mkdir()
+
+    def job(stream):
+        writer = stream.writeStream.option("checkpointLocation", str(tmp_path / "checkpoint"))
+        return writer.foreachBatch(
+            lambda rows, _: batches.append([row[0] for row in rows.collect()])
+        )
+
+    for name, ids in {"first": range(9), "second": [9], "third": [10]}.items():
+        rows = arrow_table("price_requests", [{"request_id": number} for number in ids])
+        pq.write_table(rows, log / f"{name}.parquet")
+        replay(spark, str(tmp_path), ["price_requests"], job, str(tmp_path / "destination"))
+    assert batches == [[0, 1, 2], [3, 4, 5], [6, 7, 8], [9], [10]]

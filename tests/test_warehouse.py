@@ -1,8 +1,10 @@
+import datetime as dt
 import random
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from staylens.sources import scratch
@@ -16,19 +18,20 @@ SCHEMA = "key int, value string"
 
 
 def test_readers_see_a_draft_only_once_it_is_published(spark, warehouse):
-    first = warehouse.replace_with({"kept": spark.range(1), "dropped": spark.range(1)})
-    draft = warehouse.replace()
-    draft.write("kept", spark.range(5))
-    assert warehouse.read("kept").count() == 1
-    draft.publish()
-    assert warehouse.read("kept").count() == 5
-    assert first.read("kept").count() == 1
+    names = ["fact_listing", "price_grid", "heatmap_tile", "avg_price", "unrelated"]
+    first = warehouse.publish_tables(dict.fromkeys(names, spark.range(1)))
+    draft = warehouse.amend()
+    draft.write_all(dict.fromkeys(["fact_listing", "avg_price"], spark.range(5)))
+    assert warehouse.read("fact_listing").count() == 1
+    assert set(draft.publish().tables) == {"fact_listing", "avg_price", "unrelated"}
+    assert warehouse.read("fact_listing").count() == 5
+    assert first.read("fact_listing").count() == 1
     with pytest.raises(KeyError):
-        warehouse.read("dropped")
+        warehouse.read("price_grid")
 
 
 def test_superseded_and_abandoned_folders_are_listed_but_kept(spark, warehouse):
-    old = warehouse.replace_with({"changed": spark.range(1), "kept": spark.range(1)})
+    old = warehouse.publish_tables({"changed": spark.range(1), "kept": spark.range(1)})
     abandoned = warehouse.amend()
     abandoned.write("changed", spark.range(2))
     warehouse.publish_table("changed", spark.range(3))
@@ -104,7 +107,9 @@ def test_the_later_of_two_upserts_in_one_draft_wins(spark, warehouse):
 
 
 def test_sql_takes_tables_by_name_and_arguments_as_values(spark, warehouse):
-    release = warehouse.replace_with({"notes": rows_frame(spark, [(1, "it's"), (2, "b")], SCHEMA)})
+    release = warehouse.publish_tables(
+        {"notes": rows_frame(spark, [(1, "it's"), (2, "b")], SCHEMA)}
+    )
     assert_same_rows(
         release.sql("SELECT key FROM {notes} WHERE value = :text", text="it's"), [(1,)]
     )
@@ -128,3 +133,17 @@ def test_a_cluster_gets_no_machine_local_storage():
         Database.embedded(cluster)
     cluster.conf["spark.checkpoint.dir"] = "hdfs:///shared/"
     assert scratch.shared_folder(cluster) == "hdfs:///shared"
+
+
+def test_a_failed_database_load_leaves_the_old_table_and_no_other(spark):
+    database = Database.embedded(spark)
+    old = [(1, dt.date(1582, 10, 4)), (2, dt.date(1582, 10, 15)), (3, None)]
+    database.replace_table("stay", rows_frame(spark, old, "id bigint, day date"))
+    # Derby refuses the one value that is not a number, after it has taken most of the others.
+    with pytest.raises(Py4JJavaError):
+        database.replace_table("stay", spark.range(999).selectExpr("id", "sqrt(997 - id) AS root"))
+    with pytest.raises(ValueError, match="1582"):
+        database.replace_table("stay", spark.sql("SELECT 1 AS id, DATE'1582-10-10' AS day"))
+    assert_same_rows(database.read_table(spark, "stay", split_by="id"), old)
+    tables = database.query(spark, "SELECT tablename FROM sys.systables WHERE tabletype = 'T'")
+    assert_same_rows(tables, [("STAY",)])
