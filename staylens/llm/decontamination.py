@@ -1,7 +1,8 @@
 """Finding the documents that contain a benchmark's items, with DataFrame operations alone.
 
 Words are runs of letters and digits, in lower case, and a *shingle* is two words in a row. A
-*passage* is a whole item, or one long line of it, such as a question without its answers.
+*passage* is a whole item, or one long line of it, such as a question without its answers. Where
+that is very long, each of its equal parts is a passage.
 
 1. Each passage gets the widest window that fits it, and the widest that fits half of it. All its
    windows of those widths are fingerprinted by SimHash, and so is every `STRIDE`th window of every
@@ -16,6 +17,7 @@ So a copy is always found, whatever its case, spacing and punctuation. A lightly
 if a window escaped the edits or stays within the radius in spite of them.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -37,6 +39,7 @@ STRIDE = 4
 # that they serve only whole items which are too short for any other.
 MIN_ITEM_WORDS = WIDTHS[0] + STRIDE
 MIN_LINE_WORDS = WIDTHS[1] + STRIDE
+MOST_PASSAGE_WORDS = 128
 
 # Chinese and Japanese are written without spaces, so each of their characters is a word.
 _UNSPACED = r"\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
@@ -62,7 +65,7 @@ def find_leaks(
     windows = _passage_windows(passages)
     widths = dict(windows.groupBy("width").count().collect())
     parts = sum(widths.values()) * BLOCKS * len(block_errors(radius)) // index_rows + 1
-    probes = window_fingerprints(_with_words(keyed_texts(docs)), sorted(widths) or [1], STRIDE)
+    probes = _document_windows(docs, sorted(widths) or WIDTHS[:1])
     part = F.pmod(F.xxhash64("passage", "width", "offset"), F.lit(parts))
     found = (_candidates(probes, windows.where(part == i), radius) for i in range(parts))
     candidates = materialise(reduce(DataFrame.union, found).distinct())
@@ -102,13 +105,17 @@ def drop_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 
 
 def _with_words(texts: DataFrame) -> DataFrame:
-    """Replace `text` by its `words` and the hashes of its shingles, `features`."""
     words = F.regexp_extract_all(F.lower(whole_text()), F.lit(_WORD), 0)
-    return (
-        texts.withColumn("words", words)
-        .withColumn("features", F.zip_with(*_neighbours("words"), lambda a, b: F.xxhash64(a, b)))
-        .drop("text")
-    )
+    return texts.withColumn("words", words).drop("text")
+
+
+def _features() -> Column:
+    return F.zip_with(*_neighbours("words"), lambda a, b: F.xxhash64(a, b)).alias("features")
+
+
+def _document_windows(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
+    featured = _with_words(keyed_texts(docs)).select("*", _features())
+    return window_fingerprints(featured, widths, STRIDE)
 
 
 def _neighbours(words: str) -> tuple[Column, Column]:
@@ -125,14 +132,20 @@ def _weight(shingles: Column) -> Column:
 
 
 def _passages(benchmark: DataFrame) -> DataFrame:
-    """Every item and each of its long lines, numbered as `passage`."""
+    """The `words` of every part of every item and of its long lines, numbered as `passage`."""
     item_and_lines = F.array_distinct(F.array_prepend(F.split(whole_text(), "\n"), whole_text()))
     items = benchmark.select("item_id", "text").distinct()
-    least_words = F.when(F.col("line") == 0, MIN_ITEM_WORDS).otherwise(MIN_LINE_WORDS)
+    length = f"int(ceil(size(words) / ceil(size(words) / {MOST_PASSAGE_WORDS})))"
     return materialise(
         _with_words(items.select("item_id", F.posexplode(item_and_lines).alias("line", "text")))
-        .where(F.size("words") >= least_words)
-        .withColumn("passage", F.monotonically_increasing_id())
+        .where(f"size(words) >= IF(line = 0, {MIN_ITEM_WORDS}, {MIN_LINE_WORDS})")
+        .withColumn("length", F.expr(length))
+        .withColumn("first", F.expr("explode(sequence(1, size(words), length))"))
+        .selectExpr(
+            "item_id",
+            "slice(words, least(first, size(words) - length + 1), length) AS words",
+            "monotonically_increasing_id() AS passage",
+        )
     )
 
 
@@ -141,11 +154,17 @@ def _passage_windows(passages: DataFrame) -> DataFrame:
         return F.array_max(F.filter(F.lit(list(WIDTHS)), lambda width: width + STRIDE <= words))
 
     words = F.size("words")
-    half = F.greatest(words / 2, F.lit(MIN_LINE_WORDS))
+    sized = passages.select(
+        "passage",
+        words.alias("length"),
+        widest_within(words).alias("whole"),
+        widest_within(F.greatest(words / 2, F.lit(MIN_LINE_WORDS))).alias("half"),
+        _features(),
+    )
     return materialise(
-        window_fingerprints(passages, WIDTHS, stride=1)
-        .where(F.col("width").isin(widest_within(words), widest_within(half)))
-        .selectExpr("passage", "size(words) length", "start offset", "width", "fingerprint")
+        window_fingerprints(sized, WIDTHS, stride=1)
+        .where("width IN (whole, half)")
+        .selectExpr("passage", "length", "start AS offset", "width", "fingerprint")
     )
 
 

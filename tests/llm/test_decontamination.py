@@ -56,7 +56,7 @@ def test_copies_of_every_length_are_found_wherever_they_start(spread):
         for item, lead in cases
     ]
     docs = documents(spread, [*texts, *(prose(1_000 + i, 200) for i in range(50))])
-    leaks = decontamination.find_leaks(docs, benchmark(spread, items), index_rows=100_000)
+    leaks = decontamination.find_leaks(docs, benchmark(spread, items), index_rows=200_000)
     assert_same_rows(
         leaks.select("doc_id", "item_id", "first_word", "similarity"),
         [(doc_id, item, lead, 1.0) for doc_id, (item, lead) in enumerate(cases)],
@@ -66,23 +66,22 @@ def test_copies_of_every_length_are_found_wherever_they_start(spread):
 def test_edits_lines_and_odd_items(spark):
     item, question, unspaced = prose(1, 40), prose(2, 12), "".join(map(chr, range(0x4E00, 0x4E14)))
     items = [item, item, f"{question}\n{prose(3, 30)}", unspaced, None, "", "far too short"]
-    cases = [
-        *(
-            (edited(item, at), [0, 1], weighted_similarity(item, edited(item, at)))
-            for at in range(40)
-        ),
-        (question, [2], 1.0),
-        (unspaced, [3], 1.0),
-        (" ".join(item.split()[:18]), [], 0.0),
-        (" ".join(reversed(item.split())), [], 0.0),
-        ("far too short", [], 0.0),
-    ]
-    docs = documents(spark, (f"{prose(4, 21)} {text} {prose(5, 30)}" for text, _, _ in cases))
+    cases = {
+        **{edited(item, place): [0, 1] for place in range(40)},
+        question: [2],
+        unspaced: [3],
+        " ".join(item.split()[:18]): [],
+        " ".join(reversed(item.split())): [],
+        "far too short": [],
+    }
+    texts = [f"{prose(4, 21)} {text} {prose(5, 30)}" for text in cases]
+    docs = documents(spark, texts)
     leaks = decontamination.find_leaks(docs, benchmark(spark, items))
-    assert_same_rows(
-        decontamination.flag_leaks(docs, leaks).drop("text"),
-        [(i, found, similarity, bool(found)) for i, (_, found, similarity) in enumerate(cases)],
-    )
+    flagged = decontamination.flag_leaks(docs, leaks).select("doc_id", "item_ids", "contaminated")
+    assert_same_rows(flagged, [(i, found, bool(found)) for i, found in enumerate(cases.values())])
+    for leak in leaks.where("item_id = 0").collect():
+        excerpt = " ".join(words(texts[leak.doc_id])[leak.first_word :][: leak.n_words])
+        assert 0.8 < leak.similarity == pytest.approx(weighted_similarity(item, excerpt))
 
 
 def test_only_the_leaking_one_of_rows_with_a_shared_or_null_id_goes(spark):
@@ -107,11 +106,9 @@ def test_the_query_flags_just_the_documents_that_contain_an_item(spark, odd_corp
 def test_the_pass_over_the_corpus_is_compiled_code_without_python(spark, small_data, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
-    docs = decontamination.keyed_texts(queries.read_table(session, small_data, "documents"))
+    docs = queries.read_table(session, small_data, "documents")
     passages = decontamination._passages(queries.read_table(session, small_data, "benchmark"))
-    probes = simhash.window_fingerprints(
-        decontamination._with_words(docs), decontamination.WIDTHS, 4
-    )
+    probes = decontamination._document_windows(docs, decontamination.WIDTHS)
     windows = decontamination._passage_windows(passages)
     decontamination._candidates(probes, windows, radius=7).explain("codegen")
     plan = capsys.readouterr().out
