@@ -37,19 +37,20 @@ def spanning_links(
     members: DataFrame,
     details: DataFrame,
     comparer: Comparer,
+    block_load: int,
     regroup: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Links `(node, other)` that connect whatever the test connects within any group.
 
-    `members` has `group`, `node` and `load`, the share of a block that the node takes. It is read
-    twice. `details` has one row for each `node`, with the columns that `comparer` needs. `regroup`
-    is given the nodes of the groups that stay too loose, and returns them as members of new groups,
-    in which all nodes that should be linked must meet.
+    `members` has `group`, `node` and the node's whole `load`, of which a block takes about
+    `block_load`. It is read twice. `details` has one row for each `node`, with the columns that
+    `comparer` needs. `regroup` is given the nodes of the groups that stay too loose, and returns
+    them as members of new groups, in which all nodes that should be linked must meet.
     """
-    node, load = F.col("node"), F.col("load")
+    node = F.col("node")
     groups = members.groupBy("group").agg(
         F.min_by("node", F.hash("node")).alias("pivot"),
-        F.ceil(F.sum(load)).alias("blocks"),
+        F.ceil(F.sum("load") / block_load).alias("blocks"),
     )
     own_block = F.array(_dealt_to("blocks"))
     blocks = F.when(node == F.col("pivot"), _all_below(F.col("blocks"))).otherwise(own_block)
@@ -60,20 +61,22 @@ def spanning_links(
     split = flooded.where("blocks > 1 AND (node != pivot OR block = 0)").selectExpr(
         "group", "node", "load", "root != pivot AS loose"
     )
-    links = [flooded.select("node", "root"), *_loose_links(split, details, comparer, regroup)]
-    return reduce(DataFrame.union, links).where("root != node").distinct().toDF("node", "other")
+    further = _loose_links(split, details, comparer, block_load, regroup)
+    links = reduce(DataFrame.union, further, flooded.select("node", "root"))
+    return links.where("root != node").distinct().toDF("node", "other")
 
 
 def _loose_links(
     split: DataFrame,
     details: DataFrame,
     comparer: Comparer,
+    block_load: int,
     regroup: Callable[[DataFrame], DataFrame] | None,
 ) -> Iterator[DataFrame]:
     """The links of the nodes that their pivot did not reach, in groups of several blocks."""
     sizes = split.groupBy("group").agg(
-        F.expr("ceil(sum(IF(loose, load, 0))) AS loose_blocks"),
-        F.expr("ceil(sum(IF(loose, 0, load))) AS settled_blocks"),
+        F.expr(f"ceil(sum(IF(loose, load, 0)) / {block_load}) AS loose_blocks"),
+        F.expr(f"ceil(sum(IF(loose, 0, load)) / {block_load}) AS settled_blocks"),
     )
     sizes = sizes.where("loose_blocks > 0")
     too_loose = (F.col("loose_blocks") > MOST_LOOSE_BLOCKS) & F.lit(regroup is not None)
@@ -83,7 +86,7 @@ def _loose_links(
         yield _flood_tiles(tiles, details, comparer).select("node", "root")
     if any_regrouped:
         nodes = keep_matching(split, sizes.where(too_loose), ["group"]).select("node").distinct()
-        yield spanning_links(regroup(nodes), details, comparer)
+        yield spanning_links(regroup(nodes), details, comparer, block_load)
 
 
 def _pair_blocks(sized: DataFrame) -> DataFrame:

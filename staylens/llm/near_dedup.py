@@ -45,6 +45,7 @@ from staylens.operators.joins import join_lookup, keep_matching, sift
 from staylens.operators.ordering import top_k
 from staylens.sources.scratch import materialise
 
+# About how many nodes a task compares at a time. A larger set counts as several nodes.
 BLOCK_NODES = 1_024
 _SHINGLES_PER_BLOCK_NODE = 1_024
 
@@ -194,10 +195,11 @@ def _group(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataFra
     precedence = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", *KEY)
     nodes = materialise(top_k(sketches.where("n_shingles > 0"), ["digest"], [precedence], 1))
     families = _families(texts, nodes, similarity, block_nodes)
-    places = F.greatest(F.col("n_shingles") / _SHINGLES_PER_BLOCK_NODE, F.lit(1))
-    members = families.select("group", "node", (places / block_nodes).alias("load"))
+    load = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_BLOCK_NODE), F.lit(block_nodes))
+    members = families.select("group", "node", load.alias("load"))
     sets = _sets_of(families, texts, similarity)
-    components = connected_components(spanning_links(members, sets, similarity.compare_sets))
+    links = spanning_links(members, sets, similarity.compare_sets, block_nodes)
+    components = connected_components(links)
     placed = materialise(
         nodes.join(components, "node", "left").select(
             "digest", F.coalesce("component", "node").alias("component"), precedence.alias("leader")
@@ -224,14 +226,14 @@ def _families(
         .agg(F.min("group").alias("group"))
     )
     members = materialise(keep_matching(sift(keys, buckets, ["group"]), buckets, ["group"]))
-    load = F.lit(1 / block_nodes).alias("load")
+    load = F.lit(1).alias("load")
 
     def regroup(crowded: DataFrame) -> DataFrame:
         sets = _sets_of(materialise(nodes.join(crowded, "node")), texts, similarity)
         return materialise(_by_rare_shingles(sets, similarity.percent)).select("*", load)
 
     near = spanning_links(
-        members.select("*", load), signatures, similarity.compare_signatures, regroup
+        members.select("*", load), signatures, similarity.compare_signatures, block_nodes, regroup
     )
     return materialise(nodes.join(connected_components(near).toDF("node", "group"), "node"))
 

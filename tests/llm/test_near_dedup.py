@@ -79,6 +79,6 @@ def test_a_large_group_of_linked_nodes_costs_about_one_comparison_each(spread):
         return np.ones(len(others), bool)
 
     nodes = spread.range(3_000).toDF("node")
-    members = nodes.withColumns({"group": F.lit(1).cast("bigint"), "load": F.lit(1 / 50)})
-    assert group_links.spanning_links(members, nodes, lambda _: all_linked).count() == 2_999
+    members = nodes.withColumns({"group": F.lit(1).cast("bigint"), "load": F.lit(1)})
+    assert group_links.spanning_links(members, nodes, lambda _: all_linked, 50).count() == 2_999
     assert compared.value == 2_999
