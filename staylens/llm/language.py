@@ -33,6 +33,7 @@ _CHUNK_ROWS = 128
 _GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
 # How many n-grams are columns of one dense matrix.
 _BLOCK_GRAMS = 1 << 14
+_SAMPLE_FILES = 16
 
 
 @dataclass(frozen=True)
@@ -73,7 +74,7 @@ def train(
 ) -> LanguageModel:
     """Learn from the rows that have a `lang` and a letter in their `text`.
 
-    At most `rows_per_language` of them are used, chosen by a hash of the text. The `landmarks`
+    At most `rows_per_language` distinct texts are used, chosen by their hash. The `landmarks`
     are shared out equally among the languages, with at least two for each.
     """
     sample = _sample(docs, rows_per_language)
@@ -190,9 +191,10 @@ def _sample(docs: DataFrame, rows_per_language: int) -> DataFrame:
     grams = from_texts(
         lambda texts: _Spectra.of(texts).to_lists(), "array<int>", chunk_rows=_CHUNK_ROWS
     )
-    chosen = top_k(drawn, ["lang"], [draw], rows_per_language)
+    distinct = top_k(drawn.withColumn("draw", draw), ["lang", "draw"], ["draw"], 1)
+    chosen = top_k(distinct.drop("rank"), ["lang"], ["draw"], rows_per_language)
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = chosen.repartition(min(tasks, 16))
+    spread = chosen.repartition(min(tasks, _SAMPLE_FILES))
     return materialise(spread.select("lang", "rank", grams.alias("grams")))
 
 

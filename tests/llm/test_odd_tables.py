@@ -96,7 +96,7 @@ OPERATORS = ADDING_COLUMNS | {
 
 def together(*actions):
     with ThreadPoolExecutor(len(actions)) as pool:
-        return list(pool.map(lambda action: action().toArrow(), actions))
+        return list(pool.map(lambda action: action().drop("text").toArrow(), actions))
 
 
 @pytest.mark.parametrize("name", OPERATORS)
