@@ -26,6 +26,8 @@ _SPACE_MARK = "▁"
 # Large chunks repeat more of their words.
 _CHUNK_BYTES = 1 << 23
 _REMEMBERED_PAIRS = 500_000
+# Looking for a longer common beginning of two words would cost more than it saves.
+_SHARED_CHARS = 32
 
 # A model must agree with its table on this text, which normalisation or other splitting would
 # alter.
@@ -127,7 +129,7 @@ class _PrefixCounter:
         # that begins a token. In sorted order, the next word shares most of them.
         lasts, totals, tails = [""], [0], [""]
         for word in in_order.to_pylist():
-            shared = len(previous)
+            shared = min(len(previous), _SHARED_CHARS)
             while not word.startswith(previous[:shared]):
                 shared -= 1
             del lasts[shared + 1 :], totals[shared + 1 :], tails[shared + 1 :]

@@ -91,10 +91,10 @@ def write_tokens(
     in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     encoded = with_token_ids(in_order, tokenizer_path, end_id).select("doc_id", "ids")
     files = materialise(encoded.mapInArrow(write, f"task bigint, number bigint, {_FILE_COLUMNS}"))
-    stream = SortedGroups.of(files, ["plane_bits"], ["task", "number"])
+    stream = SortedGroups.of(files.withColumn("stream", F.lit(0)), ["stream"], ["task", "number"])
     index = stream.with_running_totals({"end": F.col("n_tokens")}).rows()
     index = index.withColumn("start", F.col("end") - F.col("n_tokens"))
-    index.drop("task", "number", "end").write.parquet(f"{root}/index")
+    index.drop("stream", "task", "number", "end").write.parquet(f"{root}/index")
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:

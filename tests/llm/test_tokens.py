@@ -7,6 +7,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 import zstandard
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -93,6 +94,20 @@ def test_a_frame_is_one_compressed_plane_and_damage_is_noticed(
         token_files.read_documents(spark, str(tmp_path)).collect()
 
 
+def test_files_of_a_lost_task_are_never_read(spark, tmp_path, tokenizer_path, encode, monkeypatch):
+    def lost_in_mid_file(*arguments, compress=token_files._compress):
+        for frame in compress(*arguments):
+            yield frame
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError
+
+    monkeypatch.setattr(token_files, "_compress", lost_in_mid_file)
+    token_files.write_tokens(documents(spark, ["lost and found"]), str(tmp_path), tokenizer_path)
+    assert len(list(tmp_path.glob("planes/*.bin"))) == 2
+    stored = token_files.read_documents(spark, str(tmp_path))
+    assert_same_rows(stored, [(0, 0, 4, as_bytes(encode("lost and found")))])
+
+
 def test_null_ids_are_written_first_and_shared_ids_all(spark, tmp_path, tokenizer_path):
     docs = documents(spark, ["a", "a", None, "a"], [5, 5, 1, None])
     token_files.write_tokens(docs, str(tmp_path), tokenizer_path)
