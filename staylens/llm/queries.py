@@ -113,6 +113,10 @@ def frequent_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _LOWER_CASE_SQL = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _WORDS_SQL = r"regexp_extract_all(coalesce({}, ''), '[^\x20\x09-\x0D]+')"
+_EACH_WORD_SQL = """(
+    SELECT doc_id, len(words) n_words, unnest(words) word, generate_subscripts(words, 1) place
+    FROM split
+)"""
 
 FREQUENT_LINE_REMOVAL_SQL = rf"""
 WITH split AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents),
@@ -156,10 +160,10 @@ WITH RECURSIVE split AS (
     SELECT doc_id, {_WORDS_SQL.format(_LOWER_CASE_SQL.format("text"))} AS words FROM documents
 ),
 shingles AS (
-    SELECT DISTINCT doc_id, unnest(
-        [array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING
     ) AS shingle
-    FROM split WHERE len(words) > 0
+    FROM {_EACH_WORD_SQL} QUALIFY place <= greatest(n_words - 4, 1)
 ),
 sizes AS (
     SELECT doc_id, count(shingle) AS size FROM split LEFT JOIN shingles USING (doc_id) GROUP BY ALL
@@ -197,13 +201,13 @@ WITH split AS (
     FROM documents
 ),
 windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - 1)) AS place,
-           unnest([words[i:i + 2] FOR i IN range(1, len(words) - 1)]) AS three
-    FROM split
+    SELECT doc_id, place,
+           word || ' ' || lead(word) OVER text || ' ' || lead(word, 2) OVER text AS three
+    FROM {_EACH_WORD_SQL} WINDOW text AS (PARTITION BY doc_id ORDER BY place)
 ),
 repeated AS (
     SELECT doc_id, unnest([place, place + 1, place + 2]) AS place
-    FROM (SELECT * FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, three) > 1)
+    FROM (SELECT * FROM windows QUALIFY count(three) OVER (PARTITION BY doc_id, three) > 1)
 ),
 counted AS (
     SELECT doc_id, count(DISTINCT place) AS n_repeat_words
