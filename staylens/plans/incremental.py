@@ -7,6 +7,7 @@ listings are sorted by id, so that finding the rows which a few updates replace
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
 
@@ -20,8 +21,19 @@ from staylens.schema import LISTING_ATTRIBUTES
 from staylens.session import run_together
 from staylens.sources.warehouse import Draft, Release, Warehouse
 
-# Gives all listings as they are after the changes. Reading them is a view's last resort.
-AllListings = Callable[[], DataFrame]
+
+@dataclass(frozen=True)
+class Batch:
+    """What a view is told about some updates.
+
+    `changes` has the listings that have come (`sign` 1) or gone (`sign` -1); a change is both.
+    `offered` has every listing that the updates hold, even if a newer version supersedes it.
+    `all_listings` gives the whole state after the changes, which is a view's last resort.
+    """
+
+    changes: DataFrame
+    offered: DataFrame
+    all_listings: Callable[[], DataFrame]
 
 
 class View(Protocol):
@@ -32,8 +44,8 @@ class View(Protocol):
     def create(self, draft: Draft, listings: DataFrame) -> None:
         """Write the result for the starting state."""
 
-    def refresh(self, draft: Draft, changes: DataFrame, current: AllListings) -> None:
-        """Apply listings that have come (`sign` 1) or gone (`sign` -1); a change is both."""
+    def refresh(self, draft: Draft, batch: Batch) -> None:
+        """Bring the result up to date."""
 
     def read(self, release: Release) -> DataFrame:
         """The result as it stands in a release."""
@@ -88,8 +100,9 @@ class LiveListings:
         if not self._views:
             draft.upsert_if_newer(self.table, versions, ["id"], VERSION)
             return
-        changes, current = self._exchange(draft, versions), partial(self.listings, draft)
-        refreshes = (partial(view.refresh, draft, changes, current) for view in self._views)
+        changes = self._exchange(draft, versions)
+        batch = Batch(changes, versions.where("NOT removed"), partial(self.listings, draft))
+        refreshes = (partial(view.refresh, draft, batch) for view in self._views)
         run_together(self.warehouse.spark, *refreshes)
 
     def _exchange(self, draft: Draft, versions: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from staylens.functions.listings import (
 from staylens.operators.joins import one_row_each
 from staylens.plans import grid, model, rankings, reports
 from staylens.plans.dimensions import Dimensions, host_dimension, hosts_with_name_counts
-from staylens.plans.incremental import AllListings, added_to_stored, new_and_old
+from staylens.plans.incremental import Batch, added_to_stored, new_and_old
 from staylens.plans.ingest import RAW_TABLE
 from staylens.plans.shortlists import Shortlists, entry
 from staylens.schema import FACT_COLUMNS, LABELS, LISTING_ATTRIBUTES, LISTING_COLUMNS, LOCATION
@@ -56,9 +56,9 @@ class AveragePrices:
         if self.report:
             draft.write(self.report, means.select(*self.keys, "average_price"))
 
-    def refresh(self, draft: Draft, changes: DataFrame, current: AllListings) -> None:
+    def refresh(self, draft: Draft, batch: Batch) -> None:
         """Rewrite the keys that the changes touch; one that has emptied disappears."""
-        changes = changes.where(is_labelled())
+        changes = batch.changes.where(is_labelled())
         totals = added_to_stored(draft, self.table, self.keys, changes, price_totals("sign"))
         means = totals.select("*", average_price())
         for table in filter(None, [self.table, self.report]):
@@ -100,9 +100,9 @@ class PriceGrid:
         draft.write(self.cell_table, self._priced(cells).sortWithinPartitions(*grid.CELL))
         self._write_report(draft)
 
-    def refresh(self, draft: Draft, changes: DataFrame, current: AllListings) -> None:
+    def refresh(self, draft: Draft, batch: Batch) -> None:
         """Rewrite the locations that the changes touch, and exchange their means in the cells."""
-        table, mapped = self.location_table, self._mapped(changes)
+        table, mapped = self.location_table, self._mapped(batch.changes)
         totals = added_to_stored(draft, table, LOCATION, mapped, price_totals("sign"))
         touched = draft.upsert(table, totals, LOCATION, delete=F.col("listing_count") == 0)
         means = touched.select(*self.size.indexes(), new_and_old(PRICE_TOTALS, "old_"))
@@ -164,10 +164,10 @@ class PopularLeaders:
         lists = self._lists.create(draft, self._entries(listings))
         draft.write(self.table, self._scaled(self._lists.leaders(lists), lists))
 
-    def refresh(self, draft: Draft, changes: DataFrame, current: AllListings) -> None:
+    def refresh(self, draft: Draft, batch: Batch) -> None:
         """Exchange the changed listings in the shortlists, and then in the ranking."""
-        entries = self._entries(changes, "sign")
-        touched = self._lists.refresh(draft, entries, lambda: self._entries(current()))
+        entries = self._entries(batch.changes, "sign")
+        touched = self._lists.refresh(draft, entries, lambda: self._entries(batch.all_listings()))
         same_end = "get(entries, 0).popularity_score <=> get(old_entries, 0).popularity_score"
         if touched.where(f"scope != 'group' AND NOT {same_end}").isEmpty():
             leaders = self._scaled(self._lists.changed_leaders(touched), touched)
@@ -218,10 +218,10 @@ class PricedLeaders:
         lists = self._lists.create(draft, self._entries(listings))
         draft.write(self.table, self._lists.leaders(lists).drop("rank"))
 
-    def refresh(self, draft: Draft, changes: DataFrame, current: AllListings) -> None:
+    def refresh(self, draft: Draft, batch: Batch) -> None:
         """Exchange the changed listings in the shortlists, and then in the report."""
-        entries = self._entries(changes, "sign")
-        touched = self._lists.refresh(draft, entries, lambda: self._entries(current()))
+        entries = self._entries(batch.changes, "sign")
+        touched = self._lists.refresh(draft, entries, lambda: self._entries(batch.all_listings()))
         leaders = self._lists.changed_leaders(touched)
         draft.upsert(self.table, leaders, [*rankings.PRICE_PEERS, "id"], delete=F.isnull("rank"))
 
@@ -262,12 +262,13 @@ class NormalisedModel:
         names = listings.dropna(subset="host_id").groupBy(*_HOST)
         draft.write(self.name_table, names.agg(F.count("*").alias("listing_count")).orderBy(*_HOST))
 
-    def refresh(self, draft: Draft, changes: DataFrame, current: AllListings) -> None:
+    def refresh(self, draft: Draft, batch: Batch) -> None:
         """Add new labels, and rewrite the listings, facts and hosts that the changes touch."""
+        changes = batch.changes
         arrived, touched = changes.where("sign = 1"), changes.select("id").distinct()
 
         def refresh_facts() -> None:
-            model.add_members(draft, arrived)
+            model.add_members(draft, batch.offered)
             facts = Dimensions.read(draft).with_keys(arrived).select(*FACT_COLUMNS)
             is_gone = F.isnull("room_type_id")
             draft.upsert(model.FACT_TABLE, touched.join(facts, "id", "left"), ["id"], is_gone)

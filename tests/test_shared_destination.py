@@ -77,8 +77,10 @@ def test_following_the_feed_keeps_all_tables_of_the_batch_job(spark, odd_data, t
         assert release.read(name).dtypes == warehouse.release(2).read(name).dtypes
         assert (name, len(expected)) in rows_of(totals.select([0, 1]))
     assert_matches_sql(Model.read(release).listings(), model.DENORMALISED_LISTINGS_SQL, afterwards)
-    members = f"SELECT * EXCLUDE (is_new) FROM ({model.DIMENSION_KEYS_EXTEND_SQL})"
-    assert_matches_sql(Dimensions.read(release).members(), members, odd_data)
+    members = Dimensions.read(release).members()
+    ever_seen = f"SELECT dimension, label FROM ({model.DIMENSION_KEYS_EXTEND_SQL})"
+    assert_matches_sql(members.select("dimension", "label"), ever_seen, odd_data)
+    assert set(rows_of(Dimensions.read(warehouse.release(2)).members())) < set(rows_of(members))
     require_keys(release)
     # The table by hand, the batch run, the stream's set-up and three batches; a restart adds none.
     assert_same_rows(streams.etl_follow_changes(spark, odd_data, warehouse.path), rows_of(totals))
