@@ -23,8 +23,8 @@ from staylens.llm.columns import from_texts, whole_text
 # SentencePiece writes a space as this character, and reads the character as a space.
 _SPACE_MARK = "▁"
 
-# Large chunks repeat more of their words.
-_CHUNK_BYTES = 1 << 23
+# Large chunks repeat more of their words, but a table takes four bytes for each character.
+_CHUNK_BYTES = 1 << 22
 _REMEMBERED_PAIRS = 500_000
 # Looking for a longer common beginning of two words would cost more than it saves.
 _SHARED_CHARS = 32
