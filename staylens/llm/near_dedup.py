@@ -41,7 +41,7 @@ from staylens.llm.columns import KEY, document_key, from_texts, keyed_texts, spa
 from staylens.llm.group_links import spanning_links
 from staylens.llm.words import Words
 from staylens.operators.components import connected_components
-from staylens.operators.joins import join_lookup, keep_matching, sift
+from staylens.operators.joins import join_lookup, sift
 from staylens.operators.ordering import top_k
 from staylens.sources.scratch import materialise
 
@@ -110,15 +110,22 @@ class Similarity:
             signature=list_runs(symbols.view("<i8").ravel(), self.chunks * np.arange(len(bounds))),
         )
 
-    def keys(self, nodes: DataFrame) -> DataFrame:
-        """For each `node` and symbol, a `group`: the symbol's number and the rest of its chunk."""
+    def split(self, nodes: DataFrame) -> DataFrame:
+        """Each `node` with each `chunk`: the number of its first symbol, above its symbols."""
         size = self.chunk_symbols
-        chunk, error = f"signature[int(symbol DIV {size})]", f"255L << 8 * (symbol % {size})"
-        symbols = F.explode(F.sequence(F.lit(0), F.lit(self.chunks * size - 1)))
-        return nodes.withColumn("symbol", symbols).selectExpr(
-            "node", f"(bigint(symbol) << {8 * size}) | ({chunk} & ~({error})) AS group"
+        return nodes.select("node", F.posexplode("signature")).selectExpr(
+            "node", f"({size}L * pos << {8 * size}) | col AS chunk"
         )
 
+    def with_keys(self, chunks: DataFrame) -> DataFrame:
+        """A `key` for each symbol of a `chunk`: the symbol's number, above the other symbols."""
+        size = self.chunk_symbols
+        keys = (
+            (F.col("chunk") + (error << 8 * size)).bitwiseAND(~(255 << 8 * error))
+            for error in range(size)
+        )
+        return chunks.withColumn("key", F.explode(F.array(*keys)))
+
     def compare_signatures(self, nodes: pa.RecordBatch) -> Callable[[int, np.ndarray], np.ndarray]:
         """The test of whether signatures lie within the radius."""
         symbols = nodes["signature"].flatten().to_numpy().view(np.uint8).reshape(len(nodes), -1)
@@ -214,18 +221,7 @@ def _families(
     texts: DataFrame, nodes: DataFrame, similarity: Similarity, block_nodes: int
 ) -> DataFrame:
     """The nodes that have another within the radius, with their family as `group`."""
-    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    signatures = nodes.select("node", "signature")
-    keys = similarity.keys(signatures.repartition(tasks, "node"))
-    # Near copies share most of their keys, and one key is enough for each set of members.
-    buckets = materialise(
-        keys.groupBy("group")
-        .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members"))
-        .where(F.col("size") > 1)
-        .groupBy("size", "members")
-        .agg(F.min("group").alias("group"))
-    )
-    members = materialise(keep_matching(sift(keys, buckets, ["group"]), buckets, ["group"]))
+    signatures, members = nodes.select("node", "signature"), _buckets(nodes, similarity)
     load = F.lit(1).alias("load")
 
     def regroup(crowded: DataFrame) -> DataFrame:
@@ -238,6 +234,30 @@ def _families(
     return materialise(nodes.join(connected_components(near).toDF("node", "group"), "node"))
 
 
+def _buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Nodes in `group`s, such that any two that share a key meet in one.
+
+    Near copies share most of their keys. So only distinct chunks are keyed, one key stands for all
+    that have the same members, and the keys around a common chunk make one group.
+    """
+    chunks = similarity.split(nodes)
+    tally = F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members")
+    keys = similarity.with_keys(materialise(chunks.groupBy("chunk").agg(*tally)))
+    shared = materialise(
+        keys.groupBy("key")
+        .agg(
+            F.sum("size").alias("size"),
+            F.bit_xor("members").alias("members"),
+            F.max_by("chunk", "size").alias("group"),
+        )
+        .where(F.col("size") > 1)
+        .groupBy("size", "members")
+        .agg(F.min("key").alias("key"), F.min_by("group", "key").alias("group"))
+    )
+    homes = join_lookup(sift(keys, shared, ["key"]), shared, ["key"]).select("chunk", "group")
+    return materialise(join_lookup(chunks, homes.distinct(), ["chunk"]).select("node", "group"))
+
+
 def _sets_of(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The `signature` and `shingles` of some nodes. Few other texts are shuffled to find theirs."""
     wanted = join_lookup(sift(texts, nodes, KEY), nodes.select(*KEY, "node", "signature"), KEY)

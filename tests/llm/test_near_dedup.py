@@ -66,9 +66,9 @@ def test_signatures_within_the_radius_always_share_a_key(spark, percent):
             other[chunk, random.choice(similarity.chunk_symbols, errors, replace=False)] = 255
         assert np.count_nonzero(other) == similarity.radius
     nodes = pa.table({"node": range(200), "signature": list(symbols.view("<i8")[..., 0])})
-    keys = similarity.keys(spark.createDataFrame(nodes)).collect()
-    first = {key.group for key in keys if key.node == 0}
-    assert len({key.node for key in keys if key.group in first}) == 200
+    keys = similarity.with_keys(similarity.split(spark.createDataFrame(nodes))).collect()
+    first = {row.key for row in keys if row.node == 0}
+    assert len({row.node for row in keys if row.key in first}) == 200
 
 
 def test_a_large_group_of_linked_nodes_costs_about_one_comparison_each(spread):
