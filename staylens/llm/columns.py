@@ -42,6 +42,8 @@ def from_texts(
     def by_chunk(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield from map(compute, chunks(texts.cast(pa.string()), chunk_bytes, chunk_rows))
+            # A worker outlives its task, and Arrow would keep its greatest need for good.
+            pa.default_memory_pool().release_unused()
 
     # Otherwise Spark would copy the call into any filter on its result, and so run it twice.
     return F.arrow_udf(by_chunk, returns).asNondeterministic()(whole_text())
