@@ -242,9 +242,12 @@ def _buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """
     chunks = similarity.split(nodes)
     tally = F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members")
-    keys = similarity.with_keys(materialise(chunks.groupBy("chunk").agg(*tally)))
+    distinct = materialise(chunks.groupBy("chunk").agg(*tally))
+    # The keys take many times the room of the stored chunks, so they get more tasks than a scan.
+    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shared = materialise(
-        keys.groupBy("key")
+        similarity.with_keys(distinct.repartition(tasks, "chunk"))
+        .groupBy("key")
         .agg(
             F.sum("size").alias("size"),
             F.bit_xor("members").alias("members"),
@@ -254,7 +257,8 @@ def _buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         .groupBy("size", "members")
         .agg(F.min("key").alias("key"), F.min_by("group", "key").alias("group"))
     )
-    homes = join_lookup(sift(keys, shared, ["key"]), shared, ["key"]).select("chunk", "group")
+    keys = sift(similarity.with_keys(distinct), shared, ["key"])
+    homes = join_lookup(keys, shared, ["key"]).select("chunk", "group")
     return materialise(join_lookup(chunks, homes.distinct(), ["chunk"]).select("node", "group"))
 
 
