@@ -75,7 +75,7 @@ def csv_folder_blocks(
     """
 
     @F.udf("struct<if_outside int, if_inside int, blank boolean>", useArrow=True)
-    def survey(path: str | None, start: int, length: int) -> tuple[int, int, bool]:
+    def examine(path: str | None, start: int, length: int) -> tuple[int, int, bool]:
         if start + block_bytes >= length:
             return 0, 0, False
         with io.BufferedReader(open_file(path)) as file:
@@ -95,14 +95,14 @@ def csv_folder_blocks(
     starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(block_bytes))
     # A range is a tiny row that stands for much work, so the number of tasks is stated outright.
     tasks = spark.sparkContext.defaultParallelism
-    surveyed = (
+    examined = (
         _deliveries(spark, folder)
         .withColumn("start", F.explode(starts))
         .repartition(tasks, "source", "start")
-        .withColumn("ending", survey.asNondeterministic()("path", "start", "length"))
+        .withColumn("ending", examine.asNondeterministic()("path", "start", "length"))
         .select("source", "path", "start", "ending.*")
     )
-    ranges = _with_beginnings(surveyed).select("source", "path", "start", "quoted", "number")
+    ranges = _with_beginnings(examined).select("source", "path", "start", "quoted", "number")
     return _blocks_of(ranges.repartition(tasks, "source", "start"), read, block_bytes)
 
 
