@@ -74,7 +74,7 @@ def truncated_text(budget: Column | int) -> Column:
 
 
 class _PrefixCounter:
-    """Fills the table for each distinct word of a chunk, as no token runs on into the next word."""
+    """Fills the table for each distinct *word* of a chunk: a stretch that no token can leave."""
 
     def __init__(self, model: bytes):
         self.model = model
@@ -100,6 +100,16 @@ class _PrefixCounter:
             for text in beginnings
         }
 
+    @cached_property
+    def may_join(self) -> np.ndarray:
+        """For each two bytes, whether they can be neighbours within a token or a character."""
+        may_join = np.zeros((256, 256), bool)
+        may_join[:, 0x80:0xC0] = True
+        # The byte between the tokens occurs in no text.
+        spelt = np.frombuffer(b"\xff".join(map(str.encode, self.tokens)), np.uint8)
+        may_join[spelt[:-1], spelt[1:]] = True
+        return may_join
+
     def agrees_with_library(self, text: str) -> bool:
         expected = [len(self.library.encode(text[:end])) for end in range(len(text) + 1)]
         return self.count(pa.array([text]))[0].as_py() == expected
@@ -108,8 +118,7 @@ class _PrefixCounter:
         # The library puts a space before the text. Its place in the table goes to the empty prefix.
         spaced = pc.binary_join_element_wise("", pc.replace_substring(texts, _SPACE_MARK, " "), " ")
         data, text_bounds = raw_bytes(spaced)
-        is_space = data == ord(" ")
-        starts_word = np.concatenate([[True], is_space[1:] & ~is_space[:-1], [True]])
+        starts_word = np.concatenate([[True], ~self.may_join[data[:-1], data[1:]], [True]])
         starts_word[text_bounds] = True
         words = binary_runs(data, np.flatnonzero(starts_word)).dictionary_encode()
         steps = self._steps(words.dictionary.cast(pa.string())).take(words.indices)
