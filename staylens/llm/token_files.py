@@ -24,8 +24,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm.arrays import binary_runs, bounds_of, list_runs, raw_bytes
-from staylens.llm.tokenizing import ID_BYTES, ID_TYPE, with_token_ids
+from staylens.llm.arrays import binary_runs, bounds_of, chunks, list_runs, raw_bytes
+from staylens.llm.columns import whole_text
+from staylens.llm.tokenizing import CHUNK_BYTES, ID_BYTES, ID_TYPE, Encoder
 from staylens.operators.windows import SortedGroups
 from staylens.sources.blobs import locate, open_file
 from staylens.sources.folders import Folder
@@ -61,12 +62,13 @@ def write_tokens(
     if store.holds("index"):
         raise FileExistsError(f"{store.path} already holds token files")
     Folder(docs.sparkSession, f"{store.path}/planes").create()
-    root = store.path
+    root, encoder = store.path, Encoder(tokenizer_path, end_id)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, location = locate(root)
         task, attempt = TaskContext.get().partitionId(), uuid.uuid4().hex
-        for number, rows in enumerate(_fill_files(batches, file_tokens * ID_BYTES)):
+        encoded = _encode(batches, encoder)
+        for number, rows in enumerate(_fill_files(encoded, file_tokens * ID_BYTES)):
             data, bounds = raw_bytes(rows["ids"])
             name = f"planes/{task:06}-{number:05}-{attempt}.bin"
             with system.open_output_stream(f"{location}/{name}") as stream:
@@ -89,8 +91,8 @@ def write_tokens(
     order = ["doc_id", F.xxhash64("text")]
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    encoded = with_token_ids(in_order, tokenizer_path, end_id).select("doc_id", "ids")
-    files = materialise(encoded.mapInArrow(write, f"task bigint, number bigint, {_FILE_COLUMNS}"))
+    in_order = in_order.withColumn("text", whole_text())
+    files = materialise(in_order.mapInArrow(write, f"task bigint, number bigint, {_FILE_COLUMNS}"))
     stream = SortedGroups.of(files.withColumn("stream", F.lit(0)), ["stream"], ["task", "number"])
     index = stream.with_running_totals({"end": F.col("n_tokens")}).rows()
     index = index.withColumn("start", F.col("end") - F.col("n_tokens"))
@@ -151,6 +153,17 @@ def _from_files(
     return entries.repartition(tasks).mapInArrow(read_each, columns)
 
 
+def _encode(batches: Iterator[pa.RecordBatch], encoder: Encoder) -> Iterator[pa.RecordBatch]:
+    """Encode in the process that writes, so that the ids never pass through the JVM."""
+    for batch in batches:
+        done = 0
+        for texts in chunks(batch["text"].cast(pa.string()), CHUNK_BYTES, len(batch)):
+            doc_ids = batch["doc_id"].slice(done, len(texts))
+            yield pa.record_batch({"doc_id": doc_ids, "ids": encoder.encode(texts)})
+            done += len(texts)
+            pa.default_memory_pool().release_unused()
+
+
 def _fill_files(batches: Iterator[pa.RecordBatch], file_bytes: int) -> Iterator[pa.RecordBatch]:
     """Regroup documents into one batch for each file."""
     held, room = [], file_bytes

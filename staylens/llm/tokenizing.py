@@ -19,7 +19,7 @@ ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
 
 # Large chunks repeat more of their words.
-_CHUNK_BYTES = 1 << 23
+CHUNK_BYTES = 1 << 23
 
 _SPACES = b" \n"
 _PUNCTUATION = b".,;:!?"
@@ -38,17 +38,17 @@ def with_token_ids(docs: DataFrame, tokenizer_path: str, end_id: int = 0) -> Dat
     No other special token is added and nothing is truncated, so an empty text has one id.
     `tokenizer_path` is a `.json` file on the submitting machine; it travels with the tasks.
     """
-    encoder = _Encoder(Path(tokenizer_path).read_text(encoding="utf-8"), end_id)
-    return docs.withColumn("ids", from_texts(encoder.encode, "binary", _CHUNK_BYTES))
+    encoder = Encoder(tokenizer_path, end_id)
+    return docs.withColumn("ids", from_texts(encoder.encode, "binary", CHUNK_BYTES))
 
 
-class _Encoder:
+class Encoder:
     """Gives the library each distinct word of a chunk once, where that cannot change the ids."""
 
-    def __init__(self, definition: str, end_id: int):
-        self.definition = definition
+    def __init__(self, tokenizer_path: str, end_id: int):
+        self.definition = Path(tokenizer_path).read_text(encoding="utf-8")
         self.end_id = end_id
-        self.by_word = _keeps_words_apart(json.loads(definition))
+        self.by_word = _keeps_words_apart(json.loads(self.definition))
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -68,6 +68,7 @@ class _Encoder:
         return sizes
 
     def encode(self, texts: pa.StringArray) -> pa.BinaryArray:
+        """The ids of each text of a chunk, with the end id."""
         ids, bounds = self._encode_words(texts) if self.by_word else self._encode_each(texts)
         ended = np.insert(ids, bounds[1:], self.end_id)
         return binary_runs(ended, bounds + np.arange(len(bounds)))
