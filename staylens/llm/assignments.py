@@ -9,10 +9,6 @@ import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
-# A value that is built from more literals than this is no constant worth following further. Without
-# a limit, a few lines of `a = a + a` would fill any memory.
-_MOST_LITERALS = 64
-
 _NAME = r"[A-Za-z_][\w.-]*+"
 _TARGET = re.compile(
     rf"""
@@ -47,19 +43,24 @@ class Literal(NamedTuple):
 
     start: int
     end: int
+    quoted: bool
 
 
 class Assignment(NamedTuple):
-    """A name, and the literals that make up its value. `quoted` is false if any of them is bare."""
+    """A name, the literals written in its value, and the numbers of the assignments that it uses.
+
+    Values are never expanded, since a few lines of `a = a + a` would fill any memory.
+    """
 
     name: str
     literals: tuple[Literal, ...]
-    quoted: bool
+    sources: tuple[int, ...]
 
 
-def read_assignments(text: str) -> Iterator[Assignment]:
+def read_assignments(text: str) -> list[Assignment]:
     """All assignments of constants, in order. A name means its latest value before that point."""
-    constants: dict[str, Assignment] = {}
+    assignments: list[Assignment] = []
+    constants: dict[str, int] = {}
     position = lexed_until = 0
     while target := _TARGET.search(text, position):
         name, position = target[target.lastgroup], target.end()
@@ -74,26 +75,26 @@ def read_assignments(text: str) -> Iterator[Assignment]:
             if not (joiner := _JOINER.match(text, term.end())):
                 break
             cursor = joiner.end()
-        literals = tuple(literal for part in parts for literal in part.literals)
         constants.pop(name, None)
-        if literals:
-            assignment = Assignment(name, literals, all(part.quoted for part in parts))
-            if len(literals) <= _MOST_LITERALS:
-                constants[name] = assignment
-            yield assignment
+        if parts:
+            literals = tuple(part for part in parts if isinstance(part, Literal))
+            sources = tuple(part for part in parts if isinstance(part, int))
+            constants[name] = len(assignments)
+            assignments.append(Assignment(name, literals, sources))
+    return assignments
 
 
-def _resolve(text: str, term: re.Match, constants: dict[str, Assignment]) -> Iterator[Assignment]:
+def _resolve(text: str, term: re.Match, constants: dict[str, int]) -> Iterator[Literal | int]:
     """The constants that one term of a value refers to, and the literal stretches between them."""
     (start, end), quoted = term.span(term.lastgroup), term.lastgroup != "bare"
     if not quoted and text[start:end] in constants:
         yield constants[text[start:end]]
         return
     for reference in _REFERENCE.finditer(text, start, end):
-        if known := constants.get(reference[reference.lastindex]):
+        if (name := reference[reference.lastindex]) in constants:
             if start < reference.start():
-                yield Assignment("", (Literal(start, reference.start()),), quoted)
-            yield known
+                yield Literal(start, reference.start(), quoted)
+            yield constants[name]
             start = reference.end()
     if start < end:
-        yield Assignment("", (Literal(start, end),), quoted)
+        yield Literal(start, end, quoted)

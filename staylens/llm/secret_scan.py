@@ -8,14 +8,15 @@ reported, wherever they stand and whatever they were first called.
 
 import math
 import re
-from collections import Counter
+from collections.abc import Iterator
+from functools import reduce
+from typing import NamedTuple, Self
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.llm.arrays import struct_of
 from staylens.llm.assignments import read_assignments
 from staylens.llm.columns import from_texts, spare_name, whole_text
 
@@ -39,7 +40,7 @@ _SENSITIVE_NAMES = {
     r"(^|_)(token|pwd|pass|bearer)(_|\d|$)|(auth|access|refresh)token": 0.9,
     r"(^|_)(auth|authorization|dsn)(_|$)|connection_?string|(license|master|session)_?key": 0.7,
 }
-# Every name above contains one of these, so other texts and other assignments would all score 0.
+# Every name above contains one of these, so all assignments of other texts would score 0.
 _SENSITIVE_HINT = r"(?i)pass|secret|credential|key|token|pwd|bearer|auth|dsn|connection"
 # Endings of names that describe a secret rather than hold one.
 _ABOUT_A_SECRET = (
@@ -51,30 +52,61 @@ _PLACEHOLDER = (
     r"(?i)^(?:[$%{<].*[})>%]|\$\w+|[x*.#0_-]+|change_?me|(?:your|my)[_ -].*|example|placeholder"
     r"|redacted|required|optional|undefined|password|secret|string|(?:process\.env|os\.environ).*)$"
 )
-
-# A span is reported whole, but this much of a value is plenty to judge its plausibility by.
-_SCORED_CHARS = 256
-
-_SPAN = [("start", pa.int32()), ("end", pa.int32())]
-_BASE_TYPE = pa.list_(pa.struct([*_SPAN, ("kind", pa.string())]))
-_ASSIGNMENT_TYPE = pa.list_(
-    pa.struct(
-        {
-            "name": pa.string(),
-            "value": pa.string(),
-            "bits": pa.float64(),
-            "quoted": pa.bool_(),
-            "literals": pa.list_(pa.struct(_SPAN)),
-        }
-    )
+_PLAIN_WORD = r"(?:[^\W\d]|[.-])++[.:!?]*+"
+
+_SECRETS = "array<struct<start int, end int, kind string, target string, score double>>"
+_SECRET_TYPE = pa.struct(
+    {
+        "start": pa.int32(),
+        "end": pa.int32(),
+        "kind": pa.string(),
+        "target": pa.string(),
+        "score": pa.float64(),
+    }
 )
-_LEXED = """struct<
-    base array<struct<start int, end int, kind string>>,
-    assignments array<struct<
-        name string, value string, bits double, quoted boolean,
-        literals array<struct<start int, end int>>
-    >>
->"""
+
+
+class _Value(NamedTuple):
+    """What a value is judged by, in a form of fixed size that adds up over all its literals."""
+
+    length: float
+    gaps: float
+    byte_set: int
+    quoted: bool
+    plain_word: bool
+    placeholder: bool
+
+    @classmethod
+    def of(cls, literal: str, quoted: bool) -> Self:
+        return cls(
+            float(len(literal)),
+            float(len(re.findall(r"\s+", literal, re.ASCII))),
+            sum(1 << byte for byte in set(literal.encode())),
+            quoted,
+            bool(re.fullmatch(_PLAIN_WORD, literal)),
+            bool(re.match(_PLACEHOLDER, literal)),
+        )
+
+    def joined(self, other: Self) -> Self:
+        return _Value(
+            self.length + other.length,
+            self.gaps + other.gaps,
+            self.byte_set | other.byte_set,
+            self.quoted and other.quoted,
+            self.plain_word and other.plain_word,
+            self.placeholder and other.placeholder,
+        )
+
+    def plausibility(self) -> float:
+        if self.length < 6 or self.placeholder:
+            return 0.0
+        # Without quotes, plain words are prose or a name that is defined elsewhere.
+        if self.plain_word and not self.quoted:
+            return 0.3
+        alphabet = self.byte_set.bit_count()
+        if self.gaps > 1 or alphabet == 1:
+            return 0.4
+        return min(0.4 + self.length * math.log2(alphabet) / 100, 1.0)
 
 
 def find_secrets(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -85,29 +117,17 @@ def find_secrets(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     `target` and the score 1. A literal is reported once, with the best of its targets, even if it
     lies in a base span. A text without secrets, such as an empty one, gets an empty array.
     """
-    name = spare_name(docs, "lexed")
-    lexed = F.col(name)
-
-    def secret(span: Column, kind: Column, target: Column, score: Column) -> Column:
-        fields = {"kind": kind, "target": target.cast("string"), "score": score}
-        fields = {"start": span["start"], "end": span["end"], **fields}
-        return F.struct(*(value.alias(field) for field, value in fields.items()))
-
-    def literals_of(assigned: Column, score: Column) -> Column:
-        spans = F.filter(assigned["literals"], lambda _: (score >= min_score) & (score > 0))
-        return F.transform(spans, lambda at: secret(at, F.lit("literal"), assigned["name"], score))
-
-    base = F.transform(lexed["base"], lambda at: secret(at, at["kind"], F.lit(None), F.lit(1.0)))
-    scores = F.transform(lexed["assignments"], _score)
-    literals = F.flatten(F.zip_with(lexed["assignments"], scores, literals_of))
+    name = spare_name(docs, "spans")
 
     def is_first(span: Column, index: Column) -> Column:
         return ~_place(span).eqNullSafe(_place(F.get(name, index - 1)))
 
+    def is_likely(span: Column) -> Column:
+        return (span["kind"] != "literal") | (span["score"] >= min_score)
+
     return (
-        docs.withColumn(name, from_texts(_lex_chunk, _LEXED))
-        .withColumn(name, _in_order(F.concat(base, literals)))
-        .withColumn("secrets", F.filter(name, is_first))
+        docs.withColumn(name, _in_order(from_texts(_scan_chunk, _SECRETS)))
+        .withColumn("secrets", F.filter(F.filter(name, is_first), is_likely))
         .drop(name)
     )
 
@@ -132,22 +152,6 @@ def redacted_text(mask: str = "[SECRET]") -> Column:
     return F.udf(redact, "string", useArrow=True)(whole_text(), "secrets")
 
 
-def _score(assigned: Column) -> Column:
-    name = F.lower(F.regexp_replace(assigned["name"], r"(?<=[a-z0-9])(?=[A-Z])|[.-]", "_"))
-    sensitivity = F.when(name.rlike(_ABOUT_A_SECRET), 0.0)
-    for words, weight in _SENSITIVE_NAMES.items():
-        sensitivity = sensitivity.when(name.rlike(words), weight)
-    value = assigned["value"]
-    plausibility = (
-        F.when((F.length(value) < 6) | value.rlike(_PLACEHOLDER), 0.0)
-        # Without quotes, plain words are prose or a name that is defined elsewhere.
-        .when(~assigned["quoted"] & value.rlike(r"^[\p{L}_.-]+[.:!?]*$"), 0.3)
-        .when(value.rlike(r"\s\S+\s"), 0.4)
-        .otherwise(F.least(0.4 + assigned["bits"] / 100, F.lit(1.0)))
-    )
-    return sensitivity.otherwise(0.0) * plausibility
-
-
 def _place(span: Column) -> Column:
     kind = F.array_position(F.lit(list(KINDS)), span["kind"])
     return F.struct(span["start"].alias("start"), kind.alias("kind"), span["end"].alias("end"))
@@ -159,26 +163,40 @@ def _in_order(spans: Column) -> Column:
     return F.sort_array(keyed)["span"]
 
 
-def _lex_chunk(texts: pa.StringArray) -> pa.StructArray:
+def _scan_chunk(texts: pa.StringArray) -> pa.ListArray:
     def texts_with(pattern: str) -> list[tuple[int, str]]:
         rows = pc.indices_nonzero(pc.match_substring_regex(texts, pattern))
         return list(zip(rows.to_pylist(), texts.take(rows).to_pylist()))
 
-    base, assignments = [[] for _ in range(len(texts))], [[] for _ in range(len(texts))]
+    spans = [[] for _ in range(len(texts))]
     for kind, (pattern, group, least) in BASE_KINDS.items():
         for row, text in texts_with(pattern):
-            matches = re.finditer(pattern, text, re.ASCII)
-            base[row] += [(*match.span(), kind) for match in matches if len(match[group]) >= least]
+            for match in re.finditer(pattern, text, re.ASCII):
+                if len(match[group]) >= least:
+                    spans[row].append((*match.span(), kind, None, 1.0))
     for row, text in texts_with(_SENSITIVE_HINT):
-        for name, literals, quoted in dict.fromkeys(read_assignments(text)):
-            if re.search(_SENSITIVE_HINT, name):
-                parts = (text[start : min(end, start + _SCORED_CHARS)] for start, end in literals)
-                value = "".join(parts)[:_SCORED_CHARS]
-                assignments[row].append((name, value, _entropy_bits(value), quoted, literals))
-    return struct_of(
-        base=pa.array(base, _BASE_TYPE), assignments=pa.array(assignments, _ASSIGNMENT_TYPE)
-    )
-
-
-def _entropy_bits(value: str) -> float:
-    return sum(times * math.log2(len(value) / times) for times in Counter(value).values())
+        spans[row] += _scored_literals(text)
+    return pa.array(spans, pa.list_(_SECRET_TYPE))
+
+
+def _scored_literals(text: str) -> Iterator[tuple[int, int, str, str, float]]:
+    """Values flow forward from name to name, and then each best score flows back to its sources."""
+    assignments, values, best = read_assignments(text), [], []
+    for name, literals, sources in assignments:
+        parts = [_Value.of(text[start:end], quoted) for start, end, quoted in literals]
+        values.append(reduce(_Value.joined, parts + [values[source] for source in sources]))
+        best.append((_sensitivity(name) * values[-1].plausibility(), name))
+    for _, literals, sources in reversed(assignments):
+        score, target = best.pop()
+        if score > 0:
+            for source in sources:
+                best[source] = max(best[source], (score, target))
+            yield from ((start, end, "literal", target, score) for start, end, _ in literals)
+
+
+def _sensitivity(name: str) -> float:
+    words = re.sub(r"(?<=[a-z0-9])(?=[A-Z])|[.-]", "_", name).lower()
+    if re.search(_ABOUT_A_SECRET, words):
+        return 0.0
+    weights = (weight for pattern, weight in _SENSITIVE_NAMES.items() if re.search(pattern, words))
+    return next(weights, 0.0)

@@ -59,6 +59,21 @@ def test_literals_are_reported_by_the_names_that_they_reach(spark):
         assert found == ASSIGNED[text], text
 
 
+def test_values_are_judged_whole_however_long_and_however_many_their_parts(spark):
+    built_up = 'a = "0"\n' + "".join(f'a = a + "{i}"\n' for i in range(1, 20_000))
+    literals_by_text = {
+        f"{built_up}pwd = a": 20_000,
+        built_up.replace("a", "pwd"): 20_000,
+        'a = "Zk3!9"\n' + "a = a + a\n" * 5_000 + "pwd = a": 1,
+        'a = "z"\n' + "a = a + a\n" * 5_000 + "pwd = a": 0,
+        f'pwd = "{"0" * 1_000}Zk3!9Qp@L1"': 1,
+        f'pwd = "{"0" * 1_000}"': 0,
+    }
+    rows = by_id(secret_scan.find_secrets(documents(spark, literals_by_text)))
+    found = [sum(span["kind"] == "literal" for span in rows[i]["secrets"]) for i in sorted(rows)]
+    assert found == list(literals_by_text.values())
+
+
 def test_base_spans_stay_whatever_is_added(spark):
     parts = ["token", "API_KEY", "ſecret", "toKen", "AKIA", "AB12CD", "0123456789abcdef", "é"]
     draw, parts = random.Random(0), [*parts, *"\"' =:=\n\U0001f9ea", "Password=", "a"]
