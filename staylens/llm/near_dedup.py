@@ -12,7 +12,8 @@
 
 A passage that very many unlike documents share can give them all one key. Such a bucket is not
 compared within itself. Its nodes meet by their rarest shingles instead, which loses no link either
-(Bayardo, Ma and Srikant, "Scaling up all pairs similarity search", 2007).
+(Bayardo, Ma and Srikant, "Scaling up all pairs similarity search", 2007). In the same way, a large
+family of texts that fall just short of the threshold, as pages of one template do, is taken apart.
 """
 
 from collections.abc import Callable
@@ -41,7 +42,7 @@ from staylens.llm.columns import KEY, document_key, from_texts, keyed_texts, spa
 from staylens.llm.group_links import spanning_links
 from staylens.llm.words import Words
 from staylens.operators.components import connected_components
-from staylens.operators.joins import join_lookup, sift
+from staylens.operators.joins import join_lookup, keep_matching, sift
 from staylens.operators.ordering import top_k
 from staylens.sources.scratch import materialise
 
@@ -202,11 +203,7 @@ def _group(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataFra
     precedence = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", *KEY)
     nodes = materialise(top_k(sketches.where("n_shingles > 0"), ["digest"], [precedence], 1))
     families = _families(texts, nodes, similarity, block_nodes)
-    load = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_BLOCK_NODE), F.lit(block_nodes))
-    members = families.select("group", "node", load.alias("load"))
-    sets = _sets_of(families, texts, similarity)
-    links = spanning_links(members, sets, similarity.compare_sets, block_nodes)
-    components = connected_components(links)
+    components = connected_components(_confirmed_links(texts, families, similarity, block_nodes))
     placed = materialise(
         nodes.join(components, "node", "left").select(
             "digest", F.coalesce("component", "node").alias("component"), precedence.alias("leader")
@@ -226,7 +223,7 @@ def _families(
 
     def regroup(crowded: DataFrame) -> DataFrame:
         sets = _sets_of(materialise(nodes.join(crowded, "node")), texts, similarity)
-        return materialise(_by_rare_shingles(sets, similarity.percent)).select("*", load)
+        return _by_rare_shingles(sets, similarity.percent).select("*", load)
 
     near = spanning_links(
         members.select("*", load), signatures, similarity.compare_signatures, block_nodes, regroup
@@ -234,6 +231,25 @@ def _families(
     return materialise(nodes.join(connected_components(near).toDF("node", "group"), "node"))
 
 
+def _confirmed_links(
+    texts: DataFrame, families: DataFrame, similarity: Similarity, block_nodes: int
+) -> DataFrame:
+    """Links that connect whatever the full sets connect within a family."""
+    load = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_BLOCK_NODE), F.lit(block_nodes))
+    members = families.select("group", "node", load.alias("load"))
+    sets = _sets_of(families, texts, similarity)
+
+    def regroup(crowded: DataFrame) -> DataFrame:
+        # Full sets are too large to send to one group per shingle, so groups that overlap merge.
+        rare = _by_rare_shingles(sets.join(crowded, "node"), similarity.percent)
+        firsts = rare.groupBy("group").agg(F.min("node").alias("other"))
+        met = join_lookup(rare, firsts, ["group"]).select("node", "other").where("node != other")
+        parts = connected_components(met.distinct()).toDF("node", "group")
+        return materialise(parts.join(members.drop("group"), "node"))
+
+    return spanning_links(members, sets, similarity.compare_sets, block_nodes, regroup)
+
+
 def _buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """Nodes in `group`s, such that any two that share a key meet in one.
 
@@ -270,12 +286,19 @@ def _sets_of(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
 
 
 def _by_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """Each `node` with its rarest shingles as its `group`s: one more than a link could lack."""
+    """Each `node` with its rarest shingles as its `group`s: one more than a link could lack.
+
+    The smaller set of a link can lack only about half as many. So a group is needed only if its
+    shingle comes that early in some member's set.
+    """
     shingles = sets.selectExpr("node", "size(shingles) AS size", "explode(shingles) AS group")
     counted = join_lookup(shingles, shingles.groupBy("group").count(), ["group"])
     rarer = F.row_number().over(Window.partitionBy("node").orderBy("count", "group")) - 1
-    return (
+    early = f"{100 + percent}L * (size - rarer) >= {2 * percent}L * size AS early"
+    rare = materialise(
         counted.withColumn("rarer", rarer)
         .where(f"count > 1 AND 100L * (size - rarer) >= {percent}L * size")
-        .select("node", "group")
+        .selectExpr("node", "group", early)
     )
+    needed = rare.where("early").select("group").distinct()
+    return materialise(keep_matching(rare, needed, ["group"]).drop("early"))

@@ -36,6 +36,24 @@ def test_no_link_is_lost_or_invented_in_groups_of_many_blocks(spread, monkeypatc
     assert_same_rows(near_duplicates(documents(spread, texts), STRICT, 8), rows_of(expected))
 
 
+def test_pages_of_one_template_are_not_all_compared_with_each_other(spread):
+    compared = spread.sparkContext.accumulator(0)
+
+    class Counting(Similarity):
+        def compare_sets(self, nodes):
+            is_linked = Similarity.compare_sets(self, nodes)
+            return lambda row, others: compared.add(len(others)) or is_linked(row, others)
+
+    # Two pages are 83% alike. The last two texts only just link with the first two pages.
+    pages = [f"{prose(1, 104)} {prose(100 + i, 10)}" for i in range(400)]
+    pages[:2] = f"{pages[0]} {prose(2, 5)}", f"{pages[1]} end"
+    texts = [*pages, f"{pages[0]} {prose(3, 20)}", edited(pages[1], *range(106, 115))]
+    counting = Counting(**vars(STRICT))
+    rows = near_duplicates(documents(spread, texts), counting, 8).where("NOT kept")
+    assert_same_rows(rows.select("doc_id", "component_id"), [(400, 0), (401, 1)])
+    assert len(texts) < compared.value < 10 * len(texts)
+
+
 def test_the_threshold_is_inclusive_and_ids_may_be_null_or_shared(spark):
     words, other = prose(1, 104).split(), prose(2, 104).split()
     at, below = " ".join(words[:89]), " ".join(other[:88])
