@@ -2,43 +2,35 @@
 
 Words are runs of letters and digits, in lower case, and a *shingle* is two words in a row. A
 *passage* is a whole item, or one long line of it, such as a question without its answers. Where
-that is very long, each of its equal parts is a passage.
-
-1. Each passage gets the widest window that fits it, and the widest that fits half of it. All its
-   windows of those widths are fingerprinted by SimHash, and so is every `STRIDE`th window of every
-   document. Wherever a copy starts, some window of the document is one of the passage's.
-2. Fingerprints are cut into blocks, and the passages' blocks are indexed with every error that the
-   radius allows. By the pigeonhole principle, one join finds all fingerprints within the radius.
-3. A hit tells where the passage would start. The document's words from there, as many as the
-   passage has, are compared with it exactly: by the Jaccard similarity of their shingles, each
-   weighted by its number of characters so that common short words count little.
-
-So a copy is always found, whatever its case, spacing and punctuation. A lightly edited one is found
-if a window escaped the edits or stays within the radius in spite of them.
+that is very long, each of its equal parts is a passage. An *excerpt* is as many words in a row of a
+document as the passage has, or fewer where the document begins or ends. The two are compared by the
+Jaccard similarity of their shingles, each weighted by its number of characters so that common short
+words count little.
+
+1. A passage's rarest shingles are indexed, until the others weigh too little to reach the least
+   similarity by themselves. So every excerpt that reaches it has an indexed shingle.
+2. Every shingle of every document is looked up. A hit is kept if the *region* around it shares
+   enough weight with the passage, as no excerpt shares more than the region that it lies in.
+3. Every excerpt around a kept hit is compared with the passage.
+
+So the result is that of comparing every passage with every excerpt, wherever the edits lie and
+whatever the case, spacing and punctuation.
 """
 
-from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.llm.columns import KEY, attach, document_key, keyed_texts, whole_text
-from staylens.llm.simhash import BLOCKS, block_errors, block_keys, window_fingerprints
+from staylens.operators.joins import join_lookup
 from staylens.sources.scratch import materialise
 
-RADIUS = 7
 MIN_SIMILARITY = 0.5
 INDEX_ROWS = 2_000_000
 
-# Windows are measured in shingles. Wider ones would make code too long for the JVM to compile.
-WIDTHS = (3, 7, 11, 15, 23, 31, 47)
-STRIDE = 4
-
-# A passage needs `STRIDE` more words than a window's width. The narrowest windows are so common
-# that they serve only whole items which are too short for any other.
-MIN_ITEM_WORDS = WIDTHS[0] + STRIDE
-MIN_LINE_WORDS = WIDTHS[1] + STRIDE
+MIN_ITEM_WORDS = 7
+MIN_LINE_WORDS = 11
 MOST_PASSAGE_WORDS = 128
 
 # Chinese and Japanese are written without spaces, so each of their characters is a word.
@@ -49,7 +41,7 @@ _WORD = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+|[{_UNSPACED}]"
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
-    radius: int = RADIUS,
+    *,
     min_similarity: float = MIN_SIMILARITY,
     index_rows: int = INDEX_ROWS,
 ) -> DataFrame:
@@ -58,26 +50,24 @@ def find_leaks(
     Gives `doc_id`, the document's key, `item_id`, and the best match: its `similarity`, `n_words`
     and `first_word`, counted from 0. Ties go to the longer match, then to the earlier. Rows with
     the same id and text count once. An item that is null or has under `MIN_ITEM_WORDS` words is
-    evidence of nothing and matches nothing. The index is broadcast in parts of about `index_rows`
-    rows, each of which takes one pass over the documents.
+    evidence of nothing and matches nothing. The passages are broadcast in parts of about
+    `index_rows` shingles, each of which takes one pass over the documents.
     """
-    passages = _passages(benchmark)
-    windows = _passage_windows(passages)
-    widths = dict(windows.groupBy("width").count().collect())
-    parts = sum(widths.values()) * BLOCKS * len(block_errors(radius)) // index_rows + 1
-    probes = _document_windows(docs, sorted(widths) or WIDTHS[:1])
-    part = F.pmod(F.xxhash64("passage", "width", "offset"), F.lit(parts))
-    found = (_candidates(probes, windows.where(part == i), radius) for i in range(parts))
-    candidates = materialise(reduce(DataFrame.union, found).distinct())
-    own, other = _shingles("words"), _shingles("excerpt")
-    similarity = _weight(F.array_intersect(own, other)) / _weight(F.array_union(own, other))
+    passages = _passages(benchmark, min_similarity)
+    index = _index(passages)
+    parts = (passages.agg(F.sum("length")).first()[0] or 0) // index_rows + 1
+    probes = _document_shingles(docs)
+    part = F.pmod(F.xxhash64("passage"), F.lit(parts))
+    found = (_hits(probes, index.where(part == i), passages.where(part == i)) for i in range(parts))
+    excerpts = _excerpts(reduce(DataFrame.union, found), passages)
+    shared, either = F.array_intersect("wanted", "excerpt"), F.array_union("wanted", "excerpt")
     match = F.struct("similarity", "n_words", (-F.col("first_word")).alias("earliness"))
     return (
-        candidates.join(passages.select("passage", "item_id", "words"), "passage")
-        .withColumns({"similarity": similarity, "n_words": F.size("excerpt")})
+        excerpts.withColumn("similarity", _weight(shared) / _weight(either))
+        .where("similarity >= needed")
+        .withColumn("n_words", F.size("excerpt") + 1)
         .groupBy("doc_id", *KEY, "item_id")
         .agg(F.max(match).alias("best"))
-        .where(F.col("best.similarity") >= min_similarity)
         .selectExpr(
             "* EXCEPT (best)", "best.similarity", "best.n_words", "-best.earliness first_word"
         )
@@ -109,30 +99,30 @@ def _with_words(texts: DataFrame) -> DataFrame:
     return texts.withColumn("words", words).drop("text")
 
 
-def _features() -> Column:
-    return F.zip_with(*_neighbours("words"), lambda a, b: F.xxhash64(a, b)).alias("features")
-
-
-def _document_windows(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
-    featured = _with_words(keyed_texts(docs)).select("*", _features())
-    return window_fingerprints(featured, widths, STRIDE)
+def _shingles() -> Column:
+    pairs = F.greatest(F.size("words") - 1, F.lit(0))
+    neighbours = F.slice("words", 1, pairs), F.slice("words", 2, pairs)
+    return F.zip_with(*neighbours, lambda a, b: F.concat_ws(" ", a, b))
 
 
-def _neighbours(words: str) -> tuple[Column, Column]:
-    pairs = F.greatest(F.size(words) - 1, F.lit(0))
-    return F.slice(words, 1, pairs), F.slice(words, 2, pairs)
-
+def _weight(shingles: Column) -> Column:
+    return F.length(F.array_join(shingles, ""))
 
-def _shingles(words: str) -> Column:
-    return F.zip_with(*_neighbours(words), lambda a, b: F.concat_ws(" ", a, b))
 
+def _document_shingles(docs: DataFrame) -> DataFrame:
+    """One row for each of a document's `shingles`, with its `place` and `hash`."""
+    shingled = _with_words(keyed_texts(docs)).select("doc_id", *KEY, _shingles().alias("shingles"))
+    # For an inner explode, Spark would split each text again just to test that it has shingles.
+    placed = shingled.select("*", F.posexplode_outer("shingles").alias("place", "shingle"))
+    return placed.selectExpr("* EXCEPT (shingle)", "xxhash64(shingle) AS hash")
 
-def _weight(shingles: Column) -> Column:
-    return F.length(F.array_join(shingles, ""))
 
+def _passages(benchmark: DataFrame, min_similarity: float) -> DataFrame:
+    """Every part of every item and of its long lines, numbered as `passage`.
 
-def _passages(benchmark: DataFrame) -> DataFrame:
-    """The `words` of every part of every item and of its long lines, numbered as `passage`."""
+    Its shingles are `wanted`, `length` in number. The distinct ones have the total `weight`, and
+    `needed` is the least similarity of a match.
+    """
     item_and_lines = F.array_distinct(F.array_prepend(F.split(whole_text(), "\n"), whole_text()))
     items = benchmark.select("item_id", "text").distinct()
     length = f"int(ceil(size(words) / ceil(size(words) / {MOST_PASSAGE_WORDS})))"
@@ -141,53 +131,64 @@ def _passages(benchmark: DataFrame) -> DataFrame:
         .where(f"size(words) >= IF(line = 0, {MIN_ITEM_WORDS}, {MIN_LINE_WORDS})")
         .withColumn("length", F.expr(length))
         .withColumn("first", F.expr("explode(sequence(1, size(words), length))"))
-        .selectExpr(
-            "item_id",
-            "slice(words, least(first, size(words) - length + 1), length) AS words",
-            "monotonically_increasing_id() AS passage",
+        .withColumn("words", F.expr("slice(words, least(first, size(words) - length + 1), length)"))
+        .select("item_id", _shingles().alias("wanted"), F.lit(min_similarity).alias("needed"))
+        .withColumns(
+            {
+                "length": F.size("wanted"),
+                "weight": _weight(F.array_distinct("wanted")),
+                "passage": F.monotonically_increasing_id(),
+            }
         )
     )
 
 
-def _passage_windows(passages: DataFrame) -> DataFrame:
-    def widest_within(words: Column) -> Column:
-        return F.array_max(F.filter(F.lit(list(WIDTHS)), lambda width: width + STRIDE <= words))
+def _index(passages: DataFrame) -> DataFrame:
+    """The `hash` of so many shingles of each `passage` that no match can lack them all.
 
-    words = F.size("words")
-    sized = passages.select(
-        "passage",
-        words.alias("length"),
-        widest_within(words).alias("whole"),
-        widest_within(F.greatest(words / 2, F.lit(MIN_LINE_WORDS))).alias("half"),
-        _features(),
+    Any such choice gives the same matches. Those that few items have, and then the long ones, give
+    the fewest hits by chance.
+    """
+    shingles = passages.withColumn("shingle", F.explode(F.array_distinct("wanted"))).drop("wanted")
+    counts = shingles.groupBy("shingle").agg(F.count_distinct("item_id").alias("items"))
+    commonest_first = Window.partitionBy("passage").orderBy(
+        F.desc("items"), F.length("shingle"), "shingle"
     )
     return materialise(
-        window_fingerprints(sized, WIDTHS, stride=1)
-        .where("width IN (whole, half)")
-        .selectExpr("passage", "length", "start AS offset", "width", "fingerprint")
+        join_lookup(shingles, counts, ["shingle"])
+        .withColumn("so_far", F.sum(F.length("shingle")).over(commonest_first))
+        .where("so_far / weight >= needed")
+        .select("passage", F.xxhash64("shingle").alias("hash"))
     )
 
 
-def _candidates(probes: DataFrame, windows: DataFrame, radius: int) -> DataFrame:
-    """For each window near one of a `passage`, the `excerpt` that lines up with that passage."""
-    index = (
-        windows.select("width", "fingerprint")
-        .distinct()
-        .withColumn("block", block_keys())
-        .withColumn("error", F.explode(F.lit(block_errors(radius))))
-        .selectExpr("block ^ error AS block", "fingerprint AS wanted")
-    )
+def _hits(probes: DataFrame, index: DataFrame, passages: DataFrame) -> DataFrame:
+    """Each `place` of an indexed shingle whose `region` could hold a match of the `passage`.
+
+    A document is cut into stretches as long as the passage. The hits in one stretch share a region,
+    which starts at `origin` and takes in the stretches before and after.
+    """
     return (
-        probes.withColumn("block", block_keys())
-        .join(F.broadcast(index), "block")
-        .where(f"bit_count(fingerprint ^ wanted) <= {radius}")
-        .join(F.broadcast(windows.withColumnRenamed("fingerprint", "wanted")), ["width", "wanted"])
-        .withColumn("first_word", F.expr("greatest(start - offset, 0)"))
-        .selectExpr(
-            "doc_id",
-            *KEY,
-            "passage",
-            "first_word",
-            "slice(words, first_word + 1, start - offset + length - first_word) AS excerpt",
+        probes.join(F.broadcast(index), "hash")
+        .join(F.broadcast(passages), "passage")
+        .withColumn("origin", F.expr("greatest(place - place % length - length, 0)"))
+        .withColumn("region", F.expr("slice(shingles, origin + 1, 3 * length)"))
+        .where(_weight(F.array_intersect("region", "wanted")) / F.col("weight") >= F.col("needed"))
+        .select("doc_id", *KEY, "passage", "origin", "region", "place")
+    )
+
+
+def _excerpts(hits: DataFrame, passages: DataFrame) -> DataFrame:
+    """Beside its passage, the shingles of every `excerpt` around the hits, and its `first_word`."""
+    regions = materialise(
+        hits.groupBy("doc_id", *KEY, "passage", "origin", "region").agg(
+            F.min("place").alias("first_hit"), F.max("place").alias("last_hit")
         )
     )
+    excerpt = "slice(region, first_word - origin + 1, start + length - first_word)"
+    return (
+        regions.join(passages, "passage")
+        .withColumn("start", F.expr("explode(sequence(first_hit - length + 1, last_hit))"))
+        .withColumn("first_word", F.expr("greatest(start, 0)"))
+        .withColumn("excerpt", F.expr(excerpt))
+    )

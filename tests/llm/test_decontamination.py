@@ -1,7 +1,8 @@
-"""Benchmark passages in documents, and the fingerprints that find them."""
+"""Benchmark passages in documents, and the fingerprints of windows."""
 
 import random
 import re
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,8 @@ from staylens.llm import decontamination, queries, simhash
 from tests.compare import assert_same_rows
 from tests.llm.corpora import by_id, documents, edited, prose
 
+WIDTHS = (3, 7, 11, 15, 23, 31, 47)
+
 
 def benchmark(spark, texts):
     return documents(spark, texts).withColumnRenamed("doc_id", "item_id")
@@ -25,18 +28,29 @@ def weighted_similarity(one: str, other: str) -> float:
     return sum(map(len, own & others)) / sum(map(len, own | others))
 
 
+def best_match(item: str, text: str) -> tuple[float, int, int]:
+    """The similarity, length and start of the best excerpt, found by trying every place."""
+    own, others = words(item), words(text)
+    spans = [(max(start, 0), start + len(own)) for start in range(1 - len(own), len(others))]
+    similarity, length, earliness = max(
+        (weighted_similarity(item, " ".join(others[first:end])), len(others[first:end]), -first)
+        for first, end in spans
+    )
+    return similarity, length, -earliness
+
+
 def test_a_fingerprint_is_the_majority_of_its_window(spark):
     random = np.random.default_rng(0)
     rows = [random.integers(-(2**63), 2**63, size) for size in (0, 2, 3, 47, 70)]
     expected = []
     for row, features in enumerate(rows):
         bits = np.unpackbits(features.view(np.uint8)).reshape(-1, 64)
-        for width in decontamination.WIDTHS:
+        for width in WIDTHS:
             for start in range(0, len(features) - width + 1, 3):
                 majority = np.packbits(2 * bits[start : start + width].sum(axis=0) > width)
                 expected.append((row, start, width, int(majority.view(np.int64)[0])))
     frame = spark.createDataFrame(pa.table({"row": range(len(rows)), "features": rows}))
-    windows = simhash.window_fingerprints(frame, decontamination.WIDTHS, stride=3)
+    windows = simhash.window_fingerprints(frame, WIDTHS, stride=3)
     assert_same_rows(windows.drop("features"), expected)
 
 
@@ -63,6 +77,26 @@ def test_copies_of_every_length_are_found_wherever_they_start(spread):
     )
 
 
+@pytest.mark.parametrize("least, index_rows", [(0.5, 2_000_000), (0.3, 2_000_000), (0.8, 100)])
+def test_edited_copies_are_found_just_as_by_trying_every_place(spark, least, index_rows):
+    draw, cases = random.Random(0), []
+    items = [prose(length, length) for length in (*range(15, 22), 25, 30, 40, 50, 60)]
+    for item, edits, lead, kind in product(range(len(items)), range(1, 5), range(4), range(3)):
+        copy = items[item].split()
+        for place in sorted(draw.sample(range(len(copy)), edits), reverse=True):
+            copy[place : place + 1] = [["changed"], [], ["added", copy[place]]][kind]
+        cases.append((item, " ".join([prose(100, lead), *copy, prose(101, draw.randrange(6))])))
+    docs = documents(spark, [text for _, text in cases])
+    leaks = decontamination.find_leaks(
+        docs, benchmark(spark, items), min_similarity=least, index_rows=index_rows
+    )
+    found = leaks.select("doc_id", "item_id", "similarity", "n_words", "first_word").collect()
+    best = [(i, item, *best_match(items[item], text)) for i, (item, text) in enumerate(cases)]
+    expected = [match for match in best if match[2] >= least]
+    assert len(found) == len(expected)
+    assert sorted(map(tuple, found)) == expected
+
+
 def test_edits_lines_and_odd_items(spark):
     item, question, unspaced = prose(1, 40), prose(2, 12), "".join(map(chr, range(0x4E00, 0x4E14)))
     items = [item, item, f"{question}\n{prose(3, 30)}", unspaced, None, "", "far too short"]
@@ -107,10 +141,10 @@ def test_the_pass_over_the_corpus_is_compiled_code_without_python(spark, small_d
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
     docs = queries.read_table(session, small_data, "documents")
-    passages = decontamination._passages(queries.read_table(session, small_data, "benchmark"))
-    probes = decontamination._document_windows(docs, decontamination.WIDTHS)
-    windows = decontamination._passage_windows(passages)
-    decontamination._candidates(probes, windows, radius=7).explain("codegen")
+    items = queries.read_table(session, small_data, "benchmark")
+    passages = decontamination._passages(items, decontamination.MIN_SIMILARITY)
+    probes = decontamination._document_shingles(docs)
+    decontamination._hits(probes, decontamination._index(passages), passages).explain("codegen")
     plan = capsys.readouterr().out
     assert "Python" not in plan and "SortMergeJoin" not in plan
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan))) < 8_000
