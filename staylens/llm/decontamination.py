@@ -1,8 +1,8 @@
 """Finding the documents that contain a benchmark's items, with DataFrame operations alone.
 
 Words are runs of letters and digits, in lower case, and a *shingle* is two words in a row. A
-*passage* is a whole item, or one long line of it, such as a question without its answers. Where
-that is very long, each of its equal parts is a passage. An *excerpt* is as many words in a row of a
+*passage* is a whole item, or one line of it, such as a question without its answers. Where that
+is very long, each of its equal parts is a passage. An *excerpt* is as many words in a row of a
 document as the passage has, or fewer where the document begins or ends. The two are compared by the
 Jaccard similarity of their shingles, each weighted by its number of characters so that common short
 words count little.
@@ -29,8 +29,9 @@ from staylens.sources.scratch import materialise
 MIN_SIMILARITY = 0.5
 INDEX_ROWS = 2_000_000
 
-MIN_ITEM_WORDS = 7
-MIN_LINE_WORDS = 11
+MIN_WORDS = 4
+# Part of a shorter passage turns up by chance, so such a passage counts only word for word.
+MIN_EDITED_WORDS = 7
 MOST_PASSAGE_WORDS = 128
 
 # Chinese and Japanese are written without spaces, so each of their characters is a word.
@@ -43,17 +44,22 @@ def find_leaks(
     benchmark: DataFrame,
     *,
     min_similarity: float = MIN_SIMILARITY,
+    min_words: int = MIN_WORDS,
+    min_edited_words: int = MIN_EDITED_WORDS,
     index_rows: int = INDEX_ROWS,
 ) -> DataFrame:
     """One row for each document and each item of `benchmark` (`item_id`, `text`) that it contains.
 
     Gives `doc_id`, the document's key, `item_id`, and the best match: its `similarity`, `n_words`
     and `first_word`, counted from 0. Ties go to the longer match, then to the earlier. Rows with
-    the same id and text count once. An item that is null or has under `MIN_ITEM_WORDS` words is
-    evidence of nothing and matches nothing. The passages are broadcast in parts of about
-    `index_rows` shingles, each of which takes one pass over the documents.
+    the same id and text count once. An item or line that is null or has under `min_words` words is
+    evidence of nothing and matches nothing. One under `min_edited_words` must be copied word for
+    word. The passages are broadcast in parts of about `index_rows` shingles, each of which takes
+    one pass over the documents.
     """
-    passages = _passages(benchmark, min_similarity)
+    if min_words < 2:
+        raise ValueError("min_words must be at least 2, the length of a shingle")
+    passages = _passages(benchmark, min_similarity, min_words, min_edited_words)
     index = _index(passages)
     parts = (passages.agg(F.sum("length")).first()[0] or 0) // index_rows + 1
     probes = _document_shingles(docs)
@@ -64,7 +70,7 @@ def find_leaks(
     match = F.struct("similarity", "n_words", (-F.col("first_word")).alias("earliness"))
     return (
         excerpts.withColumn("similarity", _weight(shared) / _weight(either))
-        .where("similarity >= needed")
+        .where("similarity >= needed AND (editable OR excerpt = wanted)")
         .withColumn("n_words", F.size("excerpt") + 1)
         .groupBy("doc_id", *KEY, "item_id")
         .agg(F.max(match).alias("best"))
@@ -117,26 +123,33 @@ def _document_shingles(docs: DataFrame) -> DataFrame:
     return placed.selectExpr("* EXCEPT (shingle)", "xxhash64(shingle) AS hash")
 
 
-def _passages(benchmark: DataFrame, min_similarity: float) -> DataFrame:
-    """Every part of every item and of its long lines, numbered as `passage`.
+def _passages(
+    benchmark: DataFrame,
+    min_similarity: float,
+    min_words: int = MIN_WORDS,
+    min_edited_words: int = MIN_EDITED_WORDS,
+) -> DataFrame:
+    """Every part of every item and of its lines, numbered as `passage`.
 
     Its shingles are `wanted`, `length` in number. The distinct ones have the total `weight`, and
-    `needed` is the least similarity of a match.
+    `needed` is the least similarity of a match, which is 1 unless the passage is `editable`.
     """
     item_and_lines = F.array_distinct(F.array_prepend(F.split(whole_text(), "\n"), whole_text()))
     items = benchmark.select("item_id", "text").distinct()
     length = f"int(ceil(size(words) / ceil(size(words) / {MOST_PASSAGE_WORDS})))"
     return materialise(
         _with_words(items.select("item_id", F.posexplode(item_and_lines).alias("line", "text")))
-        .where(f"size(words) >= IF(line = 0, {MIN_ITEM_WORDS}, {MIN_LINE_WORDS})")
+        .where(F.size("words") >= min_words)
+        .withColumn("editable", F.size("words") >= min_edited_words)
         .withColumn("length", F.expr(length))
         .withColumn("first", F.expr("explode(sequence(1, size(words), length))"))
         .withColumn("words", F.expr("slice(words, least(first, size(words) - length + 1), length)"))
-        .select("item_id", _shingles().alias("wanted"), F.lit(min_similarity).alias("needed"))
+        .select("item_id", "editable", _shingles().alias("wanted"))
         .withColumns(
             {
                 "length": F.size("wanted"),
                 "weight": _weight(F.array_distinct("wanted")),
+                "needed": F.when(F.col("editable"), min_similarity).otherwise(1.0),
                 "passage": F.monotonically_increasing_id(),
             }
         )

@@ -118,6 +118,24 @@ def test_edits_lines_and_odd_items(spark):
         assert 0.8 < leak.similarity == pytest.approx(weighted_similarity(item, excerpt))
 
 
+def test_short_items_and_lines_are_found_wherever_they_start(spark):
+    short, lines = [prose(n, n) for n in range(2, 7)], [prose(20 + n, n) for n in range(4, 11)]
+    items = benchmark(spark, [*short, *(f"{line}\n{prose(50, 40)}" for line in lines)])
+    cases = list(product(enumerate([*short, *lines]), range(4)))
+    texts = [f"{prose(60, lead)} {copy} {prose(61, 9)}" for (_, copy), lead in cases]
+    docs = documents(spark, [*texts, edited(short[-1], 0), edited(lines[0], 3)])
+    for least, settings in (4, {}), (2, {"min_words": 2}):
+        leaks = decontamination.find_leaks(docs, items, **settings)
+        found = leaks.select("doc_id", "item_id", "first_word").collect()
+        expected = [
+            (doc_id, item, lead)
+            for doc_id, ((item, copy), lead) in enumerate(cases)
+            if len(words(copy)) >= least
+        ]
+        assert len(found) == len(expected)
+        assert sorted(map(tuple, found)) == expected
+
+
 def test_only_the_leaking_one_of_rows_with_a_shared_or_null_id_goes(spark):
     item, clean = prose(1, 20), prose(2, 20)
     docs = documents(spark, [item, item, clean, item, clean, clean], [1, 1, 1, None, None, 0])
