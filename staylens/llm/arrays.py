@@ -65,11 +65,6 @@ def binary_runs(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, data])
 
 
-def binary_rows(matrix: np.ndarray) -> pa.BinaryArray:
-    """One binary value for each row of a matrix."""
-    return binary_runs(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
-
-
 def list_runs(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     """One list for each run."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)

@@ -9,6 +9,10 @@ from typing import Self
 
 import numpy as np
 
+from staylens.llm.sparse import SparseRows
+
+Features = np.ndarray | SparseRows
+
 _STEPS = 1_500
 _BATCH_ROWS = 256
 # Adam's first step sizes for the bias, the weights and the factors, and its two rates of decay.
@@ -28,12 +32,15 @@ class FactorizationMachine:
     factors: np.ndarray
 
     @classmethod
-    def fit(cls, features: np.ndarray, labels: np.ndarray, rank: int) -> Self:
+    def fit(cls, features: Features, labels: np.ndarray, rank: int) -> Self:
         """Minimise the logistic loss, repeatably. Without rows, every probability is 0.1."""
         random = np.random.default_rng(0)
         rows, width = features.shape
         odds = (labels.sum() + 1) / (rows - labels.sum() + 9)
-        start = np.log([odds]), np.zeros(width), random.normal(0, 0.1, (width, rank))
+        # A feature that no row has starts without factors, and so never has any effect.
+        seen = np.ones(rows, np.float32) @ features**2 > 0
+        factors = random.normal(0, 0.1, (width, rank)) * seen[:, None]
+        start = np.log([odds]), np.zeros(width), factors
         parameters = [values.astype(np.float32) for values in start]
         means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
         machine = cls(*parameters)
@@ -48,19 +55,22 @@ class FactorizationMachine:
                 parameters[i] -= size * means[i] / (np.sqrt(squares[i]) + 1e-8)
         return machine
 
-    def predict(self, features: np.ndarray) -> np.ndarray:
+    def predict(self, features: Features) -> np.ndarray:
         """The probability for each row. The sum over all pairs takes just two matrix products."""
         all_products = np.square(features @ self.factors).sum(axis=1)
-        own_products = np.square(features) @ np.square(self.factors).sum(axis=1)
+        own_products = features**2 @ self._squared_lengths()
         logits = self.bias + features @ self.weights + (all_products - own_products) / 2
         return 0.5 + np.tanh(logits / 2) / 2
 
-    def _gradients(self, features: np.ndarray, labels: np.ndarray, rows: int) -> list[np.ndarray]:
+    def _squared_lengths(self) -> np.ndarray:
+        return np.einsum("ij,ij->i", self.factors, self.factors)
+
+    def _gradients(self, features: Features, labels: np.ndarray, rows: int) -> list[np.ndarray]:
         errors = (self.predict(features) - labels) / len(labels)
-        of_pairs = features.T @ (errors[:, None] * (features @ self.factors))
-        of_pairs -= (errors @ np.square(features))[:, None] * self.factors
+        of_pairs = ((errors * (features @ self.factors).T) @ features).T
+        of_pairs -= (errors @ features**2)[:, None] * self.factors
         weight_penalty = _WEIGHT_LASSO * np.sign(self.weights) + _WEIGHT_RIDGE * self.weights
-        lengths = np.linalg.norm(self.factors, axis=1, keepdims=True) + 1e-6
+        lengths = np.sqrt(self._squared_lengths())[:, None] + 1e-6
         return [
             errors.sum(),
             errors @ features + weight_penalty / rows,

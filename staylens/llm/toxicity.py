@@ -2,7 +2,8 @@
 
 The machine scores every two terms of a text together as well as each alone. So an insult and the
 name of a group can be harmless apart and toxic together, which no sum of weights can express. The
-terms are the words, in lower case and without punctuation, and their stems.
+terms are the words, in lower case and without punctuation, and their stems. The terms of a
+vocabulary have a feature each, and all others are hashed into buckets that have one each.
 """
 
 import string
@@ -14,16 +15,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.llm.arrays import binary_rows, first_of_equals, list_runs, owners, raw_bytes
+from staylens.llm.arrays import bounds_of, first_of_equals, list_runs, owners
 from staylens.llm.columns import from_texts
 from staylens.llm.factorization import FactorizationMachine
 from staylens.llm.labels import one_label_each
+from staylens.llm.sparse import SparseRows
 from staylens.llm.words import Words
 from staylens.operators.joins import keep_matching
 from staylens.operators.ordering import top_k
 from staylens.sources.scratch import materialise
 
 TRAINING_ROWS = 12_000
+BUCKETS = 1 << 15
 
 # A stem is the first so many bytes of a word.
 _STEM_BYTES = (4, 6)
@@ -38,9 +41,10 @@ _LEVELS = 255
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A `machine` with one feature for each of the sorted term hashes in `vocabulary`."""
+    """A `machine` with one feature for each sorted term hash in `vocabulary`, then `buckets`."""
 
     vocabulary: np.ndarray
+    buckets: int
     machine: FactorizationMachine
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -50,7 +54,8 @@ class ToxicityModel:
         """
 
         def probabilities(texts: pa.StringArray) -> pa.Array:
-            return pa.array(self.machine.predict(_levels(texts, self.vocabulary) / _LEVELS))
+            cells = _cells(texts, self.vocabulary, self.buckets)
+            return pa.array(self.machine.predict(_features(cells, self.vocabulary, self.buckets)))
 
         return docs.withColumn("score", from_texts(probabilities, "double", chunk_rows=_CHUNK_ROWS))
 
@@ -62,22 +67,24 @@ def train(
     telling_terms: int = 1_024,
     common_terms: int = 512,
     rank: int = 8,
+    buckets: int = BUCKETS,
 ) -> ToxicityModel:
     """Learn from at most `training_rows` of the documents with `labels` (`doc_id`, `toxic`).
 
     They are chosen by a hash of the id, and one row stands for all that share an id. The
     vocabulary has the terms that tell most by themselves, and the commonest terms, which may
-    tell only in pairs. `rank` is the number of factors; 0 gives a linear model.
+    tell only in pairs. Every other term is hashed into one of `buckets`. `rank` is the number of
+    factors; 0 gives a linear model.
     """
     sample = _sample(docs, labels, training_rows)
     vocabulary = _choose_terms(sample, telling_terms, common_terms)
-    levels = from_texts(
-        lambda texts: binary_rows(_levels(texts, vocabulary)), "binary", chunk_rows=_CHUNK_ROWS
+    cells = from_texts(
+        lambda texts: _cells(texts, vocabulary, buckets), "array<bigint>", chunk_rows=_CHUNK_ROWS
     )
-    rows = sample.select("doc_id", "label", levels.alias("levels")).toArrow().sort_by("doc_id")
-    features = raw_bytes(rows["levels"].combine_chunks())[0].reshape(len(rows), len(vocabulary))
-    features, toxic = features / np.float32(_LEVELS), rows["label"].to_numpy()
-    return ToxicityModel(vocabulary, FactorizationMachine.fit(features, toxic, rank))
+    rows = sample.select("doc_id", "label", cells.alias("cells")).toArrow().sort_by("doc_id")
+    features = _features(rows["cells"].combine_chunks(), vocabulary, buckets)
+    machine = FactorizationMachine.fit(features, rows["label"].to_numpy(), rank)
+    return ToxicityModel(vocabulary, buckets, machine)
 
 
 def _sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
@@ -136,10 +143,22 @@ def _distinct_terms(texts: pa.StringArray) -> pa.ListArray:
     return list_runs(pairs & 0xFFFFFFFF, np.searchsorted(pairs, np.arange(len(texts) + 1) << 32))
 
 
-def _levels(texts: pa.StringArray, vocabulary: np.ndarray) -> np.ndarray:
-    """Each text's features. A count saturates as in BM25: the longer the text, the more slowly."""
+def _cells(texts: pa.StringArray, vocabulary: np.ndarray, buckets: int) -> pa.ListArray:
+    """Each text's features that are not zero, as numbers made of their column and level.
+
+    A count saturates as in BM25: the longer the text, the more slowly.
+    """
     terms, homes, words = _terms(texts)
-    columns = pc.index_in(terms, pa.array(vocabulary)).fill_null(-1).to_numpy()
-    cells = (homes * len(vocabulary) + columns)[columns >= 0]
-    counts = np.bincount(cells, minlength=len(texts) * len(vocabulary)).reshape(len(texts), -1)
-    return np.ceil(_LEVELS * counts / (counts + 0.25 + words[:, None] / 400)).astype(np.uint8)
+    own = pc.index_in(terms, pa.array(vocabulary)).fill_null(-1).to_numpy()
+    columns = np.where(own >= 0, own, len(vocabulary) + terms % buckets)
+    pairs, counts = np.unique(homes << 32 | columns, return_counts=True)
+    levels = np.ceil(_LEVELS * counts / (counts + 0.25 + words[pairs >> 32] / 400))
+    cells = (pairs & 0xFFFFFFFF) * (_LEVELS + 1) + levels.astype(np.int64)
+    return list_runs(cells, np.searchsorted(pairs, np.arange(len(texts) + 1) << 32))
+
+
+def _features(cells: pa.ListArray, vocabulary: np.ndarray, buckets: int) -> SparseRows:
+    columns, levels = np.divmod(cells.flatten().to_numpy(), _LEVELS + 1)
+    values = levels.astype(np.float32) / _LEVELS
+    bounds = bounds_of(cells.value_lengths().to_numpy())
+    return SparseRows(bounds, columns, values, len(vocabulary) + buckets)

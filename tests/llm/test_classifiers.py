@@ -45,6 +45,21 @@ def test_pairs_of_words_are_learned_that_no_linear_model_can_tell(spark):
     assert accuracy(rank=0) < 0.8
 
 
+def test_rare_words_that_tell_nothing_alone_are_learned_in_pairs(spark):
+    # Made-up insults and groups. Each group is rarer than any filler word, and toxic half the time.
+    draw, filler = random.Random(0), prose(0, 300).split()
+    texts, toxic = [], []
+    for row in range(3_200):
+        group, insult = row % 2, row // 2 % 2
+        mention = ["Zorgs", "Blips"][group] if row < 440 else ""
+        texts.append(" ".join([mention, *draw.sample(filler, 30), ["slimy!", "dry."][insult]]))
+        toxic.append(int(group == insult) if mention else insult)
+    docs = documents(spark, texts, toxic=toxic)
+    model = toxicity.train(docs, docs.where("doc_id >= 200"))
+    rows = model.score(docs.where("doc_id < 200")).collect()
+    assert np.mean([(row.score >= 0.5) == row.toxic for row in rows]) > 0.95
+
+
 def test_held_out_documents_are_ranked_by_toxicity(spark, medium_data):
     rows = by_id(queries.toxicity_scores(spark, medium_data))
     assert all(row["held_out"] == is_held_out(doc_id) for doc_id, row in rows.items())
