@@ -34,6 +34,8 @@ _GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
 # How many n-grams are columns of one dense matrix.
 _BLOCK_GRAMS = 1 << 14
 _SAMPLE_FILES = 16
+# Thinning leaves this many more texts, so that chance cannot make even a tiny sample fall short.
+_SPARE_ROWS = 50
 
 
 @dataclass(frozen=True)
@@ -182,16 +184,18 @@ class _Landmarks:
 def _sample(docs: DataFrame, rows_per_language: int) -> DataFrame:
     """The `lang`, `rank` and `grams` of the training rows."""
     labelled = docs.select("text", F.col("lang").cast("string")).where(F.col("lang").isNotNull())
-    sizes = materialise(labelled.groupBy("lang").count())
-    # Large languages are thinned out first, so that only a few of their texts are sorted.
     draw = F.shiftrightunsigned(F.xxhash64("text"), 1) / 2.0**63
-    drawn = join_lookup(labelled, sizes, ["lang"]).where(
-        (draw * F.col("count") <= 2 * rows_per_language) & whole_text().rlike(r"\p{L}")
+    usable = labelled.where(whole_text().rlike(r"\p{L}")).withColumn("draw", draw)
+    sizes = materialise(usable.select("lang", "draw").distinct().groupBy("lang").count())
+    # Large languages are thinned out first, so that only a few of their texts are sorted. Copies
+    # share a draw, so the rate goes by the number of distinct texts.
+    drawn = join_lookup(usable, sizes, ["lang"]).where(
+        F.col("draw") * F.col("count") <= 2 * rows_per_language + _SPARE_ROWS
     )
     grams = from_texts(
         lambda texts: _Spectra.of(texts).to_lists(), "array<int>", chunk_rows=_CHUNK_ROWS
     )
-    distinct = top_k(drawn.withColumn("draw", draw), ["lang", "draw"], ["draw"], 1)
+    distinct = top_k(drawn, ["lang", "draw"], ["draw"], 1)
     chosen = top_k(distinct.drop("rank"), ["lang"], ["draw"], rows_per_language)
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = chosen.repartition(min(tasks, _SAMPLE_FILES))

@@ -119,6 +119,12 @@ def test_rare_scripts_are_learned_and_texts_without_letters_are_undetermined(spr
     assert all((row.score == 0) == (row.lang_pred == "und") for row in rows)
 
 
+def test_copies_and_texts_without_letters_do_not_shrink_the_sample(spark):
+    texts = [*(prose(i, 5) for i in range(200)), *["copy"] * 20_000, *map(str, range(5_000))]
+    sample = language._sample(documents(spark, texts, lang=["rare"] * len(texts)), 20)
+    assert sample.count() == 20
+
+
 def test_models_without_anything_to_learn_from_give_fixed_answers(spark):
     docs = documents(spark, ["some words", None], lang=pa.nulls(2, pa.string()))
     labels = spark.createDataFrame([(None, 1), (0, None), (7, 1)], "doc_id bigint, toxic int")
