@@ -30,11 +30,18 @@ BLOCK_BYTES = 4 << 20
 # Neither Arrow nor the JVM can hold a longer value.
 LONGEST_VALUE_BYTES = 2**31 - 2**20
 
+# Small blocks are passed on as soon as this much has gathered.
+_BATCH_BYTES = 1 << 18
+
+# A Python string takes up to four bytes a character, so blocks stay encoded and are checked in
+# slices of this size.
+_DECODED_BYTES = 1 << 16
+
 # Text that leaves no quoted field open. As for the parser, a quote opens one only at a field's
 # start.
 _CLOSED = re.compile(rb'(?:[^"]++|(?<=[^,\n])"|"(?:[^"]++|"")*+")*+')
 
-Block = tuple[int | None, str | None]
+Block = tuple[int | None, bytes | None]
 
 
 class ReadError(Exception):
@@ -47,7 +54,7 @@ def unzip_blocks(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
     def read(source: str, content: bytes | None) -> Iterator[Block]:
         return enumerate(_first_member(pa.BufferReader(content or b""), block_bytes))
 
-    return _blocks_of(archives.select(F.col("source").cast("string"), "content"), read, block_bytes)
+    return _blocks_of(archives.select(F.col("source").cast("string"), "content"), read)
 
 
 def zip_folder_blocks(
@@ -62,7 +69,11 @@ def zip_folder_blocks(
         with open_file(path) as file:
             yield from enumerate(_first_member(file, block_bytes))
 
-    return _blocks_of(_deliveries(spark, folder).select("source", "path"), read, block_bytes)
+    # Without this shuffle each task would keep two Python workers, one to list and one to inflate,
+    # and all archives of a subfolder would be left to the task that listed them.
+    tasks = spark.sparkContext.defaultParallelism
+    files = _deliveries(spark, folder).select("source", "path").repartition(tasks, "source")
+    return _blocks_of(files, read)
 
 
 def csv_folder_blocks(
@@ -88,7 +99,7 @@ def csv_folder_blocks(
         with io.BufferedReader(open_file(path)) as file:
             content = _own_records(file, start, block_bytes, quoted)
         try:
-            return [(number, content.decode())]
+            return [(number, _checked_utf8(content))]
         except UnicodeDecodeError:
             return [(number, None)]
 
@@ -103,7 +114,7 @@ def csv_folder_blocks(
         .select("source", "path", "start", "ending.*")
     )
     ranges = _with_beginnings(examined).select("source", "path", "start", "quoted", "number")
-    return _blocks_of(ranges.repartition(tasks, "source", "start"), read, block_bytes)
+    return _blocks_of(ranges.repartition(tasks, "source", "start"), read)
 
 
 def _deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,12 +146,11 @@ def _with_beginnings(ranges: DataFrame) -> DataFrame:
     )
 
 
-def _blocks_of(rows: DataFrame, read: Callable[..., Iterable[Block]], limit: int) -> DataFrame:
-    """The blocks that `read` gives for each row, in Arrow batches of about `limit` characters."""
-    kind = pa.struct({"source": pa.string(), "block_no": pa.int64(), "text": pa.string()})
+def _blocks_of(rows: DataFrame, read: Callable[..., Iterable[Block]]) -> DataFrame:
+    """The blocks that `read` gives for each row. A task holds only a few of them at a time."""
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
+        for row in (row.as_py() for batch in batches for row in batch.to_struct_array()):
             try:
                 yield from ((row["source"], *block) for block in read(**row))
             except ReadError as error:
@@ -150,15 +160,27 @@ def _blocks_of(rows: DataFrame, read: Callable[..., Iterable[Block]], limit: int
         pending, size = [], 0
         for block in blocks(batches):
             pending.append(block)
-            size += len(block[2] or "")
-            if size >= limit:
-                yield pa.RecordBatch.from_struct_array(pa.array(pending, kind))
+            size += len(block[0] or "") + len(block[2] or b"")
+            if size >= _BATCH_BYTES:
+                yield _as_batch(pending)
                 pending, size = [], 0
-        yield pa.RecordBatch.from_struct_array(pa.array(pending, kind))
+        if pending:
+            yield _as_batch(pending)
 
     return rows.mapInArrow(batched, BLOCK_SCHEMA)
 
 
+def _as_batch(blocks: Iterable[tuple]) -> pa.RecordBatch:
+    sources, numbers, texts = zip(*blocks)
+    return pa.record_batch(
+        {
+            "source": pa.array(sources, pa.string()),
+            "block_no": pa.array(numbers, pa.int64()),
+            "text": pa.array(texts, pa.binary()).view(pa.string()),
+        }
+    )
+
+
 class _Archive(io.RawIOBase):
     """A file's bytes, read so that a failure of the storage can be told from damage."""
 
@@ -186,7 +208,7 @@ class _Archive(io.RawIOBase):
         return content
 
 
-def _first_member(file: pa.NativeFile, block_bytes: int) -> Iterator[str | None]:
+def _first_member(file: pa.NativeFile, block_bytes: int) -> Iterator[bytes | None]:
     """The blocks of an archive's first member, ending in None as soon as it proves damaged."""
     stream = _Archive(file)
     try:
@@ -195,10 +217,10 @@ def _first_member(file: pa.NativeFile, block_bytes: int) -> Iterator[str | None]
             while lines:
                 if not _is_blank(lines):
                     is_blank = False
-                    yield _completed(lines, member).decode()
+                    yield _checked_utf8(_completed(lines, member))
                 lines = _read_lines(member, block_bytes)
             if is_blank:
-                yield ""
+                yield b""
     except (ReadError, MemoryError):
         raise
     except Exception:
@@ -230,7 +252,9 @@ def _read_lines(stream: BinaryIO, size: int) -> bytes:
 
 def _completed(lines: bytes, stream: BinaryIO) -> bytes:
     """Lines that begin with a record, and as many more as it takes to end with one."""
-    records, quoted = bytearray(lines), _ends_quoted(lines)
+    if not _ends_quoted(lines):
+        return lines
+    records, quoted = bytearray(lines), True
     while quoted and (line := _read_lines(stream, 0)):
         records += line
         quoted = _ends_quoted(b'"' + line)
@@ -238,6 +262,15 @@ def _completed(lines: bytes, stream: BinaryIO) -> bytes:
     return bytes(records)
 
 
+def _checked_utf8(content: bytes) -> bytes:
+    """The content as it is. Raises `UnicodeDecodeError` unless it is UTF-8."""
+    decoder = codecs.getincrementaldecoder("utf-8")()
+    for start in range(0, len(content), _DECODED_BYTES):
+        decoder.decode(content[start : start + _DECODED_BYTES])
+    decoder.decode(b"", final=True)
+    return content
+
+
 def _ends_quoted(lines: bytes) -> bool:
     return not _CLOSED.fullmatch(lines)
 
