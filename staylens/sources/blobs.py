@@ -1,8 +1,10 @@
 """Whole files that tasks read and write themselves, where Spark has no source or sink for them."""
 
+import os
 import posixpath
 import uuid
 from collections.abc import Iterator
+from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -18,6 +20,8 @@ send_with_tasks(__name__)
 # Hadoop's names for file systems that Arrow calls differently.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+_NAMES_PER_BATCH = 1000
+
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path for a fully qualified Hadoop path."""
@@ -46,13 +50,13 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
             for batch in batches:
                 yield batch.filter(batch["length"].is_valid())
                 for name in batch["name"].filter(batch["length"].is_null()).to_pylist():
-                    inside = fs.FileSelector(f"{top}/{name}".rstrip("/"), recursive=recursive)
-                    found = [
+                    found = (
                         {"name": posixpath.relpath(entry.path, top), "length": entry.size}
-                        for entry in system.get_file_info(inside)
+                        for entry in _entries(system, f"{top}/{name}".rstrip("/"), recursive)
                         if entry.is_file or not recursive
-                    ]
-                    yield pa.RecordBatch.from_pylist(found, batch.schema)
+                    )
+                    for some in batched(found, _NAMES_PER_BATCH):
+                        yield pa.RecordBatch.from_pylist(list(some), batch.schema)
 
         return entries.mapInArrow(opened, "name string, length bigint")
 
@@ -81,9 +85,22 @@ def write_files(files: DataFrame, folder: str) -> int:
                 unfinished = f"{parent}/_unfinished-{uuid.uuid4().hex}"
                 system.create_dir(parent)
                 with system.open_output_stream(unfinished) as stream:
-                    stream.write(content.as_py() or b"")
+                    stream.write(content.as_buffer() or b"")
                 system.move(unfinished, f"{root}/{name}")
             yield pa.record_batch({"written": [batch.num_rows]})
 
     written = files.select("file", "content").mapInArrow(write, "written bigint")
     return written.agg(F.zeroifnull(F.sum("written"))).first()[0]
+
+
+def _entries(system: fs.FileSystem, folder: str, recursive: bool) -> Iterator[fs.FileInfo]:
+    """What a folder holds. Arrow lists it all at once, so a mounted one is scanned instead."""
+    if not isinstance(system, fs.LocalFileSystem):
+        yield from system.get_file_info(fs.FileSelector(folder, recursive=recursive))
+        return
+    with os.scandir(folder) as scan:
+        for entry in (system.get_file_info(each.path) for each in scan):
+            if entry.type != fs.FileType.NotFound:
+                yield entry
+            if recursive and entry.type == fs.FileType.Directory:
+                yield from _entries(system, entry.path, recursive)

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from staylens.sources import blocks
+from staylens.sources.blobs import list_files
 from tests.compare import assert_same_rows
 from tests.samples import export, listing, zipped
 
@@ -68,3 +69,16 @@ def test_a_long_block_is_checked_as_text_to_its_last_byte(spark, tmp_path, suffi
     reader = blocks.zip_folder_blocks if suffix == "zip" else blocks.csv_folder_blocks
     expected = [(name, 0, None if ending else text) for name, ending in endings.items()]
     assert_same_rows(reader(spark, str(tmp_path)), expected)
+
+
+@pytest.mark.parametrize("inside", ["", "sub/folder/"])
+def test_a_crowded_folder_is_listed_without_holding_all_its_names(
+    spark, tmp_path, limit_tasks_to, inside
+):
+    lengths = {f"{inside}{number}.zip": number % 3 for number in range(20_000)}
+    (tmp_path / inside / "empty").mkdir(parents=True)
+    (tmp_path / inside / "dangling").symlink_to("nowhere")
+    for name, length in lengths.items():
+        (tmp_path / name).write_bytes(bytes(length))
+    limit_tasks_to(2 * MEGABYTE)
+    assert_same_rows(list_files(spark, str(tmp_path)).drop("path"), lengths.items())
