@@ -18,6 +18,9 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.driver.memory": "6g",
+        # Some tests add up the rows that stages read. Past this many, Spark forgets even new
+        # stages if they were skipped.
+        "spark.ui.retainedStages": "100000",
         # Jobs this short end before the JVM's optimising compiler would pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
